@@ -1,0 +1,171 @@
+"""Tables of current tracks and artists that take one load at a time and ignore replays."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chartmill.operators.frames import union_all
+from chartmill.plans.marts import fact_rows
+from chartmill.plans.staging import clean_tracks, staged_artists
+from chartmill.schemas import ARTIST_KEY, ARTIST_SUMMARY, STAGED_TRACKS, pick
+from chartmill.sources.partitioned import KeyedTable, PartitionedTable, reducing
+
+TIE_BREAKERS = ("chart_market", "track_name", "artist_name", "genre", "price")
+
+CURRENT_TRACKS = {
+    **pick(STAGED_TRACKS, "track_id", "track_name", "artist_name", "genre", "chart_market"),
+    **pick(STAGED_TRACKS, "price", "extracted_at"),
+    "first_loaded_at": "timestamp_ntz",
+    "last_loaded_at": "timestamp_ntz",
+}
+
+# What is stored per artist: the mart's columns, with the mean price kept as a sum and a count.
+ARTIST_TOTALS = {
+    **{name: kind for name, kind in ARTIST_SUMMARY.items() if name != "avg_track_price"},
+    "price_sum": "double",
+    "priced_rows": "bigint",
+    "genre_loaded_at": "timestamp_ntz",
+}
+SUMMED = (
+    "total_tracks_charted",
+    "genre_diversity",
+    "new_release_count",
+    "catalogue_count",
+    "price_sum",
+    "priced_rows",
+)
+
+SEEN_VALUES = {
+    **pick(ARTIST_SUMMARY, *ARTIST_KEY),
+    "kind": "string",
+    "value": "string",
+    "increment": "bigint",
+}
+
+
+class CurrentTracks:
+    """One stored row per track id: its most recently extracted one, whenever that was loaded."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        layout = {**CURRENT_TRACKS, "loaded_at": "timestamp_ntz"}
+        self._table = KeyedTable(spark, path, layout, ["track_id"])
+
+    def read(self) -> DataFrame:
+        """The current tracks, each with the span of loads in which it was seen."""
+        return self._table.read().select(*CURRENT_TRACKS)
+
+    def merge(self, raw_tracks: DataFrame) -> None:
+        """Insert new tracks and update known ones. Order and repeats of loads do not matter."""
+        span = dict.fromkeys(("first_loaded_at", "last_loaded_at"), F.col("loaded_at"))
+        rows = clean_tracks(raw_tracks).where(F.col("track_id").isNotNull()).withColumns(span)
+        self._table.merge(rows, reducing(_newest_per_track))
+
+
+def _newest_per_track(rows: DataFrame) -> DataFrame:
+    # Structs compare field by field in ascending order with nulls first. So times are turned into
+    # the span until a fixed point, and each tie-breaker follows a flag that puts its nulls last.
+    origin = F.lit("1970-01-01").cast("timestamp_ntz")
+    ties = (key for name in TIE_BREAKERS for key in (F.col(name).isNull(), F.col(name)))
+    precedence = F.struct(
+        origin - F.col("extracted_at"),
+        origin - F.col("loaded_at"),
+        *ties,
+        "extracted_at",
+        "loaded_at",
+    )
+    newest = rows.groupBy("track_id").agg(
+        F.min(precedence).alias("newest"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+    kept = (*TIE_BREAKERS, "extracted_at", "loaded_at")
+    return newest.withColumns({name: F.col("newest")[name] for name in kept})
+
+
+class ArtistTable:
+    """The `dim_artists` mart, brought up to date without rereading earlier raw rows.
+
+    Sums, minima and maxima merge directly. For the two distinct counts a second table lists the
+    track ids and genres seen per artist, and a load adds only those that are new.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._totals = KeyedTable(spark, f"{folder}/totals", ARTIST_TOTALS, ARTIST_KEY)
+        self._seen = PartitionedTable(spark, f"{folder}/seen", SEEN_VALUES, ["increment"])
+
+    def read(self) -> DataFrame:
+        """The mart's rows. Artists without tracks are stored for their genre, but not shown."""
+        shown = {
+            "genre": F.when(F.col("chart_market").isNotNull(), F.col("genre")),
+            "avg_track_price": F.try_divide("price_sum", "priced_rows"),
+        }
+        charted = self._totals.read().where(F.col("last_seen_at").isNotNull())
+        return charted.withColumns(shown).select(*ARTIST_SUMMARY)
+
+    def merge(self, raw_tracks: DataFrame, raw_artists: DataFrame) -> None:
+        """Add whole loads that are newer than all earlier ones, or replay such an increment."""
+        newest = newest_load(raw_tracks, raw_artists)
+        if newest is None:
+            return
+        fact = fact_rows(raw_tracks)
+        new_values = self._record_new_values(fact, (newest - datetime.min) // datetime.resolution)
+        kind, category = F.col("kind"), F.col("release_category")
+        parts = [
+            fact.select(
+                *ARTIST_KEY,
+                F.col("price").alias("price_sum"),
+                F.col("price").isNotNull().cast("bigint").alias("priced_rows"),
+                F.col("release_date").alias("earliest_release"),
+                F.col("release_date").alias("latest_release"),
+                (category == "new_release").cast("bigint").alias("new_release_count"),
+                (category == "catalogue").cast("bigint").alias("catalogue_count"),
+                F.col("loaded_at").alias("last_seen_at"),
+            ),
+            new_values.select(
+                *ARTIST_KEY,
+                (kind == "track_id").cast("bigint").alias("total_tracks_charted"),
+                (kind == "track_genre").cast("bigint").alias("genre_diversity"),
+            ),
+            staged_artists(raw_artists).select(
+                *ARTIST_KEY, "genre", F.col("loaded_at").alias("genre_loaded_at")
+            ),
+        ]
+        self._totals.merge(_add_up(union_all(parts)), _add_once)
+
+    def _record_new_values(self, fact: DataFrame, increment: int) -> DataFrame:
+        """Store and return the values that no earlier increment has; a replay finds the same."""
+        values = fact.unpivot(list(ARTIST_KEY), ["track_id", "track_genre"], "kind", "value")
+        earlier = self._seen.read(part for part in self._seen.partitions() if int(part) < increment)
+        new = values.dropna(subset="value").distinct().subtract(earlier.drop("increment"))
+        stamped = new.withColumn("increment", F.lit(increment))
+        self._seen.replace_partitions(stamped, regroup=False)
+        return self._seen.read([str(increment)])
+
+
+def newest_load(*raw_tables: DataFrame) -> datetime | None:
+    """The greatest load time in the tables, or None if they are empty."""
+    times = union_all(table.select("loaded_at") for table in raw_tables)
+    return times.agg(F.max("loaded_at")).first()[0]
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*ARTIST_KEY).agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in SUMMED),
+        *(F.max(name).alias(name) for name in ("latest_release", "last_seen_at", "genre_loaded_at")),
+        F.min("earliest_release").alias("earliest_release"),
+        F.max_by("genre", "genre_loaded_at").alias("genre"),
+    )
+
+
+def _add_once(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Add the new totals of the artists whose stored row does not cover them yet."""
+
+    def marked(totals: DataFrame, mark: str) -> DataFrame:
+        through = F.greatest("last_seen_at", "genre_loaded_at")
+        return totals.withColumns({"artist": F.struct(*ARTIST_KEY), mark: through})
+
+    covered = marked(stored, "covered").select("artist", "covered")
+    pending = marked(new, "brings").join(covered, "artist", "left")
+    pending = pending.where(F.col("covered").isNull() | (F.col("covered") < F.col("brings")))
+    return _add_up(stored.unionByName(pending.select(*ARTIST_TOTALS)))
