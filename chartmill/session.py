@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoint files go away with the frames that use them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative and streaming jobs repeat their plans, and should not compile them each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
