@@ -1,37 +1,31 @@
 """Flags what departs from a chart's own behaviour, as a sign of a faulty feed or of manipulation.
 
-Each chart's usual value and spread of every metric are learned as its median and interquartile
-range, which the anomalies themselves cannot pull along as they would a mean.
+Each chart's usual value and spread of every metric are learned from its median and quartiles,
+which the anomalies themselves cannot pull along as they would a mean.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.analytics.charts import weekly_movement
+from chartmill.functions.times import WEEK_DAYS
 from chartmill.operators.frames import union_all
 from chartmill.operators.skew import salted_join
 from chartmill.schemas import CHART_WEEK, ENTRY_KEY
 from chartmill.sources.scratch import written
 
-# The metrics, each with the least spread assumed for it. Without one, any change at all would
-# alarm on a chart that has so far been perfectly regular.
-LEAST_SPREAD = {
-    "entries": 2.0,
-    "incomplete_share": 0.04,
-    "repeated_share": 0.03,
-    "mean_price": 0.1,
-    "turnover": 0.08,
-    "rank_jump": 2.0,
-}
-
 # The customary limit for scores based on medians (Iglewicz and Hoaglin, 1993).
 ALARM_SCORE = 3.5
 LEAST_OBSERVATIONS = 6
 
-# The interquartile range of a normal distribution, in standard deviations.
-NORMAL_QUARTILE_RANGE = 1.349
+# How far a normal distribution's quartiles lie from its median, in standard deviations.
+NORMAL_QUARTILE = 0.6745
+
+# Tracks at the top can only fall and those at the bottom only climb, so jumps are learned apart
+# for each zone of this many places.
+ZONE_PLACES = 10
 
-SERIES = ["chart_id", "metric"]
+SERIES = ["chart_id", "metric", "zone"]
 
 
 def find_anomalies(entries: DataFrame, alarm_score: float = ALARM_SCORE) -> DataFrame:
@@ -46,45 +40,22 @@ def observations(entries: DataFrame) -> DataFrame:
     - Per fetch (`feed_id`): entries, the shares of incomplete and of repeated ones, mean price.
     - Per week: turnover, the share of tracks that were not on the chart the week before.
     - Per track (`track_id`): rank_jump, the places gained since the week before.
-    """
-    incomplete = F.expr("track_id IS NULL OR track_name IS NULL OR artist_name IS NULL")
-    fetch = [*CHART_WEEK, "feed_id"]
-    repeats = F.count("track_id") - F.count_distinct("track_id")
-    fetches = (
-        entries.select(*CHART_WEEK, *ENTRY_KEY, "track_id", "price", incomplete.alias("incomplete"))
-        .distinct()
-        .groupBy(*fetch)
-        .agg(
-            F.count("*").cast("double").alias("entries"),
-            (F.count_if("incomplete") / F.count("*")).alias("incomplete_share"),
-            (repeats / F.count("*")).alias("repeated_share"),
-            F.avg("price").alias("mean_price"),
-        )
-        .unpivot(fetch, None, "metric", "observed")
-    )
 
-    gain = (F.col("previous_rank") - F.col("chart_rank")).cast("double")
-    jumps = written(weekly_movement(entries).select(*CHART_WEEK, "track_id", gain.alias("observed")))
-    edition = F.row_number().over(Window.partitionBy("chart_id").orderBy("snapshot_date"))
-    turnover = (
-        jumps.groupBy(*CHART_WEEK)
-        .agg((1 - F.count("observed") / F.count("*")).alias("observed"))
-        .withColumn("observed", F.when(edition > 1, F.col("observed")))
+    `noise` is the least spread assumed for an observation. Without it, any change at all would
+    alarm on a chart that has so far been perfectly regular.
+    """
+    ranks = written(
+        weekly_movement(entries).select(*CHART_WEEK, "track_id", "chart_rank", "previous_rank")
     )
-    return union_all(
-        [
-            fetches,
-            turnover.withColumn("metric", F.lit("turnover")),
-            jumps.withColumn("metric", F.lit("rank_jump")),
-        ]
-    ).dropna(subset="observed")
+    measured = union_all([_of_fetches(entries), _turnover(ranks), _rank_jumps(ranks)])
+    return measured.dropna(subset="observed")
 
 
 def learn_behaviour(measured: DataFrame) -> DataFrame:
-    """The `expected` value and the `spread` of each chart's metrics that were seen often enough."""
+    """The `expected` value of each series seen often enough, and its spread `below` and `above`."""
     low, median, high = (F.col("quartiles")[index] for index in range(3))
-    least = F.coalesce(*(F.when(F.col("metric") == name, s) for name, s in LEAST_SPREAD.items()))
-    spread = F.greatest((high - low) / NORMAL_QUARTILE_RANGE, least)
+    # Quartiles of few values often lie close by chance, so a short history counts as wider.
+    scale = (1 + 2 / F.sqrt("observations")) / NORMAL_QUARTILE
     return (
         measured.groupBy(*SERIES)
         .agg(
@@ -92,15 +63,71 @@ def learn_behaviour(measured: DataFrame) -> DataFrame:
             F.count("*").alias("observations"),
         )
         .where(F.col("observations") >= LEAST_OBSERVATIONS)
-        .select(*SERIES, median.alias("expected"), spread.alias("spread"))
+        .select(
+            *SERIES,
+            median.alias("expected"),
+            ((median - low) * scale).alias("below"),
+            ((high - median) * scale).alias("above"),
+        )
     )
 
 
 def departures(measured: DataFrame, behaviour: DataFrame, alarm_score: float) -> DataFrame:
     """The observations whose `score`, their signed distance in spreads, reaches the alarm."""
-    score = ((F.col("observed") - F.col("expected")) / F.col("spread")).alias("score")
+    distance = F.col("observed") - F.col("expected")
+    spread = F.greatest(F.when(distance > 0, F.col("above")).otherwise(F.col("below")), "noise")
     return (
         salted_join(measured, behaviour, SERIES)
-        .select(*CHART_WEEK, "feed_id", "track_id", "metric", "observed", "expected", score)
+        .withColumn("score", distance / spread)
         .where(F.abs("score") >= alarm_score)
+        .select(*CHART_WEEK, "feed_id", "track_id", "metric", "observed", "expected", "score")
+    )
+
+
+def _metric(name: str, observed: Column, noise: Column | float, zone: Column | int = 0) -> Column:
+    return F.struct(
+        F.lit(name).alias("metric"),
+        F.lit(zone).cast("bigint").alias("zone"),
+        observed.cast("double").alias("observed"),
+        F.lit(noise).cast("double").alias("noise"),
+    )
+
+
+def _share(name: str, part: Column) -> Column:
+    """Aggregate: a share of a group's rows, with the chance variation of a share near a tenth."""
+    return _metric(name, part / F.count("*"), F.sqrt(0.1 * 0.9 / F.count("*")))
+
+
+def _of_fetches(entries: DataFrame) -> DataFrame:
+    incomplete = F.expr("track_id IS NULL OR track_name IS NULL OR artist_name IS NULL")
+    metrics = F.array(
+        _metric("entries", F.count("*"), noise=2),
+        _share("incomplete_share", F.count_if("incomplete")),
+        _share("repeated_share", F.count("track_id") - F.count_distinct("track_id")),
+        _metric("mean_price", F.avg("price"), noise=0.05 + 0.05 * F.abs(F.avg("price"))),
     )
+    return (
+        entries.select(*CHART_WEEK, *ENTRY_KEY, "track_id", "price", incomplete.alias("incomplete"))
+        .distinct()
+        .groupBy(*CHART_WEEK, "feed_id")
+        .agg(metrics.alias("metrics"))
+        .select(*CHART_WEEK, "feed_id", F.inline("metrics"))
+    )
+
+
+def _turnover(ranks: DataFrame) -> DataFrame:
+    """Only for weeks that follow a fetched one; after a gap, high turnover is no surprise."""
+    before = F.lag("snapshot_date").over(Window.partitionBy("chart_id").orderBy("snapshot_date"))
+    return (
+        ranks.groupBy(*CHART_WEEK)
+        .agg(_share("turnover", F.count("*") - F.count("previous_rank")).alias("turnover"))
+        .withColumn("days", F.datediff("snapshot_date", before))
+        .where(F.col("days") == WEEK_DAYS)
+        .select(*CHART_WEEK, "turnover.*")
+    )
+
+
+def _rank_jumps(ranks: DataFrame) -> DataFrame:
+    previous = F.col("previous_rank")
+    jump = _metric("rank_jump", previous - F.col("chart_rank"), 2, F.ceil(previous / ZONE_PLACES))
+    return ranks.withColumn("jump", jump).select(*CHART_WEEK, "track_id", "jump.*")

@@ -1,7 +1,7 @@
 """Decides which names are one artist, across markets, spellings, scripts and joint credits.
 
-1. A credit is split into performers if one of them also appears in another credit. So a band such
-   as "Salt, Smoke & Rain" stays whole.
+1. A credit is split into performers if it features a guest, or if one of them also appears in
+   another credit. So a band such as "Salt, Smoke & Rain" stays whole.
 2. Performers with the same plain name are one artist.
 3. Plain names that sound alike, up to one slip, are one artist if they also share a track title.
    Likeness alone is not enough, because many different artists are a letter apart.
@@ -19,7 +19,8 @@ from chartmill.operators.frames import union_all
 from chartmill.operators.skew import salted_join
 from chartmill.sources.scratch import written
 
-SEPARATORS = r"(?i) (?:&|feat\.?|ft\.?|featuring) |, "
+FEATURING = r"(?i) (?:feat\.?|ft\.?|featuring) "
+SEPARATORS = f"{FEATURING}| & |, "
 
 
 def resolve_artists(raw_tracks: DataFrame, raw_artists: DataFrame) -> DataFrame:
@@ -76,6 +77,7 @@ def _performers(credits: DataFrame) -> DataFrame:
             "performer",
             plain_name(F.col("performer")).alias("plain"),
             (F.col("index") > 0).alias("is_joint"),
+            (whole.rlike(FEATURING) & (F.size("pieces") > 1)).alias("has_guest"),
         )
     )
     wholes = readings.where("NOT is_joint").select("artist_name", F.col("plain").alias("credit"))
@@ -87,8 +89,8 @@ def _performers(credits: DataFrame) -> DataFrame:
     )
     joint = salted_join(readings.where("is_joint"), seen_apart, ["plain"], "left_semi")
     split = joint.select("artist_name", F.lit(True).alias("split")).distinct()
-    chosen = F.col("is_joint") == F.col("split").isNotNull()
-    return readings.join(split, "artist_name", "left").where(chosen).drop("split")
+    chosen = F.col("is_joint") == (F.col("split").isNotNull() | F.col("has_guest"))
+    return readings.join(split, "artist_name", "left").where(chosen).drop("split", "has_guest")
 
 
 def _alike_with_shared_title(names: DataFrame, mentions: DataFrame, tracks: DataFrame) -> DataFrame:
