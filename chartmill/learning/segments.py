@@ -49,7 +49,10 @@ def segment_artists(fact: DataFrame, segments: int = SEGMENTS, seed: int = 0) ->
         steps = [
             VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
             StandardScaler(withMean=True, inputCol="unscaled", outputCol="features"),
-            KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment"),
+            # The block solver fails if there are fewer distinct artists than segments.
+            KMeans(
+                k=segments, seed=seed, solver="row", maxIter=100, tol=1e-3, predictionCol="segment"
+            ),
         ]
         labelled = Pipeline(stages=steps).fit(features).transform(features)
     means = (F.avg(name).alias(name) for name in FEATURES)

@@ -12,7 +12,6 @@ from chartmill.functions.times import ISO_PATTERN
 from chartmill.functions.tracks import feed_market
 from chartmill.schemas import CHART_FEEDS, MARKET_WEEK, ddl
 from chartmill.sources import files
-from chartmill.sources.tables import literal_rows
 
 LANDED = {**CHART_FEEDS, "chart_market": "string"}
 JSON_OPTIONS = {"timestampNTZFormat": ISO_PATTERN}
@@ -38,7 +37,7 @@ def read_landed(spark: SparkSession, landing: str, week: date | None = None) ->
     if week is None:
         return reader.json(landing)
     if week not in landed_weeks(spark, landing):
-        return literal_rows(spark, LANDED)
+        raise FileNotFoundError(f"No documents of {week} have landed in {landing}")
     return reader.json(f"{landing}/snapshot_date={week}")
 
 

@@ -13,6 +13,10 @@ from chartmill.sources.scratch import new_folder
 DEFAULT_NAMESPACE = "default"
 
 
+class NotBuilt(LookupError):
+    """A job needs a relation that no earlier job has finished."""
+
+
 @dataclass(frozen=True)
 class Relation:
     """The name of a table or view, and the layer that it belongs to."""
@@ -58,7 +62,7 @@ class Warehouse:
         """The name of an existing relation. A stored table is added to a catalog that lacks it."""
         if not self._is_published(relation):
             if not self._is_stored(relation):
-                raise LookupError(f"{relation.name} has not been built in {self.root}")
+                raise NotBuilt(f"{relation.name} has not been built in {self.root}")
             self.link_table(relation, self.folder(relation))
         return self.published_name(relation)
 

@@ -1,8 +1,10 @@
 """Helpers that build small frames and compare results as bags of rows."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,19 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
+def data_files(folder: str) -> set[Path]:
+    """The data files under a local folder. Spark never reuses a name, so a rewrite shows here."""
+    return set(Path(folder.removeprefix("file:")).rglob("part-*"))
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the frame, and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
