@@ -3,7 +3,9 @@
 In these results a null in a filter column stands for 'All'.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.dashboard.filters import ALL, FILTER_COLUMNS, matches
@@ -15,12 +17,12 @@ from chartmill.operators.skew import hot_keys, salted_join
 from chartmill.sources.scratch import written
 
 
-def per_selection(rows: DataFrame) -> DataFrame:
-    """Repeat each row for the up to eight selections that show it; aggregate the rows first.
+def per_selection(rows: DataFrame, columns: Sequence[str] = FILTER_COLUMNS) -> DataFrame:
+    """Repeat each row for the selections that show it, two per column; aggregate the rows first.
 
     Unlike CUBE, this counts a row with a null value under 'All' only.
     """
-    for column in FILTER_COLUMNS:
+    for column in columns:
         choices = F.when(F.col(column).isNotNull(), F.array(column, F.lit(None)))
         rows = rows.withColumn(column, F.explode_outer(choices))
     return rows
@@ -28,35 +30,53 @@ def per_selection(rows: DataFrame) -> DataFrame:
 
 def headline_cube(fact: DataFrame) -> DataFrame:
     """The exact headline figures of every selection that has rows."""
-    sums = fact.groupBy(*FILTER_COLUMNS).agg(
+    sums = fact.groupBy(*FILTER_COLUMNS, F.col("track_genre").alias("genre")).agg(
         F.count("*").alias("rows"),
         F.sum("days_since_release").alias("days"),
         F.count("days_since_release").alias("known_ages"),
         F.count_if(F.col("release_category") == "new_release").alias("new"),
     )
-    values = fact.withColumn("genre", F.col("track_genre")).unpivot(
-        list(FILTER_COLUMNS), ["track_name", "artist_name", "genre"], "kind", "value"
-    )
-    distinct_values = per_selection(values.dropna(subset="value").distinct()).distinct()
-    kind = F.col("kind")
+
+    def distinct(column: str) -> Column:
+        return F.sum(F.when(F.col("kind") == column, F.col("count")).otherwise(0))
+
     return (
-        union_all([per_selection(sums), distinct_values])
+        union_all([per_selection(sums), _distinct_counts(fact, ["track_name", "artist_name"])])
         .groupBy(*FILTER_COLUMNS)
         .agg(
             F.sum("rows").alias("row_count"),
-            F.count_if(kind == "track_name").alias("total_tracks"),
-            F.count_if(kind == "artist_name").alias("unique_artists"),
-            F.count_if(kind == "genre").alias("genres"),
+            distinct("track_name").alias("total_tracks"),
+            distinct("artist_name").alias("unique_artists"),
+            F.count_distinct("genre").alias("genres"),
             whole_days(F.try_divide(F.sum("days"), F.sum("known_ages"))).alias("avg_days"),
             F.sum("new").alias("new_releases"),
         )
     )
 
 
+def _distinct_counts(fact: DataFrame, columns: list[str]) -> DataFrame:
+    """Partial counts that add up to each column's distinct values in each selection.
+
+    Values are counted by their footprint, the few pairs of market and category that they occur
+    in. Only the footprints are then repeated for each selection, not the values.
+    """
+    within = ["chart_market", "release_category"]
+    values = fact.unpivot(list(FILTER_COLUMNS), columns, "kind", "value").dropna(subset="value")
+    footprints = (
+        per_selection(values, ["track_genre"])
+        .groupBy("kind", "track_genre", "value")
+        .agg(F.sort_array(F.collect_set(F.struct(*within))).alias("footprint"))
+        .groupBy("kind", "track_genre", "footprint")
+        .count()
+    )
+    return per_selection(footprints.select("*", F.inline("footprint")), within).distinct()
+
+
 def leading_artists_cube(fact: DataFrame, k: int = TOP_ARTISTS) -> DataFrame:
     """The `k` artists with the most rows in every selection that has rows."""
+    # With each artist's counts in one partition, their eightfold repetition is never shuffled.
     counts = (
-        per_selection(fact.groupBy(*FILTER_COLUMNS, "artist_name").count())
+        per_selection(fact.groupBy(*FILTER_COLUMNS, "artist_name").count().repartition("artist_name"))
         .groupBy(*FILTER_COLUMNS, "artist_name")
         .agg(F.sum("count").alias("tracks"))
     )
@@ -67,50 +87,42 @@ def leading_artists_cube(fact: DataFrame, k: int = TOP_ARTISTS) -> DataFrame:
 def answer_selections(fact: DataFrame, selections: DataFrame) -> DataFrame:
     """For each user's selection, the rows that pass its filters and those that its search lists.
 
-    Rows meet only the searches whose filters they pass, by an equality join on the three filters,
-    and users who ask the same thing share the work. An invalid pattern gives null `listed_rows`.
+    The fact is divided into cells of one market, genre and category, and selections find their
+    cells by an equality join. A row is tested once per pattern that anyone asks of its cell,
+    however many users ask it. An invalid pattern gives null `listed_rows`.
     """
     # Structs compare nulls as equal, so 'All' can be part of a join key.
-    filters = F.struct(*FILTER_COLUMNS).alias("filters")
+    filters, cell = (F.struct(*FILTER_COLUMNS).alias(name) for name in ("filters", "cell"))
     asked = (
         selections.withColumnRenamed("genre", "track_genre")
         .replace(ALL, None, list(FILTER_COLUMNS))
         .select("selection_id", filters, F.coalesce("search_text", F.lit("")).alias("pattern"))
     )
-    questions = written(
-        asked.select("filters", "pattern")
-        .distinct()
-        .withColumn("valid", is_valid_pattern(F.col("pattern")))
-    )
-    filtered = written(
-        per_selection(fact.groupBy(*FILTER_COLUMNS).count())
-        .groupBy(filters)
-        .agg(F.sum("count").alias("filtered_rows"))
-    )
+    question = ["filters", "pattern"]
+    cells = written(fact.groupBy(cell).agg(F.count("*").alias("rows")))
+    shown_by = per_selection(cells.select("cell.*", "*")).select(filters, "cell", "rows")
+    asked_of = written(salted_join(shown_by, asked.select(*question).distinct(), ["filters"]))
 
-    searched = ("track_name", "artist_name", "genre")
-    texts = per_selection(
-        fact.groupBy(*FILTER_COLUMNS, "track_name", "artist_name")
-        .count()
-        .withColumn("genre", F.col("track_genre"))
-    ).select(filters, *searched, "count")
-    searches = questions.where(F.col("valid") & (F.col("pattern") != ""))
-    hot = hot_keys(filtered, ["filters"], weight="filtered_rows")
+    searches = asked_of.select("cell", "pattern").where(F.col("pattern") != "").distinct()
+    searches = written(searches.where(is_valid_pattern(F.col("pattern"))))
+    hot = hot_keys(cells, ["cell"], weight="rows")
     found = (
-        salted_join(texts, searches, ["filters"], hot=hot)
-        .where(matches(F.col("pattern"), searched))
-        .groupBy("filters", "pattern")
-        .agg(F.sum("count").alias("found_rows"))
+        salted_join(fact.select(cell, *SEARCH_COLUMNS), searches, ["cell"], hot=hot)
+        .where(matches(F.col("pattern")))
+        .groupBy("cell", "pattern")
+        .agg(F.count("*").alias("found"))
+    )
+    # A cell is shown by eight sets of filters at most, so this join has no large key.
+    answers = (
+        asked_of.join(found, ["cell", "pattern"], "left")
+        .groupBy(*question)
+        .agg(F.sum("rows").alias("filtered_rows"), F.sum("found").alias("found"))
     )
-
     listed = F.when(F.col("pattern") == "", F.col("filtered_rows")).when(
-        F.col("valid"), F.col("found_rows")
+        is_valid_pattern(F.col("pattern")), F.col("found")
     )
-    answers = (
-        salted_join(questions, filtered, ["filters"], "left")
-        .join(found, ["filters", "pattern"], "left")
-        .fillna(0, ["filtered_rows", "found_rows"])
-        .withColumn("listed_rows", listed)
+    return (
+        salted_join(asked, answers, question, "left")
+        .fillna(0, ["filtered_rows", "found"])
+        .select("selection_id", "filtered_rows", listed.alias("listed_rows"))
     )
-    answered = salted_join(asked, answers, ["filters", "pattern"])
-    return answered.select("selection_id", "filtered_rows", "listed_rows")

@@ -1,61 +1,106 @@
-"""Each member's most frequent partners across groups, exactly, even if some groups are huge.
+"""Each member's most frequent partners across groups, exactly, without listing a group's pairs.
 
-Members are paired only within groups of bounded size, which keeps that work linear in the input.
-A larger group, a crowd, is never paired up. Its members meet only the few contenders who could
-reach anybody's top places through crowds alone.
+A group of bounded size sends its roster to each of its members, and a task counts a member's
+rosters and passes on only the best partners. A larger group, a crowd, has no roster. Its members
+meet only the few contenders who could reach anybody's top places through crowds alone.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import union_all
-from chartmill.operators.ordering import top_per_group
-from chartmill.operators.skew import hot_keys, salted_join
+from chartmill.operators.ordering import number_in_order, top_per_group
+from chartmill.operators.skew import hot_keys, rows_per_salt, salted_join
 from chartmill.sources.scratch import written
 
-MAX_PAIRED_GROUP = 200
+MAX_ROSTER = 500
 
 # More regulars rule out more contenders; their number never changes the result.
 REGULARS_PER_CROWD = 32
 
+# Members are numbered in their order, and a number has this many bits in a packed pair.
+ID_BITS = 40
+
+Batches = Iterator[pa.RecordBatch]
 
-def top_partners(
-    memberships: DataFrame, k: int, max_paired_group: int = MAX_PAIRED_GROUP
-) -> DataFrame:
+
+def top_partners(memberships: DataFrame, k: int, max_roster: int = MAX_ROSTER) -> DataFrame:
     """From rows of `group` and `member`: each member's `k` partners with most groups in common.
 
     Returns `member`, `place`, `partner`, `shared` and the member's own number of `groups`. Ties go
     to the lowest partner.
     """
-    memberships = written(memberships.select("group", "member").distinct())
-    crowds = written(memberships.groupBy("group").count().where(F.col("count") > max_paired_group))
+    named = written(memberships.select("group", F.col("member").alias("name")).distinct())
+    totals = written(named.groupBy("name").agg(F.count("*").alias("groups")))
+    members = written(number_in_order(totals, [], ["name"], "member"))
+    numbered = salted_join(named, members, ["name"], hot=hot_keys(members, ["name"], "groups"))
+
+    crowds = written(named.groupBy("group").count().where(F.col("count") > max_roster))
     if crowds.isEmpty():
-        shared = _shared_groups(memberships)
+        shared = _shared_groups(numbered, k)
     else:
         hot = hot_keys(crowds, ["group"], weight="count")
-        bounded = salted_join(memberships, crowds, ["group"], "left_anti", hot)
-        crowded = written(salted_join(memberships, crowds, ["group"], "inner", hot))
-        shared = _add_crowds(written(_shared_groups(bounded)), crowded, k)
-    leaders = top_per_group(shared, ["member"], [F.desc("shared"), "partner"], k)
-    totals = memberships.groupBy("member").agg(F.count("*").alias("groups"))
-    return leaders.join(totals, "member").select("member", "place", "partner", "shared", "groups")
-
-
-def _shared_groups(memberships: DataFrame) -> DataFrame:
-    """Count each pair in one direction, summing within the task, and mirror the counts."""
-    later = F.slice("members", F.col("index") + 2, F.size("members"))
-    mirrored = F.struct(F.col("partner").alias("member"), F.col("member").alias("partner"))
+        bounded = salted_join(numbered, crowds, ["group"], "left_anti", hot)
+        crowded = salted_join(numbered.select("group", "member"), crowds, ["group"], "inner", hot)
+        shared = _add_crowds(written(_shared_groups(bounded, k)), written(crowded), k)
+
+    leaders = written(top_per_group(shared, ["member"], [F.desc("shared"), "partner"], k))
+    partners = members.select(F.col("member").alias("partner"), F.col("name").alias("partner_name"))
+    return (
+        salted_join(leaders, partners, ["partner"])
+        .join(members, "member")
+        .select("name", "place", "partner_name", "shared", "groups")
+        .toDF("member", "place", "partner", "shared", "groups")
+    )
+
+
+def _shared_groups(memberships: DataFrame, k: int) -> DataFrame:
+    """Counts over the rosters: of the best `k` partners, or of all for a member who is in crowds."""
+    salts = F.ceil(F.col("groups") / rows_per_salt(memberships.sparkSession))
     return (
         memberships.groupBy("group")
-        .agg(F.sort_array(F.collect_list("member")).alias("members"))
-        .select("members", F.posexplode("members").alias("index", "member"))
-        .select("member", F.explode(later).alias("partner"))
+        .agg(F.collect_list(F.struct("member", "groups")).alias("present"))
+        .select("group", F.inline("present"), F.col("present.member").alias("roster"))
+        .repartition("member", F.pmod(F.xxhash64("group"), salts))
+        .select("member", "groups", "roster")
+        .sortWithinPartitions("member")
+        .mapInArrow(_roster_counter(k), "member bigint, partner bigint, shared bigint")
         .groupBy("member", "partner")
-        .agg(F.count("*").alias("shared"))
-        .select(F.inline(F.array(F.struct("member", "partner"), mirrored)), "shared")
+        .agg(F.sum("shared").alias("shared"))
     )
 
 
+def _roster_counter(k: int) -> Callable[[Batches], Batches]:
+    """Counts partners batch by batch. It cuts to `k` only where a batch has all of a member's
+    groups, so the result is exact wherever salts and batches happen to divide the rows."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            members, first_row, owner, seen = np.unique(
+                batch["member"].to_numpy(), return_index=True, return_inverse=True, return_counts=True
+            )
+            is_whole = seen == batch["groups"].to_numpy()[first_row]
+            owners = np.repeat(owner, batch["roster"].value_lengths().to_numpy())
+            packed = owners << ID_BITS | batch["roster"].flatten().to_numpy()
+            pairs, shared = np.unique(packed, return_counts=True)
+            owner, partner = np.divmod(pairs, 1 << ID_BITS)
+
+            # The sort is stable, so equal counts stay in the order of their partners.
+            order = np.lexsort((-shared, owner))
+            order = order[partner[order] != members[owner[order]]]
+            place = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
+            kept = order[(place < k) | ~is_whole[owner[order]]]
+            yield pa.record_batch(
+                {"member": members[owner[kept]], "partner": partner[kept], "shared": shared[kept]}
+            )
+
+    return count
+
+
 def _add_crowds(pairs: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
     """Full counts for the known pairs, and for every member with each contender of its crowds."""
     contenders = written(_contenders(crowded, k).withColumnRenamed("member", "partner"))
@@ -65,6 +110,7 @@ def _add_crowds(pairs: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
     met = salted_join(partners, contenders, ["partner"], "left_semi")
     hot = hot_keys(met, ["group"], weight="count")
     with_contenders = salted_join(members, met, ["group"], hot=hot, spread_by=["member"])
+    with_contenders = with_contenders.where(F.col("member") != F.col("partner"))
 
     others = salted_join(pairs.drop("shared"), contenders, ["partner"], "left_anti")
     visits = salted_join(others, members, ["member"], spread_by=["partner"])

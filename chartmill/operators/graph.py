@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import union_all
-from chartmill.operators.skew import HotKeys, hot_keys, salted_join
+from chartmill.operators.skew import HotKeys, hot_keys, rows_per_salt, salted_join
 from chartmill.sources.scratch import written
 
 PAGERANK_STEPS_PER_CHECK = 6
@@ -37,8 +37,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     constant factor per step, so even a long chain takes a logarithmic number of steps.
     """
     steps = []
-    while not links.isEmpty():
-        hubs = hot_keys(links, ["src"])
+    while size := links.count():
+        hubs = hot_keys(links, ["src"]) if size > rows_per_salt(links.sparkSession) else {}
         leaders = written(_leaders(links, seed=len(steps)))
         steps.append((leaders, hubs))
         links = adjacency(_between_leaders(links, leaders, hubs))

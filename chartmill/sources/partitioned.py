@@ -25,6 +25,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # how many tasks read or write it.
 KEY_BUCKETS = 8
 
+# Up to this many new rows, the 8-byte hashes of their keys are broadcast.
+BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -39,10 +42,10 @@ class PartitionedTable:
         """The stored values of the first partition column."""
         return files.partition_values(self.spark, self.path, self.partition_by[0])
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The values of the first partition column among the rows: one per folder they touch."""
-        value = F.coalesce(F.col(self.partition_by[0]).cast("string"), F.lit(NULL_PARTITION))
-        return [row[0] for row in rows.select(value).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of the rows fall in each folder of the first partition column."""
+        sizes = rows.groupBy(self.partition_by[0]).count().collect()
+        return {NULL_PARTITION if value is None else str(value): size for value, size in sizes}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions, whose folders alone are then listed."""
@@ -72,12 +75,12 @@ class PartitionedTable:
         writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by[1:]).parquet(self._folder(value))
 
-    def merge(self, rows: DataFrame, how: Merge, regroup: bool = True) -> None:
+    def merge(self, rows: DataFrame, how: Merge) -> None:
         """Rewrite the partitions that the rows touch, from their stored rows and the new ones."""
         with cached(rows.select(*self.layout)) as new:
             touched = self.partitions_of(new)
             if touched:
-                self.replace_partitions(how(self.read(touched), new), regroup)
+                self.replace_partitions(how(self.read(touched), new))
 
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
@@ -95,12 +98,25 @@ class KeyedTable:
         return self._buckets.read().drop("bucket")
 
     def merge(self, rows: DataFrame, how: Merge) -> None:
-        """Rewrite the buckets that the rows touch, from their stored rows and the new ones."""
+        """Rewrite the buckets that the rows touch. `how` must treat each key by itself.
 
-        def merge_buckets(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self._bucketed(how(stored.drop("bucket"), new.drop("bucket")))
-
-        self._buckets.merge(self._bucketed(rows), merge_buckets, regroup=False)
+        With few new rows, only the stored rows of their keys are shuffled into the merge, and the
+        others are copied. With many, all stored rows of those buckets take part.
+        """
+        layout = self._buckets.layout
+        with cached(self._bucketed(rows).select(*layout)) as new:
+            touched = self._buckets.partitions_of(new)
+            if not touched:
+                return
+            stored = self._buckets.read(touched)
+            unchanged = stored.limit(0)
+            if sum(touched.values()) <= BROADCAST_KEYS:
+                hashes = F.broadcast(new.select(F.xxhash64(*self._key).alias("key_hash")))
+                same_key = F.xxhash64(*self._key) == F.col("key_hash")
+                unchanged = stored.join(hashes, same_key, "left_anti")
+                stored = stored.join(hashes, same_key, "left_semi")
+            merged = self._bucketed(how(stored.drop("bucket"), new.drop("bucket"))).select(*layout)
+            self._buckets.replace_partitions(merged.unionByName(unchanged), regroup=False)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", F.pmod(F.xxhash64(*self._key), KEY_BUCKETS).cast("int"))

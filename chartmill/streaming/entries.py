@@ -141,8 +141,8 @@ def _append_unseen(table: AppendedTable, batch: DataFrame, batch_id: int) -> lis
     Copies are equal in every column, so a stored one can only lie in one of those weeks.
     """
     with cached(batch):
-        weeks = table.batches.partitions_of(batch)
+        weeks = list(table.batches.partitions_of(batch))
         seen = table.batches.read(weeks).where(F.col("batch_id") < batch_id)
-        unseen = batch.distinct().join(seen, list(ENTRY_KEY), "left_anti")
+        unseen = batch.dropDuplicates(list(ENTRY_KEY)).join(seen, list(ENTRY_KEY), "left_anti")
         table.append(unseen, batch_id, regroup=True)
     return weeks

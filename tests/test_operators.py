@@ -91,9 +91,9 @@ def test_pagerank_meets_its_tolerance_on_a_hub_with_a_tail(spark):
     assert all(math.isclose(row.score, exact[row.node], rel_tol=0.005) for row in scores)
 
 
-@pytest.mark.parametrize("max_paired_group", [1, 8, 1000])
-def test_top_partners_are_exact_whichever_groups_count_as_crowds(spark, max_paired_group):
-    draw = random.Random(max_paired_group)
+@pytest.mark.parametrize("max_roster", [1, 8, 1000])
+def test_top_partners_are_exact_whichever_groups_count_as_crowds(spark, max_roster):
+    draw = random.Random(max_roster)
     groups = [draw.sample(range(150), size) for size in [140, 120, 100, 30, 1] + [2, 4, 7] * 20]
     shared, attended = defaultdict(Counter), Counter(member for group in groups for member in group)
     for group in groups:
@@ -107,7 +107,7 @@ def test_top_partners_are_exact_whichever_groups_count_as_crowds(spark, max_pair
     rows = [(number, member) for number, group in enumerate(groups) for member in group] * 2
     memberships = frame(spark, {"group": "int", "member": "int"}, rows)
     with settings(spark, {ROWS_PER_SALT_SETTING: 50}):
-        assert_same_rows(top_partners(memberships, 3, max_paired_group), expected)
+        assert_same_rows(top_partners(memberships, 3, max_roster), expected)
 
 
 def test_similar_sets_pair_up_all_owners_of_equal_sets(spark):
