@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.dashboard.filters import ALL, FILTER_COLUMNS, matches
+from chartmill.dashboard.filters import ALL, FILTER_COLUMNS, SEARCH_COLUMNS, matches
 from chartmill.dashboard.panels import TOP_ARTISTS, whole_days
 from chartmill.functions.text import is_valid_pattern
 from chartmill.operators.frames import union_all
