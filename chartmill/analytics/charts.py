@@ -1,33 +1,52 @@
-"""How tracks and artists fare on the charts from week to week."""
+"""How tracks fare on the charts from week to week."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.functions.text import non_empty
 from chartmill.functions.times import every_week
-from chartmill.functions.tracks import best_rank, release_age, release_category
-from chartmill.operators.cooccurrence import top_partners
+from chartmill.functions.tracks import (
+    best_rank,
+    distinct_positions,
+    position_block,
+    release_age,
+    release_category,
+)
 from chartmill.operators.frames import greatest_of
 from chartmill.operators.ordering import top_per_group
-from chartmill.operators.skew import hot_keys, salted_join
+from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.operators.spans import merge_spans, single_weeks
 from chartmill.plans.load import CHART_SIZE
 from chartmill.schemas import CHART_WEEK, ENTRY_KEY, MARKET_WEEK, TRACK_FIELDS
 from chartmill.sources.scratch import written
 
-CO_CHARTING_PLACES = 5
-
 
 def identified(entries: DataFrame) -> DataFrame:
     """The entries that have a track id."""
     return entries.where(F.col("track_id").isNotNull())
 
 
+def newest_week(entries: DataFrame) -> Column:
+    """The greatest snapshot date, looked up now so that several jobs can use it as a constant."""
+    return F.lit(entries.agg(F.max("snapshot_date")).first()[0]).cast("date")
+
+
 def chart_ranks(entries: DataFrame) -> DataFrame:
     """Each track's best `chart_rank` per chart and week, over all fetches and repeats."""
     return identified(entries).groupBy(*CHART_WEEK, "track_id").agg(best_rank().alias("chart_rank"))
 
 
+def count_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of `entries` per key, with redelivered copies counted once."""
+    return (
+        entries.groupBy(*keys, "feed_id", position_block())
+        .agg(distinct_positions().alias("entries"))
+        .groupBy(*keys)
+        .agg(F.sum("entries").alias("entries"))
+    )
+
+
 def latest_charts(entries: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
     """The first `chart_size` places of each chart's last fetch in the newest week, uncleaned."""
     newest = entries.where(F.col("snapshot_date") == greatest_of(entries, "snapshot_date"))
@@ -51,7 +70,7 @@ def weekly_movement(entries: DataFrame) -> DataFrame:
     calendar = written(
         identified(entries).groupBy(*CHART_WEEK).count().withColumn("chart_before", chart_before)
     )
-    hot = hot_keys(calendar, CHART_WEEK, weight="count")
+    hot = HotKeys(calendar, CHART_WEEK, weight="count")
     ranks = salted_join(chart_ranks(entries), calendar.drop("count"), CHART_WEEK, hot=hot)
 
     stay = Window.partitionBy("chart_id", "track_id").orderBy("snapshot_date")
@@ -83,17 +102,19 @@ def track_runs(entries: DataFrame) -> DataFrame:
 
 def cohort_retention(entries: DataFrame) -> DataFrame:
     """For the tracks of each debut week and category, the share that charts in each later week."""
-    category = release_category(F.col("age")).alias("release_category")
-    first_row = F.min(F.struct(F.col("snapshot_date").alias("debut_week"), *ENTRY_KEY, "age"))
+    category = release_category(release_age()).alias("release_category")
+    debut_week = F.col("snapshot_date").alias("debut_week")
+    first_row = F.min(F.struct(debut_week, *ENTRY_KEY, "release_date", "extracted_at"))
     cohort = ["debut_week", "release_category"]
     # Both the weeks of a track and the counts of a cohort are bounded by the calendar.
     cohorts = (
         identified(entries)
-        .withColumn("age", release_age())
         .groupBy("track_id")
         .agg(first_row.alias("debut"), F.collect_set("snapshot_date").alias("weeks"))
-        .select("debut.*", F.explode("weeks").alias("week"))
-        .groupBy("debut_week", category, "week")
+        .select("debut.*", "weeks")
+        .select("debut_week", category, "weeks")
+        .withColumn("week", F.explode("weeks"))
+        .groupBy(*cohort, "week")
         .count()
         .groupBy(*cohort)
         .agg(F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("tracks"))
@@ -109,17 +130,3 @@ def cohort_retention(entries: DataFrame) -> DataFrame:
         charting.alias("charting_tracks"),
         (charting / size).alias("retention"),
     )
-
-
-def chart_companions(entries: DataFrame, k: int = CO_CHARTING_PLACES) -> DataFrame:
-    """For each artist, the `k` others who are most often on the same chart in the same week."""
-    memberships = entries.select(
-        F.struct(*CHART_WEEK).alias("group"), non_empty(F.trim("artist_name")).alias("member")
-    )
-    return top_partners(memberships.dropna(subset="member"), k).select(
-        F.col("member").alias("artist_name"),
-        "place",
-        F.col("partner").alias("other_artist"),
-        F.col("shared").alias("shared_weeks"),
-        (F.col("shared") / F.col("groups")).alias("share"),
-    )

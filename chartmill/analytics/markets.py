@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.analytics.charts import identified
+from chartmill.analytics.charts import count_entries, identified
 from chartmill.functions.times import WEEK_DAYS
 from chartmill.functions.tracks import HOME_MARKETS, best_rank
 from chartmill.operators.ordering import top_per_group
@@ -54,21 +54,6 @@ def genre_shares(entries: DataFrame) -> DataFrame:
     )
 
 
-def count_entries(entries: DataFrame, keys: list[str]) -> DataFrame:
-    """The number of `entries` per key, with redelivered copies counted once.
-
-    A fetch's positions are gathered as bits, 64 to a row, so that far fewer rows are shuffled
-    than a distinct count would need.
-    """
-    position_bit = F.expr("shiftleft(1L, CAST(pmod(entry_pos, 64) AS INT))")
-    return (
-        entries.groupBy(*keys, "feed_id", F.shiftright("entry_pos", 6))
-        .agg(F.bit_or(position_bit).alias("positions"))
-        .groupBy(*keys)
-        .agg(F.sum(F.bit_count("positions")).alias("entries"))
-    )
-
-
 def shared_tracks(entries: DataFrame) -> DataFrame:
     """Per week and pair of markets, the tracks that chart in both and in only one.
 

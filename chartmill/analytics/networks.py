@@ -10,21 +10,23 @@ from chartmill.sources.scratch import written
 
 
 def line_ups(tracks: DataFrame) -> DataFrame:
-    """The `performers` of each distinct credit."""
+    """The `performers` of each distinct credit, stored so that no credit is split twice."""
     credits = tracks.select("artist_name").dropna().distinct()
-    return credits.select(performers(F.col("artist_name")).alias("performers"))
+    return written(credits.select(performers(F.col("artist_name")).alias("performers")))
 
 
-def credit_links(tracks: DataFrame) -> DataFrame:
-    """The links between performers who share a credit, however many tracks carry it."""
-    ends = line_ups(tracks).withColumn("src", F.explode("performers"))
-    return graph.adjacency(ends.select("src", F.explode("performers").alias("dst")))
+def credit_links(credits: DataFrame) -> DataFrame:
+    """The links, in both directions, between the few performers of each line-up."""
+    ends = credits.withColumn("src", F.explode("performers"))
+    pairs = ends.select("src", F.explode("performers").alias("dst"))
+    return written(pairs.where(F.col("src") != F.col("dst")).distinct())
 
 
 def performer_circles(tracks: DataFrame) -> DataFrame:
     """Each performer with the circle that chains of joint credits connect it to."""
-    links = credit_links(tracks)
-    everyone = line_ups(tracks).select(F.explode("performers").alias("node")).distinct()
+    credits = line_ups(tracks)
+    links = credit_links(credits)
+    everyone = credits.select(F.explode("performers").alias("node")).distinct()
     circles = graph.connected_components(everyone, links)
     return circles.join(graph.degrees(links), "node", "left").select(
         F.col("node").alias("performer"),
@@ -36,13 +38,13 @@ def performer_circles(tracks: DataFrame) -> DataFrame:
 
 def performer_influence(tracks: DataFrame) -> DataFrame:
     """The PageRank of each performer who has a joint credit."""
-    scores = graph.pagerank(credit_links(tracks))
+    scores = graph.pagerank(credit_links(line_ups(tracks)))
     return scores.withColumnsRenamed({"node": "performer", "degree": "partners"})
 
 
 def steps_from_best_connected(tracks: DataFrame) -> DataFrame:
     """How many joint credits lie between the performer with most partners and all they reach."""
-    links = credit_links(tracks)
+    links = credit_links(line_ups(tracks))
     start = graph.degrees(links).orderBy(F.desc("degree"), "node").limit(1)
     return graph.hop_distances(links, start).withColumnRenamed("node", "performer")
 
@@ -58,5 +60,5 @@ def song_identities(tracks: DataFrame) -> DataFrame:
     signed = written(ids.select(F.col("track_id").alias("src"), *folded).dropna().distinct())
     lowest = signed.groupBy(*signature).agg(F.min("src").alias("dst"))
     links = graph.adjacency(salted_join(signed, lowest, signature))
-    songs = graph.connected_components(ids.select(F.col("track_id").alias("node")).distinct(), links)
-    return songs.toDF("track_id", "song_id", "cluster_size")
+    nodes = ids.select(F.col("track_id").alias("node")).distinct()
+    return graph.connected_components(nodes, links).toDF("track_id", "song_id", "cluster_size")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.analytics import charts, markets, networks, sketches
+from chartmill.analytics import artists, charts, markets, networks, sketches
 from chartmill.sources.scratch import new_folder
 from chartmill.sources.tables import read_table
 
@@ -29,7 +29,12 @@ def debut_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_charting_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each artist, the five artists most often on the same chart in the same week."""
-    return charts.chart_companions(_entries(spark, data_dir))
+    return artists.chart_companions(_entries(spark, data_dir))
+
+
+def artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's chart points, popularity from 0 to 100 and genre tags, per market."""
+    return artists.popularity(_entries(spark, data_dir))
 
 
 def market_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,142 +4,108 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta, timezone
-
-from pyspark.sql import DataFrame
-
-from chartmill import catalogue
-from chartmill.dashboard.filters import ALL, Selection
-from chartmill.dashboard.serving import Dashboard
-from chartmill.plans import load, models, refresh
-from chartmill.plans.export import export_marts
-from chartmill.quality import checks
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from chartmill import catalogue, commands
+from chartmill.dashboard.filters import ALL
+from chartmill.functions.times import utc_now
+from chartmill.plans.refresh import STAGES
+from chartmill.quality.checks import CHART_CHECKS, DECLARED_CHECKS
 from chartmill.session import build_session
-from chartmill.sources.fetch import fetch_charts
-from chartmill.sources.landing import land_documents, stream_landed
-from chartmill.sources.warehouse import NotBuilt, Warehouse
-from chartmill.streaming.entries import ingest_documents
-
-# Exit codes. argparse uses 2 for a wrong command line.
-SUCCESS = 0
-ERROR = 1
-CHECKS_FAILED = 3
-LOAD_REFUSED = 4
-
-Arguments = argparse.Namespace
+from chartmill.sources.scratch import disposable_scratch
+from chartmill.sources.warehouse import NotBuilt
+from chartmill.streaming.jobs import JOBS
+
+# Each command's function and the options that it takes.
+COMMANDS = {
+    "fetch": (commands.fetch, "--sources --landing --week --only-failed"),
+    "land": (commands.land, "--documents --landing"),
+    "load": (commands.load, "--landing --warehouse --prefix --run-time --week"),
+    "models": (commands.models, "--warehouse --prefix"),
+    "checks": (commands.checks, "--warehouse --prefix --skip-starters"),
+    "refresh": (
+        commands.weekly_run,
+        "--landing --warehouse --prefix --run-time --stop-after --retry-delay --skip-starters",
+    ),
+    "export": (commands.export, "--warehouse --prefix --to"),
+    "dashboard": (commands.dashboard, "--files --market --genre --category --search --rows"),
+    "history": (commands.history, "--warehouse --prefix --to"),
+    "archive": (commands.archive, "--landing --to --week"),
+    "backfill": (commands.backfill, "--entries --to --first-week --last-week"),
+    "stream": (commands.stream, "job --source --to --batch-files"),
+    "query": (commands.query, "name --data --save --rows"),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code."""
-    arguments = _parser().parse_args(argv)
+    """Run one command, remove the scratch tables that it made, and return its exit code."""
+    options = _parser().parse_args(argv)
+    if options.command == "list":
+        for name, query in catalogue.all_queries().items():
+            print(f"{name:26} {inspect.getdoc(query)}")
+        return commands.SUCCESS
+
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("chartmill").setLevel(logging.INFO)
+    run, _ = COMMANDS[options.command]
+    spark = build_session()
     try:
-        return arguments.command(arguments) or SUCCESS
+        with disposable_scratch(spark):
+            return run(spark, options) or commands.SUCCESS
     except (FileNotFoundError, NotBuilt, ValueError) as error:
         print(f"chartmill: {error}", file=sys.stderr)
-        return ERROR
-
-
-def _fetch(arguments: Arguments) -> None:
-    """Fetch the listed charts into the landing folder."""
-    sources = build_session().read.parquet(arguments.sources)
-    today = _utc_now().date()
-    week = arguments.week or today - timedelta(today.isoweekday() % 7)
-    land_documents(fetch_charts(sources, week), arguments.landing)
-
-
-def _load(arguments: Arguments) -> int:
-    """Replace the raw tables with one week's landed documents."""
-    warehouse = _warehouse(arguments)
-    report = load.load_week(warehouse, arguments.landing, arguments.run_time, arguments.week)
-    print(f"{report.status}: {report.track_rows} raw tracks, {report.artist_rows} raw artists")
-    return LOAD_REFUSED if report.status == load.REFUSED else SUCCESS
-
-
-def _models(arguments: Arguments) -> None:
-    """Publish the staging views and rebuild the marts."""
-    warehouse = _warehouse(arguments)
-    models.publish_models(warehouse)
-    _show(models.describe_models(warehouse), len(models.ALL_MODELS))
-
-
-def _checks(arguments: Arguments) -> int:
-    """Run the declared checks on the published models."""
-    run = checks.run_checks(_warehouse(arguments), arguments.checks)
-    _show(run.report.orderBy("passed", *checks.CHECK_ID), len(arguments.checks))
-    return SUCCESS if run.passed else CHECKS_FAILED
-
-
-def _refresh(arguments: Arguments) -> int:
-    """Run load, models and checks; the same run time resumes a run that stopped."""
-    status = refresh.refresh(
-        _warehouse(arguments),
-        arguments.landing,
-        arguments.run_time,
-        checks=arguments.checks,
-        stop_after=arguments.stop_after,
-        retry_delay_seconds=arguments.retry_delay,
-    )
-    print(f"{status}: run {arguments.run_time.isoformat()}")
-    return {refresh.FAILED: CHECKS_FAILED, load.REFUSED: LOAD_REFUSED}.get(status, SUCCESS)
-
-
-def _ingest(arguments: Arguments) -> None:
-    """Append the entries of newly landed documents to an entry table."""
-    ingest_documents(stream_landed(build_session(), arguments.landing), arguments.to)
-
-
-def _export(arguments: Arguments) -> None:
-    """Write both marts as CSV."""
-    export_marts(_warehouse(arguments), arguments.to)
-
+        return commands.ERROR
 
-def _dashboard(arguments: Arguments) -> None:
-    """Show the dashboard's figures and track list from exported CSV files."""
-    selection = Selection(arguments.market, arguments.genre, arguments.category)
-    with Dashboard.from_files(build_session(), arguments.files) as dashboard:
-        tracks = dashboard.tracks(selection, arguments.search)
-        page = dashboard.page(selection).orderBy("panel", "label", "sublabel")
-        _show(page, arguments.rows)
-        _show(tracks, arguments.rows)
 
-
-def _query(arguments: Arguments) -> None:
-    """Run a ready-made query on a folder of input tables."""
-    result = catalogue.all_queries()[arguments.name](build_session(), arguments.data)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        _show(result, arguments.rows)
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="chartmill", description=__doc__)
+    choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    options = _options()
+    for name, (run, flags) in COMMANDS.items():
+        command = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for flag in flags.split():
+            command.add_argument(flag, **options[flag])
+    choices.add_parser("list", help="List the ready-made queries.")
+    return parser
 
 
-def _list(_: Arguments) -> None:
-    """List the ready-made queries."""
-    for name, query in catalogue.all_queries().items():
-        print(f"{name:26} {inspect.getdoc(query)}")
+def _options() -> dict[str, dict]:
+    def path(meaning: str) -> dict:
+        return {"required": True, "metavar": "PATH", "help": meaning}
 
+    def day(meaning: str, default: date | None = None) -> dict:
+        return {"type": date.fromisoformat, "metavar": "DATE", "default": default, "help": meaning}
 
-def _parser() -> argparse.ArgumentParser:
-    options = {
+    return {
         "name": {"choices": list(catalogue.all_queries()), "metavar": "NAME", "help": "see `list`"},
-        "--sources": {"required": True, "help": "Parquet table of the charts to fetch"},
-        "--landing": {"required": True, "help": "folder of landed chart documents"},
-        "--warehouse": {"required": True, "help": "folder under which the tables are stored"},
+        "job": {"choices": list(JOBS), "metavar": "JOB", "help": "one of %(choices)s"},
+        "--sources": path("Parquet table of the charts to fetch"),
+        "--documents": path("Parquet table in the layout of chart_feeds"),
+        "--entries": path("Parquet table of chart entries, such as the archive"),
+        "--landing": path("folder of landed chart documents"),
+        "--warehouse": path("folder under which the tables are stored"),
+        "--data": path("folder of input tables"),
+        "--source": path("landing folder for ingest and feed-health, else folder of input tables"),
+        "--files": path("folder with tracks.csv and artists.csv"),
+        "--to": path("folder to write to"),
         "--prefix": {"default": "", "help": "put before the names of the catalog's namespaces"},
-        "--data": {"required": True, "help": "folder of input tables"},
-        "--files": {"required": True, "help": "folder with tracks.csv and artists.csv"},
-        "--to": {"required": True, "help": "folder to write to"},
         "--save": {"help": "new folder for the whole result as Parquet, instead of showing rows"},
         "--rows": {"type": int, "default": 150, "help": "rows to show (default: %(default)s)"},
-        "--week": {"type": date.fromisoformat, "help": "snapshot date (default: the newest)"},
+        "--batch-files": {"type": int, "help": "most files per batch (default: all that are new)"},
+        "--week": day("snapshot date, a Sunday (default: the newest; for archive, all)"),
+        "--first-week": day("first snapshot date to rebuild (default: the oldest)", date.min),
+        "--last-week": day("last snapshot date to rebuild (default: the newest)", date.max),
+        "--only-failed": {
+            "action": "store_true",
+            "help": "fetch only the charts that still lack a valid document for the week",
+        },
         "--run-time": {
             "type": datetime.fromisoformat,
-            "default": _utc_now(),
+            "default": utc_now(),
             "help": "load time in UTC (default: now)",
         },
-        "--stop-after": {"choices": refresh.STAGES, "help": "last stage to run"},
+        "--stop-after": {"choices": STAGES, "help": "last stage to run"},
         "--retry-delay": {
             "type": float,
             "default": 300,
@@ -148,48 +114,12 @@ def _parser() -> argparse.ArgumentParser:
         "--skip-starters": {
             "dest": "checks",
             "action": "store_const",
-            "const": checks.CHART_CHECKS,
-            "default": checks.DECLARED_CHECKS,
+            "const": CHART_CHECKS,
+            "default": DECLARED_CHECKS,
             "help": "leave out the checks of the starter models, one of which always fails",
         },
-        "--market": {"default": ALL},
-        "--genre": {"default": ALL},
-        "--category": {"default": ALL},
+        "--market": {"default": ALL, "help": "keep one market"},
+        "--genre": {"default": ALL, "help": "keep one track genre"},
+        "--category": {"default": ALL, "help": "keep one release category"},
         "--search": {"help": "regular expression over title, artist and genre"},
     }
-    parser = argparse.ArgumentParser(prog="chartmill", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(name: str, run: Callable[[Arguments], int | None], flags: str = "") -> None:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(command=run)
-        for flag in flags.split():
-            command.add_argument(flag, **options[flag])
-
-    add("fetch", _fetch, "--sources --landing --week")
-    add("load", _load, "--landing --warehouse --prefix --run-time --week")
-    add("models", _models, "--warehouse --prefix")
-    add("checks", _checks, "--warehouse --prefix --skip-starters")
-    add(
-        "refresh",
-        _refresh,
-        "--landing --warehouse --prefix --run-time --stop-after --retry-delay --skip-starters",
-    )
-    add("ingest", _ingest, "--landing --to")
-    add("export", _export, "--warehouse --prefix --to")
-    add("dashboard", _dashboard, "--files --market --genre --category --search --rows")
-    add("query", _query, "name --data --save --rows")
-    add("list", _list)
-    return parser
-
-
-def _warehouse(arguments: Arguments) -> Warehouse:
-    return Warehouse(build_session(), arguments.warehouse, arguments.prefix)
-
-
-def _show(rows: DataFrame, count: int) -> None:
-    rows.show(count, truncate=60)
-
-
-def _utc_now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)

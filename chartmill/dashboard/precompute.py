@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.dashboard.filters import ALL, FILTER_COLUMNS, SEARCH_COLUMNS, matches
+from chartmill.dashboard.filters import ALL, FILTER_COLUMNS, matches
 from chartmill.dashboard.panels import TOP_ARTISTS, whole_days
 from chartmill.functions.text import is_valid_pattern
 from chartmill.operators.frames import union_all
 from chartmill.operators.ordering import top_per_group
-from chartmill.operators.skew import hot_keys, salted_join
+from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.sources.scratch import written
 
 
@@ -64,7 +64,7 @@ def _distinct_counts(fact: DataFrame, columns: list[str]) -> DataFrame:
     values = fact.unpivot(list(FILTER_COLUMNS), columns, "kind", "value").dropna(subset="value")
     footprints = (
         per_selection(values, ["track_genre"])
-        .groupBy("kind", "track_genre", "value")
+        .groupBy("value", "kind", "track_genre")
         .agg(F.sort_array(F.collect_set(F.struct(*within))).alias("footprint"))
         .groupBy("kind", "track_genre", "footprint")
         .count()
@@ -75,11 +75,9 @@ def _distinct_counts(fact: DataFrame, columns: list[str]) -> DataFrame:
 def leading_artists_cube(fact: DataFrame, k: int = TOP_ARTISTS) -> DataFrame:
     """The `k` artists with the most rows in every selection that has rows."""
     # With each artist's counts in one partition, their eightfold repetition is never shuffled.
-    counts = (
-        per_selection(fact.groupBy(*FILTER_COLUMNS, "artist_name").count().repartition("artist_name"))
-        .groupBy(*FILTER_COLUMNS, "artist_name")
-        .agg(F.sum("count").alias("tracks"))
-    )
+    key = [*FILTER_COLUMNS, "artist_name"]
+    finest = fact.groupBy(*key).count().repartition("artist_name")
+    counts = per_selection(finest).groupBy(*key).agg(F.sum("count").alias("tracks"))
     leaders = top_per_group(counts, FILTER_COLUMNS, [F.desc("tracks"), "artist_name"], k)
     return leaders.select(*FILTER_COLUMNS, "place", "artist_name", "tracks")
 
@@ -88,41 +86,50 @@ def answer_selections(fact: DataFrame, selections: DataFrame) -> DataFrame:
     """For each user's selection, the rows that pass its filters and those that its search lists.
 
     The fact is divided into cells of one market, genre and category, and selections find their
-    cells by an equality join. A row is tested once per pattern that anyone asks of its cell,
-    however many users ask it. An invalid pattern gives null `listed_rows`.
+    cells by an equality join. A cell is searched once per pattern that anyone asks of it, however
+    many users ask it. An invalid pattern gives null `listed_rows`.
     """
     # Structs compare nulls as equal, so 'All' can be part of a join key.
     filters, cell = (F.struct(*FILTER_COLUMNS).alias(name) for name in ("filters", "cell"))
+    pattern, question = F.col("pattern"), ["filters", "pattern"]
     asked = (
         selections.withColumnRenamed("genre", "track_genre")
         .replace(ALL, None, list(FILTER_COLUMNS))
         .select("selection_id", filters, F.coalesce("search_text", F.lit("")).alias("pattern"))
     )
-    question = ["filters", "pattern"]
-    cells = written(fact.groupBy(cell).agg(F.count("*").alias("rows")))
-    shown_by = per_selection(cells.select("cell.*", "*")).select(filters, "cell", "rows")
-    asked_of = written(salted_join(shown_by, asked.select(*question).distinct(), ["filters"]))
-
-    searches = asked_of.select("cell", "pattern").where(F.col("pattern") != "").distinct()
-    searches = written(searches.where(is_valid_pattern(F.col("pattern"))))
-    hot = hot_keys(cells, ["cell"], weight="rows")
-    found = (
-        salted_join(fact.select(cell, *SEARCH_COLUMNS), searches, ["cell"], hot=hot)
-        .where(matches(F.col("pattern")))
-        .groupBy("cell", "pattern")
-        .agg(F.count("*").alias("found"))
+    cells = written(fact.groupBy(*FILTER_COLUMNS).count().withColumn("cell", cell))
+    shown_by = per_selection(cells).select(filters, "cell", "count")
+    lists_all = (pattern == "") | matches(pattern, ("cell.track_genre",))
+    asked_of = written(
+        salted_join(shown_by, asked.select(*question).distinct(), ["filters"]).withColumn(
+            "lists_all", F.when(is_valid_pattern(pattern), lists_all)
+        )
     )
+    searches = asked_of.where("NOT lists_all").select("cell", "pattern").distinct()
+    found = _rows_found(fact.withColumn("cell", cell), searches, HotKeys(cells, ["cell"], "count"))
+
+    hits = F.when(F.col("lists_all"), F.col("count")).otherwise(F.col("found"))
     # A cell is shown by eight sets of filters at most, so this join has no large key.
     answers = (
         asked_of.join(found, ["cell", "pattern"], "left")
         .groupBy(*question)
-        .agg(F.sum("rows").alias("filtered_rows"), F.sum("found").alias("found"))
-    )
-    listed = F.when(F.col("pattern") == "", F.col("filtered_rows")).when(
-        is_valid_pattern(F.col("pattern")), F.col("found")
+        .agg(F.sum("count").alias("filtered_rows"), F.sum(hits).alias("hits"))
     )
+    listed = F.when(is_valid_pattern(pattern), F.col("hits"))
     return (
         salted_join(asked, answers, question, "left")
-        .fillna(0, ["filtered_rows", "found"])
+        .fillna(0, ["filtered_rows", "hits"])
         .select("selection_id", "filtered_rows", listed.alias("listed_rows"))
     )
+
+
+def _rows_found(fact: DataFrame, searches: DataFrame, large_cells: HotKeys) -> DataFrame:
+    """The rows `found` by title or artist per `cell` and `pattern`; equal ones are tested once."""
+    texts = ("track_name", "artist_name")
+    distinct = fact.groupBy("cell", *texts).count()
+    return (
+        salted_join(distinct, searches, ["cell"], hot=large_cells, spread_by=texts)
+        .where(matches(F.col("pattern"), texts))
+        .groupBy("cell", "pattern")
+        .agg(F.sum("count").alias("found"))
+    )

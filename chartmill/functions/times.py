@@ -12,11 +12,24 @@ ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 CSV_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+def zoneless(time: datetime) -> datetime:
+    """The time without a zone; one that has a zone is converted to UTC first."""
+    return time if time.tzinfo is None else time.astimezone(timezone.utc).replace(tzinfo=None)
+
+
+def utc_now() -> datetime:
+    """The current time in UTC, without a zone."""
+    return zoneless(datetime.now(timezone.utc))
+
+
 def moment(time: datetime) -> Column:
-    """A zone-less literal; a time with a zone is converted to UTC first."""
-    if time.tzinfo is not None:
-        time = time.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    """The time as a zone-less literal."""
+    return F.lit(zoneless(time).isoformat()).cast("timestamp_ntz")
+
+
+def epoch_micros(timestamp: str) -> Column:
+    """A zone-less timestamp as a number. `unix_micros` would place it in the session's zone."""
+    return F.timestamp_diff("MICROSECOND", moment(datetime(1970, 1, 1)), F.col(timestamp))
 
 
 def iso_text(timestamp: str) -> Column:
@@ -36,3 +49,13 @@ def every_week(first: Column, last: Column) -> Column:
     """The dates from `first` through `last` in steps of seven days."""
     days = F.sequence(F.unix_date(first), F.unix_date(last), F.lit(WEEK_DAYS))
     return F.transform(days, lambda day: F.date_from_unix_date(day))
+
+
+def days_after_snapshot(arrival: str) -> Column:
+    """Calendar days from a row's `snapshot_date` to its time of arrival."""
+    return F.datediff(F.col(arrival).cast("date"), "snapshot_date")
+
+
+def is_late(arrival: str) -> Column:
+    """Whether a row arrived only after its own week was over."""
+    return days_after_snapshot(arrival) >= WEEK_DAYS

@@ -49,6 +49,19 @@ def best_rank() -> Column:
     return F.min("entry_pos") + 1
 
 
+def position_block() -> Column:
+    """Grouping key: the block of 64 positions in which an entry lies."""
+    return F.shiftright("entry_pos", 6)
+
+
+def distinct_positions() -> Column:
+    """Aggregate within one fetch and `position_block`: its entries, with copies counted once.
+
+    The positions are gathered as bits, so far fewer rows are shuffled than for a distinct count.
+    """
+    return F.bit_count(F.bit_or(F.expr("shiftleft(1L, CAST(pmod(entry_pos, 64) AS INT))")))
+
+
 def feed_market(feed_url: str = "feed_url") -> Column:
     """The market of a feed, which is the first path segment of its URL."""
     return F.split_part(feed_url, F.lit("/"), F.lit(4))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.frames import union_all
 from chartmill.operators.ordering import first_per_key
-from chartmill.operators.skew import hot_keys, salted_join
+from chartmill.operators.sizes import over_all_cores
+from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.plans.load import CHART_SIZE
 from chartmill.plans.marts import aged_tracks, with_artist_genre
 from chartmill.plans.staging import clean_artists, clean_tracks
@@ -16,6 +17,7 @@ from chartmill.sources.feeds import DOCUMENT_IDS, VALID, document_entries, parse
 from chartmill.sources.partitioned import PartitionedTable, reducing
 from chartmill.sources.scratch import cached, written
 
+ARCHIVED_ENTRIES = {**FEED_ENTRIES, "loaded_at": "timestamp_ntz"}
 WEEKLY_FACT = {"snapshot_date": "date", **TRACK_FACT}
 
 
@@ -27,47 +29,46 @@ class EntryArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        layout = {**FEED_ENTRIES, "from_document": "boolean"}
+        layout = {**ARCHIVED_ENTRIES, "from_document": "boolean"}
         self._table = PartitionedTable(spark, path, layout, ["snapshot_date"])
 
     def read(self) -> DataFrame:
         """One row per chart, week and position."""
-        return self._table.read().where(F.col("entry_pos").isNotNull()).select(*FEED_ENTRIES)
+        return self._table.read().where(F.col("entry_pos").isNotNull()).select(*ARCHIVED_ENTRIES)
 
     def merge_entries(self, entries: DataFrame) -> None:
         """Merge in whole fetches that are already flat."""
-        fetches = entries.select(*FEED_ENTRIES, F.lit(False).alias("from_document"))
-        if self._table.partitions():
-            self._table.merge(fetches, reducing(_newest_fetches))
-        else:
-            self._table.replace_partitions(_newest_fetches(fetches))
+        fetches = entries.select(*ARCHIVED_ENTRIES, F.lit(False).alias("from_document"))
+        self._table.merge(fetches, reducing(_newest_fetches))
 
     def merge_documents(self, documents: DataFrame) -> None:
         """Merge in the valid ones of some chart documents."""
-        with cached(parse_documents(documents).drop("body")) as parsed:
-            empty = parsed.where((F.col("status") == VALID) & (F.col("entries") == 0))
-            rows = union_all([document_entries(parsed), empty.select(*DOCUMENT_IDS, "extracted_at")])
-            fetches = rows.withColumn("from_document", F.lit(True))
-            self._table.merge(fetches, reducing(_newest_fetches))
+        parsed = written(parse_documents(over_all_cores(documents, "feed_id")).drop("body"))
+        empty = parsed.where((F.col("status") == VALID) & (F.col("entries") == 0))
+        rows = union_all([document_entries(parsed), empty.select(*DOCUMENT_IDS, "extracted_at")])
+        fetches = rows.withColumns({"loaded_at": F.col("landed_at"), "from_document": F.lit(True)})
+        self._table.merge(fetches, reducing(_newest_fetches))
 
 
 def _newest_fetches(rows: DataFrame) -> DataFrame:
-    fetch = [*CHART_WEEK, "feed_id", "from_document"]
-    fetches = rows.groupBy(*fetch).agg(F.max("extracted_at").alias("at"), F.count("*").alias("size"))
+    fetch = ["feed_id", *CHART_WEEK, "from_document"]
+    fetches = written(
+        rows.groupBy(*fetch).agg(F.max("extracted_at").alias("at"), F.count("*").alias("size"))
+    )
     newest_first = [F.desc("at"), F.desc("feed_id"), F.desc("from_document")]
-    winners = written(first_per_key(fetches, CHART_WEEK, newest_first))
-    hot = hot_keys(fetches, fetch, weight="size")
+    winners = first_per_key(fetches, CHART_WEEK, newest_first)
+    hot = HotKeys(fetches, fetch, weight="size")
     return salted_join(rows, winners, fetch, "left_semi", hot).distinct()
 
 
 def weekly_fact(entries: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
     """The track fact with history: one row per week, market and track, from its first entry."""
     taken = entries.where(F.col("entry_pos") < chart_size)
-    tracks = aged_tracks(clean_tracks(first_per_key(taken, [*MARKET_WEEK, "track_id"], ENTRY_KEY)))
-    artist_key = [*MARKET_WEEK, "artist_name"]
+    tracks = aged_tracks(clean_tracks(first_per_key(taken, ["track_id", *MARKET_WEEK], ENTRY_KEY)))
+    artist_key = ["artist_name", *MARKET_WEEK]
     credits = clean_artists(taken)
     artists = first_per_key(credits, artist_key, ENTRY_KEY)
-    fact = with_artist_genre(tracks, artists, artist_key, hot_keys(credits, artist_key))
+    fact = with_artist_genre(tracks, artists, artist_key, HotKeys(credits, artist_key))
     return fact.select(*WEEKLY_FACT)
 
 

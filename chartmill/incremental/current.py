@@ -1,15 +1,18 @@
 """Tables of current tracks and artists that take one load at a time and ignore replays."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartmill.operators.frames import union_all
+from chartmill.functions.times import epoch_micros
+from chartmill.operators.frames import null_safe_join, union_all
 from chartmill.plans.marts import fact_rows
 from chartmill.plans.staging import clean_tracks, staged_artists
 from chartmill.schemas import ARTIST_KEY, ARTIST_SUMMARY, STAGED_TRACKS, pick
 from chartmill.sources.partitioned import KeyedTable, PartitionedTable, reducing
+from chartmill.sources.scratch import new_folder, written
 
 TIE_BREAKERS = ("chart_market", "track_name", "artist_name", "genre", "price")
 
@@ -35,6 +38,7 @@ SUMMED = (
     "price_sum",
     "priced_rows",
 )
+GREATEST = ("latest_release", "last_seen_at", "genre_loaded_at")
 
 SEEN_VALUES = {
     **pick(ARTIST_SUMMARY, *ARTIST_KEY),
@@ -110,62 +114,75 @@ class ArtistTable:
             return
         fact = fact_rows(raw_tracks)
         new_values = self._record_new_values(fact, (newest - datetime.min) // datetime.resolution)
-        kind, category = F.col("kind"), F.col("release_category")
-        parts = [
-            fact.select(
-                *ARTIST_KEY,
-                F.col("price").alias("price_sum"),
-                F.col("price").isNotNull().cast("bigint").alias("priced_rows"),
-                F.col("release_date").alias("earliest_release"),
-                F.col("release_date").alias("latest_release"),
-                (category == "new_release").cast("bigint").alias("new_release_count"),
-                (category == "catalogue").cast("bigint").alias("catalogue_count"),
-                F.col("loaded_at").alias("last_seen_at"),
-            ),
-            new_values.select(
-                *ARTIST_KEY,
-                (kind == "track_id").cast("bigint").alias("total_tracks_charted"),
-                (kind == "track_genre").cast("bigint").alias("genre_diversity"),
-            ),
-            staged_artists(raw_artists).select(
-                *ARTIST_KEY, "genre", F.col("loaded_at").alias("genre_loaded_at")
-            ),
-        ]
-        self._totals.merge(_add_up(union_all(parts)), _add_once)
+        kind = F.col("kind")
+        distinct_counts = new_values.groupBy(*ARTIST_KEY).agg(
+            F.count_if(kind == "track_id").alias("total_tracks_charted"),
+            F.count_if(kind == "track_genre").alias("genre_diversity"),
+        )
+        genres = staged_artists(raw_artists).select(
+            *ARTIST_KEY, "genre", F.col("loaded_at").alias("genre_loaded_at")
+        )
+        totals = _add_up(union_all([_row_totals(fact), distinct_counts, genres]))
+        self._totals.merge(written(totals), _add_once)
 
     def _record_new_values(self, fact: DataFrame, increment: int) -> DataFrame:
         """Store and return the values that no earlier increment has; a replay finds the same."""
         values = fact.unpivot(list(ARTIST_KEY), ["track_id", "track_genre"], "kind", "value")
+        values = values.dropna(subset="value").distinct()
         earlier = self._seen.read(part for part in self._seen.partitions() if int(part) < increment)
-        new = values.dropna(subset="value").distinct().subtract(earlier.drop("increment"))
-        stamped = new.withColumn("increment", F.lit(increment))
-        self._seen.replace_partitions(stamped, regroup=False)
+        new = null_safe_join(values, earlier, values.columns, "left_anti")
+        self._seen.replace_partitions(new.withColumn("increment", F.lit(increment)), regroup=False)
         return self._seen.read([str(increment)])
 
 
+def each_load(raw_table: DataFrame) -> Iterator[DataFrame]:
+    """The loads that have piled up in a raw table, oldest first.
+
+    One pass sorts the rows into a folder per load. Filtering instead would scan the whole table
+    for each load, because Spark does not push a filter on a zone-less time down to Parquet.
+    """
+    spark, layout = raw_table.sparkSession, {**dict(raw_table.dtypes), "load": "bigint"}
+    loads = PartitionedTable(spark, new_folder(spark, "loads"), layout, ["load"])
+    loads.replace_partitions(raw_table.withColumn("load", epoch_micros("loaded_at")), regroup=False)
+    for load in sorted(loads.partitions(), key=int):
+        yield loads.read([load]).drop("load")
+
+
 def newest_load(*raw_tables: DataFrame) -> datetime | None:
     """The greatest load time in the tables, or None if they are empty."""
     times = union_all(table.select("loaded_at") for table in raw_tables)
     return times.agg(F.max("loaded_at")).first()[0]
 
 
+def _row_totals(fact: DataFrame) -> DataFrame:
+    # As a key, the release date needs no minimum of text, for which Spark would sort every row.
+    release, category = F.col("release_date"), F.col("release_category")
+    return fact.groupBy(*ARTIST_KEY, release.alias("earliest_release")).agg(
+        release.alias("latest_release"),
+        F.sum("price").alias("price_sum"),
+        F.count("price").alias("priced_rows"),
+        F.count_if(category == "new_release").alias("new_release_count"),
+        F.count_if(category == "catalogue").alias("catalogue_count"),
+        F.max("loaded_at").alias("last_seen_at"),
+    )
+
+
 def _add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy(*ARTIST_KEY).agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in SUMMED),
-        *(F.max(name).alias(name) for name in ("latest_release", "last_seen_at", "genre_loaded_at")),
+        *(F.max(name).alias(name) for name in GREATEST),
         F.min("earliest_release").alias("earliest_release"),
         F.max_by("genre", "genre_loaded_at").alias("genre"),
     )
 
 
 def _add_once(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Add the new totals of the artists whose stored row does not cover them yet."""
+    """Add the new totals of the artists whose stored row does not cover them yet.
 
-    def marked(totals: DataFrame, mark: str) -> DataFrame:
-        through = F.greatest("last_seen_at", "genre_loaded_at")
-        return totals.withColumns({"artist": F.struct(*ARTIST_KEY), mark: through})
-
-    covered = marked(stored, "covered").select("artist", "covered")
-    pending = marked(new, "brings").join(covered, "artist", "left")
-    pending = pending.where(F.col("covered").isNull() | (F.col("covered") < F.col("brings")))
-    return _add_up(stored.unionByName(pending.select(*ARTIST_TOTALS)))
+    An artist has one row on each side at most, so one shuffle serves both window and sum.
+    """
+    is_stored, through = F.col("is_stored"), F.greatest("last_seen_at", "genre_loaded_at")
+    covered = F.max(F.when(is_stored, through)).over(Window.partitionBy(*ARTIST_KEY))
+    both = union_all([stored.withColumn("is_stored", F.lit(True)), new])
+    counts = is_stored | F.coalesce(through > covered, F.lit(True))
+    return _add_up(both.withColumn("counts", counts).where("counts"))

@@ -23,6 +23,7 @@ GENRE_VERSIONS = {
     "valid_to": "timestamp_ntz",
     "is_current": "boolean",
 }
+SETTLED_BY_MERGE = ("version", "valid_to", "is_current")
 
 
 def artists_per_load(cleaned: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ class GenreHistory:
         """Add whole loads in time order. A load that is replayed adds no version."""
         loads = artists_per_load(clean_artists(raw_artists))
         sightings = loads.withColumnRenamed("loaded_at", "valid_from")
-        self._table.merge(_versions(sightings), reducing(_versions))
+        unsettled = {name: F.lit(None).cast(GENRE_VERSIONS[name]) for name in SETTLED_BY_MERGE}
+        self._table.merge(sightings.withColumns(unsettled), reducing(_versions))
 
 
 def _versions(sightings: DataFrame) -> DataFrame:

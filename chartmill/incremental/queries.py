@@ -22,16 +22,15 @@ def entries_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = archive.EntryArchive(spark, new_folder(spark, "archive"))
     table.merge_entries(read_table(spark, data_dir, "chart_entries"))
     table.merge_documents(read_table(spark, data_dir, "chart_feeds"))
-    return table.read()
+    return table.read().drop("loaded_at")
 
 
 def track_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per track, after merging load by load and replaying the newest load."""
-    raw_tracks = read_table(spark, data_dir, "raw_tracks")
-    loads = sorted(row.loaded_at for row in raw_tracks.select("loaded_at").distinct().collect())
+    loads = list(current.each_load(read_table(spark, data_dir, "raw_tracks")))
     table = current.CurrentTracks(spark, new_folder(spark, "current-tracks"))
     for load in loads + loads[-1:]:
-        table.merge(raw_tracks.where(F.col("loaded_at") == moment(load)))
+        table.merge(load)
     return table.read()
 
 

@@ -16,7 +16,7 @@ from chartmill.functions.names import one_slip_hashes, plain_name, sound_of
 from chartmill.functions.text import non_empty, performers, single_spaced
 from chartmill.operators import graph
 from chartmill.operators.frames import union_all
-from chartmill.operators.skew import salted_join
+from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.sources.scratch import written
 
 FEATURING = r"(?i) (?:feat\.?|ft\.?|featuring) "
@@ -26,9 +26,9 @@ SEPARATORS = f"{FEATURING}| & |, "
 def resolve_artists(raw_tracks: DataFrame, raw_artists: DataFrame) -> DataFrame:
     """One row per stored `artist_name` and `performer` in it, with the artist that it stands for.
 
-    `artist_key` identifies the artist and `canonical_name` is their commonest spelling. `matched_by`
-    is 'same' for that spelling, 'spelling' for step 2 and 'sound_and_title' for step 3. `is_joint`
-    says that the name credits several performers, and `row_count` counts its raw rows.
+    `artist_key` identifies the artist and `canonical_name` is their commonest spelling.
+    `matched_by` is 'same' for that spelling, 'spelling' for step 2 and 'sound_and_title' for step
+    3. `is_joint` says that the name credits several performers; `row_count` counts its raw rows.
     """
     names = union_all(table.select("artist_name") for table in (raw_tracks, raw_artists))
     credits = names.dropna().groupBy("artist_name").agg(F.count("*").alias("row_count"))
@@ -105,9 +105,10 @@ def _alike_with_shared_title(names: DataFrame, mentions: DataFrame, tracks: Data
     suspects = salted_join(mentions.select("artist_name", "plain"), alike, ["plain"])
 
     title = non_empty(single_spaced(F.lower("track_name"))).alias("title")
-    titles = tracks.select("artist_name", title).dropna()
+    titles = tracks.select("artist_name", title).dropna().distinct()
+    prolific = HotKeys(mentions, ["artist_name"], weight="row_count")
     evidence = written(
-        salted_join(titles, suspects, ["artist_name"])
+        salted_join(titles, suspects, ["artist_name"], hot=prolific, spread_by=["title"])
         .select("slip", "title", F.col("plain").alias("src"))
         .distinct()
     )

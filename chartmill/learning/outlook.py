@@ -1,22 +1,22 @@
 """Next week's charts: which tracks will leave, and where the others will stand.
 
-The archive's newest week is held out. It is cut off before any feature is computed, and comes
-back only as the outcome that the predictions for it are scored against.
+To score the models, the archive's newest week is held out. It is cut off before any feature is
+computed, and comes back only as the outcome that the predictions for it are compared with.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.analytics.charts import chart_ranks, identified
+from chartmill.analytics.charts import chart_ranks, identified, newest_week
 from chartmill.functions.times import WEEK_DAYS
 from chartmill.learning.scoring import Score, Scored, reported
-from chartmill.operators.skew import hot_keys, salted_join
+from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.schemas import CHART_WEEK
 from chartmill.sources.scratch import written
 
@@ -35,15 +35,22 @@ class HeldOutWeek:
     outcomes: DataFrame
 
 
+def coming_week(entries: DataFrame) -> DataFrame:
+    """For each listing of the newest week: how likely it is to end, and its rank if it does not."""
+    listings = _described_listings(identified(entries))
+    training = listings.where("has_outcome")
+    return listings.where(F.col("snapshot_date") == newest_week(entries)).select(
+        *LISTING,
+        F.date_add("snapshot_date", WEEK_DAYS).alias("forecast_week"),
+        "chart_rank",
+        _exit_probability(training).alias("exit_probability"),
+        _next_rank(training).alias("predicted_rank"),
+    )
+
+
 def predict_exits(entries: DataFrame) -> Scored:
     """The probability that each track leaves its chart in the newest week, scored by ROC area."""
     week = hold_out_newest_week(entries)
-    if week.training.isEmpty():
-        probability = F.lit(0.5)
-    else:
-        learner = LogisticRegression(family="binomial", regParam=RIDGE, tol=1e-4)
-        model = learner.fit(_examples(week.training, F.col("next_rank").isNull()))
-        probability = 1 / (1 + F.exp(-_linear(model)))
     still_fetched = week.outcomes.select("chart_id").distinct()
     rows = written(
         salted_join(week.current, still_fetched, ["chart_id"], "left_semi")
@@ -52,7 +59,7 @@ def predict_exits(entries: DataFrame) -> Scored:
             *LISTING,
             "chart_rank",
             F.col("actual_rank").isNull().alias("exited"),
-            probability.alias("exit_probability"),
+            _exit_probability(week.training).alias("exit_probability"),
         )
     )
     cases, exits = rows.agg(F.count("*"), F.count_if("exited")).first()
@@ -65,18 +72,12 @@ def predict_exits(entries: DataFrame) -> Scored:
 def forecast_ranks(entries: DataFrame) -> Scored:
     """The newest week's rank of each track that stays, scored against assuming no change."""
     week = hold_out_newest_week(entries)
-    stayed = week.training.where(F.col("next_rank").isNotNull())
-    if stayed.isEmpty():
-        forecast = F.col("chart_rank").cast("double")
-    else:
-        learner = LinearRegression(solver="normal", regParam=RIDGE)
-        forecast = _linear(learner.fit(_examples(stayed, F.col("next_rank"))))
     rows = written(
         week.current.join(week.outcomes, LISTING).select(
             *LISTING,
             F.col("chart_rank").alias("previous_rank"),
             "actual_rank",
-            F.greatest(forecast, F.lit(1.0)).alias("predicted_rank"),
+            _next_rank(week.training).alias("predicted_rank"),
         )
     )
 
@@ -88,9 +89,19 @@ def forecast_ranks(entries: DataFrame) -> Scored:
 
 
 def hold_out_newest_week(entries: DataFrame) -> HeldOutWeek:
-    """Describe every earlier listing by its past, and attach its rank of a week later."""
-    newest = F.lit(entries.agg(F.max("snapshot_date")).first()[0]).cast("date")
-    history = identified(entries).where(F.col("snapshot_date") < newest)
+    """Split the archive into what the models may see and the week that they are scored on."""
+    newest = newest_week(entries)
+    listings = _described_listings(identified(entries).where(F.col("snapshot_date") < newest))
+    outcomes = chart_ranks(entries.where(F.col("snapshot_date") == newest))
+    return HeldOutWeek(
+        training=listings.where("has_outcome"),
+        current=listings.where(F.col("snapshot_date") == F.date_sub(newest, WEEK_DAYS)),
+        outcomes=outcomes.select(*LISTING, F.col("chart_rank").alias("actual_rank")),
+    )
+
+
+def _described_listings(history: DataFrame) -> DataFrame:
+    """Store every listing with a description of its past, and its rank of a week later."""
     stay = Window.partitionBy(*LISTING).orderBy("snapshot_date")
     next_week = F.date_add("snapshot_date", WEEK_DAYS)
     stays_on = F.lead("snapshot_date").over(stay) == next_week
@@ -110,14 +121,26 @@ def hold_out_newest_week(entries: DataFrame) -> HeldOutWeek:
     calendar = written(
         history.groupBy(*CHART_WEEK).count().withColumn("has_outcome", fetched_next == next_week)
     )
-    hot = hot_keys(calendar, CHART_WEEK, weight="count")
-    listings = written(salted_join(listings, calendar.drop("count"), CHART_WEEK, hot=hot))
-    outcomes = chart_ranks(entries.where(F.col("snapshot_date") == newest))
-    return HeldOutWeek(
-        training=listings.where("has_outcome"),
-        current=listings.where(F.col("snapshot_date") == F.date_sub(newest, WEEK_DAYS)),
-        outcomes=outcomes.select(*LISTING, F.col("chart_rank").alias("actual_rank")),
-    )
+    hot = HotKeys(calendar, CHART_WEEK, weight="count")
+    return written(salted_join(listings, calendar.drop("count"), CHART_WEEK, hot=hot))
+
+
+def _exit_probability(training: DataFrame) -> Column:
+    """Fit a logistic regression. With nothing to learn from, either outcome is as likely."""
+    if training.isEmpty():
+        return F.lit(0.5)
+    learner = LogisticRegression(family="binomial", regParam=RIDGE, tol=1e-4)
+    model = learner.fit(_examples(training, F.col("next_rank").isNull()))
+    return 1 / (1 + F.exp(-_linear(model)))
+
+
+def _next_rank(training: DataFrame) -> Column:
+    """Fit a linear regression on the listings that stayed. Without any, no change is expected."""
+    stayed = training.where(F.col("next_rank").isNotNull())
+    if stayed.isEmpty():
+        return F.col("chart_rank").cast("double")
+    learner = LinearRegression(solver="normal", regParam=RIDGE)
+    return F.greatest(_linear(learner.fit(_examples(stayed, F.col("next_rank")))), F.lit(1.0))
 
 
 def _features() -> list[Column]:
@@ -138,7 +161,7 @@ def _examples(listings: DataFrame, label: Column) -> DataFrame:
     return listings.select(features.alias("features"), label.cast("double").alias("label"))
 
 
-def _linear(model) -> Column:
+def _linear(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
     """A fitted linear model as a plain expression, so that applying it builds no vectors."""
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, _features()))
     return sum(terms, F.lit(model.intercept))

@@ -1,4 +1,4 @@
-"""The models, trained and applied on a folder of input tables. Each logs how well it did."""
+"""The models, trained and applied on a folder of input tables. Held-out scores are logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,11 @@ def rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.forecast_ranks(read_table(spark, data_dir, "chart_entries")).rows
 
 
+def next_week_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the week after the archive's last: each track's chance of leaving and its likely rank."""
+    return outlook.coming_week(read_table(spark, data_dir, "chart_entries"))
+
+
 def artist_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists in five segments by number of tracks, genre diversity and release mix."""
     return segments.segment_artists(fact_rows(read_table(spark, data_dir, "raw_tracks"))).artists

@@ -8,12 +8,12 @@ most. Its score for a chart is the best among the chart's circles. Charts are ne
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.analytics.charts import identified
+from chartmill.analytics.charts import identified, newest_week
 from chartmill.functions.times import WEEK_DAYS
 from chartmill.learning.scoring import Score, Scored, reported
 from chartmill.operators.minhash import band_buckets
 from chartmill.operators.ordering import number_in_order, top_per_group
-from chartmill.operators.skew import hot_keys, salted_join
+from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.sources.scratch import written
 
 LISTING = ["chart_id", "track_id"]
@@ -31,12 +31,12 @@ PLACES_PER_BLOCK = 10_000
 
 
 def recommend_tracks(entries: DataFrame, k: int = SUGGESTIONS) -> Scored:
-    """`k` tracks for each chart that it has never listed, judged by the held-out newest week.
+    """`k` tracks for each chart that it has never listed, scored on the held-out newest week.
 
     The baseline is the number of hits expected from picking such tracks at random.
     """
     entries = identified(entries)
-    newest = F.lit(entries.agg(F.max("snapshot_date")).first()[0]).cast("date")
+    newest = newest_week(entries)
     weeks_ago = F.datediff(newest, F.max("snapshot_date")) / WEEK_DAYS - 1
     listed = written(
         entries.where(F.col("snapshot_date") < newest)
@@ -76,24 +76,24 @@ def _scores(listed: DataFrame, charts: DataFrame, k: int) -> DataFrame:
     """
     circles = _circles(listed, charts)
     sizes = circles.groupBy("circle").agg(F.count("*").alias("charts"))
-    large_charts = hot_keys(charts, ["chart_id"], weight="listed")
-    large_circles = hot_keys(circles, ["circle"], weight="listed")
+    large_charts = HotKeys(charts, ["chart_id"], weight="listed")
+    large_circles = HotKeys(circles, ["circle"], weight="listed")
     # Decimal sums do not depend on their order, so equal tracks tie exactly.
     weights = (
         salted_join(listed, circles, ["chart_id"], hot=large_charts)
         .groupBy("circle", "track_id")
         .agg(F.sum(F.col("weight").cast("decimal(8, 7)")).cast("double").alias("weight"))
     )
-    shares = salted_join(weights, sizes, ["circle"], hot=large_circles).select(
-        "circle", "track_id", (F.col("weight") / (F.col("charts") + SMOOTHING_CHARTS)).alias("score")
-    )
-    rankings = number_in_order(shares, ["circle"], _best_first())
+    score = (F.col("weight") / (F.col("charts") + SMOOTHING_CHARTS)).alias("score")
+    sized = salted_join(weights, sizes, ["circle"], hot=large_circles)
+    rankings = number_in_order(sized.select("circle", "track_id", score), ["circle"], _best_first())
 
     reach, start = F.col("listed") + k, F.col("start")
+    end = F.least(start + PLACES_PER_BLOCK - 1, reach)
     places = (
         circles.withColumn("start", F.explode(F.sequence(F.lit(1), reach, F.lit(PLACES_PER_BLOCK))))
         .repartition("chart_id", "circle", "start")
-        .withColumn("place", F.explode(F.sequence(start, F.least(start + PLACES_PER_BLOCK - 1, reach))))
+        .withColumn("place", F.explode(F.sequence(start, end)))
     )
     return (
         salted_join(places, rankings, ["circle", "place"], spread_by=["chart_id"])
@@ -107,7 +107,7 @@ def _scores(listed: DataFrame, charts: DataFrame, k: int) -> DataFrame:
 def _hits_by_chance(listed: DataFrame, charts: DataFrame, outcomes: DataFrame, k: int) -> float:
     tracks = listed.select("track_id").distinct()
     newcomers = outcomes.join(listed, LISTING, "left_anti")
-    hot = hot_keys(outcomes, ["track_id"])
+    hot = HotKeys(outcomes, ["track_id"])
     suggestible = salted_join(newcomers, tracks, ["track_id"], "left_semi", hot)
     chance = F.least(F.lit(1.0), k / (F.col("tracks") - F.col("listed")))
     expected = (

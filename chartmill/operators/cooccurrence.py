@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.frames import union_all
 from chartmill.operators.ordering import number_in_order, top_per_group
-from chartmill.operators.skew import hot_keys, rows_per_salt, salted_join
+from chartmill.operators.skew import HotKeys, rows_per_salt, salted_join
 from chartmill.sources.scratch import written
 
 MAX_ROSTER = 500
@@ -37,13 +37,13 @@ def top_partners(memberships: DataFrame, k: int, max_roster: int = MAX_ROSTER) -
     named = written(memberships.select("group", F.col("member").alias("name")).distinct())
     totals = written(named.groupBy("name").agg(F.count("*").alias("groups")))
     members = written(number_in_order(totals, [], ["name"], "member"))
-    numbered = salted_join(named, members, ["name"], hot=hot_keys(members, ["name"], "groups"))
+    numbered = salted_join(named, members, ["name"], hot=HotKeys(members, ["name"], "groups"))
 
     crowds = written(named.groupBy("group").count().where(F.col("count") > max_roster))
     if crowds.isEmpty():
         shared = _shared_groups(numbered, k)
     else:
-        hot = hot_keys(crowds, ["group"], weight="count")
+        hot = HotKeys(crowds, ["group"], weight="count")
         bounded = salted_join(numbered, crowds, ["group"], "left_anti", hot)
         crowded = salted_join(numbered.select("group", "member"), crowds, ["group"], "inner", hot)
         shared = _add_crowds(written(_shared_groups(bounded, k)), written(crowded), k)
@@ -59,7 +59,7 @@ def top_partners(memberships: DataFrame, k: int, max_roster: int = MAX_ROSTER) -
 
 
 def _shared_groups(memberships: DataFrame, k: int) -> DataFrame:
-    """Counts over the rosters: of the best `k` partners, or of all for a member who is in crowds."""
+    """Counts over the rosters: of the best `k` partners, or of all for a member of crowds."""
     salts = F.ceil(F.col("groups") / rows_per_salt(memberships.sparkSession))
     return (
         memberships.groupBy("group")
@@ -80,8 +80,9 @@ def _roster_counter(k: int) -> Callable[[Batches], Batches]:
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
+            member_of_row = batch["member"].to_numpy()
             members, first_row, owner, seen = np.unique(
-                batch["member"].to_numpy(), return_index=True, return_inverse=True, return_counts=True
+                member_of_row, return_index=True, return_inverse=True, return_counts=True
             )
             is_whole = seen == batch["groups"].to_numpy()[first_row]
             owners = np.repeat(owner, batch["roster"].value_lengths().to_numpy())
@@ -108,13 +109,13 @@ def _add_crowds(pairs: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
     partners = crowded.withColumnRenamed("member", "partner")
 
     met = salted_join(partners, contenders, ["partner"], "left_semi")
-    hot = hot_keys(met, ["group"], weight="count")
+    hot = HotKeys(met, ["group"], weight="count")
     with_contenders = salted_join(members, met, ["group"], hot=hot, spread_by=["member"])
     with_contenders = with_contenders.where(F.col("member") != F.col("partner"))
 
     others = salted_join(pairs.drop("shared"), contenders, ["partner"], "left_anti")
     visits = salted_join(others, members, ["member"], spread_by=["partner"])
-    hot = hot_keys(visits, ["group", "partner"])
+    hot = HotKeys(visits, ["group", "partner"])
     with_others = salted_join(visits, partners, ["group", "partner"], "left_semi", hot, ["member"])
 
     meetings = union_all([with_contenders, with_others]).withColumn("shared", F.lit(1))

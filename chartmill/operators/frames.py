@@ -1,6 +1,6 @@
 """Small ways of combining frames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +12,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def null_safe_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on keys in which null equals null, as it does in a grouping."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
 def greatest_of(rows: DataFrame, column: str) -> Column:
     """The greatest value of a column, as a scalar subquery that any expression can use."""
     return rows.agg(F.max(column)).scalar()
-
-
-def least_of(rows: DataFrame, column: str) -> Column:
-    """The least value of a column, as a scalar subquery."""
-    return rows.agg(F.min(column)).scalar()

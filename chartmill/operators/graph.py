@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import union_all
-from chartmill.operators.skew import HotKeys, hot_keys, rows_per_salt, salted_join
+from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.sources.scratch import written
 
+HOPS_PER_PRUNING = 8
 PAGERANK_STEPS_PER_CHECK = 6
 
 
@@ -37,8 +38,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     constant factor per step, so even a long chain takes a logarithmic number of steps.
     """
     steps = []
-    while size := links.count():
-        hubs = hot_keys(links, ["src"]) if size > rows_per_salt(links.sparkSession) else {}
+    while not links.isEmpty():
+        hubs = HotKeys(links, ["src"])
         leaders = written(_leaders(links, seed=len(steps)))
         steps.append((leaders, hubs))
         links = adjacency(_between_leaders(links, leaders, hubs))
@@ -62,23 +63,29 @@ def hop_distances(links: DataFrame, start: DataFrame) -> DataFrame:
     """Each `node` reachable from the nodes in `start`, with its `hops` from them.
 
     `via` is its lowest neighbour one hop nearer. The search is breadth-first. In an undirected
-    graph a step can only lead back into the last two levels, so earlier ones are never reread.
+    graph a step can only lead back into the last two levels, so earlier ones are set aside. Their
+    links are dropped with them, and the long tail of the search reads only what is left.
     """
-    hubs = hot_keys(links, ["src"])
+    hubs = HotKeys(links, ["src"])
     no_node = F.lit(None).cast(links.schema["src"].dataType)
     levels = [written(start.select("node", F.lit(0).alias("hops"), no_node.alias("via")))]
-    while not levels[-1].isEmpty():
-        frontier = levels[-1].select(F.col("node").alias("src"))
-        reached = salted_join(links, frontier, ["src"], "left_semi", hubs).select(
-            F.col("dst").alias("node"), F.lit(len(levels)).alias("hops"), F.col("src").alias("via")
+    settled = []
+    for hops in count(1):
+        if levels[-1].isEmpty():
+            return union_all([*settled, *levels])
+        if len(levels) == HOPS_PER_PRUNING + 2:
+            settled.append(written(union_all(levels[:-2])))
+            links = written(_links_from(links, settled[-1], "left_anti", hubs))
+            levels = levels[-2:]
+        reached = _links_from(links, levels[-1], "left_semi", hubs).select(
+            F.col("dst").alias("node"), F.lit(hops).alias("hops"), F.col("src").alias("via")
         )
         nearest = (
             union_all([reached, *levels[-2:]])
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
         )
-        levels.append(written(nearest.where(F.col("hops") == len(levels))))
-    return union_all(levels)
+        levels.append(written(nearest.where(F.col("hops") == hops)))
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -88,7 +95,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     which proves each score to be within `tolerance` of the solution, relatively. Chebyshev
     acceleration (Golub and Varga, 1961) applies to undirected graphs and saves two steps in three.
     """
-    hubs = hot_keys(links, ["src"])
+    hubs = HotKeys(links, ["src"])
     state = written(degrees(links).withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)}))
     # A loop on each node carries its own state along, so that a step reads the state only once.
     routes = links.unionByName(state.select(F.col("node").alias("src"), F.col("node").alias("dst")))
@@ -118,6 +125,10 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
                 return state.select("node", "degree", F.col("earlier").alias("score"))
 
 
+def _links_from(links: DataFrame, nodes: DataFrame, how: str, hubs: HotKeys) -> DataFrame:
+    return salted_join(links, nodes.select(F.col("node").alias("src")), ["src"], how, hubs, ["dst"])
+
+
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     def draw(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.skew import hot_keys, salted_join
+from chartmill.operators.ordering import number_in_order
+from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.sources.scratch import written
 
 # A pair of similarity s shares a bucket with probability 1 - (1 - s^4)^64, which is over 98% at
@@ -11,6 +12,9 @@ from chartmill.sources.scratch import written
 BANDS = 64
 HASHES_PER_BAND = 4
 
+# The owners of a fuller bucket are not paired up, but matched by their rare items.
+MAX_BUCKET = 64
+
 
 def band_buckets(sets: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
     """One `bucket` per `owner` and band. Sets that overlap more share buckets more often."""
@@ -24,18 +28,18 @@ def band_buckets(sets: DataFrame, bands: int, hashes_per_band: int) -> DataFrame
     )
 
 
-def similar_sets(
-    sets: DataFrame, threshold: float, bands: int = BANDS, hashes_per_band: int = HASHES_PER_BAND
-) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: float, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Pairs `low` < `high` of owners with their exact `shared` items and `jaccard` similarity.
 
-    Only sets that share a bucket are compared, so a few pairs near the threshold may be missed.
-    Equal sets are compared once, through one stand-in, however many owners have them.
+    Only sets that share a bucket are compared, so a few pairs near the threshold may be missed,
+    and more for thresholds below 0.5. Equal sets are compared once, through one stand-in, however
+    many owners have them.
     """
     sets = written(sets.select("owner", "item").distinct())
     owners = written(_with_stand_ins(sets))
     stand_ins = owners.where(F.col("owner") == F.col("stand_in")).select("owner", "size")
-    buckets = written(band_buckets(sets, bands, hashes_per_band).join(stand_ins, "owner"))
+    buckets = written(band_buckets(sets, BANDS, HASHES_PER_BAND).join(stand_ins, "owner"))
+    buckets = _with_crowds_split(buckets, sets, threshold, max_bucket)
     candidates = written(_bucket_mates(buckets, threshold))
     similar = _compared(candidates, sets).where(F.col("jaccard") >= threshold)
 
@@ -57,16 +61,47 @@ def _with_stand_ins(sets: DataFrame) -> DataFrame:
     return salted_join(digests, stand_ins, digest).select("owner", "size", "stand_in")
 
 
+def _with_crowds_split(
+    buckets: DataFrame, sets: DataFrame, threshold: float, max_bucket: int
+) -> DataFrame:
+    """Replace the overfull buckets, which popular items cause, without losing a similar pair."""
+    crowds = written(buckets.groupBy("bucket").count().where(F.col("count") > max_bucket))
+    if crowds.isEmpty():
+        return buckets
+    hot = HotKeys(crowds, ["bucket"], weight="count")
+    bounded = salted_join(buckets, crowds, ["bucket"], "left_anti", hot)
+    crowded = salted_join(buckets, crowds, ["bucket"], "left_semi", hot).drop("bucket").distinct()
+    crowded_sets = written(salted_join(sets, crowded, ["owner"], spread_by=["item"]))
+    return written(bounded.unionByName(_rare_item_buckets(crowded_sets, threshold)))
+
+
+def _rare_item_buckets(sets: DataFrame, threshold: float) -> DataFrame:
+    """A bucket for each of a set's rarest items (Bayardo, Ma and Srikant, 2007).
+
+    A similar set has at least `threshold * size` of the items, so the rarest that both have comes
+    early enough in each set to leave room for the rest. Popular items come last and give no bucket.
+    """
+    popularity = written(sets.groupBy("item").agg(F.count("*").alias("owners")))
+    hot = HotKeys(popularity, ["item"], weight="owners")
+    rated = salted_join(sets, popularity, ["item"], hot=hot, spread_by=["owner"])
+    early = (F.col("size") - F.col("place") + 1) / F.col("size") >= threshold
+    return (
+        number_in_order(rated, ["owner"], ["owners", "item"])
+        .where(early & (F.col("owners") > 1))
+        .select("owner", "size", F.xxhash64("item").alias("bucket"))
+    )
+
+
 def _bucket_mates(buckets: DataFrame, threshold: float) -> DataFrame:
     """The pairs that share a bucket and whose sizes allow the threshold."""
     one = buckets.withColumnsRenamed({"owner": "one", "size": "one_size"})
     two = buckets.withColumnsRenamed({"owner": "two", "size": "two_size"})
     sizes = buckets.groupBy("bucket").count()
-    hot = hot_keys(sizes, ["bucket"], weight=F.pow("count", 2))
+    hot = HotKeys(sizes, ["bucket"], weight=F.pow("count", 2))
     return (
         salted_join(one, two, ["bucket"], hot=hot, spread_by=["one"])
         .where(F.col("one") < F.col("two"))
-        .where(F.least("one_size", "two_size") >= threshold * F.greatest("one_size", "two_size"))
+        .where(F.least("one_size", "two_size") / F.greatest("one_size", "two_size") >= threshold)
         .drop("bucket")
         .distinct()
     )
@@ -74,7 +109,7 @@ def _bucket_mates(buckets: DataFrame, threshold: float) -> DataFrame:
 
 def _compared(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """Count common items row by row, so that no set has to fit in one task."""
-    hot = hot_keys(candidates, ["one"], weight="one_size")
+    hot = HotKeys(candidates, ["one"], weight="one_size")
     items = sets.withColumnRenamed("owner", "one")
     shared = F.count("*")
     return (
@@ -92,7 +127,7 @@ def _compared(candidates: DataFrame, sets: DataFrame) -> DataFrame:
 def _for_all_owners(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Turn pairs of stand-ins into the pairs of the owners that they stand for."""
     copies = owners.groupBy("stand_in").count()
-    hot = hot_keys(copies, ["stand_in"], weight=F.pow("count", 2))
+    hot = HotKeys(copies, ["stand_in"], weight=F.pow("count", 2))
     for end in ("one", "two"):
         behind = owners.select(F.col("stand_in").alias(end), F.col("owner").alias(f"{end}_owner"))
         pairs = salted_join(behind, pairs, [end], hot=hot, spread_by=[f"{end}_owner"])

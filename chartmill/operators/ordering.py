@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.sources.scratch import checkpointed
+from chartmill.sources.scratch import written
 
 Order = Sequence[Column | str]
 
@@ -16,7 +16,8 @@ def top_per_group(
     """The first `k` rows of each group, numbered from 1 in `place`. Null is a group like any other.
 
     For `k` up to 1,000 Spark also applies the cut before the shuffle, so even a huge group sends
-    at most `k` rows per input partition.
+    at most `k` rows per input partition. Name the most varied column of `group` first: Spark
+    sorts on a prefix of that one, and compares whole rows only where the prefixes tie.
     """
     number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(place, number).where(F.col(place) <= k)
@@ -50,8 +51,8 @@ def number_in_order(
     The rows are range-partitioned and numbered within each range. Only the sizes of the ranges
     meet in a window, which turns them into offsets.
     """
-    # The checkpoint fixes the sampled range bounds, so that both uses see the same ranges.
-    ranged = checkpointed(
+    # Writing fixes the sampled range bounds, so that both uses see the same ranges.
+    ranged = written(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})

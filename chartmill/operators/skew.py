@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.operators.sizes import fits_broadcast
+
 ROWS_PER_SALT_SETTING = "spark.chartmill.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 50_000
 
@@ -17,31 +19,45 @@ DEFAULT_ROWS_PER_SALT = 50_000
 MAX_HOT_KEYS = 1_000
 SALTS_PER_PARTITION = 4
 
-# The hash of each hot key, and the number of pieces to split it into.
-HotKeys = Mapping[int, int]
-
 
 def rows_per_salt(spark: SparkSession) -> int:
     """How many rows of one key a single task may take."""
     return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | str | None = None) -> HotKeys:
-    """Count the rows per key, now, and say which keys are too large for one task.
+class HotKeys:
+    """The keys of a frame that are too large for one task, counted when a join first needs them.
 
     `weight` is how many rows each row stands for, if the frame is already aggregated.
     """
-    spark = rows.sparkSession
-    limit = rows_per_salt(spark)
-    most_salts = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    largest = (
-        rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg((F.count("*") if weight is None else F.sum(weight)).alias("size"))
-        .where(F.col("size") > limit)
-        .orderBy(F.desc("size"), "key_hash")
-        .take(MAX_HOT_KEYS)
-    )
-    return {key_hash: min(math.ceil(size / limit), most_salts) for key_hash, size in largest}
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: Column | str | None = None):
+        self._rows, self._keys, self._weight = rows, keys, weight
+        self._salts: dict[int, int] | None = None
+
+    @property
+    def ruled_out(self) -> bool:
+        """Whether the keys have been counted, and none of them was hot."""
+        return self._salts == {}
+
+    def salts(self) -> dict[int, int]:
+        """The hash of each hot key, and the number of pieces to split it into."""
+        if self._salts is None:
+            self._salts = self._count()
+        return self._salts
+
+    def _count(self) -> dict[int, int]:
+        spark = self._rows.sparkSession
+        limit = rows_per_salt(spark)
+        most_salts = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        largest = (
+            self._rows.groupBy(F.xxhash64(*self._keys).alias("key_hash"))
+            .agg((F.count("*") if self._weight is None else F.sum(self._weight)).alias("size"))
+            .where(F.col("size") > limit)
+            .orderBy(F.desc("size"), "key_hash")
+            .take(MAX_HOT_KEYS)
+        )
+        return {key_hash: min(math.ceil(size / limit), most_salts) for key_hash, size in largest}
 
 
 def salted_join(
@@ -54,26 +70,33 @@ def salted_join(
 ) -> DataFrame:
     """The result of `rows.join(other, keys, how)`, with the hot keys of `rows` split over tasks.
 
-    Rows of a hot key get one of several salts, and `other` repeats only those keys, once per salt.
+    If `other` is small enough it is broadcast, and `rows` are not shuffled at all. Otherwise rows
+    of a hot key get one of several salts, and `other` repeats only those keys, once per salt.
+
     `hot` defaults to a count over `rows`; pass it where a cheaper frame has the same keys. It
     affects speed only. Salts follow the input partition and the `spread_by` columns, never chance
     or row order, so exact copies spread out too and a retried task repeats its choices.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the salted side.")
-    if rows.select(*keys).dtypes != other.select(*keys).dtypes:
+    if _types(rows, keys) != _types(other, keys):
         raise TypeError(f"Both sides need the same types in {list(keys)}, to hash them alike.")
-    if hot is None:
-        hot = hot_keys(rows, keys)
-    if not hot:
+    hot = hot or HotKeys(rows, keys)
+    if not hot.ruled_out and fits_broadcast(other):
+        return rows.join(F.broadcast(other), list(keys), how)
+    if not hot.salts():
         return rows.join(other, list(keys), how)
-    salts = _salt_count(keys, hot)
+    salts = _salt_count(keys, hot.salts())
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salt_count(keys: Sequence[str], hot: HotKeys) -> Column:
+def _types(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    return [rows.schema[column].dataType.simpleString() for column in columns]
+
+
+def _salt_count(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
     # Written as SQL because a thousand literals made one by one take seconds. The IN test is a set
     # lookup, which spares ordinary keys the scan through the map.
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"

@@ -57,7 +57,8 @@ class LoadReport:
 
 def last_documents(parsed: DataFrame) -> DataFrame:
     """Each chart's last document of the week, so that a good retry hides a failed fetch."""
-    return first_per_key(parsed, ["chart_id"], [F.desc("extracted_at"), F.desc("feed_id")])
+    last_first = [F.desc("extracted_at"), F.desc("feed_id")]
+    return first_per_key(parsed.drop("body"), ["chart_id"], last_first)
 
 
 def first_seen_tracks(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.tracks import release_age, release_category
+from chartmill.operators.frames import null_safe_join
 from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.plans.staging import staged_tracks
-from chartmill.schemas import ARTIST_KEY, TRACK_FACT
+from chartmill.schemas import ARTIST_KEY, ARTIST_SUMMARY, TRACK_FACT
 
 
 def aged_tracks(cleaned: DataFrame) -> DataFrame:
@@ -46,9 +47,12 @@ def artist_summary(fact: DataFrame) -> DataFrame:
 
     Release dates compare as text, so a track without a date blanks `earliest_release`.
     """
+    artist = [*ARTIST_KEY, F.col("artist_genre").alias("genre")]
     category = F.col("release_category")
-    return fact.groupBy(*ARTIST_KEY, F.col("artist_genre").alias("genre")).agg(
-        F.count_distinct("track_id").alias("total_tracks_charted"),
+    # With both distinct counts in one aggregation, Spark would triple the fact and, because of the
+    # text minimum, sort all of it. Apart, the tracks are counted without a sort.
+    tracks = fact.groupBy(*artist).agg(F.count_distinct("track_id").alias("total_tracks_charted"))
+    others = fact.groupBy(*artist).agg(
         F.count_distinct("track_genre").alias("genre_diversity"),
         F.avg("price").alias("avg_track_price"),
         F.min("release_date").alias("earliest_release"),
@@ -57,3 +61,4 @@ def artist_summary(fact: DataFrame) -> DataFrame:
         F.count_if(category == "catalogue").alias("catalogue_count"),
         F.max("loaded_at").alias("last_seen_at"),
     )
+    return null_safe_join(others, tracks, [*ARTIST_KEY, "genre"]).select(*ARTIST_SUMMARY)

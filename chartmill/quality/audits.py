@@ -1,19 +1,16 @@
-"""Audits of what the column checks miss: lost rows, blank text, missed fetches and split names."""
+"""Audits of what the column checks miss: lost rows, blank text and split names."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.text import name_key
-from chartmill.functions.times import every_week
-from chartmill.operators.frames import greatest_of, least_of, union_all
-from chartmill.operators.ordering import first_per_key
+from chartmill.operators.frames import union_all
 from chartmill.operators.skew import salted_join
 from chartmill.plans.load import CHART_SIZE
 from chartmill.plans.staging import NAMED_ARTIST, NAMED_TRACK, clean_artists
 from chartmill.schemas import ARTIST_KEY, MARKET_WEEK
-from chartmill.sources.feeds import with_entry_array
 from chartmill.sources.scratch import written
 
 
@@ -62,7 +59,7 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         counts = union_all([cells.groupBy("column_name", "value").count(), listed])
         return counts.withColumn("table_name", F.lit(name))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     value, trimmed = F.col("value"), F.trim("value")
@@ -80,71 +77,17 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def missed_chart_weeks(sources: DataFrame, entries: DataFrame) -> DataFrame:
-    """The weeks of the archive's span in which a listed chart was due but has no entries."""
-    # A chart's weeks are bounded by the calendar, however many entries it has.
-    present = entries.groupBy("chart_id").agg(F.collect_set("snapshot_date").alias("present"))
-    span = {
-        "first": least_of(entries, "snapshot_date"),
-        "last": greatest_of(entries, "snapshot_date"),
-    }
-    absent = F.array_except(
-        every_week(F.col("first"), F.col("last")), F.coalesce("present", F.array())
-    )
-    earlier = F.filter("present", lambda week: week < F.col("snapshot_date"))
-    return (
-        sources.join(present, "chart_id", "left")
-        .withColumns(span)
-        .withColumn("snapshot_date", F.explode(absent))
-        .where(F.col("snapshot_date") >= F.col("listed_on"))
-        .select(
-            "chart_id", "snapshot_date", "chart_market", F.array_max(earlier).alias("last_present")
-        )
-    )
-
-
-def entry_key_drift(documents: DataFrame) -> DataFrame:
-    """For every week and every key seen in any feed entry: how many entries carry it."""
-    entries = (
-        with_entry_array(documents, "MAP<STRING, VARIANT>")
-        .select("snapshot_date", F.explode_outer("entry").alias("fields"))
-        .where(F.col("fields").isNotNull())
-    )
-    is_null = F.transform_values("fields", lambda _, value: F.is_variant_null(value))
-    # Each entry also yields one row without a key; counting those gives the week's entries.
-    keys = F.inline(F.array_append(F.map_entries(is_null), F.lit(None)))
-    counts = written(
-        entries.select("snapshot_date", keys.alias("entry_key", "is_null"))
-        .groupBy("snapshot_date", "entry_key")
-        .agg(F.count("*").alias("entries"), F.count_if("is_null").alias("null_entries"))
-    )
-    seen = counts.where(F.col("entry_key").isNotNull())
-    weeks = counts.where(F.col("entry_key").isNull()).agg(
-        F.collect_list(F.struct("snapshot_date", F.col("entries").alias("week_entries")))
-    )
-    return (
-        seen.select("entry_key")
-        .distinct()
-        .withColumn("weeks", weeks.scalar())
-        .select("entry_key", F.inline("weeks"))
-        .join(seen, ["snapshot_date", "entry_key"], "left")
-        .fillna(0, ["entries", "null_entries"])
-        .withColumn("share", F.col("entries") / F.col("week_entries"))
-        .drop("week_entries")
-    )
-
-
 def tracks_lost_per_market(entries: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
     """Per week and market, the tracks that it charts and those that the load credits to it."""
     sightings = (
         entries.where((F.col("entry_pos") < chart_size) & F.col("track_id").isNotNull())
-        .groupBy(*MARKET_WEEK, "track_id")
+        .groupBy("track_id", *MARKET_WEEK)
         .agg(F.min(F.struct("market_order", "feed_id", "entry_pos")).alias("first"))
     )
     # One sighting per market is left of a track, so these lists are short.
     in_feed_order = F.sort_array(F.collect_list(F.struct("first", "chart_market")))
     return (
-        sightings.groupBy("snapshot_date", "track_id")
+        sightings.groupBy("track_id", "snapshot_date")
         .agg(in_feed_order["chart_market"].alias("markets"))
         .select("snapshot_date", F.posexplode("markets").alias("turn", "chart_market"))
         .groupBy(*MARKET_WEEK)

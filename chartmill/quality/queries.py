@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.plans import marts, models, staging
 from chartmill.plans.models import modelled_warehouse
-from chartmill.quality import audits, checks
+from chartmill.quality import audits, checks, supply
 from chartmill.sources.tables import read_table
 
 
@@ -50,12 +50,23 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which a listed chart was due but nothing reached the archive."""
     sources = read_table(spark, data_dir, "chart_sources")
-    return audits.missed_chart_weeks(sources, read_table(spark, data_dir, "chart_entries"))
+    return supply.missed_chart_weeks(sources, read_table(spark, data_dir, "chart_entries"))
+
+
+def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charts to fetch again before each landed week can be loaded whole, and why."""
+    sources = read_table(spark, data_dir, "chart_sources")
+    return supply.charts_to_refetch(sources, read_table(spark, data_dir, "chart_feeds"))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and market, the fetches that came late or twice, and the longest wait."""
+    return supply.fetch_delays(read_table(spark, data_dir, "chart_entries"))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, the share of feed entries that carry each key."""
-    return audits.entry_key_drift(read_table(spark, data_dir, "chart_feeds"))
+    return supply.entry_key_drift(read_table(spark, data_dir, "chart_feeds"))
 
 
 def market_undercount(spark: SparkSession, data_dir: str) -> DataFrame:

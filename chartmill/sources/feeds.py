@@ -50,7 +50,7 @@ def with_entry_array(documents: DataFrame, element_type: str) -> DataFrame:
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """One row per document: its ids, `status`, the number of `entries` and `extracted_at`.
+    """One row per document: its ids and times, its `status` and the number of its `entries`.
 
     A valid document carries its `tracks` in chart order. Any other carries its `body`, and its
     status is the first that applies of bad_json, no_entries, missing_field and bad_price.
@@ -71,6 +71,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
             "status",
             F.array_size("entry").alias("entries"),
             F.col("fetched_at").alias("extracted_at"),
+            "landed_at",
             F.when(valid, F.transform("entry", _track)).alias("tracks"),
             F.when(~valid, F.col("body")).alias("body"),
         )
@@ -78,14 +79,17 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 
 def document_entries(parsed: DataFrame, chart_size: int | None = None) -> DataFrame:
-    """One row per entry of the valid documents, or per entry among each one's first `chart_size`."""
+    """One row per entry of the valid documents, or per entry among their first `chart_size`.
+
+    The rows have the layout `FEED_ENTRIES`, and also their document's `landed_at`.
+    """
     tracks = F.col("tracks") if chart_size is None else F.slice("tracks", 1, chart_size)
     # Exploding a bare column makes Spark add a size filter, which would parse each body again.
     numbered = F.posexplode(F.coalesce(tracks, F.array())).alias("position", "track")
     return (
-        parsed.select(*DOCUMENT_IDS, "extracted_at", numbered)
+        parsed.select(*DOCUMENT_IDS, "extracted_at", "landed_at", numbered)
         .select("*", "track.*", F.col("position").cast("bigint").alias("entry_pos"))
-        .select(*FEED_ENTRIES)
+        .select(*FEED_ENTRIES, "landed_at")
     )
 
 

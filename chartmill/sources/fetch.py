@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime, timezone
+from datetime import date
 from http.client import HTTPException
 from urllib.request import urlopen
 
@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.functions.times import utc_now
 from chartmill.schemas import CHART_FEEDS, ddl, pick
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def fetch_charts(
     """
 
     def fetch_one(chart: tuple[int, str]) -> tuple:
-        return *chart, datetime.now(timezone.utc).replace(tzinfo=None), get(chart[1])
+        return *chart, utc_now(), get(chart[1])
 
     def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:

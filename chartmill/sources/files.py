@@ -1,30 +1,38 @@
-"""Folder lookups through Hadoop's file system layer, so that any path Spark can read works."""
+"""Folders through Hadoop's file system layer, so that any path that Spark can read works."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` that holds the path, and the `Path` in it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path in full, so that the catalog and the readers take it to mean the same place."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, and any missing ones above it."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The sorted values of the `column=value` folders under a path, without reading any data."""
-    if not exists(spark, path):
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
         return []
-    file_system, location = _locate(spark, path)
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     prefix = f"{column}="
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.operators.sizes import fits_broadcast
 from chartmill.schemas import Layout, ddl
 from chartmill.sources import files
-from chartmill.sources.scratch import cached
 from chartmill.sources.tables import literal_rows
 
 # From the stored rows and the new ones to the rows that are stored next.
@@ -21,10 +21,6 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 # The folder name that Spark gives a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Part of the stored form of every keyed table. A bucket holds many files, so this does not limit
-# how many tasks read or write it.
-KEY_BUCKETS = 8
-
 # Up to this many new rows, the 8-byte hashes of their keys are broadcast.
 BROADCAST_KEYS = 1_000_000
 
@@ -76,22 +72,39 @@ class PartitionedTable:
         writer.partitionBy(*self.partition_by[1:]).parquet(self._folder(value))
 
     def merge(self, rows: DataFrame, how: Merge) -> None:
-        """Rewrite the partitions that the rows touch, from their stored rows and the new ones."""
-        with cached(rows.select(*self.layout)) as new:
-            touched = self.partitions_of(new)
-            if touched:
-                self.replace_partitions(how(self.read(touched), new))
+        """Rewrite the partitions that the rows touch, from their stored rows and the new ones.
+
+        The rows are read more than once, so cache or write those that are costly to compute.
+        """
+        rows = rows.select(*self.layout)
+        touched = self.partitions_of(rows) if self.partitions() else {}
+        self.replace_partitions(how(self.read(touched), rows))
 
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
 
 class KeyedTable:
-    """A table without a natural partition column, divided by a hash of its key instead."""
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, key: Sequence[str]):
-        self._key = key
-        self._buckets = PartitionedTable(spark, path, {**layout, "bucket": "int"}, ["bucket"])
+    """A table without a natural partition column, divided by a hash of its key instead.
+
+    A new table gets `buckets` buckets, by default one per core of the cluster, and a bucket may
+    hold any number of files. The folder names keep the count, so later runs find it again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        key: Sequence[str],
+        buckets: int | None = None,
+    ):
+        known = files.partition_values(spark, path, "buckets")
+        self._count = int(known[0]) if known else buckets or spark.sparkContext.defaultParallelism
+        self._layout, self._key = layout, key
+        self._buckets = PartitionedTable(
+            spark, f"{path}/buckets={self._count}", {**layout, "bucket": "int"}, ["bucket"]
+        )
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first merge."""
@@ -100,26 +113,30 @@ class KeyedTable:
     def merge(self, rows: DataFrame, how: Merge) -> None:
         """Rewrite the buckets that the rows touch. `how` must treat each key by itself.
 
-        With few new rows, only the stored rows of their keys are shuffled into the merge, and the
-        others are copied. With many, all stored rows of those buckets take part.
+        When few rows meet a large table, only the stored rows of their keys are shuffled into the
+        merge, and the others are copied. The rows are read more than once.
         """
-        layout = self._buckets.layout
-        with cached(self._bucketed(rows).select(*layout)) as new:
-            touched = self._buckets.partitions_of(new)
-            if not touched:
-                return
-            stored = self._buckets.read(touched)
-            unchanged = stored.limit(0)
-            if sum(touched.values()) <= BROADCAST_KEYS:
-                hashes = F.broadcast(new.select(F.xxhash64(*self._key).alias("key_hash")))
-                same_key = F.xxhash64(*self._key) == F.col("key_hash")
-                unchanged = stored.join(hashes, same_key, "left_anti")
-                stored = stored.join(hashes, same_key, "left_semi")
-            merged = self._bucketed(how(stored.drop("bucket"), new.drop("bucket"))).select(*layout)
-            self._buckets.replace_partitions(merged.unionByName(unchanged), regroup=False)
+        rows = rows.select(*self._layout)
+        is_new = not self._buckets.partitions()
+        touched = {} if is_new else self._buckets.partitions_of(self._bucketed(rows))
+        stored = self._buckets.read(touched)
+        unchanged = stored.limit(0)
+        if 0 < sum(touched.values()) <= BROADCAST_KEYS and not fits_broadcast(stored):
+            hashes = F.broadcast(rows.select(F.xxhash64(*self._key).alias("key_hash")).distinct())
+            same_key = F.xxhash64(*self._key) == F.col("key_hash")
+            unchanged = stored.join(hashes, same_key, "left_anti")
+            stored = stored.join(hashes, same_key, "left_semi")
+        merged = self._by_bucket(self._bucketed(how(stored.drop("bucket"), rows)))
+        self._buckets.replace_partitions(merged.unionByName(unchanged), regroup=False)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self._key), KEY_BUCKETS).cast("int"))
+        return rows.select(*self._layout, F.pmod(F.hash(*self._key), self._count).alias("bucket"))
+
+    def _by_bucket(self, merged: DataFrame) -> DataFrame:
+        # Buckets use the hash that shuffles use. If their count divides that of the shuffle
+        # partitions, the merge's own shuffle by key has left each partition within one bucket.
+        partitions = int(merged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return merged.hint("rebalance", "bucket") if partitions % self._count else merged
 
 
 def reducing(reduce_rows: Callable[[DataFrame], DataFrame]) -> Merge:

@@ -7,8 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Kept in the session so that streaming batches, which run in a copy of it, see it too.
+_OPEN_RUN_SETTING = "spark.chartmill.openRunFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -25,7 +30,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other job uses."""
-    return f"{shared_folder(spark).rstrip('/')}/chartmill/{label}-{uuid.uuid4().hex}"
+    open_run = spark.conf.get(_OPEN_RUN_SETTING, "")
+    parent = open_run or f"{shared_folder(spark).rstrip('/')}/chartmill"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def disposable_scratch(spark: SparkSession) -> Iterator[None]:
+    """Make one folder for all scratch tables of a block, and remove it when the block ends.
+
+    Results read from those tables, so save or show them inside the block.
+    """
+    outer_run, own_folder = spark.conf.get(_OPEN_RUN_SETTING, ""), new_folder(spark, "run")
+    file_system, own_location = files.locate(spark, own_folder)
+    file_system.mkdirs(own_location)
+    spark.conf.set(_OPEN_RUN_SETTING, own_folder)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_RUN_SETTING, outer_run)
+        file_system.delete(own_location, True)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -48,7 +72,10 @@ def written(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while a block runs several actions on them."""
+    """Keep the rows on the executors while a block runs several actions on them.
+
+    This pays for parsed or aggregated rows. Plain Parquet is read again faster than it is cached.
+    """
     rows.persist()
     try:
         yield rows

@@ -1,13 +1,14 @@
 """The input tables of a data folder, and small frames made of constants."""
 
+import json
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill import schemas
-from chartmill.functions.times import moment
+from chartmill.functions.times import zoneless
 from chartmill.schemas import Layout, ddl
 
 INPUT_LAYOUTS = {
@@ -31,12 +32,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_LAYOUTS[name])).parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """An input table, which must be a folder, as a stream of the files that are added to it.
+
+    Options such as `maxBytesPerTrigger` size its batches.
+    """
+    reader = spark.readStream.schema(ddl(INPUT_LAYOUTS[name])).options(**options)
+    return reader.parquet(table_path(data_dir, name))
+
+
 def literal_rows(spark: SparkSession, layout: Layout, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A frame of a few constant rows, or of none, built without starting Python workers."""
 
-    def constant(value: object, kind: str) -> Column:
-        return (moment(value) if isinstance(value, datetime) else F.lit(value)).cast(kind)
+    def iso_format(time: date | datetime) -> str:
+        return (zoneless(time) if isinstance(time, datetime) else time).isoformat()
 
-    records = [F.struct(*map(constant, row, layout.values())) for row in rows]
-    typed = F.array(*records).cast(f"array<struct<{ddl(layout)}>>")
+    records = [dict(zip(layout, row)) for row in rows]
+    text = F.lit(json.dumps(records, default=iso_format))
+    typed = F.from_json(text, f"array<struct<{ddl(layout)}>>", {"mode": "FAILFAST"})
+    # The limit tells Spark how many rows there are, so that it can plan an empty frame away.
     return spark.range(1, numPartitions=1).select(F.inline(typed)).limit(len(records))

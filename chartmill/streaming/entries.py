@@ -1,7 +1,7 @@
-"""Streaming jobs over chart documents and entries.
+"""Streaming jobs over chart entries.
 
-Their tables are their state. A batch reads and rewrites only the weeks that it touches, so its
-cost does not grow with the archive, and no state store grows without limit.
+Their tables are their state. A batch reads and rewrites only the weeks or key buckets that it
+touches, and no state store has to remember every entry there ever was.
 """
 
 from pyspark.sql import DataFrame
@@ -20,9 +20,8 @@ from chartmill.schemas import (
     TRACK_FIELDS,
     pick,
 )
-from chartmill.sources import feeds
 from chartmill.sources.partitioned import KeyedTable, PartitionedTable, reducing
-from chartmill.sources.scratch import cached
+from chartmill.sources.scratch import written
 from chartmill.streaming.runner import AppendedTable, process_available
 
 FIRST_SEEN = pick(
@@ -54,28 +53,13 @@ ARTIST_SPELLS = {
 }
 
 
-def ingest_documents(documents: DataFrame, folder: str) -> DataFrame:
-    """Append the entries of valid documents to `entries`, and the other documents to `rejected`."""
-    spark = documents.sparkSession
-    entries = AppendedTable(spark, f"{folder}/entries", FEED_ENTRIES, MARKET_WEEK)
-    rejected = AppendedTable(spark, f"{folder}/rejected", feeds.REJECTED_DOCUMENTS)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(feeds.parse_documents(batch)) as parsed:
-            entries.append(feeds.document_entries(parsed), batch_id)
-            rejected.append(feeds.rejected_documents(parsed), batch_id)
-
-    process_available(documents, folder, on_batch)
-    return entries.read()
-
-
 def keep_first_seen_tracks(entries: DataFrame, folder: str) -> DataFrame:
     """Keep each week's first entry per track in `first_seen`. Feed order decides, not arrival."""
     path = f"{folder}/first_seen"
     table = PartitionedTable(entries.sparkSession, path, FIRST_SEEN, ["snapshot_date"])
 
     def first_seen(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, ["snapshot_date", "track_id"], ["market_order", *ENTRY_KEY])
+        return first_per_key(rows, ["track_id", "snapshot_date"], ["market_order", *ENTRY_KEY])
 
     taken = entries.where(F.col("entry_pos") < CHART_SIZE).select(*FIRST_SEEN)
     process_available(taken, folder, lambda batch, _: table.merge(batch, reducing(first_seen)))
@@ -126,7 +110,7 @@ def keep_artist_spells(entries: DataFrame, folder: str) -> DataFrame:
     join_spells = reducing(lambda spells: merge_spans(spells, ARTIST_KEY))
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        table.merge(single_weeks(batch, ARTIST_KEY), join_spells)
+        table.merge(written(single_weeks(batch, ARTIST_KEY)), join_spells)
 
     sightings = entries.dropna(subset="artist_name").select(
         F.trim("artist_name").alias("artist_name"), *MARKET_WEEK, "entry_pos"
@@ -140,9 +124,8 @@ def _append_unseen(table: AppendedTable, batch: DataFrame, batch_id: int) -> lis
 
     Copies are equal in every column, so a stored one can only lie in one of those weeks.
     """
-    with cached(batch):
-        weeks = list(table.batches.partitions_of(batch))
-        seen = table.batches.read(weeks).where(F.col("batch_id") < batch_id)
-        unseen = batch.dropDuplicates(list(ENTRY_KEY)).join(seen, list(ENTRY_KEY), "left_anti")
-        table.append(unseen, batch_id, regroup=True)
+    weeks = list(table.batches.partitions_of(batch))
+    seen = table.batches.read(weeks).where(F.col("batch_id") < batch_id)
+    unseen = batch.dropDuplicates(list(ENTRY_KEY)).join(seen, list(ENTRY_KEY), "left_anti")
+    table.append(unseen, batch_id, regroup=True)
     return weeks

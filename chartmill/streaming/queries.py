@@ -5,74 +5,79 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.plans.staging import staged_artists
-from chartmill.sources.landing import land_documents, stream_landed
 from chartmill.sources.scratch import new_folder, written
 from chartmill.sources.tables import read_table
-from chartmill.streaming import entries, raw
-from chartmill.streaming.runner import Inbox, deliveries, replay
+from chartmill.streaming import documents, entries, raw
+from chartmill.streaming.replay import as_landed, as_loaded, replay
 
 
 def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all valid documents, each appended once as the documents land."""
-    landing, folder = new_folder(spark, "landing"), new_folder(spark, "stream")
-    for documents in deliveries(read_table(spark, data_dir, "chart_feeds"), "landed_at"):
-        land_documents(documents, landing)
-        stored = entries.ingest_documents(stream_landed(spark, landing), folder)
-    return stored
+    feeds = read_table(spark, data_dir, "chart_feeds")
+    return replay(documents.ingest_documents, as_landed(feeds))
+
+
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of landing and market, how many documents came, and how many were bad or late."""
+    feeds = read_table(spark, data_dir, "chart_feeds")
+    return replay(documents.monitor_feed_health, as_landed(feeds))
 
 
 def stream_first_seen_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's first entry per track in feed order, although entries arrive out of order."""
-    return replay(entries.keep_first_seen_tracks, read_table(spark, data_dir, "chart_entries"))
+    archive = read_table(spark, data_dir, "chart_entries")
+    return replay(entries.keep_first_seen_tracks, as_loaded(archive))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chart entry once, although fetches are delivered again."""
-    return replay(entries.store_entries_once, read_table(spark, data_dir, "chart_entries"))
+    archive = read_table(spark, data_dir, "chart_entries")
+    return replay(entries.store_entries_once, as_loaded(archive))
 
 
 def stream_weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures per market and week of extraction, corrected as late entries arrive."""
-    return replay(entries.keep_weekly_figures, read_table(spark, data_dir, "chart_entries"))
+    archive = read_table(spark, data_dir, "chart_entries")
+    measured = archive.drop("track_name", "artist_name", "album_name", "genre")
+    return replay(entries.keep_weekly_figures, as_loaded(measured))
 
 
 def stream_artist_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's unbroken spells on a market's charts."""
-    return replay(entries.keep_artist_spells, read_table(spark, data_dir, "chart_entries"))
+    sightings = read_table(spark, data_dir, "chart_entries").select(
+        "artist_name", "chart_market", "snapshot_date", "entry_pos", "loaded_at"
+    )
+    return replay(entries.keep_artist_spells, as_loaded(sightings))
 
 
 def stream_latest_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged artists, kept current from a stream of raw artist rows."""
-    return replay(raw.keep_latest_artists, read_table(spark, data_dir, "raw_artists"))
+    return replay(raw.keep_latest_artists, as_loaded(read_table(spark, data_dir, "raw_artists")))
 
 
 def stream_track_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track fact, appended to as raw tracks arrive and enriched from the stored artists."""
     artists = written(staged_artists(read_table(spark, data_dir, "raw_artists")))
     job = partial(raw.append_track_fact, artists=artists)
-    return replay(job, read_table(spark, data_dir, "raw_tracks"))
+    return replay(job, as_loaded(read_table(spark, data_dir, "raw_tracks")))
 
 
 def stream_track_artist_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed tracks, each with the genre of the streamed artist row of the same load."""
-    raw_tracks = read_table(spark, data_dir, "raw_tracks")
-    raw_artists = read_table(spark, data_dir, "raw_artists")
-    tracks, artists, folder = Inbox(raw_tracks), Inbox(raw_artists), new_folder(spark, "stream")
     # The cuts differ, so that first the tracks run ahead and then the artists.
-    for new_tracks, new_artists in zip(
-        deliveries(raw_tracks, "loaded_at", cuts=(0.4, 0.6)),
-        deliveries(raw_artists, "loaded_at", cuts=(0.2, 0.8)),
-    ):
-        streams = tracks.deliver(new_tracks), artists.deliver(new_artists)
+    tracks = as_loaded(read_table(spark, data_dir, "raw_tracks"), cuts=(0.4, 0.6))
+    artists = as_loaded(read_table(spark, data_dir, "raw_artists"), cuts=(0.2, 0.8))
+    folder = new_folder(spark, "stream")
+    for streams in zip(tracks, artists):
         joined = raw.join_tracks_to_artists(*streams, folder)
     return joined
 
 
 def stream_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running top 15 artists of each market."""
-    return replay(raw.keep_top_artists, read_table(spark, data_dir, "raw_tracks"))
+    return replay(raw.keep_top_artists, as_loaded(read_table(spark, data_dir, "raw_tracks")))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw tracks of each load pass the declared checks, and how many fail which."""
-    return replay(raw.monitor_quality, read_table(spark, data_dir, "raw_tracks"))
+    return replay(raw.monitor_quality, as_loaded(read_table(spark, data_dir, "raw_tracks")))

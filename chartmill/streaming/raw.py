@@ -12,7 +12,7 @@ from chartmill.plans import marts, staging
 from chartmill.quality.checks import CHART_CHECKS, NOT_NULL
 from chartmill.schemas import ARTIST_KEY, RAW_TRACKS, STAGED_ARTISTS, TRACK_FACT, pick
 from chartmill.sources.partitioned import KeyedTable, PartitionedTable, reducing
-from chartmill.sources.scratch import cached
+from chartmill.sources.scratch import written
 from chartmill.streaming.runner import AppendedTable, process_available
 
 OK = "ok"
@@ -39,8 +39,7 @@ def append_track_fact(raw_tracks: DataFrame, folder: str, artists: DataFrame) ->
     table = AppendedTable(raw_tracks.sparkSession, f"{folder}/fact", TRACK_FACT)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            table.append(marts.track_fact(batch, artists), batch_id)
+        table.append(marts.track_fact(batch, artists), batch_id)
 
     process_available(staging.staged_tracks(raw_tracks), folder, on_batch)
     return table.read()
@@ -58,10 +57,10 @@ def join_tracks_to_artists(raw_tracks: DataFrame, raw_artists: DataFrame, folder
     joined = PartitionedTable(spark, f"{folder}/joined", {**JOINED_TRACKS, **day}, list(day))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            days = joined.partitions_of(batch)
-            tracks.append(batch.where("is_track"), batch_id)
-            artists.merge(batch.where("NOT is_track"), reducing(artists_per_load))
+        days = joined.partitions_of(batch)
+        tracks.append(batch.where("is_track"), batch_id)
+        candidates = union_all([artists.read(days), batch.where("NOT is_track")])
+        artists.replace_partitions(artists_per_load(candidates))
         genres = artists.read(days).select(
             *ARTIST_LOAD, F.col("genre").alias("artist_genre"), F.lit(True).alias("matched")
         )
@@ -85,7 +84,8 @@ def keep_top_artists(raw_tracks: DataFrame, folder: str, k: int = TOP_ARTISTS) -
     Spark's state store holds every artist's count and emits those that changed. Counts only grow,
     so the new leaders are among the old leaders and the changed artists.
     """
-    table = KeyedTable(raw_tracks.sparkSession, f"{folder}/ranking", RANKING, ["chart_market"])
+    spark = raw_tracks.sparkSession
+    table = KeyedTable(spark, f"{folder}/ranking", RANKING, ["chart_market"], buckets=1)
 
     def leaders(counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["chart_market"], [F.desc("tracks"), "artist_name"], k)
@@ -94,7 +94,7 @@ def keep_top_artists(raw_tracks: DataFrame, folder: str, k: int = TOP_ARTISTS) -
         return leaders(counts.groupBy(*ARTIST_KEY).agg(F.max("tracks").alias("tracks")))
 
     def on_batch(changed: DataFrame, _: int) -> None:
-        table.merge(leaders(changed), reducing(leaders_of_both))
+        table.merge(written(leaders(changed)), reducing(leaders_of_both))
 
     tracks = staging.clean_tracks(raw_tracks).dropna(subset="chart_market")
     counts = tracks.groupBy(*ARTIST_KEY).agg(F.count("*").alias("tracks"))
@@ -111,10 +111,9 @@ def monitor_quality(raw_tracks: DataFrame, folder: str) -> DataFrame:
     group = ["loaded_at", "verdict"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            passed.append(batch.where(F.col("verdict") == OK), batch_id)
-            failed.append(batch.where(F.col("verdict") != OK), batch_id)
-            counts.append(batch.groupBy(*group).agg(F.count("*").alias("row_count")), batch_id)
+        passed.append(batch.where(F.col("verdict") == OK), batch_id)
+        failed.append(batch.where(F.col("verdict") != OK), batch_id)
+        counts.append(batch.groupBy(*group).agg(F.count("*").alias("row_count")), batch_id)
 
     process_available(raw_tracks.withColumn("verdict", _verdict()), folder, on_batch)
     return counts.read().groupBy(*group).agg(F.sum("row_count").alias("row_count"))

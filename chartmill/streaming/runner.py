@@ -1,23 +1,23 @@
-"""Runs a streaming job over what has arrived, and replays a stored table as such arrivals.
+"""Runs a streaming job over what has arrived.
 
 A job takes its input streams and a folder for its tables and its progress. It processes all that
 is new, ends, and returns its stored result; the next call resumes where this one ended. No job
-sets a watermark, because charts arrive weeks late and no row may be dropped for that.
+sets a watermark on chart time, because charts arrive weeks late and no row may be dropped for that.
 
 Spark hands a batch over again if it failed before the batch was recorded, so every write must be
 safe to repeat. Merges are so by nature, and appends replace the partition of their batch id.
 """
 
+import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.functions.times import moment
 from chartmill.schemas import Layout
 from chartmill.sources.partitioned import PartitionedTable
-from chartmill.sources.scratch import new_folder
+
+log = logging.getLogger(__name__)
 
 
 def process_available(
@@ -29,7 +29,11 @@ def process_available(
     """Give `on_batch` each batch that is new since the progress saved in the folder."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    writer.start().awaitTermination()
+    query = writer.start()
+    query.awaitTermination()
+    states = (state for progress in query.recentProgress for state in progress.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in states):
+        log.warning("The job in %s left out rows that came behind its watermark", folder)
 
 
 class AppendedTable:
@@ -48,37 +52,3 @@ class AppendedTable:
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self.batches.read().drop("batch_id")
-
-
-def deliveries(
-    rows: DataFrame, arrival: str, cuts: Sequence[float] = (1 / 3, 2 / 3)
-) -> list[DataFrame]:
-    """All of the rows, cut at some fractions of the period over which they arrived."""
-    first, last = (time or datetime.min for time in rows.agg(F.min(arrival), F.max(arrival)).first())
-    parts = []
-    for cut in cuts:
-        early = F.col(arrival) < moment(first + (last - first) * cut)
-        parts.append(rows.where(early))
-        rows = rows.where(~early)
-    return [*parts, rows]
-
-
-class Inbox:
-    """A scratch folder of Parquet files that is delivered to, and read as a stream."""
-
-    def __init__(self, like: DataFrame):
-        self._like = like
-        self._path = new_folder(like.sparkSession, "inbox")
-
-    def deliver(self, rows: DataFrame) -> DataFrame:
-        """Add the rows as new files, and return the stream of all deliveries."""
-        rows.write.mode("append").parquet(self._path)
-        return self._like.sparkSession.readStream.schema(self._like.schema).parquet(self._path)
-
-
-def replay(job: Callable[[DataFrame, str], DataFrame], rows: DataFrame) -> DataFrame:
-    """Deliver a table's rows in load order, restarting the job after each delivery."""
-    inbox, folder = Inbox(rows), new_folder(rows.sparkSession, "stream")
-    for delivery in deliveries(rows, "loaded_at"):
-        result = job(inbox.deliver(delivery), folder)
-    return result

@@ -28,10 +28,10 @@ ARROW_TYPES = {
 TITLES = [None, "", " ", "Alpha", " Alpha ", "alpha", "ÉCHO", "e\u0301cho", "NA", "null", "#1"]
 TITLES += ['say "hi", twice', "back\\", "two\nlines", "cr\r\nlf", "tab\t", "🌙", "～", "x" * 5000]
 ARTISTS = [None, "", " ", "Ana", "Ana", "Ana", "Ana ", " Ana", "ANA", "Ana\u00a0", "Ana\t", "DJ Bo"]
-ARTISTS += ["Zoé", "Zoe\u0301", "Ana & Cy", "Cy feat. Di", "Di, Ed & Fay", "Ana & Ana", " & ", "🌙", "～"]
-ARTISTS += ["Fay & Gil", "Gil & Hal", "Ida & Jo", "Ida FEAT. Jo", "Ёлка"]
-GENRES = [None, "", " ", "Glow Pop", "Glow Pop", " Glow Pop", "glow pop", "Tundra Folk", "All", "霧歌"]
-GENRES += ["Porch, Field & Barn", "A", "B", "C", "D", "E"]
+ARTISTS += ["Zoé", "Zoe\u0301", "Ana & Cy", "Cy feat. Di", "Di, Ed & Fay", "Ana & Ana", " & "]
+ARTISTS += ["🌙", "～", "Fay & Gil", "Gil & Hal", "Ida & Jo", "Ida FEAT. Jo", "Ёлка"]
+GENRES = [None, "", " ", "Glow Pop", "Glow Pop", " Glow Pop", "glow pop", "Tundra Folk"]
+GENRES += ["All", "霧歌", "Porch, Field & Barn", "A", "B", "C", "D", "E"]
 RELEASES = [None, "", "2026", "2026-1-5", "2026-02-30", "soon", " 2026-01-01", "1975-06-01"]
 RELEASES += ["2026-02-06", "2026-02-05", "2025-03-08", "2025-03-07", "2026-03-01T23:30:00-07:00"]
 RELEASES += ["2027-01-01", "2026-02-20"]

@@ -20,6 +20,7 @@ from tests.support import assert_same_rows
 
 OLD_HEADERS = {"track_genre": "genre", "chart_market": "market"}
 OLD_HEADERS |= {"track_name": "name", "artist_name": "artist"}
+RELEASE_COLUMNS = ("release_date", "earliest_release", "latest_release")
 
 
 def track_csv_load(rows, db):
@@ -179,7 +180,7 @@ def genre_prediction(rows, db):
 def chart_exit_prediction(rows, db):
     before, newest = _last_two_weeks(db)
     fetched = {chart for chart, _ in newest}
-    expected = [(*key, rank, key not in newest) for key, rank in before.items() if key[0] in fetched]
+    expected = [(*key, before[key], key not in newest) for key in before if key[0] in fetched]
     assert_same_rows([row[:4] for row in rows], expected)
     assert all(0 <= row.exit_probability <= 1 for row in rows)
     if len(rows) >= 500:
@@ -198,6 +199,13 @@ def rank_forecast(rows, db):
         assert np.linalg.norm(predicted - actual) <= 0.97 * np.linalg.norm(previous - actual)
 
 
+def next_week_outlook(rows, db):
+    _, newest = _last_two_weeks(db)
+    ((coming,),) = db.sql("SELECT max(snapshot_date) + 7 FROM chart_entries").fetchall()
+    assert_same_rows([row[:4] for row in rows], [(*key, coming, newest[key]) for key in newest])
+    assert all(0 <= row.exit_probability <= 1 <= row.predicted_rank < math.inf for row in rows)
+
+
 def artist_segments(rows, db):
     artists = db.sql(f"""
         SELECT artist_name, chart_market, ln(1 + count(DISTINCT track_id)),
@@ -279,7 +287,7 @@ def _csv_records(db, file_name, layout, old_headers):
             record = {}
             for name, kind in layout.items():
                 text = fields.get(name if name in fields else old_headers.get(name, name))
-                blank = "" if name in ("release_date", "earliest_release", "latest_release") else None
+                blank = "" if name in RELEASE_COLUMNS else None
                 record[name] = _typed(text, kind) if text else blank
             yield file_id, reader.fieldnames, record
 

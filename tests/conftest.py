@@ -6,15 +6,20 @@ from chartmill.session import build_session
 from chartmill.sources.warehouse import Warehouse
 from tests import awkward
 
+# Short runs on small data gain nothing from the JVM's slower, optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4, 2]",
-            "spark.driver.memory": "4g",
-            # Short runs on small data gain nothing from the JVM's slower, optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Eight cores, and a second attempt for a task that fails.
+            "spark.master": "local[8, 2]",
+            "spark.default.parallelism": "4",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.artifact.isolation.enabled": "false",
@@ -36,6 +41,11 @@ def awkward_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

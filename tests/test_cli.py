@@ -1,37 +1,123 @@
 """The commands, one after the other as a scheduler would call them."""
 
-from chartmill import cli
-from chartmill.sources.landing import land_documents
-from tests.builders import document, documents, feed_entry
+from functools import partial
 
+import pytest
 
-def test_each_job_runs_alone_and_reports_through_its_exit_code(spark, warehouse, folder, capsys):
-    landing = ["--landing", f"{folder}/landing"]
-    tables = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+from chartmill import commands
+from chartmill.cli import main
+from chartmill.commands import CHECKS_FAILED, ERROR, LOAD_REFUSED, SUCCESS
+from chartmill.incremental.current import ArtistTable, CurrentTracks
+from chartmill.incremental.history import GenreHistory
+from chartmill.schemas import CHART_SOURCES
+from chartmill.sources.fetch import fetch_charts
+from chartmill.sources.landing import land_documents, read_landed
+from chartmill.sources.scratch import shared_folder
+from chartmill.sources.tables import table_path
+from tests.builders import (
+    document,
+    documents,
+    feed_entry,
+    frame,
+    raw,
+    raw_artists,
+    raw_tracks,
+    week,
+)
+from tests.support import assert_same_rows, data_files
+
+
+@pytest.fixture
+def landing(folder):
+    return f"{folder}/landing"
+
+
+@pytest.fixture
+def tables(warehouse):
+    return ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+
+
+def test_each_job_runs_alone_and_reports_through_its_exit_code(
+    spark, folder, landing, tables, capsys
+):
     chart = [feed_entry("1", "Alpha"), feed_entry("2", "Beta")]
-    land_documents(documents(spark, document(1, chart)), landing[1])
+    documents(spark, document(1, chart)).write.parquet(f"{folder}/feeds")
+    assert main(["land", "--documents", f"{folder}/feeds", "--landing", landing]) == SUCCESS
 
-    assert cli.main(["models", *tables]) == cli.ERROR
+    assert main(["models", *tables]) == ERROR
     assert "raw_tracks has not been built" in capsys.readouterr().err
-    assert cli.main(["load", *landing, *tables]) == cli.SUCCESS
+    assert main(["load", "--landing", landing, *tables]) == SUCCESS
     assert "loaded: 2 raw tracks, 1 raw artists" in capsys.readouterr().out
-    assert cli.main(["models", *tables]) == cli.SUCCESS
-    assert cli.main(["checks", *tables]) == cli.CHECKS_FAILED
-    assert cli.main(["checks", *tables, "--skip-starters"]) == cli.SUCCESS
-    assert cli.main(["export", *tables, "--to", folder]) == cli.SUCCESS
+    assert main(["models", *tables]) == SUCCESS
+    assert main(["checks", *tables]) == CHECKS_FAILED
+    assert main(["checks", *tables, "--skip-starters"]) == SUCCESS
+    assert main(["export", *tables, "--to", folder]) == SUCCESS
 
     capsys.readouterr()
-    assert cli.main(["dashboard", "--files", folder, "--search", "^alp"]) == cli.SUCCESS
+    assert main(["dashboard", "--files", folder, "--search", "^alp"]) == SUCCESS
     shown = capsys.readouterr().out
     assert "top_artists" in shown and "Alpha" in shown and "Beta" not in shown
 
-    land_documents(documents(spark, document(2, "", week_number=1)), landing[1])
-    assert cli.main(["refresh", *landing, *tables]) == cli.LOAD_REFUSED
+    land_documents(documents(spark, document(2, "", week_number=1)), landing)
+    assert main(["refresh", "--landing", landing, *tables]) == LOAD_REFUSED
+
+
+def test_history_outlasts_the_weekly_replacement_of_the_raw_tables(spark, folder, landing, tables):
+    for number, genre in enumerate(["Pop", "Jazz"]):
+        chart = [feed_entry(str(number), genre=genre)]
+        land_documents(documents(spark, document(number, chart, week_number=number)), landing)
+        assert main(["load", "--landing", landing, *tables]) == SUCCESS
+        assert main(["history", *tables, "--to", folder]) == SUCCESS
+
+    assert CurrentTracks(spark, f"{folder}/tracks").read().count() == 2
+    artists = ArtistTable(spark, f"{folder}/artists").read()
+    assert_same_rows(artists.select("genre", "total_tracks_charted"), [("Jazz", 2)])
+    genres = GenreHistory(spark, f"{folder}/genres").read()
+    assert_same_rows(genres.select("genre", "is_current"), [("Pop", False), ("Jazz", True)])
+
+
+def test_the_weekly_fact_is_backfilled_from_the_archive(spark, folder, landing):
+    charts = [document(number, [feed_entry(str(number))], week_number=number) for number in (0, 1)]
+    land_documents(documents(spark, *charts, document(2, [], chart_id=2, week_number=1)), landing)
+    assert main(["archive", "--landing", landing, "--to", f"{folder}/archive"]) == SUCCESS
+    paths = ["--entries", f"{folder}/archive", "--to", f"{folder}/fact"]
+    assert main(["backfill", *paths, "--first-week", str(week(1))]) == SUCCESS
+    assert_same_rows(spark.read.parquet(f"{folder}/fact").select("track_id"), [("1",)])
+
+
+def test_only_the_charts_without_a_valid_document_are_fetched_again(
+    spark, folder, landing, monkeypatch
+):
+    listed = [(chart, "us", f"https://charts.example/us/{chart}", week(0)) for chart in (1, 2, 3)]
+    frame(spark, CHART_SOURCES, listed).write.parquet(f"{folder}/sources")
+    land_documents(documents(spark, document(1, []), document(2, "<html>", chart_id=2)), landing)
+    pages = {url: "fetched again" for _, _, url, _ in listed}
+    monkeypatch.setattr(commands, "fetch_charts", partial(fetch_charts, get=pages.get))
+
+    paths = ["--sources", f"{folder}/sources", "--landing", landing]
+    assert main(["fetch", *paths, "--week", str(week(0)), "--only-failed"]) == SUCCESS
+    again = read_landed(spark, landing).where("body = 'fetched again'")
+    assert_same_rows(again.select("chart_id"), [(2,), (3,)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [("track-fact", "fact"), ("track-artist-join", "joined")]
+)
+def test_a_stream_takes_up_the_files_added_since_its_last_run(spark, folder, job, table):
+    raw_artists(spark, raw(genre="Soul")).write.parquet(table_path(folder, "raw_artists"))
+    for track_id in "ab":
+        arrived = raw_tracks(spark, raw(track_id=track_id))
+        arrived.write.mode("append").parquet(table_path(folder, "raw_tracks"))
+        paths = ["--source", folder, "--to", f"{folder}/job"]
+        assert main(["stream", job, *paths, "--batch-files", "1"]) == SUCCESS
+    stored = spark.read.parquet(f"{folder}/job/{table}")
+    assert_same_rows(stored.select("track_id", "artist_genre"), [("a", "Soul"), ("b", "Soul")])
 
 
-def test_a_query_can_be_listed_and_saved(spark, sample_dir, folder, capsys):
-    assert cli.main(["list"]) == cli.SUCCESS
+def test_a_query_can_be_listed_and_saved_and_leaves_no_scratch(spark, sample_dir, folder, capsys):
+    assert main(["list"]) == SUCCESS
     assert "The 15 artists with the most charting rows." in capsys.readouterr().out
-    saved = f"{folder}/top"
-    assert cli.main(["query", "top_artists", "--data", sample_dir, "--save", saved]) == cli.SUCCESS
-    assert spark.read.parquet(saved).count() == 15
+    scratch, saved = data_files(f"{shared_folder(spark)}/chartmill"), f"{folder}/choices"
+    assert main(["query", "facet_values", "--data", sample_dir, "--save", saved]) == SUCCESS
+    assert spark.read.parquet(saved).where("facet = 'release_category'").count() == 3
+    assert data_files(f"{shared_folder(spark)}/chartmill") == scratch

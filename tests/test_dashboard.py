@@ -58,7 +58,9 @@ def test_an_invalid_search_is_rejected_at_once(spark):
         filters.search(fact(spark), "(")
 
 
-@pytest.mark.parametrize(("ages", "mean"), [([2, 3], 2), ([3, 4], 4), ([-2, -3], -2), ([None], None)])
+@pytest.mark.parametrize(
+    ("ages", "mean"), [([2, 3], 2), ([3, 4], 4), ([-2, -3], -2), ([None], None)]
+)
 def test_a_mean_age_between_two_days_goes_to_the_even_one(spark, ages, mean):
     assert panels.headline_figures(fact(spark, days_since_release=ages)).first().avg_days == mean
 
@@ -91,7 +93,7 @@ def test_an_export_has_the_expected_text_and_replaces_the_last(spark, folder):
     rows = fact(spark, track_name=[' x "y", z'], album_name=[""], loaded_at=[NOON])
     csv_files.write_export(rows.coalesce(1), target, TRACKS_CSV)
     (file,) = data_files(target)
-    record = ',' + '" x ""y"", z"' + "," * 12 + "2026-04-10 12:00:00.000000"
+    record = '," x ""y"", z"' + "," * 12 + "2026-04-10 12:00:00.000000"
     assert file.read_text().splitlines() == [",".join(TRACK_FACT), record]
 
 

@@ -1,14 +1,16 @@
 """Merges in other orders, repeated and interrupted, and what they leave untouched."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chartmill.analytics.sketches import ReachSketches
 from chartmill.incremental.archive import EntryArchive, backfill_weekly_fact
-from chartmill.incremental.current import ArtistTable, CurrentTracks
+from chartmill.incremental.current import ArtistTable, CurrentTracks, each_load
 from chartmill.incremental.history import GenreHistory
-from chartmill.sources.partitioned import KeyedTable, PartitionedTable
+from chartmill.sources.partitioned import KeyedTable, PartitionedTable, reducing
 from tests.builders import (
     document,
     documents,
@@ -22,7 +24,9 @@ from tests.builders import (
     raw_tracks,
     week,
 )
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, settings
+
+MICROSECOND = timedelta(microseconds=1)
 
 
 def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, folder):
@@ -39,6 +43,30 @@ def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, folder):
     assert_same_rows(table.read(), [(1, 10), (2, 20), (None, 30), (None, 31)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000_000])
+def test_a_keyed_table_keeps_its_buckets_and_rewrites_only_those_touched(
+    spark, folder, broadcast_bytes
+):
+    layout = {"key": "int", "value": "int"}
+    greatest = reducing(lambda rows: rows.groupBy("key").agg(F.max("value").alias("value")))
+    first = [(key, 1) for key in (None, *range(60))]
+    KeyedTable(spark, folder, layout, ["key"], 5).merge(frame(spark, layout, first), greatest)
+    before = data_files(folder)
+
+    reopened = KeyedTable(spark, folder, layout, ["key"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        reopened.merge(frame(spark, layout, [(None, 2), (None, 0)]), greatest)
+    assert_same_rows(reopened.read(), [(None, 2), *first[1:]])
+    assert len(before) == 5 and len(before & data_files(folder)) == 4
+
+
+def test_piled_up_loads_come_out_whole_and_oldest_first(spark):
+    times = [datetime(1960, 1, 1), datetime(1971, 1, 1), load_time(0), load_time(0) + MICROSECOND]
+    piled = raw_tracks(spark, *(raw(loaded_at=time) for time in reversed(times * 2)))
+    loads = [[row.loaded_at for row in load.collect()] for load in each_load(piled)]
+    assert loads == [[time, time] for time in times]
+
+
 def test_an_empty_newest_fetch_keeps_older_ones_out_and_other_weeks_are_untouched(spark, folder):
     archive = EntryArchive(spark, folder)
     archive.merge_entries(entries(spark, fetch(1, "ab"), fetch(2, "c", week_number=1)))
@@ -89,8 +117,8 @@ def test_the_artist_table_survives_a_stop_between_its_two_writes(spark, folder,
     table.merge(*second)
     table.merge(raw_tracks(spark), raw_artists(spark, raw(2, genre="Jazz")))
     table.merge(*first)
-    shown = table.read().select("genre", "total_tracks_charted", "genre_diversity", "avg_track_price")
-    assert_same_rows(shown, [("Jazz", 2, 1, 1.5)])
+    shown = ["genre", "total_tracks_charted", "genre_diversity", "avg_track_price"]
+    assert_same_rows(table.read().select(*shown), [("Jazz", 2, 1, 1.5)])
 
 
 def test_a_genre_that_returns_is_a_new_version_and_old_loads_can_be_replayed(spark, folder):

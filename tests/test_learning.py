@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from chartmill.analytics.charts import chart_ranks, newest_week
 from chartmill.learning import anomalies, genres, identities, outlook, recommendations, segments
 from chartmill.plans.marts import fact_rows
 from chartmill.sources.tables import read_table
@@ -39,10 +40,25 @@ def test_exit_probabilities_ignore_the_tracks_of_the_newest_week(archive):
 def test_rank_forecasts_ignore_the_positions_of_the_newest_week(archive):
     honest = outlook.forecast_ranks(archive)
     other = outlook.forecast_ranks(changed_lately(archive, "entry_pos", 99 - F.col("entry_pos")))
-    assert by_listing(other, "predicted_rank") == pytest.approx(by_listing(honest, "predicted_rank"))
+    forecasts = by_listing(honest, "predicted_rank")
+    assert by_listing(other, "predicted_rank") == pytest.approx(forecasts)
     assert honest.score.value <= 0.97 * honest.score.baseline
 
 
+def test_the_outlook_of_a_week_ago_has_come_true(archive):
+    newest = F.col("snapshot_date") == newest_week(archive)
+    actual = chart_ranks(archive.where(newest)).toDF("chart_id", "forecast_week", "track_id", "now")
+    compared = outlook.coming_week(archive.where(~newest)).join(actual, actual.columns[:3], "left")
+    error, error_of_no_change, risk_of_leavers, risk_of_stayers = compared.agg(
+        F.sqrt(F.avg(F.expr("pow(predicted_rank - now, 2)"))),
+        F.sqrt(F.avg(F.expr("pow(chart_rank - now, 2)"))),
+        F.avg(F.expr("if(now IS NULL, exit_probability, NULL)")),
+        F.avg(F.expr("if(now IS NULL, NULL, exit_probability)")),
+    ).first()
+    assert error <= 0.97 * error_of_no_change
+    assert risk_of_leavers >= 2 * risk_of_stayers
+
+
 def test_suggestions_ignore_the_tracks_of_the_newest_week(archive):
     honest = recommendations.recommend_tracks(archive)
     changed = changed_lately(archive, "track_id", F.reverse("track_id"))
@@ -63,7 +79,8 @@ def test_without_history_to_learn_from_the_models_answer_naively(spark):
     exits = outlook.predict_exits(two_weeks).rows
     assert_same_rows(exits, [(1, "a", 1, True, 0.5), (1, "b", 2, False, 0.5)])
     assert_same_rows(outlook.forecast_ranks(two_weeks).rows, [(1, "b", 2, 1, 2.0)])
-    assert {row.predicted_genre for row in genres.predict_genres(two_weeks).rows.collect()} == {None}
+    predicted = genres.predict_genres(two_weeks).rows.collect()
+    assert {row.predicted_genre for row in predicted} == {None}
 
 
 def test_artists_with_equal_features_share_one_segment(spark):

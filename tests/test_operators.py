@@ -9,13 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chartmill.operators import graph
+from chartmill.operators import graph, minhash
 from chartmill.operators.cooccurrence import top_partners
-from chartmill.operators.minhash import similar_sets
 from chartmill.operators.ordering import number_in_order
-from chartmill.operators.skew import ROWS_PER_SALT_SETTING, hot_keys, salted_join
+from chartmill.operators.skew import ROWS_PER_SALT_SETTING, HotKeys, salted_join
 from tests.builders import frame
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, final_plan, settings
 
 EDGES = {"src": "bigint", "dst": "bigint"}
 SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -27,7 +26,7 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = frame(spark, {"key": "string", "n": "int"}, [(key, n) for n, key in enumerate(keys)])
     other = frame(spark, {"key": "string"}, [("hot",), ("hot",), ("cold",), (None,), ("unused",)])
     with settings(spark, {**SHUFFLED, ROWS_PER_SALT_SETTING: 4}):
-        assert len(hot_keys(rows, ["key"])) == 3
+        assert len(HotKeys(rows, ["key"]).salts()) == 3
         salted = salted_join(rows, other, ["key"], how, spread_by=["n"])
         assert_same_rows(salted, rows.join(other, "key", how))
 
@@ -47,6 +46,14 @@ def test_a_salted_join_spreads_exact_copies_that_hold_a_third_of_the_rows(spark)
         assert largest_task(salted_join(rows, other, ["key"])) < 6_000
 
 
+def test_a_side_is_broadcast_only_within_the_limit_and_then_no_key_is_counted(spark):
+    rows, other = spark.range(100_000), spark.range(10_000)
+    uncountable = HotKeys(rows.where(F.raise_error("counted").isNull()), ["id"])
+    assert "BroadcastHashJoin" in final_plan(salted_join(rows, other, ["id"], hot=uncountable))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1_000}):
+        assert "Broadcast" not in final_plan(salted_join(rows, other, ["id"]))
+
+
 def test_a_salted_join_refuses_what_it_would_get_wrong(spark):
     ids = spark.range(1)
     with pytest.raises(ValueError, match="unmatched"):
@@ -68,7 +75,7 @@ def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark):
     chain = random.Random(0).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 500)), (999, 999)]
     nodes = frame(spark, {"node": "bigint"}, [(node,) for node in {*chain, *range(400, 501), 999}])
-    with settings(spark, {ROWS_PER_SALT_SETTING: 20}):
+    with settings(spark, {**SHUFFLED, ROWS_PER_SALT_SETTING: 20}):
         found = graph.connected_components(nodes, graph.adjacency(frame(spark, EDGES, edges)))
     expected = [(n, 0, 300) for n in chain] + [(n, 400, 101) for n in range(400, 501)]
     assert_same_rows(found, [*expected, (999, 999, 1)])
@@ -80,6 +87,14 @@ def test_distances_in_a_ring_meet_at_the_lower_neighbour(spark):
     assert_same_rows(found, [(0, 0, None), (1, 1, 0), (5, 1, 0), (2, 2, 1), (4, 2, 5), (3, 3, 2)])
 
 
+def test_distances_along_a_ladder_stay_right_when_visited_links_are_dropped(spark):
+    nodes = range(4 * graph.HOPS_PER_PRUNING + 6)
+    edges = [(n - 2, n) for n in nodes[2:]] + [(n, n + 1) for n in nodes[::2]]
+    links = graph.adjacency(frame(spark, EDGES, edges))
+    found = graph.hop_distances(links, frame(spark, {"node": "bigint"}, [(0,)]))
+    assert_same_rows(found, [(n, (n + 1) // 2, max(n - 2, 0) if n else None) for n in nodes])
+
+
 def test_pagerank_meets_its_tolerance_on_a_hub_with_a_tail(spark):
     edges = [(0, leaf) for leaf in range(1, 200)] + [(n, n + 1) for n in range(199, 229)]
     linked = np.zeros((230, 230))
@@ -106,16 +121,47 @@ def test_top_partners_are_exact_whichever_groups_count_as_crowds(spark, max_rost
     ]
     rows = [(number, member) for number, group in enumerate(groups) for member in group] * 2
     memberships = frame(spark, {"group": "int", "member": "int"}, rows)
-    with settings(spark, {ROWS_PER_SALT_SETTING: 50}):
+    with settings(spark, {**SHUFFLED, ROWS_PER_SALT_SETTING: 50}):
         assert_same_rows(top_partners(memberships, 3, max_roster), expected)
 
 
+def set_rows(spark, sets):
+    rows = [(owner, item) for owner, items in sets.items() for item in items]
+    return frame(spark, {"owner": "int", "item": "int"}, rows)
+
+
+def similar_by_brute_force(sets):
+    pairs = combinations(sorted(sets), 2)
+    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs)
+    return [(a, b, both, both / either) for a, b, both, either in sizes if both / either >= 0.5]
+
+
 def test_similar_sets_pair_up_all_owners_of_equal_sets(spark):
     sets = {owner: set(range(20)) for owner in (5, 1, 9)}
     sets |= {owner: set(range(2, 22)) for owner in (3, 7)} | {2: {0, 50, 51}, 4: {0, 60, 61}}
-    rows = [(owner, item) for owner, items in sets.items() for item in items]
-    overlaps = ((a, b, sets[a] & sets[b], sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2))
-    expected = [(a, b, len(both), len(both) / len(either)) for a, b, both, either in overlaps]
-    with settings(spark, {ROWS_PER_SALT_SETTING: 2}):
-        found = similar_sets(frame(spark, {"owner": "int", "item": "int"}, rows), 0.5)
-        assert_same_rows(found, [pair for pair in expected if pair[3] >= 0.5])
+    with settings(spark, {**SHUFFLED, ROWS_PER_SALT_SETTING: 2}):
+        found = minhash.similar_sets(set_rows(spark, sets), 0.5)
+        assert_same_rows(found, similar_by_brute_force(sets))
+
+
+def test_splitting_full_buckets_loses_no_pair_that_they_held(spark):
+    draw = random.Random(0)
+    sets = {owner: set(draw.sample(range(14), draw.randint(1, 10))) for owner in range(80)}
+    paired_up = set(minhash.similar_sets(set_rows(spark, sets), 0.5, max_bucket=80).collect())
+    split = set(minhash.similar_sets(set_rows(spark, sets), 0.5, max_bucket=1).collect())
+    assert paired_up and paired_up <= split <= set(similar_by_brute_force(sets))
+
+
+def test_items_that_every_set_has_do_not_pair_up_all_sets(spark, monkeypatch):
+    sets = {owner: {-1, -2, -3, *range(4 * owner, 4 * owner + 4)} for owner in range(400)}
+    sets[400] = sets[0] | {-4}
+    compared, candidates = minhash._compared, []
+
+    def counting(pairs, items):
+        candidates.append(pairs.count())
+        return compared(pairs, items)
+
+    monkeypatch.setattr(minhash, "_compared", counting)
+    found = minhash.similar_sets(set_rows(spark, sets), 0.5, max_bucket=8)
+    assert_same_rows(found, [(0, 400, 7, 7 / 8)])
+    assert candidates[0] <= minhash.BANDS * math.comb(8, 2)

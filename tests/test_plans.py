@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from chartmill import catalogue
-from chartmill.sources import scratch
+from chartmill.sources import files, scratch
 from chartmill.sources.feeds import document_entries, parse_documents
 from chartmill.sources.tables import read_table
 from tests.support import final_plan, settings
@@ -64,3 +64,12 @@ def test_scratch_lies_in_the_folder_that_the_cluster_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session_on("yarn", {}))
+
+
+def test_disposable_scratch_removes_its_own_tables_and_no_others_even_after_an_error(spark):
+    kept = scratch.written(spark.range(3))
+    with pytest.raises(RuntimeError), scratch.disposable_scratch(spark):
+        made = scratch.written(spark.range(3)).inputFiles()
+        raise RuntimeError("made-up failure of a job")
+    assert made and not any(files.exists(spark, path) for path in made)
+    assert kept.count() == scratch.written(spark.range(3)).count() == 3

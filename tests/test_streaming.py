@@ -1,4 +1,4 @@
-"""Streaming jobs under late rows, copies in other batches, and batches that are handed over again."""
+"""Streaming jobs under late rows, copies in other batches, and batches that are run again."""
 
 from functools import partial
 
@@ -8,16 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chartmill.plans.staging import staged_artists
 from chartmill.sources.landing import land_documents, stream_landed
+from chartmill.sources.scratch import new_folder
 from chartmill.sources.tables import read_table
+from chartmill.streaming import documents as document_jobs
 from chartmill.streaming import entries as entry_jobs
 from chartmill.streaming import raw as raw_jobs
-from chartmill.streaming.runner import Inbox
 from tests.builders import (
     document,
     documents,
     entries,
     feed_entry,
     fetch,
+    load_time,
     raw,
     raw_artists,
     raw_tracks,
@@ -38,6 +40,18 @@ JOBS = {
 }
 
 
+class Inbox:
+    """A scratch folder of Parquet files that is delivered to, and read as a stream."""
+
+    def __init__(self, like):
+        self._like = like
+        self._path = new_folder(like.sparkSession, "inbox")
+
+    def deliver(self, rows):
+        rows.write.mode("append").parquet(self._path)
+        return self._like.sparkSession.readStream.schema(self._like.schema).parquet(self._path)
+
+
 def run_on(job, folder, *deliveries):
     inbox = Inbox(deliveries[0])
     return [job(inbox.deliver(rows), folder) for rows in deliveries][-1]
@@ -78,22 +92,44 @@ def test_arrival_order_and_a_crash_do_not_change_the_result(
 def test_ingest_sets_bad_documents_aside_and_adds_nothing_when_nothing_landed(spark, folder):
     landing, tables = f"{folder}/landing", f"{folder}/tables"
     land_documents(documents(spark, document(1, [feed_entry("a")]), document(2, "")), landing)
-    entry_jobs.ingest_documents(stream_landed(spark, landing, maxFilesPerTrigger="1"), tables)
+    document_jobs.ingest_documents(stream_landed(spark, landing, maxFilesPerTrigger="1"), tables)
     before = data_files(tables)
-    stored = entry_jobs.ingest_documents(stream_landed(spark, landing), tables)
+    stored = document_jobs.ingest_documents(stream_landed(spark, landing), tables)
     assert_same_rows(stored.select("feed_id", "track_id"), [(1, "a")])
     rejected = spark.read.parquet(f"{tables}/rejected")
     assert_same_rows(rejected.select("feed_id", "reason"), [(2, "bad_json")])
     assert data_files(tables) == before
 
 
+def test_feed_health_counts_a_repeated_batch_once_and_reports_what_its_watermark_drops(
+    spark, folder, monkeypatch, caplog
+):
+    def health(*landed):
+        land_documents(documents(spark, *landed), f"{folder}/landing")
+        return document_jobs.monitor_feed_health(stream_landed(spark, f"{folder}/landing"), folder)
+
+    health(document(1, [feed_entry("a")]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        stop_after_writing(patch)
+        health(document(2, ""), document(3, []))
+    health({**document(4, [feed_entry("b")]), "landed_at": load_time(9)})
+    assert "watermark" not in caplog.text
+
+    assert_same_rows(
+        health(document(5, [])),
+        [(load_time(0).date(), "us", 3, 1, 1, 0, 1), (load_time(9).date(), "us", 1, 0, 0, 1, 1)],
+    )
+    assert "came behind its watermark" in caplog.text
+
+
 def test_a_late_us_entry_replaces_a_stored_gb_one_and_other_weeks_stay(spark, folder):
     inbox = Inbox(entries(spark))
     early = entries(spark, fetch(1, "a", market="gb"), fetch(2, "a", week_number=1, market="gb"))
     entry_jobs.keep_first_seen_tracks(inbox.deliver(early), folder)
     untouched = data_files(f"{folder}/first_seen/snapshot_date={week(1)}")
     stored = entry_jobs.keep_first_seen_tracks(inbox.deliver(entries(spark, fetch(9, "a"))), folder)
-    assert_same_rows(stored.select("snapshot_date", "chart_market"), [(week(0), "us"), (week(1), "gb")])
+    markets = stored.select("snapshot_date", "chart_market")
+    assert_same_rows(markets, [(week(0), "us"), (week(1), "gb")])
     assert untouched and untouched <= data_files(folder)
 
 

@@ -1,4 +1,4 @@
-"""The load, the models and the weekly run, on a small feed whose results were worked out by hand."""
+"""The load, the models and the weekly run, on a small feed with results worked out by hand."""
 
 from datetime import datetime
 

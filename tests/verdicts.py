@@ -1,4 +1,4 @@
-"""Judges a query's result by its SQL statement or, where it has none, by brute force."""
+"""Checks a query's result against its SQL statement or, where it has none, by brute force."""
 
 from pyspark.sql import DataFrame
 
