@@ -7,6 +7,8 @@ import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
+
 from chartmill import catalogue, commands
 from chartmill.dashboard.filters import ALL
 from chartmill.functions.times import utc_now
@@ -20,7 +22,7 @@ from chartmill.streaming.jobs import JOBS
 # Each command's function and the options that it takes.
 COMMANDS = {
     "fetch": (commands.fetch, "--sources --landing --week --only-failed"),
-    "land": (commands.land, "--documents --landing"),
+    "land": (commands.land, "--documents --format --landing"),
     "load": (commands.load, "--landing --warehouse --prefix --run-time --week"),
     "models": (commands.models, "--warehouse --prefix"),
     "checks": (commands.checks, "--warehouse --prefix --skip-starters"),
@@ -53,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with disposable_scratch(spark):
             return run(spark, options) or commands.SUCCESS
-    except (FileNotFoundError, NotBuilt, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, NotBuilt, ValueError) as error:
         print(f"chartmill: {error}", file=sys.stderr)
         return commands.ERROR
 
@@ -81,7 +83,7 @@ def _options() -> dict[str, dict]:
         "name": {"choices": list(catalogue.all_queries()), "metavar": "NAME", "help": "see `list`"},
         "job": {"choices": list(JOBS), "metavar": "JOB", "help": "one of %(choices)s"},
         "--sources": path("Parquet table of the charts to fetch"),
-        "--documents": path("Parquet table in the layout of chart_feeds"),
+        "--documents": path("the documents to land"),
         "--entries": path("Parquet table of chart entries, such as the archive"),
         "--landing": path("folder of landed chart documents"),
         "--warehouse": path("folder under which the tables are stored"),
@@ -96,6 +98,12 @@ def _options() -> dict[str, dict]:
         "--week": day("snapshot date, a Sunday (default: the newest; for archive, all)"),
         "--first-week": day("first snapshot date to rebuild (default: the oldest)", date.min),
         "--last-week": day("last snapshot date to rebuild (default: the newest)", date.max),
+        "--format": {
+            "choices": ("parquet", "json"),
+            "default": "parquet",
+            "help": "a table like chart_feeds (default), or one JSON file per chart in folders "
+            "snapshot_date=DATE/chart_market=MARKET",
+        },
         "--only-failed": {
             "action": "store_true",
             "help": "fetch only the charts that still lack a valid document for the week",

@@ -10,8 +10,9 @@ from chartmill.dashboard.filters import Selection
 from chartmill.dashboard.serving import Dashboard
 from chartmill.functions.times import utc_now
 from chartmill.incremental.archive import EntryArchive, backfill_weekly_fact
-from chartmill.incremental.current import ArtistTable, CurrentTracks
+from chartmill.incremental.artists import ArtistTable
 from chartmill.incremental.history import GenreHistory
+from chartmill.incremental.tracks import CurrentTracks
 from chartmill.plans import relations
 from chartmill.plans.export import export_marts
 from chartmill.plans.load import REFUSED, load_week
@@ -20,7 +21,7 @@ from chartmill.plans.refresh import FAILED, refresh
 from chartmill.quality.checks import CHECK_ID, run_checks
 from chartmill.quality.supply import charts_to_refetch
 from chartmill.sources.fetch import fetch_charts
-from chartmill.sources.landing import land_documents, read_landed
+from chartmill.sources.landing import land_documents, read_feed_files, read_landed
 from chartmill.sources.warehouse import Warehouse
 from chartmill.streaming.jobs import run_job
 
@@ -42,8 +43,12 @@ def fetch(spark: SparkSession, options: Namespace) -> None:
 
 
 def land(spark: SparkSession, options: Namespace) -> None:
-    """Add a table of documents that were fetched elsewhere to the landing folder."""
-    land_documents(spark.read.parquet(options.documents), options.landing)
+    """Add documents that were fetched elsewhere to the landing folder."""
+    if options.format == "json":
+        documents = read_feed_files(spark, options.documents)
+    else:
+        documents = spark.read.parquet(options.documents)
+    land_documents(documents, options.landing)
 
 
 def load(spark: SparkSession, options: Namespace) -> int:

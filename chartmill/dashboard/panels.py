@@ -3,6 +3,8 @@
 The charts leave out rows with a null key, and count titles rather than rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +24,28 @@ def whole_days(mean_age: Column) -> Column:
 
 
 def headline_figures(fact: DataFrame) -> DataFrame:
-    """One row: rows, distinct titles, artists and genres, mean age and new releases."""
+    """One row: rows, distinct titles, artists and genres, mean age and new releases.
+
+    A figure whose column the frame lacks is null, except that rows stand in for titles.
+    """
+    rows, unknown = F.count("*"), F.lit(None).cast("bigint")
+
+    def of(column: str, figure: Callable[[Column], Column], otherwise: Column = unknown) -> Column:
+        return figure(F.col(column)) if column in fact.columns else otherwise
+
+    def distinct_with_null(value: Column) -> Column:
+        return F.count_distinct(value) + (rows > F.count(value)).cast("bigint")
 
-    def distinct_or_null(column: str) -> Column:
-        return F.count_distinct(column) + (F.count("*") > F.count(column)).cast("bigint")
+    def new_releases(category: Column) -> Column:
+        return F.count_if(category == "new_release")
 
     return fact.agg(
-        F.count("*").alias("row_count"),
-        distinct_or_null("track_name").alias("total_tracks"),
-        distinct_or_null("artist_name").alias("unique_artists"),
-        F.count_distinct("track_genre").alias("genres"),
-        whole_days(F.avg("days_since_release")).alias("avg_days"),
-        F.count_if(F.col("release_category") == "new_release").alias("new_releases"),
+        rows.alias("row_count"),
+        of("track_name", distinct_with_null, otherwise=rows).alias("total_tracks"),
+        of("artist_name", distinct_with_null).alias("unique_artists"),
+        of("track_genre", F.count_distinct).alias("genres"),
+        of("days_since_release", lambda age: whole_days(F.avg(age))).alias("avg_days"),
+        of("release_category", new_releases).alias("new_releases"),
     )
 
 

@@ -22,10 +22,10 @@ class HeldRows:
 
     @classmethod
     def of_table(cls, warehouse: Warehouse, table: Relation) -> "HeldRows":
-        """Hold a published table. A reload also sees files that another session has replaced."""
+        """Hold a published table. A reload also sees a version that another session has written."""
 
         def read() -> DataFrame:
-            warehouse.spark.catalog.refreshTable(warehouse.resolve(table))
+            warehouse.catch_up(table)
             return warehouse.read(table)
 
         return cls(read)

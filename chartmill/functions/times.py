@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WEEK_DAYS = 7
+EPOCH = datetime(1970, 1, 1)
 
 # Spark's default patterns stop at milliseconds.
 ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -29,7 +30,12 @@ def moment(time: datetime) -> Column:
 
 def epoch_micros(timestamp: str) -> Column:
     """A zone-less timestamp as a number. `unix_micros` would place it in the session's zone."""
-    return F.timestamp_diff("MICROSECOND", moment(datetime(1970, 1, 1)), F.col(timestamp))
+    return F.timestamp_diff("MICROSECOND", moment(EPOCH), F.col(timestamp))
+
+
+def in_utc(instant: str) -> Column:
+    """An instant as the zone-less timestamp that it is in UTC."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))
 
 
 def iso_text(timestamp: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.frames import union_all
 from chartmill.operators.ordering import first_per_key
-from chartmill.operators.sizes import over_all_cores
+from chartmill.operators.sizes import over_idle_cores
 from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.plans.load import CHART_SIZE
 from chartmill.plans.marts import aged_tracks, with_artist_genre
@@ -43,7 +43,7 @@ class EntryArchive:
 
     def merge_documents(self, documents: DataFrame) -> None:
         """Merge in the valid ones of some chart documents."""
-        parsed = written(parse_documents(over_all_cores(documents, "feed_id")).drop("body"))
+        parsed = written(parse_documents(over_idle_cores(documents)).drop("body"))
         empty = parsed.where((F.col("status") == VALID) & (F.col("entries") == 0))
         rows = union_all([document_entries(parsed), empty.select(*DOCUMENT_IDS, "extracted_at")])
         fetches = rows.withColumns({"loaded_at": F.col("landed_at"), "from_document": F.lit(True)})
@@ -58,7 +58,11 @@ def _newest_fetches(rows: DataFrame) -> DataFrame:
     newest_first = [F.desc("at"), F.desc("feed_id"), F.desc("from_document")]
     winners = first_per_key(fetches, CHART_WEEK, newest_first)
     hot = HotKeys(fetches, fetch, weight="size")
-    return salted_join(rows, winners, fetch, "left_semi", hot).distinct()
+    return (
+        salted_join(rows, winners, fetch, "left_semi", hot)
+        .groupBy(*FEED_ENTRIES, "from_document")
+        .agg(F.min("loaded_at").alias("loaded_at"))
+    )
 
 
 def weekly_fact(entries: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:

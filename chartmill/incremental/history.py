@@ -9,7 +9,7 @@ from chartmill.operators.ordering import first_per_key
 from chartmill.operators.skew import salted_join
 from chartmill.plans.staging import clean_artists, clean_tracks
 from chartmill.schemas import ARTIST_KEY, ENTRY_KEY
-from chartmill.sources.partitioned import KeyedTable, reducing
+from chartmill.sources.partitioned import KeyedTable
 
 ARTIST_LOAD = (*ARTIST_KEY, "loaded_at")
 TRACK_CONTENT = ("track_name", "artist_name", "genre", "chart_market", "price")
@@ -23,7 +23,6 @@ GENRE_VERSIONS = {
     "valid_to": "timestamp_ntz",
     "is_current": "boolean",
 }
-SETTLED_BY_MERGE = ("version", "valid_to", "is_current")
 
 
 def artists_per_load(cleaned: DataFrame) -> DataFrame:
@@ -47,13 +46,13 @@ class GenreHistory:
 
     def merge(self, raw_artists: DataFrame) -> None:
         """Add whole loads in time order. A load that is replayed adds no version."""
-        loads = artists_per_load(clean_artists(raw_artists))
-        sightings = loads.withColumnRenamed("loaded_at", "valid_from")
-        unsettled = {name: F.lit(None).cast(GENRE_VERSIONS[name]) for name in SETTLED_BY_MERGE}
-        self._table.merge(sightings.withColumns(unsettled), reducing(_versions))
+        self._table.merge(clean_artists(raw_artists), _versions)
 
 
-def _versions(sightings: DataFrame) -> DataFrame:
+def _versions(stored: DataFrame, new_artists: DataFrame) -> DataFrame:
+    """Put stored versions and new loads on one timeline, and keep where the genre changes."""
+    loads = artists_per_load(new_artists).withColumnRenamed("loaded_at", "valid_from")
+    sightings = union_all([stored, loads]).select(*ARTIST_KEY, "genre", "valid_from")
     in_time = Window.partitionBy(*ARTIST_KEY).orderBy("valid_from")
     is_first = F.lag("valid_from").over(in_time).isNull()
     changed = ~F.col("genre").eqNullSafe(F.lag("genre").over(in_time))

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.times import moment
-from chartmill.incremental import archive, current, history
+from chartmill.incremental import archive, history
+from chartmill.incremental.artists import ArtistTable
+from chartmill.incremental.loads import each_load, newest_load
+from chartmill.incremental.tracks import CurrentTracks
 from chartmill.sources.scratch import new_folder
 from chartmill.sources.tables import read_table
 
@@ -27,8 +30,8 @@ def entries_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per track, after merging load by load and replaying the newest load."""
-    loads = list(current.each_load(read_table(spark, data_dir, "raw_tracks")))
-    table = current.CurrentTracks(spark, new_folder(spark, "current-tracks"))
+    loads = list(each_load(read_table(spark, data_dir, "raw_tracks")))
+    table = CurrentTracks(spark, new_folder(spark, "current-tracks"))
     for load in loads + loads[-1:]:
         table.merge(load)
     return table.read()
@@ -37,7 +40,7 @@ def track_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_artists_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist table of the earlier loads, after merging in the newest load and replaying it."""
     raw = [read_table(spark, data_dir, name) for name in ("raw_tracks", "raw_artists")]
-    table = current.ArtistTable(spark, new_folder(spark, "artist-table"))
+    table = ArtistTable(spark, new_folder(spark, "artist-table"))
     for increment in _earlier_then_newest_twice(*raw):
         table.merge(*increment)
     return table.read()
@@ -69,6 +72,6 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _earlier_then_newest_twice(*raw_tables: DataFrame) -> list[list[DataFrame]]:
     """The tables cut into three increments: all earlier loads, the newest, and the newest again."""
-    is_newest = F.col("loaded_at") == moment(current.newest_load(*raw_tables) or datetime.min)
+    is_newest = F.col("loaded_at") == moment(newest_load(*raw_tables) or datetime.min)
     parts = (~is_newest, is_newest, is_newest)
     return [[table.where(part) for table in raw_tables] for part in parts]

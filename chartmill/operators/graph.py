@@ -33,21 +33,22 @@ def degrees(links: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each `node` with its `component`, named after the lowest node in it, and `component_size`.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour, or
-    itself, of lowest hash, and the graph of those leaders replaces the graph. It shrinks by a
-    constant factor per step, so even a long chain takes a logarithmic number of steps.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node points to the neighbour,
+    or itself, of lowest hash and joins the leader two pointers on. The graph of the leaders then
+    replaces the graph. It shrinks by a constant factor per step, so even a long chain takes a
+    logarithmic number of steps.
     """
     steps = []
     while not links.isEmpty():
         hubs = HotKeys(links, ["src"])
-        leaders = written(_leaders(links, seed=len(steps)))
-        steps.append((leaders, hubs))
+        leaders = _leaders(links, hubs, seed=len(steps))
+        steps.append(leaders)
         links = adjacency(_between_leaders(links, leaders, hubs))
 
     roots = nodes.limit(0).withColumn("root", F.col("node"))
-    for leaders, hubs in reversed(steps):
+    for leaders in reversed(steps):
         above = roots.withColumnRenamed("node", "leader")
-        roots = salted_join(leaders, above, ["leader"], "left", hubs).select(
+        roots = salted_join(leaders, above, ["leader"], "left").select(
             "node", F.coalesce("root", "leader").alias("root")
         )
     members = written(
@@ -129,12 +130,14 @@ def _links_from(links: DataFrame, nodes: DataFrame, how: str, hubs: HotKeys) ->
     return salted_join(links, nodes.select(F.col("node").alias("src")), ["src"], how, hubs, ["dst"])
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _leaders(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     def draw(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
     lowest = F.min(F.least(draw("src"), draw("dst")))
-    return links.groupBy(F.col("src").alias("node")).agg(lowest["node"].alias("leader"))
+    pointers = written(links.groupBy(F.col("src").alias("node")).agg(lowest["node"].alias("next")))
+    followed = salted_join(pointers, pointers.toDF("next", "leader"), ["next"], hot=hubs)
+    return written(followed.drop("next"))
 
 
 def _between_leaders(links: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:

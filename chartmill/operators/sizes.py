@@ -1,9 +1,13 @@
 """Choices that follow from Spark's estimate of a frame's size, which takes no job to get."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 # By default Spark cuts its input into no smaller splits, however many cores stand idle.
 LEAST_SPLIT_BYTES = 4 * 2**20
+# Less compressed input than this is not worth a task of its own.
+LEAST_TASK_BYTES = 2**18
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,9 +20,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def over_idle_cores(rows: DataFrame) -> DataFrame:
     """Spread an input with fewer splits than cores, before costly work. A larger one stays put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * LEAST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, key)
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * math.ceil(size / LEAST_SPLIT_BYTES) else rows

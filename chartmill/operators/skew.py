@@ -47,6 +47,9 @@ class HotKeys:
         return self._salts
 
     def _count(self) -> dict[int, int]:
+        if self._weight is None and fits_broadcast(self._rows):
+            # Even all of its rows together would suit one task.
+            return {}
         spark = self._rows.sparkSession
         limit = rows_per_salt(spark)
         most_salts = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))

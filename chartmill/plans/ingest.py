@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chartmill.operators.sizes import over_all_cores
+from chartmill.operators.sizes import over_idle_cores
 from chartmill.schemas import FEED_ENTRIES, MARKET_WEEK, ddl
 from chartmill.sources.feeds import (
     DOCUMENT_IDS,
@@ -31,7 +31,7 @@ class Ingested:
 
 def validate_documents(documents: DataFrame, folder: str) -> Ingested:
     """Give every document its status, and set the bad ones aside in `<folder>/rejected`."""
-    verdicts = written(parse_documents(over_all_cores(documents, "feed_id")).drop("tracks"))
+    verdicts = written(parse_documents(over_idle_cores(documents)).drop("tracks"))
     rejected = _set_aside(verdicts, folder)
     return Ingested(verdicts.select(*DOCUMENT_IDS, "status", "entries"), rejected)
 

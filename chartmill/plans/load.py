@@ -94,8 +94,12 @@ def load_week(
         documents, invalid = batch.agg(F.count("*"), F.count_if(F.col("status") != VALID)).first()
         if not invalid:
             entries = document_entries(batch, chart_size)
-            warehouse.replace_table(relations.RAW_TRACKS, first_seen_tracks(entries, run_time))
-            warehouse.replace_table(relations.RAW_ARTISTS, first_seen_artists(entries, run_time))
+            warehouse.replace_tables(
+                {
+                    relations.RAW_TRACKS: first_seen_tracks(entries, run_time),
+                    relations.RAW_ARTISTS: first_seen_artists(entries, run_time),
+                }
+            )
 
     previous = _last_load(warehouse)
     served_before = previous.serving_snapshot if previous else None

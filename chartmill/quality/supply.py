@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.times import days_after_snapshot, every_week, is_late
 from chartmill.functions.tracks import distinct_positions, position_block
-from chartmill.operators.sizes import over_all_cores
+from chartmill.operators.sizes import over_idle_cores
 from chartmill.schemas import CHART_WEEK, MARKET_WEEK
 from chartmill.sources.feeds import VALID, parse_documents, with_entry_array
 from chartmill.sources.scratch import written
@@ -34,7 +34,7 @@ def missed_chart_weeks(sources: DataFrame, entries: DataFrame) -> DataFrame:
 def entry_key_drift(documents: DataFrame) -> DataFrame:
     """For every week and every key seen in any feed entry: how many entries carry it."""
     entries = (
-        with_entry_array(over_all_cores(documents, "feed_id"), "MAP<STRING, VARIANT>")
+        with_entry_array(over_idle_cores(documents), "MAP<STRING, VARIANT>")
         .select("snapshot_date", F.explode_outer("entry").alias("fields"))
         .where(F.col("fields").isNotNull())
     )
@@ -70,7 +70,7 @@ def charts_to_refetch(sources: DataFrame, documents: DataFrame) -> DataFrame:
     """
     last_status = F.max(F.struct("extracted_at", "feed_id", "status"))["status"]
     verdicts = written(
-        parse_documents(over_all_cores(documents, "feed_id"))
+        parse_documents(over_idle_cores(documents))
         .groupBy(*CHART_WEEK)
         .agg(last_status.alias("reason"), F.count("*").alias("attempts"))
     )

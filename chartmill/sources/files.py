@@ -28,11 +28,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The sorted values of the `column=value` folders under a path, without reading any data."""
+def names_after(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """What follows the prefix in the names in a folder that have it, sorted; none if no folder."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    prefix = f"{column}="
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The sorted values of the `column=value` folders under a path, without reading any data."""
+    return names_after(spark, path, f"{column}=")

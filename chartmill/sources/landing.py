@@ -7,10 +7,11 @@ broken body still arrives with its ids, and billions of documents fit in files t
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartmill.functions.times import ISO_PATTERN
+from chartmill.functions.times import ISO_PATTERN, in_utc
 from chartmill.functions.tracks import feed_market
-from chartmill.schemas import CHART_FEEDS, MARKET_WEEK, ddl
+from chartmill.schemas import CHART_FEEDS, MARKET_WEEK, ddl, pick
 from chartmill.sources import files
 
 LANDED = {**CHART_FEEDS, "chart_market": "string"}
@@ -23,6 +24,26 @@ def land_documents(documents: DataFrame, landing: str) -> None:
     writer.mode("append").partitionBy(*MARKET_WEEK).options(**JSON_OPTIONS).json(landing)
 
 
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, ready to be landed, from bodies that some other tool has saved one to a file.
+
+    The files lie in `snapshot_date=<date>/chart_market=<market>`. Market and file name identify
+    the chart, and the time of the file's last change is that of the fetch.
+    """
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There are no feed files at {folder}")
+    reader = spark.read.schema(ddl(pick(LANDED, "body", *MARKET_WEEK)))
+    name, saved_at = F.col("_metadata.file_name"), in_utc("_metadata.file_modification_time")
+    described = {
+        "feed_id": F.xxhash64(*MARKET_WEEK, name, saved_at),
+        "chart_id": F.xxhash64("chart_market", name),
+        "feed_url": F.format_string("file:///%s/%s", "chart_market", name),
+        "fetched_at": saved_at,
+        "landed_at": saved_at,
+    }
+    return reader.text(folder, wholetext=True).withColumns(described).select(*CHART_FEEDS)
+
+
 def landed_weeks(spark: SparkSession, landing: str) -> list[date]:
     """The snapshot dates that have documents, oldest first, from the folder names alone."""
     if not files.exists(spark, landing):

@@ -76,7 +76,6 @@ class PartitionedTable:
 
         The rows are read more than once, so cache or write those that are costly to compute.
         """
-        rows = rows.select(*self.layout)
         touched = self.partitions_of(rows) if self.partitions() else {}
         self.replace_partitions(how(self.read(touched), rows))
 
@@ -116,7 +115,6 @@ class KeyedTable:
         When few rows meet a large table, only the stored rows of their keys are shuffled into the
         merge, and the others are copied. The rows are read more than once.
         """
-        rows = rows.select(*self._layout)
         is_new = not self._buckets.partitions()
         touched = {} if is_new else self._buckets.partitions_of(self._bucketed(rows))
         stored = self._buckets.read(touched)
@@ -126,11 +124,11 @@ class KeyedTable:
             same_key = F.xxhash64(*self._key) == F.col("key_hash")
             unchanged = stored.join(hashes, same_key, "left_anti")
             stored = stored.join(hashes, same_key, "left_semi")
-        merged = self._by_bucket(self._bucketed(how(stored.drop("bucket"), rows)))
-        self._buckets.replace_partitions(merged.unionByName(unchanged), regroup=False)
+        merged = self._bucketed(how(stored.drop("bucket"), rows).select(*self._layout))
+        self._buckets.replace_partitions(self._by_bucket(merged).union(unchanged), regroup=False)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._layout, F.pmod(F.hash(*self._key), self._count).alias("bucket"))
+        return rows.withColumn("bucket", F.pmod(F.hash(*self._key), self._count))
 
     def _by_bucket(self, merged: DataFrame) -> DataFrame:
         # Buckets use the hash that shuffles use. If their count divides that of the shuffle
@@ -141,4 +139,4 @@ class KeyedTable:
 
 def reducing(reduce_rows: Callable[[DataFrame], DataFrame]) -> Merge:
     """The merge that treats stored and new rows alike, and reduces them together."""
-    return lambda stored, new: reduce_rows(stored.unionByName(new))
+    return lambda stored, new: reduce_rows(stored.union(new.select(*stored.columns)))

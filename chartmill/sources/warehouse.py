@@ -1,6 +1,12 @@
-"""Named tables and views in Spark's catalog, with the tables' files under one root folder."""
+"""Named tables and views in Spark's catalog, with the tables' files under one root folder.
+
+A table that is replaced alternates between two folders. The new version is written to the idle
+one, and the name moves there only when it is complete. So the old version serves during a rebuild,
+and goes on serving if the rebuild fails.
+"""
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +18,10 @@ from chartmill.sources.scratch import new_folder
 
 DEFAULT_NAMESPACE = "default"
 
+SLOTS = ("blue", "green")
+# Followed by a number, this names an empty folder that marks a slot as complete. Spark ignores it.
+VERSION_MARK = "_version_"
+
 
 class NotBuilt(LookupError):
     """A job needs a relation that no earlier job has finished."""
@@ -56,16 +66,21 @@ class Warehouse:
 
     def has(self, relation: Relation) -> bool:
         """Whether the relation is in the catalog, or was written to the end by another session."""
-        return self._is_published(relation) or self._is_stored(relation)
+        return self._is_published(relation) or self._stored_at(relation) is not None
 
     def resolve(self, relation: Relation) -> str:
         """The name of an existing relation. A stored table is added to a catalog that lacks it."""
         if not self._is_published(relation):
-            if not self._is_stored(relation):
-                raise NotBuilt(f"{relation.name} has not been built in {self.root}")
-            self.link_table(relation, self.folder(relation))
+            self.catch_up(relation)
         return self.published_name(relation)
 
+    def catch_up(self, relation: Relation) -> None:
+        """Make a table's name show its newest stored version, whichever session wrote that."""
+        path = self._stored_at(relation)
+        if path is None:
+            raise NotBuilt(f"{relation.name} has not been built in {self.root}")
+        self.link_table(relation, path, dict(self.spark.read.parquet(path).dtypes))
+
     def read(self, relation: Relation) -> DataFrame:
         """Read a table or view by its published name."""
         return self.spark.table(self.resolve(relation))
@@ -75,21 +90,31 @@ class Warehouse:
         entry = self.spark.catalog.getTable(self.published_name(relation))
         return "view" if entry.tableType == "VIEW" else "table"
 
-    def link_table(self, relation: Relation, path: str, layout: Layout | None = None) -> None:
-        """Give existing Parquet files a name, without copying them."""
+    def link_table(self, relation: Relation, path: str, layout: Layout) -> None:
+        """Give existing Parquet files a name, or move the name to them, without copying them."""
+        name, path = self.published_name(relation), files.absolute(self.spark, path)
+        if self._is_published(relation):
+            if self.spark.table(name).dtypes == list(layout.items()):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
+                return
+            # The table is external, so this forgets its columns and leaves its files.
+            self.spark.sql(f"DROP TABLE {name}")
         self._create_database(relation)
-        self.spark.catalog.createTable(
-            self.published_name(relation),
-            path=files.absolute(self.spark, path),
-            source="parquet",
-            schema=StructType.fromDDL(ddl(layout)) if layout else None,
-        )
+        self.spark.catalog.createTable(name, path, "parquet", StructType.fromDDL(ddl(layout)))
 
     def replace_table(self, relation: Relation, rows: DataFrame) -> None:
         """Store the rows as the relation's whole content."""
-        self._create_database(relation)
-        writer = rows.write.format("parquet").option("path", self.folder(relation))
-        writer.mode("overwrite").saveAsTable(self.published_name(relation))
+        self.replace_tables({relation: rows})
+
+    def replace_tables(self, contents: Mapping[Relation, DataFrame]) -> None:
+        """Replace tables that belong together. None of them changes until all are written."""
+        versions = {relation: self._version(relation) + 1 for relation in contents}
+        for relation, version in versions.items():
+            contents[relation].write.mode("overwrite").parquet(self._slot(relation, version))
+        for relation, version in versions.items():
+            slot = self._slot(relation, version)
+            files.make_folder(self.spark, f"{slot}/{VERSION_MARK}{version}")
+            self.link_table(relation, slot, dict(contents[relation].dtypes))
 
     def append_rows(self, relation: Relation, rows: DataFrame) -> None:
         """Add rows to a table, which is created on first use."""
@@ -114,5 +139,18 @@ class Warehouse:
     def _is_published(self, relation: Relation) -> bool:
         return self.spark.catalog.tableExists(self.published_name(relation))
 
-    def _is_stored(self, relation: Relation) -> bool:
-        return files.exists(self.spark, f"{self.folder(relation)}/_SUCCESS")
+    def _slot(self, relation: Relation, version: int) -> str:
+        return f"{self.folder(relation)}/{SLOTS[version % len(SLOTS)]}"
+
+    def _version(self, relation: Relation) -> int:
+        """The number of the newest complete version, or 0."""
+        slots = (f"{self.folder(relation)}/{slot}" for slot in SLOTS)
+        marks = (files.names_after(self.spark, slot, VERSION_MARK) for slot in slots)
+        return max((int(number) for numbers in marks for number in numbers), default=0)
+
+    def _stored_at(self, relation: Relation) -> str | None:
+        """The folder of the newest complete version, or that of a table which is appended to."""
+        if version := self._version(relation):
+            return self._slot(relation, version)
+        folder = self.folder(relation)
+        return folder if files.names_after(self.spark, folder, "part-") else None

@@ -21,7 +21,6 @@ from chartmill.schemas import (
     pick,
 )
 from chartmill.sources.partitioned import KeyedTable, PartitionedTable, reducing
-from chartmill.sources.scratch import written
 from chartmill.streaming.runner import AppendedTable, process_available
 
 FIRST_SEEN = pick(
@@ -107,15 +106,14 @@ def keep_weekly_figures(entries: DataFrame, folder: str) -> DataFrame:
 def keep_artist_spells(entries: DataFrame, folder: str) -> DataFrame:
     """Keep each artist's unbroken spells per market in `spells`; a late week can join two."""
     table = KeyedTable(entries.sparkSession, f"{folder}/spells", ARTIST_SPELLS, ARTIST_KEY)
-    join_spells = reducing(lambda spells: merge_spans(spells, ARTIST_KEY))
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        table.merge(written(single_weeks(batch, ARTIST_KEY)), join_spells)
+    def join_spells(spells: DataFrame, batch: DataFrame) -> DataFrame:
+        return merge_spans(spells.unionByName(single_weeks(batch, ARTIST_KEY)), ARTIST_KEY)
 
     sightings = entries.dropna(subset="artist_name").select(
         F.trim("artist_name").alias("artist_name"), *MARKET_WEEK, "entry_pos"
     )
-    process_available(sightings, folder, on_batch)
+    process_available(sightings, folder, lambda batch, _: table.merge(batch, join_spells))
     return table.read()
 
 

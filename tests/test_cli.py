@@ -7,8 +7,9 @@ import pytest
 from chartmill import commands
 from chartmill.cli import main
 from chartmill.commands import CHECKS_FAILED, ERROR, LOAD_REFUSED, SUCCESS
-from chartmill.incremental.current import ArtistTable, CurrentTracks
+from chartmill.incremental.artists import ArtistTable
 from chartmill.incremental.history import GenreHistory
+from chartmill.incremental.tracks import CurrentTracks
 from chartmill.schemas import CHART_SOURCES
 from chartmill.sources.fetch import fetch_charts
 from chartmill.sources.landing import land_documents, read_landed

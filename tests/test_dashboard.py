@@ -11,6 +11,7 @@ from chartmill.plans import relations
 from chartmill.schemas import ARTIST_SUMMARY, TRACK_FACT
 from chartmill.sources import csv_files
 from chartmill.sources.csv_files import TRACKS_CSV
+from chartmill.sources.warehouse import Warehouse
 from tests.builders import NOON, frame
 from tests.support import assert_same_rows, data_files
 
@@ -69,6 +70,11 @@ def test_headline_figures_of_no_rows(spark):
     assert_same_rows(panels.headline_figures(fact(spark)), [(0, 0, 0, 0, None, 0)])
 
 
+def test_headline_figures_without_their_columns(spark):
+    rows = fact(spark, track_genre="aab").select("track_genre")
+    assert_same_rows(panels.headline_figures(rows), [(3, 3, None, 2, None, None)])
+
+
 def test_genre_shares_are_of_the_ten_shown(spark):
     rows = fact(spark, track_genre="kjihgfedcba", track_name="x" * 11)
     expected = [(genre, 1, 0.1, place) for place, genre in enumerate("abcdefghij", 1)]
@@ -127,6 +133,26 @@ def test_a_held_table_is_cached_under_its_name_and_released_at_the_end(spark, wa
     assert not spark.catalog.isCached(name)
 
 
+def test_a_reload_sees_the_table_that_another_session_has_published(spark, warehouse):
+    warehouse.replace_table(relations.TRACK_FACT, fact(spark, track_name=["Old"]))
+    # Another prefix shares the files but no names, like a session with a catalog of its own.
+    other = Warehouse(spark, warehouse.root, f"{warehouse.prefix}other_")
+    with HeldRows.of_table(warehouse, relations.TRACK_FACT) as held:
+        for shown, published in [("Old", ["New"]), ("New", ["Unseen", "Newest"])]:
+            assert titles(held.rows) == [shown]
+            for title in published:
+                other.replace_table(relations.TRACK_FACT, fact(spark, track_name=[title]))
+            held.reload()
+        assert titles(held.rows) == ["Newest"]
+
+
+def test_an_unreadable_file_gives_a_clear_message(spark, folder):
+    # Corrupted on purpose: the name promises compression.
+    Path(folder, "tracks.csv.gz").write_text("track_name\nAlpha\n")
+    with pytest.raises(OSError, match="Could not load the dashboard data"):
+        csv_files.read_by_header(spark, folder, TRACKS_CSV)
+
+
 def test_missing_files_give_a_clear_message(spark, folder):
     with pytest.raises(FileNotFoundError, match="Could not load the dashboard data"):
         Dashboard.from_files(spark, folder)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from chartmill.analytics.sketches import ReachSketches
 from chartmill.incremental.archive import EntryArchive, backfill_weekly_fact
-from chartmill.incremental.current import ArtistTable, CurrentTracks, each_load
+from chartmill.incremental.artists import ArtistTable
 from chartmill.incremental.history import GenreHistory
+from chartmill.incremental.loads import each_load
+from chartmill.incremental.tracks import CurrentTracks
 from chartmill.sources.partitioned import KeyedTable, PartitionedTable, reducing
 from tests.builders import (
     document,
@@ -82,9 +84,11 @@ def test_an_empty_newest_fetch_keeps_older_ones_out_and_other_weeks_are_untouche
 def test_a_document_replaces_the_archived_copy_of_its_own_fetch_whole(spark, folder):
     archive = EntryArchive(spark, folder)
     archive.merge_entries(entries(spark, fetch(1, "abc")))
-    for _ in range(2):
-        archive.merge_documents(documents(spark, document(1, [feed_entry("new")])))
-    assert_same_rows(archive.read().select("entry_pos", "track_id"), [(0, "new")])
+    for landed_at in (load_time(1), load_time(0)):
+        landed = {**document(1, [feed_entry("new")]), "landed_at": landed_at}
+        archive.merge_documents(documents(spark, landed))
+    stored = archive.read().select("entry_pos", "track_id", "loaded_at")
+    assert_same_rows(stored, [(0, "new", load_time(0))])
 
 
 def test_rebuilding_weeks_replaces_only_those_even_with_nothing(spark, folder):
@@ -121,6 +125,15 @@ def test_the_artist_table_survives_a_stop_between_its_two_writes(spark, folder,
     assert_same_rows(table.read().select(*shown), [("Jazz", 2, 1, 1.5)])
 
 
+def test_the_artist_table_skips_loads_that_it_has_and_refuses_an_older_one(spark, folder):
+    table = ArtistTable(spark, folder)
+    for loads in ([0], [0, 2], [0, 2, 3], [2]):
+        table.merge(raw_tracks(spark, *map(raw, loads)), raw_artists(spark))
+    with pytest.raises(ValueError, match="older than"):
+        table.merge(raw_tracks(spark, raw(1)), raw_artists(spark))
+    assert_same_rows(table.read().select("total_tracks_charted", "catalogue_count"), [(1, 3)])
+
+
 def test_a_genre_that_returns_is_a_new_version_and_old_loads_can_be_replayed(spark, folder):
     history = GenreHistory(spark, folder)
     loads = [raw(number, genre=genre) for number, genre in enumerate(["Pop", None, None, "Pop"])]

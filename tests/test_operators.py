@@ -48,7 +48,7 @@ def test_a_salted_join_spreads_exact_copies_that_hold_a_third_of_the_rows(spark)
 
 def test_a_side_is_broadcast_only_within_the_limit_and_then_no_key_is_counted(spark):
     rows, other = spark.range(100_000), spark.range(10_000)
-    uncountable = HotKeys(rows.where(F.raise_error("counted").isNull()), ["id"])
+    uncountable = HotKeys(rows.where(F.raise_error("counted").isNull()), ["id"], weight="id")
     assert "BroadcastHashJoin" in final_plan(salted_join(rows, other, ["id"], hot=uncountable))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1_000}):
         assert "Broadcast" not in final_plan(salted_join(rows, other, ["id"]))

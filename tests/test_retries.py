@@ -5,7 +5,7 @@ from pyspark import TaskContext
 
 from chartmill.analytics.artists import chart_companions
 from chartmill.incremental.archive import backfill_weekly_fact
-from chartmill.incremental.current import CurrentTracks
+from chartmill.incremental.tracks import CurrentTracks
 from chartmill.plans import marts, staging
 from chartmill.plans.ingest import store_entries
 from chartmill.sources.tables import read_table

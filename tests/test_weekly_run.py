@@ -1,6 +1,9 @@
 """The load, the models and the weekly run, on a small feed with results worked out by hand."""
 
-from datetime import datetime
+import json
+import os
+from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,10 +16,11 @@ from chartmill.quality import checks
 from chartmill.schemas import CHART_SOURCES
 from chartmill.sources.feeds import document_entries, parse_documents
 from chartmill.sources.fetch import download, fetch_charts
-from chartmill.sources.landing import land_documents, read_landed
+from chartmill.sources.landing import land_documents, read_feed_files, read_landed
 from chartmill.sources.warehouse import NotBuilt, Relation, Warehouse
 from tests.builders import (
     ABSENT,
+    NOON,
     document,
     documents,
     feed_entry,
@@ -120,6 +124,37 @@ def test_a_failing_stage_is_retried_once_and_holds_up_later_ones(warehouse, land
     assert_same_rows(warehouse.read(relations.DIM_ARTISTS), ARTISTS)
 
 
+def test_tables_keep_serving_when_one_of_their_replacements_fails(spark, warehouse):
+    one, two = Relation("one"), Relation("two")
+    warehouse.replace_tables({one: spark.range(1), two: spark.range(1)})
+    broken = spark.range(2).where(F.assert_true(F.col("id") < 1).isNull())
+    with pytest.raises(PySparkException):
+        warehouse.replace_tables({one: spark.range(2), two: broken})
+    later = Warehouse(spark, warehouse.root, f"{warehouse.prefix}later_")
+    assert {each.read(table).count() for each in (warehouse, later) for table in (one, two)} == {1}
+
+
+def test_a_table_can_be_replaced_again_and_again_even_with_other_columns(spark, warehouse):
+    table = Relation("table")
+    for rows in (spark.range(3), spark.range(0), spark.range(2), spark.range(1).toDF("renamed")):
+        warehouse.replace_table(table, rows)
+        assert warehouse.read(table).columns == rows.columns
+        assert_same_rows(warehouse.read(table), rows)
+
+
+def test_feeds_saved_as_plain_files_are_landed_and_loaded(spark, warehouse, folder):
+    for market, chart in (("us", US_CHART), ("gb", GB_CHART)):
+        file = Path(folder, f"feeds/snapshot_date={week(0)}/chart_market={market}/top.json")
+        file.parent.mkdir(parents=True)
+        file.write_text(json.dumps({"feed": {"entry": chart}}, indent=2))
+        os.utime(file, (0, NOON.replace(tzinfo=timezone.utc).timestamp()))
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        land_documents(read_feed_files(spark, f"{folder}/feeds"), f"{folder}/landing")
+    refresh(warehouse, f"{folder}/landing", RUN_TIME, stop_after="artists")
+    assert_same_rows(warehouse.read(relations.DIM_ARTISTS), ARTISTS)
+    assert {row.chart_date for row in warehouse.read(relations.TRACK_FACT).collect()} == {NOON}
+
+
 def test_a_bad_week_is_refused_until_a_good_retry_lands(spark, warehouse, landing):
     first = load.load_week(warehouse, landing, RUN_TIME)
     assert (first.status, first.track_rows, first.artist_rows) == ("loaded", 8, 7)
