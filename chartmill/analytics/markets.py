@@ -123,6 +123,7 @@ def crossovers(entries: DataFrame, markets: tuple[str, str] = HOME_MARKETS) -> D
 
 
 def _ordered_pairs(rows: DataFrame, markets: str, first: str, second: str) -> DataFrame:
+    """A row for each pair in a sorted list of markets, of which there are few."""
     later = F.slice(markets, F.col("index") + 2, F.size(markets))
     firsts = rows.select("*", F.posexplode(markets).alias("index", first))
     return firsts.withColumn(second, F.explode(later))

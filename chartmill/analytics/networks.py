@@ -16,7 +16,7 @@ def line_ups(tracks: DataFrame) -> DataFrame:
 
 
 def credit_links(credits: DataFrame) -> DataFrame:
-    """The links, in both directions, between the few performers of each line-up."""
+    """The links, in both directions, between the few performers in each row of `line_ups`."""
     ends = credits.withColumn("src", F.explode("performers"))
     pairs = ends.select("src", F.explode("performers").alias("dst"))
     return written(pairs.where(F.col("src") != F.col("dst")).distinct())

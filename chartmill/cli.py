@@ -93,7 +93,7 @@ def _options() -> dict[str, dict]:
         "--to": path("folder to write to"),
         "--prefix": {"default": "", "help": "put before the names of the catalog's namespaces"},
         "--save": {"help": "new folder for the whole result as Parquet, instead of showing rows"},
-        "--rows": {"type": int, "default": 150, "help": "rows to show (default: %(default)s)"},
+        "--rows": {"type": int, "default": 50, "help": "rows to list (default: %(default)s)"},
         "--batch-files": {"type": int, "help": "most files per batch (default: all that are new)"},
         "--week": day("snapshot date, a Sunday (default: the newest; for archive, all)"),
         "--first-week": day("first snapshot date to rebuild (default: the oldest)", date.min),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartmill import catalogue
 from chartmill.dashboard.filters import Selection
+from chartmill.dashboard.panels import in_reading_order
 from chartmill.dashboard.serving import Dashboard
 from chartmill.functions.times import utc_now
 from chartmill.incremental.archive import EntryArchive, backfill_weekly_fact
@@ -31,6 +32,9 @@ ERROR = 1
 CHECKS_FAILED = 3
 LOAD_REFUSED = 4
 
+# Room for the whole dashboard page, which has about 75 figures and three more per market.
+PAGE_LINES = 1_000
+
 
 def fetch(spark: SparkSession, options: Namespace) -> None:
     """Fetch the listed charts into the landing folder."""
@@ -96,7 +100,7 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
     selection = Selection(options.market, options.genre, options.category)
     with Dashboard.from_files(spark, options.files) as opened:
         tracks = opened.tracks(selection, options.search)
-        _show(opened.page(selection).orderBy("panel", "label", "sublabel"), options.rows)
+        _show(in_reading_order(opened.page(selection)), PAGE_LINES)
         _show(tracks, options.rows)
 
 

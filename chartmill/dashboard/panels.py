@@ -116,6 +116,13 @@ def whole_page(fact: DataFrame) -> DataFrame:
     )
 
 
+def in_reading_order(page: DataFrame) -> DataFrame:
+    """A page with its headline figures first, the histogram by bin and other charts by size."""
+    panel = F.col("panel")
+    age_bin = F.when(panel == "age_histogram", F.col("label").try_cast("int"))
+    return page.orderBy(panel != "kpi", panel, age_bin, F.desc("amount"), "label", "sublabel")
+
+
 def _track_counts(fact: DataFrame, keys: list[str]) -> DataFrame:
     return fact.dropna(subset=keys).groupBy(*keys).agg(F.count("track_name").alias("tracks"))
 

@@ -51,6 +51,7 @@ class EntryArchive:
 
 
 def _newest_fetches(rows: DataFrame) -> DataFrame:
+    """The rows, each once, of the newest fetch of every chart and week."""
     fetch = ["feed_id", *CHART_WEEK, "from_document"]
     fetches = written(
         rows.groupBy(*fetch).agg(F.max("extracted_at").alias("at"), F.count("*").alias("size"))

@@ -131,6 +131,8 @@ def _links_from(links: DataFrame, nodes: DataFrame, how: str, hubs: HotKeys) ->
 
 
 def _leaders(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """Each linked `node` with the `leader` that it joins in this step."""
+
     def draw(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
@@ -141,6 +143,7 @@ def _leaders(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
 
 
 def _between_leaders(links: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Each edge once, with both of its ends replaced by their leaders."""
     edges = links.where(F.col("src") < F.col("dst"))
     for end, other_end in (("src", "dst"), ("dst", "src")):
         renamed = leaders.withColumnRenamed("node", end)

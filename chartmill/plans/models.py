@@ -21,6 +21,7 @@ class ViewModel:
     query: Callable[[str], str]
 
     def publish(self, warehouse: Warehouse) -> None:
+        """Define the view anew."""
         warehouse.replace_view(self.relation, self.query(warehouse.resolve(self.source)))
 
 
@@ -32,6 +33,7 @@ class TableModel:
     rows: Callable[[Warehouse], DataFrame]
 
     def publish(self, warehouse: Warehouse) -> None:
+        """Rebuild the table."""
         warehouse.replace_table(self.relation, self.rows(warehouse))
 
 

@@ -28,6 +28,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file; it is an error if one is there already."""
+    file_system, location = locate(spark, path)
+    file_system.create(location, False).close()
+
+
 def names_after(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """What follows the prefix in the names in a folder that have it, sorted; none if no folder."""
     file_system, location = locate(spark, path)

@@ -19,7 +19,7 @@ from chartmill.sources.scratch import new_folder
 DEFAULT_NAMESPACE = "default"
 
 SLOTS = ("blue", "green")
-# Followed by a number, this names an empty folder that marks a slot as complete. Spark ignores it.
+# Followed by a number, this names an empty file that marks a slot as complete. Spark ignores it.
 VERSION_MARK = "_version_"
 
 
@@ -113,7 +113,7 @@ class Warehouse:
             contents[relation].write.mode("overwrite").parquet(self._slot(relation, version))
         for relation, version in versions.items():
             slot = self._slot(relation, version)
-            files.make_folder(self.spark, f"{slot}/{VERSION_MARK}{version}")
+            files.make_marker(self.spark, f"{slot}/{VERSION_MARK}{version}")
             self.link_table(relation, slot, dict(contents[relation].dtypes))
 
     def append_rows(self, relation: Relation, rows: DataFrame) -> None:

@@ -55,9 +55,10 @@ def test_each_job_runs_alone_and_reports_through_its_exit_code(
     assert main(["export", *tables, "--to", folder]) == SUCCESS
 
     capsys.readouterr()
-    assert main(["dashboard", "--files", folder, "--search", "^alp"]) == SUCCESS
+    assert main(["dashboard", "--files", folder, "--search", "^bet", "--rows", "1"]) == SUCCESS
     shown = capsys.readouterr().out
-    assert "top_artists" in shown and "Alpha" in shown and "Beta" not in shown
+    assert shown.index("row_count") < shown.index("top_artists")
+    assert "Beta" in shown and "Alpha" not in shown and "only showing" not in shown
 
     land_documents(documents(spark, document(2, "", week_number=1)), landing)
     assert main(["refresh", "--landing", landing, *tables]) == LOAD_REFUSED
