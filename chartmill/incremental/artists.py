@@ -11,6 +11,7 @@ from chartmill.operators.frames import null_safe_join, union_all
 from chartmill.plans.marts import fact_rows
 from chartmill.plans.staging import staged_artists
 from chartmill.schemas import ARTIST_KEY, ARTIST_SUMMARY, pick
+from chartmill.sources import files
 from chartmill.sources.partitioned import KeyedTable, PartitionedTable
 from chartmill.sources.scratch import written
 
@@ -49,6 +50,7 @@ class ArtistTable:
     def __init__(self, spark: SparkSession, folder: str):
         self._totals = KeyedTable(spark, f"{folder}/totals", ARTIST_TOTALS, ARTIST_KEY)
         self._seen = PartitionedTable(spark, f"{folder}/seen", SEEN_VALUES, ["increment"])
+        self._spark, self._finished = spark, f"{folder}/finished"
 
     def read(self) -> DataFrame:
         """The mart's rows. Artists without tracks are stored for their genre, but not shown."""
@@ -62,22 +64,31 @@ class ArtistTable:
     def merge(self, raw_tracks: DataFrame, raw_artists: DataFrame) -> None:
         """Add the loads that are newer than all merged before; a replay changes nothing.
 
-        Loads must come whole and in order, and a merge that failed must be repeated before the
-        next one.
+        Loads must come whole. It is an error to bring them out of order, or to go on to a newer one
+        without repeating a merge that failed.
         """
         newest = newest_load(raw_tracks, raw_artists)
         if newest is None:
             return
         increment = (newest - EPOCH) // datetime.resolution
-        known = sorted(map(int, self._seen.partitions()))
-        if known and increment < known[-1] and increment not in known:
-            raise ValueError(f"The load of {newest} is older than one that is already merged.")
-        earlier = [number for number in known if number < increment]
+        earlier = self._increments_before(increment)
         is_new = epoch_micros("loaded_at") > earlier[-1] if earlier else F.lit(True)
         fact = fact_rows(raw_tracks.where(is_new))
         new_values = self._record_new_values(fact, increment, earlier)
         totals = _totals(fact, new_values, staged_artists(raw_artists.where(is_new)))
         self._totals.merge(written(totals), _add_once)
+        files.make_marker(self._spark, f"{self._finished}/increment={increment}")
+
+    def _increments_before(self, increment: int) -> list[int]:
+        """The earlier increments in order, each named after its newest load in microseconds."""
+        begun = sorted(map(int, self._seen.partitions()))
+        if begun and increment < begun[-1] and increment not in begun:
+            raise ValueError(f"The load of {_time(increment)} is older than one already merged.")
+        earlier = [number for number in begun if number < increment]
+        finished = files.partition_values(self._spark, self._finished, "increment")
+        if earlier and str(earlier[-1]) not in finished:
+            raise ValueError(f"First repeat the failed merge of the load of {_time(earlier[-1])}.")
+        return earlier
 
     def _record_new_values(self, fact: DataFrame, increment: int, earlier: list[int]) -> DataFrame:
         """Store and return the values that no earlier increment has; a replay finds the same."""
@@ -91,6 +102,10 @@ class ArtistTable:
         return self._seen.read([str(increment)])
 
 
+def _time(increment: int) -> datetime:
+    return EPOCH + increment * datetime.resolution
+
+
 def _totals(fact: DataFrame, new_values: DataFrame, artists: DataFrame) -> DataFrame:
     """What an increment adds to each artist, in the layout `ARTIST_TOTALS`."""
     release, category, kind = F.col("release_date"), F.col("release_category"), F.col("kind")

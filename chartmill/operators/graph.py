@@ -131,15 +131,20 @@ def _links_from(links: DataFrame, nodes: DataFrame, how: str, hubs: HotKeys) ->
 
 
 def _leaders(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
-    """Each linked `node` with the `leader` that it joins in this step."""
+    """Each linked `node` with the `leader` that it joins in this step.
 
-    def draw(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+    A node with one neighbour always points to it, so that a star collapses at once. Two such nodes
+    may point to each other, and taking the lower of both stops makes them agree.
+    """
+
+    def lower(*nodes: str) -> Column:
+        draws = ((F.xxhash64(F.lit(seed), node), F.col(node).alias("node")) for node in nodes)
+        return F.least(*(F.struct(*draw) for draw in draws))
 
-    lowest = F.min(F.least(draw("src"), draw("dst")))
-    pointers = written(links.groupBy(F.col("src").alias("node")).agg(lowest["node"].alias("next")))
-    followed = salted_join(pointers, pointers.toDF("next", "leader"), ["next"], hot=hubs)
-    return written(followed.drop("next"))
+    target = F.when(F.count("*") == 1, F.min("dst")).otherwise(F.min(lower("src", "dst"))["node"])
+    pointers = written(links.groupBy(F.col("src").alias("node")).agg(target.alias("next")))
+    followed = salted_join(pointers, pointers.toDF("next", "after_next"), ["next"], hot=hubs)
+    return written(followed.select("node", lower("next", "after_next")["node"].alias("leader")))
 
 
 def _between_leaders(links: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:

@@ -29,9 +29,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def make_marker(spark: SparkSession, path: str) -> None:
-    """Make an empty file; it is an error if one is there already."""
+    """Make an empty file whose name records that some work is done, unless it is there."""
     file_system, location = locate(spark, path)
-    file_system.create(location, False).close()
+    file_system.createNewFile(location)
 
 
 def names_after(spark: SparkSession, path: str, prefix: str) -> list[str]:

@@ -74,7 +74,7 @@ class PartitionedTable:
     def merge(self, rows: DataFrame, how: Merge) -> None:
         """Rewrite the partitions that the rows touch, from their stored rows and the new ones.
 
-        The rows are read more than once, so cache or write those that are costly to compute.
+        The rows are read more than once, so first write those that are costly or could change.
         """
         touched = self.partitions_of(rows) if self.partitions() else {}
         self.replace_partitions(how(self.read(touched), rows))
@@ -113,7 +113,7 @@ class KeyedTable:
         """Rewrite the buckets that the rows touch. `how` must treat each key by itself.
 
         When few rows meet a large table, only the stored rows of their keys are shuffled into the
-        merge, and the others are copied. The rows are read more than once.
+        merge, and the others are copied. Here too the rows are read more than once.
         """
         is_new = not self._buckets.partitions()
         touched = {} if is_new else self._buckets.partitions_of(self._bucketed(rows))

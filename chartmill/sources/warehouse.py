@@ -61,7 +61,7 @@ class Warehouse:
         return f"{self._database(relation)}.`{relation.name}`"
 
     def folder(self, relation: Relation) -> str:
-        """Where the relation's files lie, if it is a table."""
+        """The folder under which the relation's files lie, if it is a table."""
         return f"{self.root}/{relation.namespace}/{relation.name}"
 
     def has(self, relation: Relation) -> bool:
@@ -94,6 +94,8 @@ class Warehouse:
         """Give existing Parquet files a name, or move the name to them, without copying them."""
         name, path = self.published_name(relation), files.absolute(self.spark, path)
         if self._is_published(relation):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is taken by a view or managed table; choose a prefix.")
             if self.spark.table(name).dtypes == list(layout.items()):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
                 return

@@ -1,6 +1,7 @@
 """Merges in other orders, repeated and interrupted, and what they leave untouched."""
 
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -114,12 +115,15 @@ def test_the_artist_table_survives_a_stop_between_its_two_writes(spark, folder,
     table = ArtistTable(spark, folder)
     first = raw_tracks(spark, raw(0, price=1.0)), raw_artists(spark, raw(0))
     second = raw_tracks(spark, raw(1, price=2.0), raw(1, track_id="2")), raw_artists(spark)
+    third = raw_tracks(spark), raw_artists(spark, raw(2, genre="Jazz"))
     table.merge(*first)
-    with monkeypatch.context() as stopped:
-        stopped.setattr(KeyedTable, "merge", lambda *_: None)
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="made-up"):
+        stopped.setattr(KeyedTable, "merge", Mock(side_effect=RuntimeError("made-up crash")))
         table.merge(*second)
+    with pytest.raises(ValueError, match="repeat the failed merge"):
+        table.merge(*third)
     table.merge(*second)
-    table.merge(raw_tracks(spark), raw_artists(spark, raw(2, genre="Jazz")))
+    table.merge(*third)
     table.merge(*first)
     shown = ["genre", "total_tracks_charted", "genre_diversity", "avg_track_price"]
     assert_same_rows(table.read().select(*shown), [("Jazz", 2, 1, 1.5)])

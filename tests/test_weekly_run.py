@@ -142,6 +142,15 @@ def test_a_table_can_be_replaced_again_and_again_even_with_other_columns(spark,
         assert_same_rows(warehouse.read(table), rows)
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    warehouse.replace_table(Relation("ours"), spark.range(1))
+    theirs = Relation("theirs")
+    spark.range(3).write.saveAsTable(warehouse.published_name(theirs))
+    with pytest.raises(ValueError, match="managed table"):
+        warehouse.link_table(theirs, warehouse.root, {"other": "string"})
+    assert warehouse.read(theirs).count() == 3
+
+
 def test_feeds_saved_as_plain_files_are_landed_and_loaded(spark, warehouse, folder):
     for market, chart in (("us", US_CHART), ("gb", GB_CHART)):
         file = Path(folder, f"feeds/snapshot_date={week(0)}/chart_market={market}/top.json")
