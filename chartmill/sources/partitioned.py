@@ -76,8 +76,10 @@ class PartitionedTable:
 
         The rows are read more than once, so first write those that are costly or could change.
         """
-        touched = self.partitions_of(rows) if self.partitions() else {}
-        self.replace_partitions(how(self.read(touched), rows))
+        is_new = not self.partitions()
+        touched = {} if is_new else self.partitions_of(rows)
+        if is_new or touched:
+            self.replace_partitions(how(self.read(touched), rows))
 
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
@@ -117,6 +119,8 @@ class KeyedTable:
         """
         is_new = not self._buckets.partitions()
         touched = {} if is_new else self._buckets.partitions_of(self._bucketed(rows))
+        if not (is_new or touched):
+            return
         stored = self._buckets.read(touched)
         unchanged = stored.limit(0)
         if 0 < sum(touched.values()) <= BROADCAST_KEYS and not fits_broadcast(stored):
