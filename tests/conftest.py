@@ -28,6 +28,9 @@ def spark(tmp_path_factory):
         }
     )
     session.sparkContext.setLogLevel("ERROR")
+    # On its first use MLlib registers its picklers, which silently cuts short any collect() that
+    # another thread has under way. Some tests run side by side, so that has to happen now.
+    session._jvm.org.apache.spark.ml.python.MLSerDe.dumps("")
     return session
 
 
