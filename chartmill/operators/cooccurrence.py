@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.frames import union_all
 from chartmill.operators.ordering import number_in_order, top_per_group
-from chartmill.operators.skew import HotKeys, rows_per_salt, salted_join
+from chartmill.operators.sizes import rows_per_task
+from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.sources.scratch import written
 
 MAX_ROSTER = 500
@@ -60,7 +61,7 @@ def top_partners(memberships: DataFrame, k: int, max_roster: int = MAX_ROSTER) -
 
 def _shared_groups(memberships: DataFrame, k: int) -> DataFrame:
     """Counts over the rosters: of the best `k` partners, or of all for a member of crowds."""
-    salts = F.ceil(F.col("groups") / rows_per_salt(memberships.sparkSession))
+    salts = F.ceil(F.col("groups") / rows_per_task(memberships.sparkSession))
     return (
         memberships.groupBy("group")
         .agg(F.collect_list(F.struct("member", "groups")).alias("present"))

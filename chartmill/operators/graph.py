@@ -4,12 +4,16 @@ Each runs until its answer is complete, stores its progress in the shared folder
 edges of hubs so that no task gets all the neighbours of a large one.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import union_all
+from chartmill.operators.sizes import rows_per_task
 from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.sources.scratch import written
 
@@ -31,33 +35,56 @@ def degrees(links: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each `node` with its `component`, named after the lowest node in it, and `component_size`.
+    """Each `node` with its `component`, named after the lowest node in it, and `component_size`."""
+    rooted = nodes.join(component_roots(links), "node", "left")
+    members = written(rooted.withColumn("root", F.coalesce("root", "node")))
+    components = members.groupBy("root").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
+    return salted_join(members, components, ["root"]).drop("root")
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each linked `node` with a `root`: some node of its component, the same for all members.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node points to the neighbour,
     or itself, of lowest hash and joins the leader two pointers on. The graph of the leaders then
     replaces the graph. It shrinks by a constant factor per step, so even a long chain takes a
-    logarithmic number of steps.
+    logarithmic number of steps. Once the links are counted to suit one task, that finishes them.
     """
     steps = []
-    while not links.isEmpty():
+    while links.count() > rows_per_task(links.sparkSession):
         hubs = HotKeys(links, ["src"])
         leaders = _leaders(links, hubs, seed=len(steps))
         steps.append(leaders)
         links = adjacency(_between_leaders(links, leaders, hubs))
 
-    roots = nodes.limit(0).withColumn("root", F.col("node"))
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if held := list(batches):
+            last = pd.concat(held)
+            nodes, centres = spanning_stars(last["src"].to_numpy(), last["dst"].to_numpy())
+            yield pd.DataFrame({"src": nodes, "dst": centres})
+
+    roots = written(links.coalesce(1).mapInPandas(finish, links.schema).toDF("node", "root"))
     for leaders in reversed(steps):
         above = roots.withColumnRenamed("node", "leader")
-        roots = salted_join(leaders, above, ["leader"], "left").select(
+        roots = salted_join(leaders, above, ["leader"], "left", spread_by=["node"]).select(
             "node", F.coalesce("root", "leader").alias("root")
         )
-    members = written(
-        nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    )
-    components = members.groupBy("root").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return salted_join(members, components, ["root"]).drop("root")
+    return roots
+
+
+def spanning_stars(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For edges held in memory: their nodes, and the lowest node that each is connected to."""
+    nodes, numbers = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    one, other = np.split(numbers, 2)
+    lowest = np.arange(len(nodes))
+    while (apart := lowest[one] != lowest[other]).any():
+        one, other = lowest[one[apart]], lowest[other[apart]]
+        np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(lowest, lowest[lowest]):
+            lowest = lowest[lowest]
+    return nodes, nodes[lowest]
 
 
 def hop_distances(links: DataFrame, start: DataFrame) -> DataFrame:

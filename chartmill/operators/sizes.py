@@ -1,8 +1,11 @@
-"""Choices that follow from Spark's estimate of a frame's size, which takes no job to get."""
+"""Choices that follow from settings and from Spark's size estimates, which take no job to get."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+ROWS_PER_TASK_SETTING = "spark.chartmill.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 50_000
 
 # By default Spark cuts its input into no smaller splits, however many cores stand idle.
 LEAST_SPLIT_BYTES = 4 * 2**20
@@ -10,6 +13,16 @@ LEAST_SPLIT_BYTES = 4 * 2**20
 LEAST_TASK_BYTES = 2**18
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task may hold in memory as one group."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle deals its rows to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows, which Spark derives from the sizes of the files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -5,29 +5,24 @@ fails in the commonest case here, a join to a table that was just grouped by the
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.sizes import fits_broadcast
+from chartmill.operators.sizes import fits_broadcast, shuffle_partitions
 
-ROWS_PER_SALT_SETTING = "spark.chartmill.rowsPerSalt"
-DEFAULT_ROWS_PER_SALT = 50_000
+# No key is split into pieces of fewer rows than this.
+ROWS_PER_SALT_SETTING = "spark.chartmill.minRowsPerSalt"
+DEFAULT_ROWS_PER_SALT = 200
 
-# Only the largest keys are salted. Any other key holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-SALTS_PER_PARTITION = 4
-
-
-def rows_per_salt(spark: SparkSession) -> int:
-    """How many rows of one key a single task may take."""
-    return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+SALTS_PER_PARTITION = 2
 
 
 class HotKeys:
-    """The keys of a frame that are too large for one task, counted when a join first needs them.
+    """The keys of a frame that would fill over half a shuffle partition, counted on first need.
 
+    There are thus at most twice as many as partitions, and every other key suits one task.
     `weight` is how many rows each row stands for, if the frame is already aggregated.
     """
 
@@ -35,32 +30,36 @@ class HotKeys:
         self._rows, self._keys, self._weight = rows, keys, weight
         self._salts: dict[int, int] | None = None
 
-    @property
-    def ruled_out(self) -> bool:
-        """Whether the keys have been counted, and none of them was hot."""
-        return self._salts == {}
-
     def salts(self) -> dict[int, int]:
         """The hash of each hot key, and the number of pieces to split it into."""
         if self._salts is None:
             self._salts = self._count()
         return self._salts
 
+    def pieces(self, keys: Sequence[str]) -> Column:
+        """The number of pieces for the key in these columns, which is 1 unless it is hot."""
+        if not self.salts():
+            return F.lit(1)
+        # Written as SQL because a thousand literals made one by one take seconds. The IN test is
+        # a set lookup, which spares ordinary keys the scan through the map.
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        hashes = ", ".join(f"{value}L" for value in self.salts())
+        counts = ", ".join(f"{value}L, {salts}" for value, salts in self.salts().items())
+        return F.expr(f"if({key_hash} IN ({hashes}), map({counts})[{key_hash}], 1)")
+
     def _count(self) -> dict[int, int]:
-        if self._weight is None and fits_broadcast(self._rows):
-            # Even all of its rows together would suit one task.
-            return {}
         spark = self._rows.sparkSession
-        limit = rows_per_salt(spark)
-        most_salts = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        largest = (
-            self._rows.groupBy(F.xxhash64(*self._keys).alias("key_hash"))
+        most_salts = SALTS_PER_PARTITION * shuffle_partitions(spark)
+        # The rollup adds the total of all keys, under a null hash.
+        sizes = dict(
+            self._rows.rollup(F.xxhash64(*self._keys).alias("key_hash"))
             .agg((F.count("*") if self._weight is None else F.sum(self._weight)).alias("size"))
-            .where(F.col("size") > limit)
             .orderBy(F.desc("size"), "key_hash")
-            .take(MAX_HOT_KEYS)
+            .take(most_salts + 1)
         )
-        return {key_hash: min(math.ceil(size / limit), most_salts) for key_hash, size in largest}
+        least = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+        limit = max(least, (sizes.pop(None, None) or 0) / most_salts)
+        return {key: math.ceil(size / limit) for key, size in sizes.items() if (size or 0) > limit}
 
 
 def salted_join(
@@ -73,8 +72,8 @@ def salted_join(
 ) -> DataFrame:
     """The result of `rows.join(other, keys, how)`, with the hot keys of `rows` split over tasks.
 
-    If `other` is small enough it is broadcast, and `rows` are not shuffled at all. Otherwise rows
-    of a hot key get one of several salts, and `other` repeats only those keys, once per salt.
+    A side that Spark broadcasts of its own accord needs no salt, and no broadcast is forced on it.
+    Otherwise rows of a hot key get one of several salts, and `other` repeats only those keys.
 
     `hot` defaults to a count over `rows`; pass it where a cheaper frame has the same keys. It
     affects speed only. Salts follow the input partition and the `spread_by` columns, never chance
@@ -85,11 +84,9 @@ def salted_join(
     if _types(rows, keys) != _types(other, keys):
         raise TypeError(f"Both sides need the same types in {list(keys)}, to hash them alike.")
     hot = hot or HotKeys(rows, keys)
-    if not hot.ruled_out and fits_broadcast(other):
-        return rows.join(F.broadcast(other), list(keys), how)
-    if not hot.salts():
+    if fits_broadcast(other) or not hot.salts():
         return rows.join(other, list(keys), how)
-    salts = _salt_count(keys, hot.salts())
+    salts = hot.pieces(keys)
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -97,12 +94,3 @@ def salted_join(
 
 def _types(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [rows.schema[column].dataType.simpleString() for column in columns]
-
-
-def _salt_count(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
-    # Written as SQL because a thousand literals made one by one take seconds. The IN test is a set
-    # lookup, which spares ordinary keys the scan through the map.
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    hashes = ", ".join(f"{value}L" for value in hot)
-    counts = ", ".join(f"{value}L, {salts}" for value, salts in hot.items())
-    return F.expr(f"if({key_hash} IN ({hashes}), map({counts})[{key_hash}], 1)")

@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "4",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -36,6 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

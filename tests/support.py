@@ -9,12 +9,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.operators.sizes import ROWS_PER_TASK_SETTING
 from chartmill.operators.skew import ROWS_PER_SALT_SETTING
 from chartmill.sources.tables import INPUT_LAYOUTS, table_path
 
 # Makes small tables take the paths of large ones, in a zone whose clocks skip an hour.
 AS_AT_SCALE = {
     ROWS_PER_SALT_SETTING: 3,
+    ROWS_PER_TASK_SETTING: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/New_York",
 }

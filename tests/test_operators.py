@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from chartmill.operators import graph, minhash
 from chartmill.operators.cooccurrence import top_partners
 from chartmill.operators.ordering import number_in_order
+from chartmill.operators.sizes import ROWS_PER_TASK_SETTING, fits_broadcast, shuffle_partitions
 from chartmill.operators.skew import ROWS_PER_SALT_SETTING, HotKeys, salted_join
+from chartmill.sources.scratch import written
 from tests.builders import frame
 from tests.support import assert_same_rows, final_plan, settings
 
@@ -46,6 +48,22 @@ def test_a_salted_join_spreads_exact_copies_that_hold_a_third_of_the_rows(spark)
         assert largest_task(salted_join(rows, other, ["key"])) < 6_000
 
 
+@pytest.mark.parametrize("shape", ["compressed", "exploded"])
+def test_a_hot_key_is_split_though_its_frame_looks_tiny(spark, shape):
+    if shape == "compressed":
+        rows = written(spark.range(2_000_000, numPartitions=4).select(F.lit(7).alias("key")))
+    else:
+        rows = spark.range(4).select(F.explode(F.array_repeat(F.lit(7), 500_000)).alias("key"))
+    assert fits_broadcast(rows)
+    assert list(HotKeys(rows, ["key"]).salts().values()) == [2 * shuffle_partitions(spark)]
+
+
+def test_every_key_that_would_crowd_a_partition_is_split_however_many_there_are(spark):
+    rows = spark.range(1_500 * 300).select((F.col("id") % 1_500).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 2_000}):
+        assert len(HotKeys(rows, ["key"]).salts()) == 1_500
+
+
 def test_a_side_is_broadcast_only_within_the_limit_and_then_no_key_is_counted(spark):
     rows, other = spark.range(100_000), spark.range(10_000)
     uncountable = HotKeys(rows.where(F.raise_error("counted").isNull()), ["id"], weight="id")
@@ -71,11 +89,13 @@ def test_numbering_continues_across_ranges(spark):
         assert places == list(range(1, len(places) + 1))
 
 
-def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark):
+@pytest.mark.parametrize("links_per_task", [0, 40, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark, links_per_task):
     chain = random.Random(0).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 500)), (999, 999)]
     nodes = frame(spark, {"node": "bigint"}, [(node,) for node in {*chain, *range(400, 501), 999}])
-    with settings(spark, {**SHUFFLED, ROWS_PER_SALT_SETTING: 20}):
+    sizes = {ROWS_PER_SALT_SETTING: 20, ROWS_PER_TASK_SETTING: links_per_task}
+    with settings(spark, {**SHUFFLED, **sizes}):
         found = graph.connected_components(nodes, graph.adjacency(frame(spark, EDGES, edges)))
     expected = [(n, 0, 300) for n in chain] + [(n, 400, 101) for n in range(400, 501)]
     assert_same_rows(found, [*expected, (999, 999, 1)])
@@ -121,7 +141,7 @@ def test_top_partners_are_exact_whichever_groups_count_as_crowds(spark, max_rost
     ]
     rows = [(number, member) for number, group in enumerate(groups) for member in group] * 2
     memberships = frame(spark, {"group": "int", "member": "int"}, rows)
-    with settings(spark, {**SHUFFLED, ROWS_PER_SALT_SETTING: 50}):
+    with settings(spark, {**SHUFFLED, ROWS_PER_SALT_SETTING: 50, ROWS_PER_TASK_SETTING: 50}):
         assert_same_rows(top_partners(memberships, 3, max_roster), expected)
 
 
