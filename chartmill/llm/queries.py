@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.llm import identifiers, language_id, line_dedup, packing, quality_rules, simhash
+from chartmill.llm.main_text import default_labeller, extract_main_text
 from chartmill.llm.mixing import Mixer
 from chartmill.llm.sanitising import INFERRED, sanitise
 from chartmill.operators.sizes import over_idle_cores
@@ -91,7 +92,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
-    return piece_index(packing.pack_documents(spark.read.parquet(table_path(data_dir, "documents"))))
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    return piece_index(packing.pack_documents(documents))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"), default_labeller(spark))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept")
 
 
 def piece_index(sequences: DataFrame, *more: str) -> DataFrame:
