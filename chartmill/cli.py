@@ -35,7 +35,7 @@ COMMANDS = {
     "history": (commands.history, "--warehouse --prefix --to"),
     "archive": (commands.archive, "--landing --to --week"),
     "backfill": (commands.backfill, "--entries --to --first-week --last-week"),
-    "stream": (commands.stream, "job --source --to --batch-files"),
+    "stream": (commands.stream, "job --source --to --batch-files --save"),
     "query": (commands.query, "name --data --save --rows"),
 }
 
@@ -92,7 +92,7 @@ def _options() -> dict[str, dict]:
         "--files": path("folder with tracks.csv and artists.csv"),
         "--to": path("folder to write to"),
         "--prefix": {"default": "", "help": "put before the names of the catalog's namespaces"},
-        "--save": {"help": "new folder for the whole result as Parquet, instead of showing rows"},
+        "--save": {"help": "new folder for the whole result as plain Parquet"},
         "--rows": {"type": int, "default": 50, "help": "rows to list (default: %(default)s)"},
         "--batch-files": {"type": int, "help": "most files per batch (default: all that are new)"},
         "--week": day("snapshot date, a Sunday (default: the newest; for archive, all)"),

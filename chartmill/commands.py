@@ -21,6 +21,7 @@ from chartmill.plans.models import ALL_MODELS, describe_models, publish_models
 from chartmill.plans.refresh import FAILED, refresh
 from chartmill.quality.checks import CHECK_ID, run_checks
 from chartmill.quality.supply import charts_to_refetch
+from chartmill.sources import versions
 from chartmill.sources.fetch import fetch_charts
 from chartmill.sources.landing import land_documents, read_feed_files, read_landed
 from chartmill.sources.warehouse import Warehouse
@@ -120,15 +121,17 @@ def archive(spark: SparkSession, options: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild a range of weeks of the weekly fact from a table of entries."""
-    entries = spark.read.parquet(options.entries)
+    """Rebuild a range of weeks of the weekly fact from the archive or a plain table of entries."""
+    entries = _entries(spark, options.entries)
     backfill_weekly_fact(entries, options.to, options.first_week, options.last_week)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on all that has arrived since its last run."""
     sizes = {"maxFilesPerTrigger": str(options.batch_files)} if options.batch_files else {}
-    run_job(spark, options.job, options.source, options.to, **sizes)
+    table = run_job(spark, options.job, options.source, options.to, **sizes)
+    if options.save:
+        table.write.parquet(options.save)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -140,6 +143,11 @@ def query(spark: SparkSession, options: Namespace) -> None:
         _show(result, options.rows)
 
 
+def _entries(spark: SparkSession, path: str) -> DataFrame:
+    is_archive = versions.newest(spark, path) > 0
+    return EntryArchive(spark, path).read() if is_archive else spark.read.parquet(path)
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.prefix)
 

@@ -14,8 +14,9 @@ from chartmill.plans.marts import aged_tracks, with_artist_genre
 from chartmill.plans.staging import clean_artists, clean_tracks
 from chartmill.schemas import CHART_WEEK, ENTRY_KEY, FEED_ENTRIES, MARKET_WEEK, TRACK_FACT
 from chartmill.sources.feeds import DOCUMENT_IDS, VALID, document_entries, parse_documents
-from chartmill.sources.partitioned import PartitionedTable, reducing
-from chartmill.sources.scratch import cached, written
+from chartmill.sources.merged import MergedTable
+from chartmill.sources.partitioned import PartitionedTable
+from chartmill.sources.scratch import written
 
 ARCHIVED_ENTRIES = {**FEED_ENTRIES, "loaded_at": "timestamp_ntz"}
 WEEKLY_FACT = {"snapshot_date": "date", **TRACK_FACT}
@@ -24,13 +25,13 @@ WEEKLY_FACT = {"snapshot_date": "date", **TRACK_FACT}
 class EntryArchive:
     """A stored archive in which each chart and week holds only its newest fetch.
 
-    Merges rewrite only the weeks that they touch, and give the same table in any order and when
-    repeated. For that a fetch without entries is remembered as one row without a position.
+    Merges give the same table in any order and when repeated. For that a fetch without entries is
+    remembered as one row without a position. Only weeks that were corrected are reduced on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         layout = {**ARCHIVED_ENTRIES, "from_document": "boolean"}
-        self._table = PartitionedTable(spark, path, layout, ["snapshot_date"])
+        self._table = MergedTable(spark, path, layout, _newest_fetches, "snapshot_date")
 
     def read(self) -> DataFrame:
         """One row per chart, week and position."""
@@ -39,7 +40,7 @@ class EntryArchive:
     def merge_entries(self, entries: DataFrame) -> None:
         """Merge in whole fetches that are already flat."""
         fetches = entries.select(*ARCHIVED_ENTRIES, F.lit(False).alias("from_document"))
-        self._table.merge(fetches, reducing(_newest_fetches))
+        self._table.merge(fetches)
 
     def merge_documents(self, documents: DataFrame) -> None:
         """Merge in the valid ones of some chart documents."""
@@ -47,7 +48,7 @@ class EntryArchive:
         empty = parsed.where((F.col("status") == VALID) & (F.col("entries") == 0))
         rows = union_all([document_entries(parsed), empty.select(*DOCUMENT_IDS, "extracted_at")])
         fetches = rows.withColumns({"loaded_at": F.col("landed_at"), "from_document": F.lit(True)})
-        self._table.merge(fetches, reducing(_newest_fetches))
+        self._table.merge(fetches)
 
 
 def _newest_fetches(rows: DataFrame) -> DataFrame:
@@ -82,15 +83,7 @@ def backfill_weekly_fact(
 ) -> DataFrame:
     """Rebuild a range of weeks of the stored weekly fact, by default all, and return the table."""
     table = PartitionedTable(entries.sparkSession, path, WEEKLY_FACT, ["snapshot_date"])
-    first, last = first_week.isoformat(), last_week.isoformat()
-    stored = {week for week in table.partitions() if first <= week <= last}
-    fact = weekly_fact(entries.where(F.col("snapshot_date").between(first, last)))
-    if stored:
-        with cached(fact):
-            emptied = stored.difference(table.partitions_of(fact))
-            table.replace_partitions(fact)
-        for week in emptied:
-            table.empty_partition(week)
-    else:
-        table.replace_partitions(fact)
+    in_range = F.col("snapshot_date").between(first_week.isoformat(), last_week.isoformat())
+    fact = weekly_fact(entries.where(in_range))
+    table.replace_days(fact, first_week, last_week)
     return table.read()

@@ -1,18 +1,14 @@
 """The artist table, brought up to date one load at a time instead of being rebuilt."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.functions.times import EPOCH, epoch_micros
-from chartmill.incremental.loads import newest_load
-from chartmill.operators.frames import null_safe_join, union_all
+from chartmill.operators.frames import union_all, unseen
+from chartmill.operators.skew import salted_join
 from chartmill.plans.marts import fact_rows
 from chartmill.plans.staging import staged_artists
-from chartmill.schemas import ARTIST_KEY, ARTIST_SUMMARY, pick
-from chartmill.sources import files
-from chartmill.sources.partitioned import KeyedTable, PartitionedTable
+from chartmill.schemas import ARTIST_KEY, ARTIST_SUMMARY
+from chartmill.sources.merged import MergedTable
 from chartmill.sources.scratch import written
 
 # What is stored per artist: the mart's columns, with the mean price kept as a sum and a count.
@@ -32,25 +28,21 @@ SUMMED = (
 )
 GREATEST = ("latest_release", "last_seen_at", "genre_loaded_at")
 
-SEEN_VALUES = {
-    **pick(ARTIST_SUMMARY, *ARTIST_KEY),
-    "kind": "string",
-    "value": "string",
-    "increment": "bigint",
-}
+# The kinds of stored rows.
+TOTALS, LOAD, COUNTED_ONCE = "totals", "load", ["track_id", "track_genre"]
+STORED_ROWS = {**ARTIST_TOTALS, "value": "string", "loaded_at": "timestamp_ntz", "kind": "string"}
 
 
 class ArtistTable:
     """The `dim_artists` mart, brought up to date without rereading earlier raw rows.
 
-    Sums, minima and maxima merge directly. For the two distinct counts a second table lists the
-    track ids and genres seen per artist, and a load adds only those that are new.
+    Sums, minima and maxima merge directly. For the two distinct counts the table also lists the
+    track ids and genres seen per artist, and a load adds only those that are new. It lists the
+    merged loads too, and stores all three kinds of rows in one step, which happens whole or not.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._totals = KeyedTable(spark, f"{folder}/totals", ARTIST_TOTALS, ARTIST_KEY)
-        self._seen = PartitionedTable(spark, f"{folder}/seen", SEEN_VALUES, ["increment"])
-        self._spark, self._finished = spark, f"{folder}/finished"
+        self._table = MergedTable(spark, folder, STORED_ROWS, _with_totals_added_up, "kind")
 
     def read(self) -> DataFrame:
         """The mart's rows. Artists without tracks are stored for their genre, but not shown."""
@@ -58,56 +50,26 @@ class ArtistTable:
             "genre": F.when(F.col("chart_market").isNotNull(), F.col("genre")),
             "avg_track_price": F.try_divide("price_sum", "priced_rows"),
         }
-        charted = self._totals.read().where(F.col("last_seen_at").isNotNull())
+        charted = self._table.read([TOTALS]).where(F.col("last_seen_at").isNotNull())
         return charted.withColumns(shown).select(*ARTIST_SUMMARY)
 
     def merge(self, raw_tracks: DataFrame, raw_artists: DataFrame) -> None:
-        """Add the loads that are newer than all merged before; a replay changes nothing.
-
-        Loads must come whole. It is an error to bring them out of order, or to go on to a newer one
-        without repeating a merge that failed.
-        """
-        newest = newest_load(raw_tracks, raw_artists)
-        if newest is None:
+        """Add the loads not merged before, whatever their age. Each must come whole."""
+        times = union_all(table.select("loaded_at") for table in (raw_tracks, raw_artists))
+        loads = written(unseen(times.distinct(), self._table.unreduced([LOAD]), ["loaded_at"]))
+        if loads.isEmpty():
             return
-        increment = (newest - EPOCH) // datetime.resolution
-        earlier = self._increments_before(increment)
-        is_new = epoch_micros("loaded_at") > earlier[-1] if earlier else F.lit(True)
-        fact = fact_rows(raw_tracks.where(is_new))
-        new_values = self._record_new_values(fact, increment, earlier)
-        totals = _totals(fact, new_values, staged_artists(raw_artists.where(is_new)))
-        self._totals.merge(written(totals), _add_once)
-        files.make_marker(self._spark, f"{self._finished}/increment={increment}")
-
-    def _increments_before(self, increment: int) -> list[int]:
-        """The earlier increments in order, each named after its newest load in microseconds."""
-        begun = sorted(map(int, self._seen.partitions()))
-        if begun and increment < begun[-1] and increment not in begun:
-            raise ValueError(f"The load of {_time(increment)} is older than one already merged.")
-        earlier = [number for number in begun if number < increment]
-        finished = files.partition_values(self._spark, self._finished, "increment")
-        if earlier and str(earlier[-1]) not in finished:
-            raise ValueError(f"First repeat the failed merge of the load of {_time(earlier[-1])}.")
-        return earlier
-
-    def _record_new_values(self, fact: DataFrame, increment: int, earlier: list[int]) -> DataFrame:
-        """Store and return the values that no earlier increment has; a replay finds the same."""
-        values = fact.unpivot(list(ARTIST_KEY), ["track_id", "track_genre"], "kind", "value")
-        values = values.dropna(subset="value").distinct()
-        seen = self._seen.read(map(str, earlier))
-        new = null_safe_join(values, seen, values.columns, "left_anti")
-        self._seen.replace_partitions(new.withColumn("increment", F.lit(increment)), regroup=False)
-        if str(increment) not in self._seen.partitions():
-            self._seen.empty_partition(str(increment))
-        return self._seen.read([str(increment)])
-
-
-def _time(increment: int) -> datetime:
-    return EPOCH + increment * datetime.resolution
+        fact = fact_rows(salted_join(raw_tracks, loads, ["loaded_at"], "left_semi"))
+        artists = staged_artists(salted_join(raw_artists, loads, ["loaded_at"], "left_semi"))
+        values = fact.unpivot(list(ARTIST_KEY), COUNTED_ONCE, "kind", "value")
+        values = written(values.dropna(subset="value").distinct())
+        new_values = written(unseen(values, self._table.unreduced(COUNTED_ONCE), values.columns))
+        totals = _totals(fact, new_values, artists).withColumn("kind", F.lit(TOTALS))
+        self._table.merge(union_all([totals, new_values, loads.withColumn("kind", F.lit(LOAD))]))
 
 
 def _totals(fact: DataFrame, new_values: DataFrame, artists: DataFrame) -> DataFrame:
-    """What an increment adds to each artist, in the layout `ARTIST_TOTALS`."""
+    """What some loads add to each artist, as several rows in the layout `ARTIST_TOTALS`."""
     release, category, kind = F.col("release_date"), F.col("release_category"), F.col("kind")
     # As a key, the release date needs no minimum of text, for which Spark would sort every row.
     sums = fact.groupBy(*ARTIST_KEY, release.alias("earliest_release")).agg(
@@ -123,25 +85,16 @@ def _totals(fact: DataFrame, new_values: DataFrame, artists: DataFrame) -> DataF
         F.count_if(kind == "track_genre").alias("genre_diversity"),
     )
     genres = artists.select(*ARTIST_KEY, "genre", F.col("loaded_at").alias("genre_loaded_at"))
-    return _add_up(union_all([sums, distinct_counts, genres]))
+    return union_all([sums, distinct_counts, genres])
 
 
-def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*ARTIST_KEY).agg(
+def _with_totals_added_up(rows: DataFrame) -> DataFrame:
+    is_total = F.col("kind") == TOTALS
+    by_artist = rows.where(is_total).groupBy(*ARTIST_KEY, "kind")
+    totals = by_artist.agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in SUMMED),
         *(F.max(name).alias(name) for name in GREATEST),
         F.min("earliest_release").alias("earliest_release"),
         F.max_by("genre", "genre_loaded_at").alias("genre"),
     )
-
-
-def _add_once(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Add the new totals of the artists whose stored row does not cover them yet.
-
-    An artist has one row on each side at most, so one shuffle serves both window and sum.
-    """
-    is_stored, through = F.col("is_stored"), F.greatest("last_seen_at", "genre_loaded_at")
-    covered = F.max(F.when(is_stored, through)).over(Window.partitionBy(*ARTIST_KEY))
-    both = union_all([stored.withColumn("is_stored", F.lit(True)), new])
-    counts = is_stored | F.coalesce(through > covered, F.lit(True))
-    return _add_up(both.withColumn("counts", counts).where("counts"))
+    return union_all([totals, rows.where(~is_total)])

@@ -8,8 +8,8 @@ from chartmill.operators.frames import union_all
 from chartmill.operators.ordering import first_per_key
 from chartmill.operators.skew import salted_join
 from chartmill.plans.staging import clean_artists, clean_tracks
-from chartmill.schemas import ARTIST_KEY, ENTRY_KEY
-from chartmill.sources.partitioned import KeyedTable
+from chartmill.schemas import ARTIST_KEY, ENTRY_KEY, STAGED_ARTISTS
+from chartmill.sources.merged import MergedTable
 
 ARTIST_LOAD = (*ARTIST_KEY, "loaded_at")
 TRACK_CONTENT = ("track_name", "artist_name", "genre", "chart_market", "price")
@@ -35,24 +35,26 @@ def artists_per_load(cleaned: DataFrame) -> DataFrame:
 
 
 class GenreHistory:
-    """Every genre that an artist has had in a market, stored with its period of validity."""
+    """Every genre that an artist has had in a market, with its period of validity.
+
+    One sighting is stored per artist and load, so a load that comes late finds its place in time.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, GENRE_VERSIONS, ARTIST_KEY)
+        self._sightings = MergedTable(spark, path, STAGED_ARTISTS, artists_per_load)
 
     def read(self) -> DataFrame:
         """One row per version; `valid_to` is exclusive, and null for the current one."""
-        return self._table.read()
+        return _versions(self._sightings.read())
 
     def merge(self, raw_artists: DataFrame) -> None:
-        """Add whole loads in time order. A load that is replayed adds no version."""
-        self._table.merge(clean_artists(raw_artists), _versions)
+        """Add loads, or parts of them, in any order. A load that is replayed adds no version."""
+        self._sightings.merge(clean_artists(raw_artists))
 
 
-def _versions(stored: DataFrame, new_artists: DataFrame) -> DataFrame:
-    """Put stored versions and new loads on one timeline, and keep where the genre changes."""
-    loads = artists_per_load(new_artists).withColumnRenamed("loaded_at", "valid_from")
-    sightings = union_all([stored, loads]).select(*ARTIST_KEY, "genre", "valid_from")
+def _versions(per_load: DataFrame) -> DataFrame:
+    """Each sighting whose genre differs from the one before opens a version and closes the last."""
+    sightings = per_load.withColumnRenamed("loaded_at", "valid_from")
     in_time = Window.partitionBy(*ARTIST_KEY).orderBy("valid_from")
     is_first = F.lag("valid_from").over(in_time).isNull()
     changed = ~F.col("genre").eqNullSafe(F.lag("genre").over(in_time))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartmill.functions.times import epoch_micros
 from chartmill.plans.staging import clean_tracks
 from chartmill.schemas import STAGED_TRACKS, pick
-from chartmill.sources.partitioned import KeyedTable, reducing
+from chartmill.sources.merged import MergedTable
 
 TIE_BREAKERS = ("chart_market", "track_name", "artist_name", "genre", "price")
 
@@ -23,7 +23,7 @@ class CurrentTracks:
 
     def __init__(self, spark: SparkSession, path: str):
         layout = {**CURRENT_TRACKS, "loaded_at": "timestamp_ntz"}
-        self._table = KeyedTable(spark, path, layout, ["track_id"])
+        self._table = MergedTable(spark, path, layout, _newest_per_track)
 
     def read(self) -> DataFrame:
         """The current tracks, each with the span of loads in which it was seen."""
@@ -33,7 +33,7 @@ class CurrentTracks:
         """Insert new tracks and update known ones. Order and repeats of loads do not matter."""
         span = dict.fromkeys(("first_loaded_at", "last_loaded_at"), F.col("loaded_at"))
         rows = clean_tracks(raw_tracks).where(F.col("track_id").isNotNull()).withColumns(span)
-        self._table.merge(rows, reducing(_newest_per_track))
+        self._table.merge(rows)
 
 
 def _newest_per_track(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,15 @@ def null_safe_join(
     return rows.join(other.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key, in which null equals null, is not among the stored ones.
+
+    A plain anti-join shuffles all that is stored. Here few rows are broadcast, and it is only read.
+    """
+    known = null_safe_join(stored.select(*keys), rows.select(*keys), keys, "left_semi")
+    return null_safe_join(rows, known, keys, "left_anti")
+
+
 def greatest_of(rows: DataFrame, column: str) -> Column:
     """The greatest value of a column, as a scalar subquery that any expression can use."""
     return rows.agg(F.max(column)).scalar()

@@ -1,29 +1,23 @@
-"""Parquet tables that are changed a few partitions at a time, by dynamic partition overwrite.
+"""Parquet tables that are rebuilt a few partitions at a time, by dynamic partition overwrite.
 
-Spark stages the new files and swaps partitions only after every task has succeeded. A merge may
-therefore read the partitions that it replaces, and one that fails can simply be run again.
+Spark swaps partitions only after every task has succeeded, but the swap itself is not atomic. So
+these tables hold only what running the job again restores; `merged.py` is for all others.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chartmill.operators.sizes import fits_broadcast
 from chartmill.schemas import Layout, ddl
 from chartmill.sources import files
+from chartmill.sources.scratch import cached
 from chartmill.sources.tables import literal_rows
 
-# From the stored rows and the new ones to the rows that are stored next.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
 # The folder name that Spark gives a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Up to this many new rows, the 8-byte hashes of their keys are broadcast.
-BROADCAST_KEYS = 1_000_000
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -65,82 +59,19 @@ class PartitionedTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def empty_partition(self, value: str) -> None:
-        """Replace one partition with no rows, which `replace_partitions` cannot express."""
+    def replace_days(self, rows: DataFrame, first: date, last: date) -> None:
+        """Make the rows the whole content of a range of dates, even of those that they lack."""
+        stored = {day for day in self.partitions() if first.isoformat() <= day <= last.isoformat()}
+        if not stored:
+            self.replace_partitions(rows)
+            return
+        with cached(rows):
+            emptied = stored.difference(self.partitions_of(rows))
+            self.replace_partitions(rows)
         nothing = literal_rows(self.spark, self.layout).drop(self.partition_by[0])
-        writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by[1:]).parquet(self._folder(value))
-
-    def merge(self, rows: DataFrame, how: Merge) -> None:
-        """Rewrite the partitions that the rows touch, from their stored rows and the new ones.
-
-        The rows are read more than once, so first write those that are costly or could change.
-        """
-        is_new = not self.partitions()
-        touched = {} if is_new else self.partitions_of(rows)
-        if is_new or touched:
-            self.replace_partitions(how(self.read(touched), rows))
+        for day in emptied:
+            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*self.partition_by[1:]).parquet(self._folder(day))
 
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
-
-
-class KeyedTable:
-    """A table without a natural partition column, divided by a hash of its key instead.
-
-    A new table gets `buckets` buckets, by default one per core of the cluster, and a bucket may
-    hold any number of files. The folder names keep the count, so later runs find it again.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        layout: Layout,
-        key: Sequence[str],
-        buckets: int | None = None,
-    ):
-        known = files.partition_values(spark, path, "buckets")
-        self._count = int(known[0]) if known else buckets or spark.sparkContext.defaultParallelism
-        self._layout, self._key = layout, key
-        self._buckets = PartitionedTable(
-            spark, f"{path}/buckets={self._count}", {**layout, "bucket": "int"}, ["bucket"]
-        )
-
-    def read(self) -> DataFrame:
-        """The stored rows; none before the first merge."""
-        return self._buckets.read().drop("bucket")
-
-    def merge(self, rows: DataFrame, how: Merge) -> None:
-        """Rewrite the buckets that the rows touch. `how` must treat each key by itself.
-
-        When few rows meet a large table, only the stored rows of their keys are shuffled into the
-        merge, and the others are copied. Here too the rows are read more than once.
-        """
-        is_new = not self._buckets.partitions()
-        touched = {} if is_new else self._buckets.partitions_of(self._bucketed(rows))
-        if not (is_new or touched):
-            return
-        stored = self._buckets.read(touched)
-        unchanged = stored.limit(0)
-        if 0 < sum(touched.values()) <= BROADCAST_KEYS and not fits_broadcast(stored):
-            hashes = F.broadcast(rows.select(F.xxhash64(*self._key).alias("key_hash")).distinct())
-            same_key = F.xxhash64(*self._key) == F.col("key_hash")
-            unchanged = stored.join(hashes, same_key, "left_anti")
-            stored = stored.join(hashes, same_key, "left_semi")
-        merged = self._bucketed(how(stored.drop("bucket"), rows).select(*self._layout))
-        self._buckets.replace_partitions(self._by_bucket(merged).union(unchanged), regroup=False)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.hash(*self._key), self._count))
-
-    def _by_bucket(self, merged: DataFrame) -> DataFrame:
-        # Buckets use the hash that shuffles use. If their count divides that of the shuffle
-        # partitions, the merge's own shuffle by key has left each partition within one bucket.
-        partitions = int(merged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return merged.hint("rebalance", "bucket") if partitions % self._count else merged
-
-
-def reducing(reduce_rows: Callable[[DataFrame], DataFrame]) -> Merge:
-    """The merge that treats stored and new rows alike, and reduces them together."""
-    return lambda stored, new: reduce_rows(stored.union(new.select(*stored.columns)))

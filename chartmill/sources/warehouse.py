@@ -13,15 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartmill.schemas import Layout, ddl
-from chartmill.sources import files
+from chartmill.sources import files, versions
 from chartmill.sources.scratch import new_folder
 
 DEFAULT_NAMESPACE = "default"
 
-SLOTS = ("blue", "green")
-# Followed by a number, this names an empty file that marks a slot as complete. Spark ignores it.
-VERSION_MARK = "_version_"
-
 
 class NotBuilt(LookupError):
     """A job needs a relation that no earlier job has finished."""
@@ -110,13 +106,13 @@ class Warehouse:
 
     def replace_tables(self, contents: Mapping[Relation, DataFrame]) -> None:
         """Replace tables that belong together. None of them changes until all are written."""
-        versions = {relation: self._version(relation) + 1 for relation in contents}
-        for relation, version in versions.items():
+        numbers = {relation: self._version(relation) + 1 for relation in contents}
+        for relation, version in numbers.items():
             contents[relation].write.mode("overwrite").parquet(self._slot(relation, version))
-        for relation, version in versions.items():
-            slot = self._slot(relation, version)
-            files.make_marker(self.spark, f"{slot}/{VERSION_MARK}{version}")
-            self.link_table(relation, slot, dict(contents[relation].dtypes))
+        for relation, version in numbers.items():
+            versions.publish(self.spark, self.folder(relation), version)
+            layout = dict(contents[relation].dtypes)
+            self.link_table(relation, self._slot(relation, version), layout)
 
     def append_rows(self, relation: Relation, rows: DataFrame) -> None:
         """Add rows to a table, which is created on first use."""
@@ -142,13 +138,10 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.published_name(relation))
 
     def _slot(self, relation: Relation, version: int) -> str:
-        return f"{self.folder(relation)}/{SLOTS[version % len(SLOTS)]}"
+        return versions.slot(self.folder(relation), version)
 
     def _version(self, relation: Relation) -> int:
-        """The number of the newest complete version, or 0."""
-        slots = (f"{self.folder(relation)}/{slot}" for slot in SLOTS)
-        marks = (files.names_after(self.spark, slot, VERSION_MARK) for slot in slots)
-        return max((int(number) for numbers in marks for number in numbers), default=0)
+        return versions.newest(self.spark, self.folder(relation))
 
     def _stored_at(self, relation: Relation) -> str | None:
         """The folder of the newest complete version, or that of a table which is appended to."""

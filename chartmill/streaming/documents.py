@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.times import epoch_micros, is_late
-from chartmill.operators.ordering import first_per_key
+from chartmill.functions.times import is_late
 from chartmill.schemas import FEED_ENTRIES, MARKET_WEEK
 from chartmill.sources import feeds
-from chartmill.sources.partitioned import PartitionedTable, reducing
-from chartmill.sources.scratch import cached, written
+from chartmill.sources.merged import MergedTable, summed_by
+from chartmill.sources.scratch import cached
 from chartmill.streaming.runner import AppendedTable, process_available
 
-# How far behind the newest `landed_at` a document may turn up and still be counted.
-LANDING_GRACE = "30 days"
-
 FEED_HEALTH = {
     "landed_on": "date",
     "chart_market": "string",
@@ -40,36 +36,22 @@ def ingest_documents(documents: DataFrame, folder: str) -> DataFrame:
     return entries.read()
 
 
-def monitor_feed_health(documents: DataFrame, folder: str, grace: str = LANDING_GRACE) -> DataFrame:
+def monitor_feed_health(documents: DataFrame, folder: str) -> DataFrame:
     """Keep in `health` how many documents landed per day and market, and how many were no good.
 
-    Landing time, unlike chart time, only moves forward. So a watermark on it can close each day's
-    window and free its state. To catch up on old files in small batches, widen `grace`.
+    Each batch adds its own counts, so every document is counted however late it turns up.
     """
+    add_up = summed_by("landed_on", "chart_market")
+    table = MergedTable(documents.sparkSession, f"{folder}/health", FEED_HEALTH, add_up)
     valid = F.col("status") == feeds.VALID
-    # A watermark needs an instant. Taking the zone-less time for UTC keeps the days where they are.
-    landed = F.timestamp_micros(epoch_micros("landed_at"))
-    daily = (
-        feeds.parse_documents(documents)
-        .withColumn("landed", landed)
-        .withWatermark("landed", grace)
-        .groupBy(F.window("landed", "1 day"), "chart_market")
-        .agg(
-            F.min("landed_at").cast("date").alias("landed_on"),
-            F.count("*").alias("documents"),
-            F.count_if(~valid).alias("invalid_documents"),
-            F.count_if(valid & (F.col("entries") == 0)).alias("empty_documents"),
-            F.count_if(is_late("landed_at")).alias("late_documents"),
-            F.sum(F.when(valid, F.col("entries")).otherwise(0)).alias("entries"),
-        )
+    counts = feeds.parse_documents(documents).select(
+        F.col("landed_at").cast("date").alias("landed_on"),
+        "chart_market",
+        F.lit(1).alias("documents"),
+        (~valid).cast("int").alias("invalid_documents"),
+        (valid & (F.col("entries") == 0)).cast("int").alias("empty_documents"),
+        is_late("landed_at").cast("int").alias("late_documents"),
+        F.when(valid, F.col("entries")).otherwise(0).alias("entries"),
     )
-    table = PartitionedTable(documents.sparkSession, f"{folder}/health", FEED_HEALTH, ["landed_on"])
-
-    def latest_counts(counts: DataFrame) -> DataFrame:
-        return first_per_key(counts, ["landed_on", "chart_market"], [F.desc("documents")])
-
-    def on_batch(changed: DataFrame, _: int) -> None:
-        table.merge(written(changed.select(*FEED_HEALTH)), reducing(latest_counts))
-
-    process_available(daily, folder, on_batch, output_mode="update")
+    process_available(counts, folder, table.merge)
     return table.read()

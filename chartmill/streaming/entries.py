@@ -1,13 +1,16 @@
 """Streaming jobs over chart entries.
 
-Their tables are their state. A batch reads and rewrites only the weeks or key buckets that it
-touches, and no state store has to remember every entry there ever was.
+Their tables are their state. A batch only appends to them, and no state store has to remember every
+entry there ever was.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.tracks import NEW_RELEASE_DAYS, release_age
+from chartmill.operators.frames import union_all, unseen
 from chartmill.operators.ordering import first_per_key
 from chartmill.operators.spans import merge_spans, single_weeks
 from chartmill.plans.load import CHART_SIZE
@@ -20,7 +23,7 @@ from chartmill.schemas import (
     TRACK_FIELDS,
     pick,
 )
-from chartmill.sources.partitioned import KeyedTable, PartitionedTable, reducing
+from chartmill.sources.merged import MergedTable, summed_by
 from chartmill.streaming.runner import AppendedTable, process_available
 
 FIRST_SEEN = pick(
@@ -33,14 +36,11 @@ MEASURED_ENTRIES = {
     "age": "int",
 }
 
-WEEKLY_FIGURES = {
-    "week_start": "date",
-    "chart_market": "string",
-    "entries": "bigint",
-    "tracks": "bigint",
-    "new_releases": "bigint",
-    "avg_days": "double",
-    "avg_price": "double",
+FIGURES_KEY = ["week_start", "chart_market"]
+WEEKLY_SUMS = {
+    **pick(MEASURED_ENTRIES, *FIGURES_KEY),
+    **dict.fromkeys(("entries", "tracks", "new_releases", "days", "dated", "priced"), "bigint"),
+    "prices": "double",
 }
 
 ARTIST_SPELLS = {
@@ -54,14 +54,14 @@ ARTIST_SPELLS = {
 
 def keep_first_seen_tracks(entries: DataFrame, folder: str) -> DataFrame:
     """Keep each week's first entry per track in `first_seen`. Feed order decides, not arrival."""
-    path = f"{folder}/first_seen"
-    table = PartitionedTable(entries.sparkSession, path, FIRST_SEEN, ["snapshot_date"])
 
     def first_seen(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, ["track_id", "snapshot_date"], ["market_order", *ENTRY_KEY])
 
+    path = f"{folder}/first_seen"
+    table = MergedTable(entries.sparkSession, path, FIRST_SEEN, first_seen, "snapshot_date")
     taken = entries.where(F.col("entry_pos") < CHART_SIZE).select(*FIRST_SEEN)
-    process_available(taken, folder, lambda batch, _: table.merge(batch, reducing(first_seen)))
+    process_available(taken, folder, table.merge)
     return table.read().drop("market_order")
 
 
@@ -81,39 +81,38 @@ def keep_weekly_figures(entries: DataFrame, folder: str) -> DataFrame:
     """Keep exact headline figures per market and week of extraction in `figures`."""
     spark = entries.sparkSession
     measured = AppendedTable(spark, f"{folder}/measured", MEASURED_ENTRIES, ["week_start"])
-    figures = PartitionedTable(spark, f"{folder}/figures", WEEKLY_FIGURES, ["week_start"])
+    figures = MergedTable(spark, f"{folder}/figures", WEEKLY_SUMS, summed_by(*FIGURES_KEY))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        weeks = _append_unseen(measured, batch, batch_id)
-        figures.replace_partitions(
-            measured.batches.read(weeks)
-            .groupBy("week_start", "chart_market")
-            .agg(
-                F.count("*").alias("entries"),
-                F.count_distinct("track_id").alias("tracks"),
-                F.count_if(F.col("age") <= NEW_RELEASE_DAYS).alias("new_releases"),
-                F.avg("age").alias("avg_days"),
-                F.avg("price").alias("avg_price"),
-            )
-        )
+        stored = measured.batches.read(_append_unseen(measured, batch, batch_id))
+        is_new = F.col("batch_id") == batch_id
+        figures.merge(_sums_added_by(stored.where(is_new), stored.where(~is_new)), batch_id)
 
     day = F.col("extracted_at").cast("date")
     measures = {"week_start": F.date_sub(day, F.dayofweek(day) - 1), "age": release_age()}
     process_available(entries.withColumns(measures).select(*MEASURED_ENTRIES), folder, on_batch)
-    return figures.read()
+    return figures.read().select(
+        *FIGURES_KEY,
+        "entries",
+        F.coalesce("tracks", F.lit(0)).alias("tracks"),
+        "new_releases",
+        F.try_divide("days", "dated").alias("avg_days"),
+        F.try_divide("prices", "priced").alias("avg_price"),
+    )
 
 
 def keep_artist_spells(entries: DataFrame, folder: str) -> DataFrame:
     """Keep each artist's unbroken spells per market in `spells`; a late week can join two."""
-    table = KeyedTable(entries.sparkSession, f"{folder}/spells", ARTIST_SPELLS, ARTIST_KEY)
+    join_spells = partial(merge_spans, key=ARTIST_KEY)
+    table = MergedTable(entries.sparkSession, f"{folder}/spells", ARTIST_SPELLS, join_spells)
 
-    def join_spells(spells: DataFrame, batch: DataFrame) -> DataFrame:
-        return merge_spans(spells.unionByName(single_weeks(batch, ARTIST_KEY)), ARTIST_KEY)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table.merge(single_weeks(batch, ARTIST_KEY), batch_id)
 
     sightings = entries.dropna(subset="artist_name").select(
         F.trim("artist_name").alias("artist_name"), *MARKET_WEEK, "entry_pos"
     )
-    process_available(sightings, folder, lambda batch, _: table.merge(batch, join_spells))
+    process_available(sightings, folder, on_batch)
     return table.read()
 
 
@@ -124,6 +123,22 @@ def _append_unseen(table: AppendedTable, batch: DataFrame, batch_id: int) -> lis
     """
     weeks = list(table.batches.partitions_of(batch))
     seen = table.batches.read(weeks).where(F.col("batch_id") < batch_id)
-    unseen = batch.dropDuplicates(list(ENTRY_KEY)).join(seen, list(ENTRY_KEY), "left_anti")
-    table.append(unseen, batch_id, regroup=True)
+    distinct = batch.dropDuplicates(list(ENTRY_KEY))
+    table.append(unseen(distinct, seen, ENTRY_KEY), batch_id, regroup=True)
     return weeks
+
+
+def _sums_added_by(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What new entries add to `WEEKLY_SUMS`. A track counts unless earlier entries have it."""
+    sums = new.groupBy(*FIGURES_KEY).agg(
+        F.count("*").alias("entries"),
+        F.count_if(F.col("age") <= NEW_RELEASE_DAYS).alias("new_releases"),
+        F.sum("age").alias("days"),
+        F.count("age").alias("dated"),
+        F.sum("price").alias("prices"),
+        F.count("price").alias("priced"),
+    )
+    listing = ["track_id", *FIGURES_KEY]
+    listed, known = (rows.select(*listing).dropna().distinct() for rows in (new, earlier))
+    tracks = unseen(listed, known, listing).groupBy(*FIGURES_KEY).agg(F.count("*").alias("tracks"))
+    return union_all([sums, tracks])

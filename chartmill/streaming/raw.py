@@ -6,31 +6,30 @@ from pyspark.sql import functions as F
 from chartmill.dashboard.panels import TOP_ARTISTS
 from chartmill.incremental.history import ARTIST_LOAD, artists_per_load
 from chartmill.operators.frames import union_all
-from chartmill.operators.ordering import top_per_group
+from chartmill.operators.ordering import first_per_key, top_per_group
 from chartmill.operators.skew import salted_join
 from chartmill.plans import marts, staging
 from chartmill.quality.checks import CHART_CHECKS, NOT_NULL
 from chartmill.schemas import ARTIST_KEY, RAW_TRACKS, STAGED_ARTISTS, TRACK_FACT, pick
-from chartmill.sources.partitioned import KeyedTable, PartitionedTable, reducing
+from chartmill.sources.merged import MergedTable
 from chartmill.sources.scratch import written
-from chartmill.streaming.runner import AppendedTable, process_available
+from chartmill.streaming.runner import AppendedTable, process_available, process_updates
 
 OK = "ok"
 
 LOADED_TRACKS = pick(TRACK_FACT, "track_id", *ARTIST_LOAD, "track_genre")
-JOINED_TRACKS = {**LOADED_TRACKS, "artist_genre": "string", "matched": "boolean"}
+# A track row is told from its repeats by the batch that brought it and its `serial` in there.
+TRACK_ROW = {"serial": "bigint", "batch_id": "bigint", "loaded_on": "date"}
+MATCHES = {**LOADED_TRACKS, **TRACK_ROW, **pick(STAGED_ARTISTS, "genre", "extracted_at")}
 RANKING = {"chart_market": "string", "place": "int", "artist_name": "string", "tracks": "bigint"}
 VERDICT_COUNTS = {"loaded_at": "timestamp_ntz", "verdict": "string", "row_count": "bigint"}
 
 
 def keep_latest_artists(raw_artists: DataFrame, folder: str) -> DataFrame:
     """Keep the staged artists in `artists`. An older row never overwrites a newer one."""
-    table = KeyedTable(raw_artists.sparkSession, f"{folder}/artists", STAGED_ARTISTS, ARTIST_KEY)
-
-    def on_batch(batch: DataFrame, _: int) -> None:
-        table.merge(batch, reducing(staging.latest_artists))
-
-    process_available(staging.clean_artists(raw_artists), folder, on_batch)
+    path = f"{folder}/artists"
+    table = MergedTable(raw_artists.sparkSession, path, STAGED_ARTISTS, staging.latest_artists)
+    process_available(staging.clean_artists(raw_artists), folder, table.merge)
     return table.read()
 
 
@@ -49,23 +48,22 @@ def join_tracks_to_artists(raw_tracks: DataFrame, raw_artists: DataFrame, folder
     """Keep each track in `joined` with the artist row of its own load, whichever arrives first.
 
     Spark's outer join of two streams would hold back the last load until a later one moved the
-    watermark. Here both sides are stored by day of loading, and a batch joins its days afresh.
+    watermark. Here both sides are stored by day of loading. A batch adds its own tracks, and those
+    stored tracks for which it brings a better artist row.
     """
-    spark, day = raw_tracks.sparkSession, {"loaded_on": "date"}
-    tracks = AppendedTable(spark, f"{folder}/tracks", {**LOADED_TRACKS, **day}, list(day))
-    artists = PartitionedTable(spark, f"{folder}/artists", {**STAGED_ARTISTS, **day}, list(day))
-    joined = PartitionedTable(spark, f"{folder}/joined", {**JOINED_TRACKS, **day}, list(day))
+    spark, layout = raw_tracks.sparkSession, {**STAGED_ARTISTS, "loaded_on": "date"}
+    artists = MergedTable(spark, f"{folder}/artists", layout, artists_per_load, "loaded_on")
+    joined = MergedTable(spark, f"{folder}/joined", MATCHES, _best_matches, "loaded_on")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        days = joined.partitions_of(batch)
-        tracks.append(batch.where("is_track"), batch_id)
-        candidates = union_all([artists.read(days), batch.where("NOT is_track")])
-        artists.replace_partitions(artists_per_load(candidates))
-        genres = artists.read(days).select(
-            *ARTIST_LOAD, F.col("genre").alias("artist_genre"), F.lit(True).alias("matched")
-        )
-        matches = salted_join(tracks.batches.read(days), genres, ARTIST_LOAD, "left")
-        joined.replace_partitions(matches.fillna(False, "matched"), regroup=False)
+        days = [str(day) for (day,) in batch.select("loaded_on").distinct().collect()]
+        new_artists = written(artists_per_load(batch.where("NOT is_track").select(*layout)))
+        artists.merge(new_artists, batch_id)
+        numbers = {"serial": F.monotonically_increasing_id(), "batch_id": F.lit(batch_id)}
+        new_tracks = batch.where("is_track").select(*LOADED_TRACKS, "loaded_on")
+        first_matches = _matched(new_tracks, artists.unreduced(days)).withColumns(numbers)
+        better_matches = _improved(joined.unreduced(days), new_artists)
+        joined.merge(union_all([first_matches, better_matches]), batch_id)
 
     sides = [
         staging.clean_tracks(raw_tracks)
@@ -75,30 +73,30 @@ def join_tracks_to_artists(raw_tracks: DataFrame, raw_artists: DataFrame, folder
     ]
     arrivals = union_all(sides).withColumn("loaded_on", F.col("loaded_at").cast("date"))
     process_available(arrivals, folder, on_batch)
-    return joined.read().select(*JOINED_TRACKS)
+    matched = F.col("extracted_at").isNotNull().alias("matched")
+    return joined.read().select(*LOADED_TRACKS, F.col("genre").alias("artist_genre"), matched)
 
 
 def keep_top_artists(raw_tracks: DataFrame, folder: str, k: int = TOP_ARTISTS) -> DataFrame:
     """Publish each market's `k` artists with the most rows to `ranking` after every batch.
 
-    Spark's state store holds every artist's count and emits those that changed. Counts only grow,
-    so the new leaders are among the old leaders and the changed artists.
+    Spark's state store holds every artist's count on disk, and emits those that changed. Counts
+    only grow, so the new leaders are among the old leaders and the changed artists.
     """
-    spark = raw_tracks.sparkSession
-    table = KeyedTable(spark, f"{folder}/ranking", RANKING, ["chart_market"], buckets=1)
 
     def leaders(counts: DataFrame) -> DataFrame:
-        return top_per_group(counts, ["chart_market"], [F.desc("tracks"), "artist_name"], k)
+        latest = counts.groupBy(*ARTIST_KEY).agg(F.max("tracks").alias("tracks"))
+        return top_per_group(latest, ["chart_market"], [F.desc("tracks"), "artist_name"], k)
 
-    def leaders_of_both(counts: DataFrame) -> DataFrame:
-        return leaders(counts.groupBy(*ARTIST_KEY).agg(F.max("tracks").alias("tracks")))
+    table = MergedTable(raw_tracks.sparkSession, f"{folder}/ranking", RANKING, leaders, max_steps=1)
 
     def on_batch(changed: DataFrame, _: int) -> None:
-        table.merge(written(leaders(changed)), reducing(leaders_of_both))
+        # Even a repeated batch is merged, because the state is saved only if its rows are read.
+        table.merge(changed.withColumn("place", F.lit(0)))
 
     tracks = staging.clean_tracks(raw_tracks).dropna(subset="chart_market")
     counts = tracks.groupBy(*ARTIST_KEY).agg(F.count("*").alias("tracks"))
-    process_available(counts, folder, on_batch, output_mode="update")
+    process_updates(counts, folder, on_batch)
     return table.read()
 
 
@@ -119,6 +117,26 @@ def monitor_quality(raw_tracks: DataFrame, folder: str) -> DataFrame:
     return counts.read().groupBy(*group).agg(F.sum("row_count").alias("row_count"))
 
 
+def _best_matches(matches: DataFrame) -> DataFrame:
+    order = [F.asc_nulls_last("extracted_at"), F.asc_nulls_last("genre")]
+    return first_per_key(matches, list(TRACK_ROW), order)
+
+
+def _matched(tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """Each track with the best of the artist rows, of which only those asked for are shuffled."""
+    asked = artists.join(tracks.select(*ARTIST_LOAD).distinct(), list(ARTIST_LOAD), "left_semi")
+    return salted_join(tracks, artists_per_load(asked).drop("loaded_on"), ARTIST_LOAD, "left")
+
+
+def _improved(matches: DataFrame, new_artists: DataFrame) -> DataFrame:
+    """The stored matches that a new artist row beats, now with that row."""
+    fields = (F.col(name) for name in ("extracted_at", "genre"))
+    standing = F.struct(*(key for field in fields for key in (field.isNull(), field)))
+    stored = matches.withColumn("to_beat", standing).drop("extracted_at", "genre")
+    offers = salted_join(stored, new_artists.drop("loaded_on"), ARTIST_LOAD, spread_by=["serial"])
+    return offers.where(standing < F.col("to_beat"))
+
+
 def _verdict() -> Column:
     """The first declared check of staged tracks that a raw row fails, as in 'null_track_id'."""
     failures = (

@@ -2,38 +2,57 @@
 
 A job takes its input streams and a folder for its tables and its progress. It processes all that
 is new, ends, and returns its stored result; the next call resumes where this one ended. No job
-sets a watermark on chart time, because charts arrive weeks late and no row may be dropped for that.
+sets a watermark, because charts arrive weeks late and no row may be dropped for that.
 
 Spark hands a batch over again if it failed before the batch was recorded, so every write must be
-safe to repeat. Merges are so by nature, and appends replace the partition of their batch id.
+safe to repeat. Merges skip a batch id that they have, and appends replace its partition.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from chartmill.schemas import Layout
 from chartmill.sources.partitioned import PartitionedTable
 
-log = logging.getLogger(__name__)
+# State that never expires belongs on the executors' disks, and is saved as a log of its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
+OnBatch = Callable[[DataFrame, int], None]
 
-def process_available(
-    stream: DataFrame,
-    folder: str,
-    on_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
+
+def process_available(stream: DataFrame, folder: str, on_batch: OnBatch) -> None:
     """Give `on_batch` each batch that is new since the progress saved in the folder."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    query = writer.start()
+    _writer(stream, folder, on_batch).start().awaitTermination()
+
+
+def process_updates(totals: DataFrame, folder: str, on_batch: OnBatch) -> None:
+    """Like `process_available` for a streaming aggregation, of which batches are the changed rows.
+
+    A query copies the session's settings when it starts, so they are changed only for that moment.
+    """
+    conf = totals.sparkSession.conf
+    missing = [name for name in STATE_ON_DISK if conf.get(name, None) is None]
+    for name in missing:
+        conf.set(name, STATE_ON_DISK[name])
+    try:
+        query = _writer(totals, folder, on_batch).outputMode("update").start()
+    finally:
+        for name in missing:
+            conf.unset(name)
     query.awaitTermination()
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        log.warning("The job in %s left out rows that came behind its watermark", folder)
+
+
+def _writer(stream: DataFrame, folder: str, on_batch: OnBatch) -> DataStreamWriter:
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
+    return writer.option("checkpointLocation", f"{folder}/progress")
 
 
 class AppendedTable:

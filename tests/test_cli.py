@@ -102,17 +102,15 @@ def test_only_the_charts_without_a_valid_document_are_fetched_again(
     assert_same_rows(again.select("chart_id"), [(2,), (3,)])
 
 
-@pytest.mark.parametrize(
-    ("job", "table"), [("track-fact", "fact"), ("track-artist-join", "joined")]
-)
-def test_a_stream_takes_up_the_files_added_since_its_last_run(spark, folder, job, table):
+@pytest.mark.parametrize("job", ["track-fact", "track-artist-join"])
+def test_a_stream_takes_up_the_files_added_since_its_last_run(spark, folder, job):
     raw_artists(spark, raw(genre="Soul")).write.parquet(table_path(folder, "raw_artists"))
     for track_id in "ab":
         arrived = raw_tracks(spark, raw(track_id=track_id))
         arrived.write.mode("append").parquet(table_path(folder, "raw_tracks"))
-        paths = ["--source", folder, "--to", f"{folder}/job"]
+        paths = ["--source", folder, "--to", f"{folder}/job", "--save", f"{folder}/{track_id}"]
         assert main(["stream", job, *paths, "--batch-files", "1"]) == SUCCESS
-    stored = spark.read.parquet(f"{folder}/job/{table}")
+    stored = spark.read.parquet(f"{folder}/b")
     assert_same_rows(stored.select("track_id", "artist_genre"), [("a", "Soul"), ("b", "Soul")])
 
 

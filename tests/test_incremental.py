@@ -1,7 +1,8 @@
 """Merges in other orders, repeated and interrupted, and what they leave untouched."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
-from unittest.mock import Mock
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +14,8 @@ from chartmill.incremental.artists import ArtistTable
 from chartmill.incremental.history import GenreHistory
 from chartmill.incremental.loads import each_load
 from chartmill.incremental.tracks import CurrentTracks
-from chartmill.sources.partitioned import KeyedTable, PartitionedTable, reducing
+from chartmill.sources import files
+from chartmill.sources.merged import MergedTable, summed_by
 from tests.builders import (
     document,
     documents,
@@ -27,40 +29,69 @@ from tests.builders import (
     raw_tracks,
     week,
 )
-from tests.support import assert_same_rows, data_files, settings
+from tests.support import assert_same_rows, data_files, final_plan
 
 MICROSECOND = timedelta(microseconds=1)
+SUMS = {"key": "int", "value": "bigint"}
 
 
-def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, folder):
-    layout = {"part": "int", "value": "int"}
-    table = PartitionedTable(spark, folder, layout, ["part"])
-    table.replace_partitions(frame(spark, layout, [(1, 10), (2, 20), (None, 30)]))
+def sums_table(spark, folder, **options):
+    return MergedTable(spark, folder, SUMS, summed_by("key"), **options)
+
+
+@contextmanager
+def stopped_at(marker):
+    """Expect a merge to die after its files are written, just before it makes this marker."""
+    make_marker = files.make_marker
 
-    def failing(stored, new):
-        return stored.unionByName(new).where(F.assert_true(F.col("value") < 99).isNull())
+    def dying(spark, path):
+        if marker in path.rpartition("/")[2]:
+            raise RuntimeError("made-up crash")
+        make_marker(spark, path)
 
+    with patch.object(files, "make_marker", dying), pytest.raises(RuntimeError, match="made-up"):
+        yield
+
+
+def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, folder):
+    table = sums_table(spark, folder)
+    table.merge(frame(spark, SUMS, [(1, 10), (2, 20), (None, 30)]))
+    failing = frame(spark, SUMS, [(1, 11), (2, 99)])
     with pytest.raises(PySparkException):
-        table.merge(frame(spark, layout, [(1, 11), (2, 99)]), failing)
-    table.merge(frame(spark, layout, [(None, 31)]), failing)
-    assert_same_rows(table.read(), [(1, 10), (2, 20), (None, 30), (None, 31)])
+        table.merge(failing.where(F.assert_true(F.col("value") < 99).isNull()))
+    table.merge(frame(spark, SUMS, [(None, 31)]))
+    assert_same_rows(table.read(), [(1, 10), (2, 20), (None, 61)])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000_000])
-def test_a_keyed_table_keeps_its_buckets_and_rewrites_only_those_touched(
-    spark, folder, broadcast_bytes
+@pytest.mark.parametrize("partition_by", [None, "key"])
+def test_merges_that_stop_while_publishing_or_folding_count_once_when_repeated(
+    spark, folder, partition_by
 ):
-    layout = {"key": "int", "value": "int"}
-    greatest = reducing(lambda rows: rows.groupBy("key").agg(F.max("value").alias("value")))
-    first = [(key, 1) for key in (None, *range(60))]
-    KeyedTable(spark, folder, layout, ["key"], 5).merge(frame(spark, layout, first), greatest)
+    table = sums_table(spark, folder, partition_by=partition_by, max_steps=2)
+    for batch_id in range(5):
+        rows, before = frame(spark, SUMS, [(0, 1), (batch_id + 1, 1)]), table.read().collect()
+        with stopped_at("_step_" if batch_id % 2 else "_version_"):
+            table.merge(rows, batch_id)
+        assert_same_rows(table.read(), before)
+        table.merge(rows, batch_id)
+        table.merge(rows, batch_id)
+    assert_same_rows(table.read(), [(0, 5), *((key, 1) for key in range(1, 6))])
+
+
+def test_merging_a_few_keys_writes_only_them(spark, folder):
+    sums_table(spark, folder).merge(frame(spark, SUMS, [(key, 1) for key in range(2000)]))
     before = data_files(folder)
+    sums_table(spark, folder).merge(frame(spark, SUMS, [(key, 1) for key in range(20)]))
+    assert before < data_files(folder)
+    assert spark.read.parquet(*map(str, data_files(folder) - before)).count() == 20
 
-    reopened = KeyedTable(spark, folder, layout, ["key"])
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
-        reopened.merge(frame(spark, layout, [(None, 2), (None, 0)]), greatest)
-    assert_same_rows(reopened.read(), [(None, 2), *first[1:]])
-    assert len(before) == 5 and len(before & data_files(folder)) == 4
+
+def test_partitions_that_were_never_corrected_are_read_without_a_shuffle(spark, folder):
+    table = sums_table(spark, folder, partition_by="key")
+    for keys in ([], [1, 2], [2, 3]):
+        table.merge(frame(spark, SUMS, [(key, 1) for key in keys]))
+    assert "Exchange" not in final_plan(table.read(["1", "3"]))
+    assert_same_rows(table.read(), [(1, 1), (2, 2), (3, 1)])
 
 
 def test_piled_up_loads_come_out_whole_and_oldest_first(spark):
@@ -73,13 +104,13 @@ def test_piled_up_loads_come_out_whole_and_oldest_first(spark):
 def test_an_empty_newest_fetch_keeps_older_ones_out_and_other_weeks_are_untouched(spark, folder):
     archive = EntryArchive(spark, folder)
     archive.merge_entries(entries(spark, fetch(1, "ab"), fetch(2, "c", week_number=1)))
-    untouched = data_files(f"{folder}/snapshot_date={week(1)}")
+    untouched = data_files(folder)
 
     archive.merge_documents(documents(spark, document(4, [], minute=9)))
     archive.merge_documents(documents(spark, document(3, [feed_entry("late")], minute=5)))
     archive.merge_entries(entries(spark, fetch(1, "ab")))
     assert_same_rows(archive.read().select("track_id"), [("c",)])
-    assert data_files(f"{folder}/snapshot_date={week(1)}") == untouched
+    assert untouched and untouched < data_files(folder)
 
 
 def test_a_document_replaces_the_archived_copy_of_its_own_fetch_whole(spark, folder):
@@ -111,31 +142,35 @@ def test_a_late_row_never_overwrites_a_newer_track(spark, folder):
     assert_same_rows(shown, [("New", load_time(1), load_time(2))])
 
 
-def test_the_artist_table_survives_a_stop_between_its_two_writes(spark, folder, monkeypatch):
+def test_the_artist_table_survives_a_stopped_merge_even_if_a_newer_one_comes_first(spark, folder):
     table = ArtistTable(spark, folder)
     first = raw_tracks(spark, raw(0, price=1.0)), raw_artists(spark, raw(0))
     second = raw_tracks(spark, raw(1, price=2.0), raw(1, track_id="2")), raw_artists(spark)
     third = raw_tracks(spark), raw_artists(spark, raw(2, genre="Jazz"))
     table.merge(*first)
-    with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="made-up"):
-        stopped.setattr(KeyedTable, "merge", Mock(side_effect=RuntimeError("made-up crash")))
+    with stopped_at("_step_"):
         table.merge(*second)
-    with pytest.raises(ValueError, match="repeat the failed merge"):
-        table.merge(*third)
-    table.merge(*second)
     table.merge(*third)
+    table.merge(*second)
     table.merge(*first)
     shown = ["genre", "total_tracks_charted", "genre_diversity", "avg_track_price"]
     assert_same_rows(table.read().select(*shown), [("Jazz", 2, 1, 1.5)])
 
 
-def test_the_artist_table_skips_loads_that_it_has_and_refuses_an_older_one(spark, folder):
+def test_the_artist_table_skips_loads_that_it_has_and_takes_in_older_ones(spark, folder):
     table = ArtistTable(spark, folder)
-    for loads in ([0], [0, 2], [0, 2, 3], [2]):
-        table.merge(raw_tracks(spark, *map(raw, loads)), raw_artists(spark))
-    with pytest.raises(ValueError, match="older than"):
-        table.merge(raw_tracks(spark, raw(1)), raw_artists(spark))
-    assert_same_rows(table.read().select("total_tracks_charted", "catalogue_count"), [(1, 3)])
+    for loads in ([2], [1, 3], [2, 3], [0, 1]):
+        tracks = (raw(load, track_id=str(load)) for load in loads)
+        table.merge(raw_tracks(spark, *tracks), raw_artists(spark))
+    assert_same_rows(table.read().select("total_tracks_charted", "catalogue_count"), [(4, 4)])
+
+
+def test_a_late_load_finds_its_place_in_the_genre_history(spark, folder):
+    history = GenreHistory(spark, folder)
+    for load, genre in ((0, "Pop"), (2, "Pop"), (1, "Jazz")):
+        history.merge(raw_artists(spark, raw(load, genre=genre)))
+    shown = history.read().select("version", "genre", "is_current")
+    assert_same_rows(shown, [(1, "Pop", False), (2, "Jazz", False), (3, "Pop", True)])
 
 
 def test_a_genre_that_returns_is_a_new_version_and_old_loads_can_be_replayed(spark, folder):

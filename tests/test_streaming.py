@@ -1,6 +1,7 @@
 """Streaming jobs under late rows, copies in other batches, and batches that are run again."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from chartmill.sources.tables import read_table
 from chartmill.streaming import documents as document_jobs
 from chartmill.streaming import entries as entry_jobs
 from chartmill.streaming import raw as raw_jobs
+from chartmill.streaming.runner import STATE_ON_DISK
 from tests.builders import (
     document,
     documents,
@@ -101,8 +103,8 @@ def test_ingest_sets_bad_documents_aside_and_adds_nothing_when_nothing_landed(sp
     assert data_files(tables) == before
 
 
-def test_feed_health_counts_a_repeated_batch_once_and_reports_what_its_watermark_drops(
-    spark, folder, monkeypatch, caplog
+def test_feed_health_counts_a_repeated_batch_once_and_a_long_overdue_document_too(
+    spark, folder, monkeypatch
 ):
     def health(*landed):
         land_documents(documents(spark, *landed), f"{folder}/landing")
@@ -113,20 +115,17 @@ def test_feed_health_counts_a_repeated_batch_once_and_reports_what_its_watermark
         stop_after_writing(patch)
         health(document(2, ""), document(3, []))
     health({**document(4, [feed_entry("b")]), "landed_at": load_time(9)})
-    assert "watermark" not in caplog.text
-
     assert_same_rows(
         health(document(5, [])),
-        [(load_time(0).date(), "us", 3, 1, 1, 0, 1), (load_time(9).date(), "us", 1, 0, 0, 1, 1)],
+        [(load_time(0).date(), "us", 4, 1, 2, 0, 1), (load_time(9).date(), "us", 1, 0, 0, 1, 1)],
     )
-    assert "came behind its watermark" in caplog.text
 
 
 def test_a_late_us_entry_replaces_a_stored_gb_one_and_other_weeks_stay(spark, folder):
     inbox = Inbox(entries(spark))
     early = entries(spark, fetch(1, "a", market="gb"), fetch(2, "a", week_number=1, market="gb"))
     entry_jobs.keep_first_seen_tracks(inbox.deliver(early), folder)
-    untouched = data_files(f"{folder}/first_seen/snapshot_date={week(1)}")
+    untouched = data_files(f"{folder}/first_seen")
     stored = entry_jobs.keep_first_seen_tracks(inbox.deliver(entries(spark, fetch(9, "a"))), folder)
     markets = stored.select("snapshot_date", "chart_market")
     assert_same_rows(markets, [(week(0), "us"), (week(1), "gb")])
@@ -149,6 +148,8 @@ def test_an_artist_outside_the_ranking_keeps_its_count(spark, folder):
 
     ranking = run_on(partial(raw_jobs.keep_top_artists, k=1), folder, tracks("aaabb"), tracks("bb"))
     assert_same_rows(ranking, [("us", 1, "b", 4)])
+    assert list(Path(folder, "progress", "state").rglob("*.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
 
 
 def test_a_track_is_joined_again_when_a_better_artist_row_of_its_load_arrives(
@@ -171,6 +172,19 @@ def test_a_track_is_joined_again_when_a_better_artist_row_of_its_load_arrives(
     )
 
 
+def test_a_batch_rejoins_only_the_tracks_whose_artist_it_improves(spark, folder):
+    tracks, artists = Inbox(raw_tracks(spark)), Inbox(raw_artists(spark))
+    everyone = [raw(artist_name=str(number)) for number in range(50)]
+    track_stream = tracks.deliver(raw_tracks(spark, *everyone))
+    late = [raw(artist_name="1", genre="Jazz"), raw(artist_name="2", genre="Soul")]
+    for rows in (everyone, late):
+        before = data_files(f"{folder}/joined")
+        artist_stream = artists.deliver(raw_artists(spark, *rows))
+        raw_jobs.join_tracks_to_artists(track_stream, artist_stream, folder)
+    added = spark.read.parquet(*map(str, data_files(f"{folder}/joined") - before))
+    assert_same_rows(added.select("artist_name", "genre"), [("1", "Jazz")])
+
+
 def test_the_monitor_sorts_rows_by_their_first_failed_check(spark, folder):
     rows = [raw(), raw(track_id=None, chart_market="fr"), raw(track_id="3", chart_market="US")]
     run_on(raw_jobs.monitor_quality, folder, raw_tracks(spark, *rows))
