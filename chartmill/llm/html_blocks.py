@@ -9,7 +9,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 from zlib import crc32
@@ -23,9 +23,9 @@ BLOCK_TAGS = """
 """.split()
 INLINE_TAGS = "a button label small time".split()
 EMPTY_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSHOWN_TAGS = set(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
-)
+UNSHOWN_TAGS = """
+    audio canvas iframe noscript object script select style svg template textarea title video
+""".split()
 # The open elements that a start tag ends, besides a paragraph.
 ENDED_BY = {
     "li": {"li"},
@@ -54,7 +54,7 @@ CUES = {
 }
 
 WORD_BUCKETS = 96
-PROPORTIONS = 23
+PROPORTIONS = 27
 
 _TAG_BIT = {tag: 1 << (len(CUES) + n) for n, tag in enumerate(BLOCK_TAGS + INLINE_TAGS)}
 _CUE_BIT = {word: 1 << n for n, words in enumerate(CUES.values()) for word in words.split()}
@@ -77,9 +77,11 @@ class Element:
     path: int = 0
     shown: bool = True
     parent: "Element | None" = None
-    # The nearest block-level element, and the nearest with a cue, which may be this one.
+    # The nearest block-level element, the nearest with a cue, and the nearest with a cue of
+    # clutter. Each may be this one.
     box: "Element | None" = None
     marked: "Element | None" = None
+    doubted: "Element | None" = None
     plain_chars: int = 0
     link_chars: int = 0
     child_chars: int = 0
@@ -101,7 +103,7 @@ def page_blocks(html: str) -> list[Block]:
     """The non-empty blocks that a browser would show, with references decoded and single spaces."""
     reader = _BlockReader()
     # The standard parser raises on unknown marked sections and on numbers of thousands of digits.
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html.replace("<![", "<! [")).lstrip("﻿"))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")).lstrip("\ufeff"))
     reader.close()
     return reader.blocks
 
@@ -118,7 +120,7 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         root = Element("")
-        root.parent = root.box = root.marked = root
+        root.parent = root.box = root.marked = root.doubted = root
         self.blocks: list[Block] = []
         self._open, self._open_tags = [root], Counter()
         self._pieces, self._path, self._link_chars = [], -1, 0
@@ -136,9 +138,11 @@ class _BlockReader(HTMLParser):
         cues = _cues(tag, () if tag in ("html", "body") else tuple(attrs))
         own = cues | _TAG_BIT.get(tag, 0)
         element = Element(tag, own, parent.path | own, parent.shown and tag not in UNSHOWN_TAGS)
+        is_box = tag in _BLOCK_TAGS
         element.parent = parent.box
-        element.box = element if tag in _BLOCK_TAGS else parent.box
-        element.marked = element if cues and tag in _BLOCK_TAGS else parent.marked
+        element.box = element if is_box else parent.box
+        element.marked = element if is_box and cues else parent.marked
+        element.doubted = element if is_box and cues & ~_CUE_BIT["content"] else parent.doubted
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -228,6 +232,7 @@ def _proportions(blocks: list[Block]) -> np.ndarray:
     total = max(1, sum(len(block.text) - block.link_chars for block in blocks))
     densest = max(1, *(block.element.parent.child_chars for block in blocks))
 
+    @cache
     def amounts(element: Element) -> tuple:
         links = element.link_chars / max(1, element.link_chars + element.plain_chars)
         return element.plain_chars / total, element.child_chars / densest, links, element.has_title
@@ -241,6 +246,7 @@ def _proportions(blocks: list[Block]) -> np.ndarray:
             *amounts(element.parent),
             *amounts(element.parent.parent),
             *amounts(element.marked),
+            *(amounts(element.doubted) if element.doubted.tag else (1, 1, 0, 1)),
         )
 
     return np.array([measures(place, block) for place, block in enumerate(blocks)])

@@ -54,12 +54,19 @@ class _Composer:
         self.paragraph_tag = draw.choices(["p", "div", "br"], [8, 1, 1])[0]
         self.paragraph_words = draw.choice([6, 25, 50, 50, 120])
         self.variety = draw.choice([0, 0.15, 0.4])
+        # Where clutter has telling names, it may be far longer than the article.
+        self.wordiness = 6 if self.chance(0.3 * self.names) else 1
         made_up = ("".join(draw.choices(string.ascii_lowercase, k=n % 9 + 2)) for n in range(60))
         self.vocabulary = [*made_up, *draw.choice(list(STOP_WORDS.values())).split()]
         if self.chance(0.05):
             self.vocabulary = draw.sample(self.vocabulary, 2)
 
     def page(self) -> tuple[str, str]:
+        (frame,) = self.draw.choices(["<html><body>{}</body></html>", "<body>{}", "{}"], [6, 1, 2])
+        (body,) = self.draw.choices([self.site, self.article, self.paragraph], [18, 1, 1])
+        return frame.format(self.nested(body())), "\n".join(self.main_text)
+
+    def site(self) -> str:
         top = self.some(self.header, self.menu, self.notice, self.advert)
         left = self.sidebar() if self.chance(0.25) else ""
         middle = self.some(self.menu, self.advert, odds=0.15) + self.article()
@@ -76,7 +83,7 @@ class _Composer:
         if self.chance(0.06):
             misleading = self.draw.choice(["form", f'div class="has-{self.draw.choice([*CUES])}"'])
             body = _element(misleading, body)
-        return f"<html><body>{self.nested(body)}</body></html>", "\n".join(self.main_text)
+        return body
 
     def article(self) -> str:
         title = ""
@@ -89,9 +96,12 @@ class _Composer:
             body = self.several(lambda: _element(tag, self.passage()) + self.inset(0.3), 2, 4)
         else:
             body = self.passage()
+        if self.chance(0.1):
+            return title + body
         if self.chance(0.12):
             return title + self.part("content", body)
-        return self.part("content", title + self.nested(body))
+        appended = self.some(self.comments, self.footer, odds=0.1 * self.names)
+        return self.part("content", title + self.nested(body) + appended)
 
     def passage(self) -> str:
         def item() -> str:
@@ -136,7 +146,7 @@ class _Composer:
         if self.chance(0.6 * self.names):
             kind = self.draw.choice(["advert", "advert", "sidebar", "notice", "hidden", "footer"])
             return self.part(kind, self.prose(kind, 20), always_named=True)
-        return self.draw.choice([self.social, self.related, self.form, self.comments])()
+        return self.draw.choice([self.social, self.related, self.form])()
 
     def byline(self) -> str:
         return _element(f'{self.draw.choice(["p", "div"])} {self.name("byline")}', self.words())
@@ -185,13 +195,14 @@ class _Composer:
     def comments(self) -> str:
         def comment() -> str:
             author = _element("div", self.link() if linked else self.words()) if signed else ""
-            said = self.several(lambda: _element("p", self.sentence(length)), 1, 2)
+            said = self.several(lambda: _element("p", self.sentence(length * self.wordiness)), 1, 2)
             return _element(tag, author + said + (self.link(1) if answerable else ""))
 
         signed, linked, answerable = self.chance(0.7), self.chance(0.5), self.chance(0.4)
         length, tag = self.draw.choice([12, 40, 90]), self.draw.choice(["div", "li", "article"])
         tag += f" {self.name('comments')}" if self.chance(0.7 * self.names) else ""
-        return self.part("comments", self.heading("comments") + self.several(comment, 1, 7))
+        thread = self.several(comment, 1, self.draw.choice([1, 3, 9]))
+        return self.part("comments", self.heading("comments") + thread)
 
     def part(self, kind: str, inner: str, always_named: bool = False) -> str:
         """Wrap a part of the page in its landmark, in a telling name, or in neither."""
@@ -221,8 +232,8 @@ class _Composer:
         return _element(self.draw.choice(["h2", "h3", "h4"]), text) if self.chance(0.7) else ""
 
     def prose(self, kind: str, mean_words: int) -> str:
-        stock = kind in PHRASES and self.chance(0.3)
-        text = self.draw.choice(PHRASES[kind]) if stock else self.sentence(mean_words)
+        stock, length = kind in PHRASES and self.chance(0.3), mean_words * self.wordiness
+        text = self.draw.choice(PHRASES[kind]) if stock else self.sentence(length)
         return _element("p", text) if self.chance(0.5) else f" {text} "
 
     def links(self, most_words: int) -> str:
