@@ -123,7 +123,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
                 chosen = chosen if len(chosen) < REMEMBERED_SCHEMAS else {}
                 chosen[fingerprint] = choose_layout(paths, layouts)
             layout = chosen[fingerprint]
-            yield conv_id, part, fingerprint, layout and layout.name, layout and layout.turns(record)
+            read = (layout.name, layout.turns(record)) if layout else (None, None)
+            yield conv_id, part, fingerprint, *read
 
     keys = (F.col(name).cast("long") for name in ("conv_id", "part"))
     turns = "turns array<struct<role: string, text: string>>"

@@ -4,6 +4,8 @@ Each takes `(spark, data_dir)` and returns one row per input row or piece. Where
 output is a whole text, the query reports a digest of it, which suits audits and comparisons.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,3 +112,8 @@ def piece_index(sequences: DataFrame, *more: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"),
         *("doc_tokens", "sequence_id", "offset", *more),
     )
+
+
+def statement(name: str) -> str:
+    """The DuckDB statement that restates a query's result, for those that SQL can express."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -89,7 +89,7 @@ def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
 
 
 def disclosing_forms(suspects: DataFrame, corpus: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """For each `row` of the suspects that has any: the `forms` that disclose one of its entities."""
+    """For each suspect `row` that has any: the `forms` that disclose one of its entities."""
 
     def beside_entities(rows: Iterator[tuple]) -> Iterator[tuple]:
         for row, text in rows:
