@@ -4,6 +4,7 @@ In these results a null in a filter column stands for 'All'.
 """
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from chartmill.operators.ordering import top_per_group
 from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.sources.scratch import written
 
+# As many patterns as one long has bits to say which of them a cell is asked.
+PATTERNS_PER_PASS = 64
+SEARCHED_TEXTS = ("track_name", "artist_name")
+
 
 def per_selection(rows: DataFrame, columns: Sequence[str] = FILTER_COLUMNS) -> DataFrame:
     """Repeat each row for the selections that show it, two per column; aggregate the rows first.
@@ -124,12 +129,36 @@ def answer_selections(fact: DataFrame, selections: DataFrame) -> DataFrame:
 
 
 def _rows_found(fact: DataFrame, searches: DataFrame, large_cells: HotKeys) -> DataFrame:
-    """The rows `found` by title or artist per `cell` and `pattern`; equal ones are tested once."""
-    texts = ("track_name", "artist_name")
-    distinct = fact.groupBy("cell", *texts).count()
+    """The rows `found` by title or artist per `cell` and `pattern`; equal ones are tested once.
+
+    Spark compiles a pattern that is a column anew for every row. So the patterns are fetched, a
+    few at a time, and each pass over the texts tests its own as literals.
+    """
+    texts = written(fact.groupBy("cell", *SEARCHED_TEXTS).count())
+    patterns = (row.pattern for row in searches.select("pattern").distinct().toLocalIterator())
+    found = [searches.limit(0).withColumn("found", F.lit(0).cast("bigint"))]
+    while some := list(islice(patterns, PATTERNS_PER_PASS)):
+        found.append(written(_found_in_one_pass(texts, searches, some, large_cells)))
+    return union_all(found)
+
+
+def _found_in_one_pass(
+    texts: DataFrame, searches: DataFrame, patterns: list[str], large_cells: HotKeys
+) -> DataFrame:
+    number = (F.array_position(F.lit(patterns), F.col("pattern")) - 1).cast("int")
+    asked = (
+        searches.select("cell", number.alias("number"))
+        .where(F.col("number") >= 0)
+        .groupBy("cell")
+        .agg(F.bit_or(F.expr("shiftleft(1L, number)")).alias("asked"))
+    )
+    hits = (
+        F.when((F.bit_get("asked", F.lit(n)) == 1) & matches(F.lit(text), SEARCHED_TEXTS), text)
+        for n, text in enumerate(patterns)
+    )
     return (
-        salted_join(distinct, searches, ["cell"], hot=large_cells, spread_by=texts)
-        .where(matches(F.col("pattern"), texts))
+        salted_join(texts, asked, ["cell"], hot=large_cells, spread_by=SEARCHED_TEXTS)
+        .withColumn("pattern", F.explode(F.array_compact(F.array(*hits))))
         .groupBy("cell", "pattern")
         .agg(F.sum("count").alias("found"))
     )

@@ -11,7 +11,7 @@ from chartmill.plans import relations
 from chartmill.plans.export import ARTISTS_FILE, TRACKS_FILE
 from chartmill.plans.marts import fact_rows
 from chartmill.sources import csv_files
-from chartmill.sources.csv_files import ARTISTS_CSV, TRACKS_CSV
+from chartmill.sources.csv_files import ARTISTS_CSV, TRACKS_CSV, CsvFormat
 from chartmill.sources.scratch import checkpointed, new_folder
 from chartmill.sources.tables import read_table
 from chartmill.sources.warehouse import Warehouse
@@ -105,18 +105,15 @@ def selection_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's track files as typed rows, with old and missing columns resolved per file."""
-    path = f"{_land_files(spark, data_dir, TRACKS_FILE)}/{TRACKS_FILE}"
-    rows = csv_files.read_by_header(spark, path, TRACKS_CSV)
-    return rows.select(csv_files.landed_file_id().alias("file_id"), *TRACKS_CSV.layout)
+    return _landed_records(spark, data_dir, TRACKS_FILE, TRACKS_CSV).drop("absent_columns")
 
 
 def filter_artists(
     spark: SparkSession, data_dir: str, selection: Selection = US_MARKET
 ) -> DataFrame:
     """The dashboard's artist files as typed rows, kept to one market."""
-    path = f"{_land_files(spark, data_dir, ARTISTS_FILE)}/{ARTISTS_FILE}"
-    rows = selection.artists(csv_files.read_by_header(spark, path, ARTISTS_CSV))
-    return rows.select(csv_files.landed_file_id().alias("file_id"), *ARTISTS_CSV.layout)
+    rows = _landed_records(spark, data_dir, ARTISTS_FILE, ARTISTS_CSV)
+    return selection.artists(rows).drop("absent_columns")
 
 
 def dashboard_page(
@@ -128,6 +125,13 @@ def dashboard_page(
         return checkpointed(dashboard.page(selection))
 
 
+def dashboard_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the CSV files offer: filter choices, the track list's columns and the header names."""
+    folder = _land_files(spark, data_dir, TRACKS_FILE, ARTISTS_FILE)
+    with Dashboard.from_files(spark, folder) as dashboard:
+        return dashboard.controls()
+
+
 def dashboard_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a held fact table shows before and after the newest load replaces the earlier ones."""
     raw_tracks = read_table(spark, data_dir, "raw_tracks")
@@ -149,8 +153,15 @@ def _fact(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING)
     return selection.tracks(fact_rows(read_table(spark, data_dir, "raw_tracks")))
 
 
-def _land_files(spark: SparkSession, data_dir: str, *names: str) -> str:
+def _land_files(spark: SparkSession, data_dir: str, *names: str, with_ids: bool = False) -> str:
     bodies, folder = read_table(spark, data_dir, "dashboard_files"), new_folder(spark, "dashboard")
     for name in names:
-        csv_files.land_bodies(bodies.where(F.col("file_name") == name), f"{folder}/{name}")
+        named = bodies.where(F.col("file_name") == name)
+        csv_files.land_bodies(named, f"{folder}/{name}", with_ids)
     return folder
+
+
+def _landed_records(spark: SparkSession, data_dir: str, name: str, form: CsvFormat) -> DataFrame:
+    path = f"{_land_files(spark, data_dir, name, with_ids=True)}/{name}"
+    rows = csv_files.records_of(csv_files.read_by_header(spark, path, form))
+    return rows.select(csv_files.landed_file_id().alias("file_id"), *form.layout, "absent_columns")

@@ -1,24 +1,33 @@
-"""Holds the dashboard's data on the executors between queries, and reloads it on request."""
+"""Holds the dashboard's data between queries, and reloads it on request."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.dashboard import filters, panels
+from chartmill.dashboard import controls, filters, panels
 from chartmill.dashboard.filters import EVERYTHING, Selection
 from chartmill.plans import relations
 from chartmill.plans.export import ARTISTS_FILE, TRACKS_FILE
-from chartmill.sources.csv_files import ARTISTS_CSV, TRACKS_CSV, read_by_header
+from chartmill.sources import csv_files
+from chartmill.sources.csv_files import ARTISTS_CSV, TRACKS_CSV, CsvFormat, records_of
 from chartmill.sources.warehouse import Relation, Warehouse
 
 
 class HeldRows:
-    """Rows that stay cached until released; a context manager that releases them on exit."""
+    """Rows that are held until released; a context manager that releases them on exit.
 
-    def __init__(self, read: Callable[[], DataFrame]):
-        self._read = read
-        self.rows = read().persist()
+    They are cached, unless `read` already makes a copy of its own.
+    """
+
+    def __init__(self, read: Callable[[], DataFrame], cache: bool = True):
+        self._read = (lambda: read().persist()) if cache else read
+        self.rows = self._read()
+
+    @classmethod
+    def of_files(cls, spark: SparkSession, path: str, form: CsvFormat) -> "HeldRows":
+        """Hold one parsed copy of some CSV files."""
+        return cls(lambda: csv_files.load_by_header(spark, path, form), cache=False)
 
     @classmethod
     def of_table(cls, warehouse: Warehouse, table: Relation) -> "HeldRows":
@@ -33,7 +42,7 @@ class HeldRows:
     def reload(self) -> None:
         """Drop the held copy and hold what is stored now."""
         self.release()
-        self.rows = self._read().persist()
+        self.rows = self._read()
 
     def release(self) -> None:
         """Free the executors' memory."""
@@ -57,8 +66,8 @@ class Dashboard:
     def from_files(cls, spark: SparkSession, folder: str) -> "Dashboard":
         """Open `tracks.csv` and `artists.csv` in a folder; each is a file or a folder of files."""
         return cls(
-            HeldRows(lambda: read_by_header(spark, f"{folder}/{TRACKS_FILE}", TRACKS_CSV)),
-            HeldRows(lambda: read_by_header(spark, f"{folder}/{ARTISTS_FILE}", ARTISTS_CSV)),
+            HeldRows.of_files(spark, f"{folder}/{TRACKS_FILE}", TRACKS_CSV),
+            HeldRows.of_files(spark, f"{folder}/{ARTISTS_FILE}", ARTISTS_CSV),
         )
 
     @classmethod
@@ -70,20 +79,25 @@ class Dashboard:
         )
 
     def choices(self) -> DataFrame:
-        """The values that the three filters offer."""
-        return filters.filter_choices(self._tracks.rows)
+        """The values that the three filters offer, besides 'All'."""
+        return filters.filter_choices(records_of(self._tracks.rows))
+
+    def controls(self) -> DataFrame:
+        """For a dashboard opened from files: its choices, list columns and header names."""
+        return controls.file_controls(self._tracks.rows, self._artists.rows)
 
     def page(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The headline figures and all six charts under a selection."""
-        return panels.whole_page(selection.tracks(self._tracks.rows))
+        return panels.whole_page(selection.tracks(records_of(self._tracks.rows)))
 
     def tracks(self, selection: Selection = EVERYTHING, pattern: str | None = None) -> DataFrame:
-        """The track list under a selection and a search."""
-        return filters.track_list(filters.search(selection.tracks(self._tracks.rows), pattern))
+        """The track list under a selection and a search, without columns that no file has."""
+        rows = records_of(self._tracks.rows).drop(*controls.columns_in_no_file(self._tracks.rows))
+        return filters.track_list(filters.search(selection.tracks(rows), pattern))
 
     def artists(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The artists of the selection's market."""
-        return selection.artists(self._artists.rows).select(*ARTISTS_CSV.layout)
+        return selection.artists(records_of(self._artists.rows)).select(*ARTISTS_CSV.layout)
 
     def reload(self) -> None:
         """Show what is stored now."""

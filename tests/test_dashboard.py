@@ -4,16 +4,16 @@ from pathlib import Path
 
 import pytest
 
-from chartmill.dashboard import filters, panels
+from chartmill.dashboard import filters, panels, precompute
 from chartmill.dashboard.filters import Selection
 from chartmill.dashboard.serving import Dashboard, HeldRows
 from chartmill.plans import relations
-from chartmill.schemas import ARTIST_SUMMARY, TRACK_FACT
+from chartmill.schemas import ARTIST_SUMMARY, DASHBOARD_SELECTIONS, TRACK_FACT
 from chartmill.sources import csv_files
 from chartmill.sources.csv_files import TRACKS_CSV
 from chartmill.sources.warehouse import Warehouse
 from tests.builders import NOON, frame
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, final_plan, settings
 
 
 def fact(spark, **columns):
@@ -116,6 +116,7 @@ def test_the_dashboard_holds_its_files_until_it_is_reloaded(spark, folder):
         dashboard.reload()
         assert titles(dashboard.tracks(us)) == ["New"]
         assert_same_rows(dashboard.choices(), [("chart_market", "us", 1)])
+        assert dashboard.tracks().columns == ["track_name", "chart_market"]
 
 
 def test_the_dashboard_can_read_the_marts_directly(spark, warehouse):
@@ -150,7 +151,38 @@ def test_an_unreadable_file_gives_a_clear_message(spark, folder):
     # Corrupted on purpose: the name promises compression.
     Path(folder, "tracks.csv.gz").write_text("track_name\nAlpha\n")
     with pytest.raises(OSError, match="Could not load the dashboard data"):
-        csv_files.read_by_header(spark, folder, TRACKS_CSV)
+        csv_files.load_by_header(spark, folder, TRACKS_CSV)
+
+
+def test_a_stray_quote_is_an_error_and_not_a_loss_of_records(spark, folder):
+    Path(folder, "tracks.csv").write_text('track_name\n12" single\nBeta\n')
+    with pytest.raises(OSError, match="Could not load the dashboard data"):
+        csv_files.load_by_header(spark, folder, TRACKS_CSV)
+
+
+def test_far_columns_and_quoted_line_ends_are_read_though_a_file_is_split(spark, folder):
+    wide = "," * 300
+    records = [f'{wide}{number},"ends\r"\r\n{wide}x,"a\n\nb"\n\r\n' for number in range(20)]
+    Path(folder, "tracks.csv").write_bytes("".join([wide, "track_id,name\r\n", *records]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 933}):
+        rows = csv_files.records_of(csv_files.read_by_header(spark, folder, TRACKS_CSV))
+        expected = [(str(number), "ends\r") for number in range(20)] + [("x", "a\n\nb")] * 20
+        assert_same_rows(rows.select("track_id", "track_name"), expected)
+
+
+def test_searches_are_answered_in_several_passes_with_patterns_compiled_once(spark, monkeypatch):
+    plans, one_pass = [], precompute._found_in_one_pass
+
+    def watched(*arguments):
+        plans.append(final_plan(found := one_pass(*arguments)))
+        return found
+
+    monkeypatch.setattr(precompute, "_found_in_one_pass", watched)
+    asked = [{"selection_id": number, "search_text": f"^t{number}$"} for number in range(70)]
+    rows = fact(spark, track_name=["T3", "t3", "T63", "T69"])
+    answers = precompute.answer_selections(rows, frame(spark, DASHBOARD_SELECTIONS, asked))
+    assert_same_rows(answers, [(n, 4, {3: 2, 63: 1, 69: 1}.get(n, 0)) for n in range(70)])
+    assert len(plans) == 2 and all("(?iu)^t" in plan and "concat(" not in plan for plan in plans)
 
 
 def test_missing_files_give_a_clear_message(spark, folder):
