@@ -11,15 +11,18 @@ from chartmill.schemas import FEED_ENTRIES, MARKET_WEEK, ddl
 from chartmill.sources.feeds import (
     DOCUMENT_IDS,
     REJECTED_DOCUMENTS,
-    document_entries,
+    VALID,
     parse_documents,
     rejected_documents,
 )
 from chartmill.sources.partitioned import PartitionedTable
-from chartmill.sources.scratch import cached, written
+from chartmill.sources.scratch import written
 
 log = logging.getLogger(__name__)
 
+ENTRY, REJECTED = "entry", "rejected"
+SET_ASIDE = "%d chart documents were set aside in %s"
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -37,12 +40,25 @@ def validate_documents(documents: DataFrame, folder: str) -> Ingested:
 
 
 def store_entries(documents: DataFrame, folder: str) -> Ingested:
-    """Write the valid documents' entries to `<folder>/entries`, by snapshot date and market."""
-    table = PartitionedTable(documents.sparkSession, f"{folder}/entries", FEED_ENTRIES, MARKET_WEEK)
-    with cached(parse_documents(documents)) as parsed:
-        table.replace_partitions(document_entries(parsed), regroup=False)
-        rejected = _set_aside(parsed, folder)
-    return Ingested(table.read(), rejected)
+    """Store the valid documents' entries and the other documents, by snapshot date and market.
+
+    Both go to `<folder>/parsed` in one pass, divided by `kind`, so nothing has to be cached.
+    """
+    layout = {**FEED_ENTRIES, **REJECTED_DOCUMENTS, "kind": "string"}
+    spark, valid = documents.sparkSession, F.col("status") == VALID
+    table = PartitionedTable(spark, f"{folder}/parsed", layout, ["kind", *MARKET_WEEK])
+    rows = (
+        parse_documents(documents)
+        .select("*", F.posexplode_outer("tracks").alias("position", "track"))
+        .where(~valid | F.col("position").isNotNull())
+        .select("*", "track.*", F.col("position").cast("bigint").alias("entry_pos"))
+        .withColumns({"reason": F.col("status"), "kind": F.when(valid, ENTRY).otherwise(REJECTED)})
+    )
+    table.replace_partitions(rows, regroup=False)
+    rejected = table.read([REJECTED]).select(*REJECTED_DOCUMENTS)
+    if REJECTED in table.partitions():
+        log.warning(SET_ASIDE, rejected.count(), f"{table.path}/kind={REJECTED}")
+    return Ingested(table.read([ENTRY]).select(*FEED_ENTRIES), rejected)
 
 
 def _set_aside(parsed: DataFrame, folder: str) -> DataFrame:
@@ -50,5 +66,5 @@ def _set_aside(parsed: DataFrame, folder: str) -> DataFrame:
     rejected = rejected_documents(parsed).observe(tally, F.count("*").alias("documents"))
     rejected.write.mode("overwrite").parquet(path)
     if tally.get["documents"]:
-        log.warning("%d chart documents were set aside in %s", tally.get["documents"], path)
+        log.warning(SET_ASIDE, tally.get["documents"], path)
     return parsed.sparkSession.read.schema(ddl(REJECTED_DOCUMENTS)).parquet(path)

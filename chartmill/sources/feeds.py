@@ -27,8 +27,6 @@ ENTRY_SCHEMA = """STRUCT<
 DOCUMENT_IDS = pick(FEED_ENTRIES, "feed_id", "chart_id", "snapshot_date", "chart_market")
 REJECTED_DOCUMENTS = {**DOCUMENT_IDS, "reason": "string", "body": "string"}
 
-_END_MARK = "end of chart document"
-
 
 def with_entry_array(documents: DataFrame, element_type: str) -> DataFrame:
     """Add `is_json` (the body is one complete JSON object) and `entry`, its feed.entry array.
@@ -38,8 +36,10 @@ def with_entry_array(documents: DataFrame, element_type: str) -> DataFrame:
     # JSON lets an object repeat a key, and the last value counts; Spark would reject the body.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops after the first value. Parsing up to a mark behind the body exposes trailing junk.
-    marked = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END_MARK}"]')))
-    ends_at_mark = F.try_variant_get("json", "$[1]", "string").eqNullSafe(_END_MARK)
+    # The mark is the body's hash, which no junk can imitate.
+    mark = F.xxhash64("body").cast("string")
+    marked = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(', "'), mark, F.lit('"]')))
+    ends_at_mark = F.try_variant_get("json", "$[1]", "string").eqNullSafe(mark)
     is_json = ends_at_mark & F.col("body").rlike(r"\A\s*\{")
     entry = F.try_variant_get("json", "$[0].feed.entry", f"ARRAY<{element_type}>")
     return (
@@ -72,6 +72,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
             F.array_size("entry").alias("entries"),
             F.col("fetched_at").alias("extracted_at"),
             "landed_at",
+            "feed_url",
             F.when(valid, F.transform("entry", _track)).alias("tracks"),
             F.when(~valid, F.col("body")).alias("body"),
         )

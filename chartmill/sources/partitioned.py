@@ -21,7 +21,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table in folders by `partition_by`, whose first column holds dates or integers."""
+    """A table in folders by `partition_by`, whose first column holds dates, integers or words."""
 
     spark: SparkSession
     path: str

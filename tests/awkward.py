@@ -53,6 +53,8 @@ BAD_BODIES = [
     '{"feed": {"entry": [',
     '{"feed": {"entry": []}} junk',
     '{"feed": {"entry": []}}{}',
+    '{"feed": {"entry": []}}, "end of chart document"',
+    '{"feed": {"entry": []}}, "0"]',
     "{'feed': {'entry': []}}",
     '{"error": 404}',
     '{"feed": 3}',
@@ -219,15 +221,16 @@ def _dashboard_files(draw: random.Random) -> list[dict]:
     times = ["", "2026-03-08 02:30:00", "2025-07-01 10:00:00.25", "2025-02-30 00:00:00", "2025"]
     texts = {"chart_market": RAW_MARKETS, "market": RAW_MARKETS, "artist_name": ARTISTS}
     texts |= {"track_genre": GENRES, "release_category": ["new_release", "recent", None]}
-    rows = []
+    titles, rows = [*TITLES, "ends\r", "\r"], []
     for file_id in range(24):
         name, layout = draw.choice((("tracks.csv", TRACK_FACT), ("artists.csv", ARTIST_SUMMARY)))
         extra = ["genre", "market", "name", "artist", "Price", "odd,\nname"]
         header = [column for column in dict.fromkeys([*layout, *extra]) if draw.random() < 0.8]
         header += [f"unused{index}" for index in range(draw.choice((0, 0, 0, 40)))]
         draw.shuffle(header)
+        header = [*(f"lead{index}" for index in range(27)), "", *header] if file_id < 4 else header
         pools = [
-            {"string": texts.get(column, TITLES), "timestamp_ntz": times}.get(
+            {"string": texts.get(column, titles), "timestamp_ntz": times}.get(
                 layout.get(column, "string"), numbers
             )
             for column in header
