@@ -22,7 +22,7 @@ def plain_name(name: Column) -> Column:
 
     Scripts without an entry in `PLAIN_LETTERS` stay as they are. It calls Python once per value.
     """
-    text = F.regexp_replace(F.lower(unicode_form(name, "NFKD")), r"[̀-ͯ]", "")
+    text = F.regexp_replace(F.lower(unicode_form(name, "NFKD")), r"[\u0300-\u036f]", "")
     spellings = dict(pair.split("=") for pair in PLAIN_LETTERS.split())
     single = {letter: plain for letter, plain in spellings.items() if len(plain) == 1}
     text = F.translate(text, "".join(single), "".join(single.values()))

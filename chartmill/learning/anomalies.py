@@ -1,7 +1,8 @@
 """Flags what departs from a chart's own behaviour, as a sign of a faulty feed or of manipulation.
 
 Each chart's usual value and spread of every metric are learned from its median and quartiles,
-which the anomalies themselves cannot pull along as they would a mean.
+which the anomalies themselves cannot pull along as they would a mean. A young chart borrows from
+what is usual for all charts, so that every observation is scored.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,8 @@ from chartmill.sources.scratch import written
 
 # The customary limit for scores based on medians (Iglewicz and Hoaglin, 1993).
 ALARM_SCORE = 3.5
-LEAST_OBSERVATIONS = 6
+# From this many observations on, a series is judged by its own history alone.
+ENOUGH_OBSERVATIONS = 6
 
 # How far a normal distribution's quartiles lie from its median, in standard deviations.
 NORMAL_QUARTILE = 0.6745
@@ -52,23 +54,23 @@ def observations(entries: DataFrame) -> DataFrame:
 
 
 def learn_behaviour(measured: DataFrame) -> DataFrame:
-    """The `expected` value of each series seen often enough, and its spread `below` and `above`."""
-    low, median, high = (F.col("quartiles")[index] for index in range(3))
-    # Quartiles of few values often lie close by chance, so a short history counts as wider.
-    scale = (1 + 2 / F.sqrt("observations")) / NORMAL_QUARTILE
-    return (
-        measured.groupBy(*SERIES)
-        .agg(
-            F.percentile_approx("observed", [0.25, 0.5, 0.75], 1_000).alias("quartiles"),
-            F.count("*").alias("observations"),
-        )
-        .where(F.col("observations") >= LEAST_OBSERVATIONS)
-        .select(
-            *SERIES,
-            median.alias("expected"),
-            ((median - low) * scale).alias("below"),
-            ((high - median) * scale).alias("above"),
-        )
+    """The `expected` value of each series, and its spread `below` and `above`.
+
+    A short series is blended with the pool of all charts, and is the wider the more they disagree.
+    """
+    kind, own, pool = ["metric", "zone"], F.col("own"), F.col("pool")
+    pooled = written(measured.groupBy(*kind).agg(_usual().alias("pool")))
+    series = measured.groupBy(*SERIES).agg(_usual().alias("own"), F.count("*").alias("count"))
+    trust = F.least(F.lit(1.0), (F.col("count") - 1) / (ENOUGH_OBSERVATIONS - 1))
+    doubt = F.sqrt(trust * (1 - trust)) * F.abs(own["expected"] - pool["expected"])
+
+    def blended(name: str) -> Column:
+        return trust * own[name] + (1 - trust) * pool[name]
+
+    return salted_join(series, pooled, kind, spread_by=["chart_id"]).select(
+        *SERIES,
+        blended("expected").alias("expected"),
+        *((blended(side) + doubt).alias(side) for side in ("below", "above")),
     )
 
 
@@ -84,6 +86,19 @@ def departures(measured: DataFrame, behaviour: DataFrame, alarm_score: float) ->
     )
 
 
+def _usual() -> Column:
+    """Aggregate: a group's median as `expected`, and its spread `below` and `above`."""
+    quartiles = F.percentile_approx("observed", [0.25, 0.5, 0.75], 1_000)
+    low, median, high = (quartiles[index] for index in range(3))
+    # Quartiles of few values often lie close by chance, so a short history counts as wider.
+    scale = (1 + 2 / F.sqrt(F.count("*"))) / NORMAL_QUARTILE
+    return F.struct(
+        median.alias("expected"),
+        ((median - low) * scale).alias("below"),
+        ((high - median) * scale).alias("above"),
+    )
+
+
 def _metric(name: str, observed: Column, noise: Column | float, zone: Column | int = 0) -> Column:
     return F.struct(
         F.lit(name).alias("metric"),

@@ -1,10 +1,11 @@
 """Decides which names are one artist, across markets, spellings, scripts and joint credits.
 
-1. A credit is split into performers if it features a guest, or if one of them also appears in
-   another credit. So a band such as "Salt, Smoke & Rain" stays whole.
+1. Guests are split off a credit. An act that remains is split further only if one of its pieces
+   also appears in another act. So a band such as "Salt, Smoke & Rain" stays whole.
 2. Performers with the same plain name are one artist.
-3. Plain names that sound alike, up to one slip, are one artist if they also share a track title.
-   Likeness alone is not enough, because many different artists are a letter apart.
+3. Plain names are one artist if they have the same digits, sound alike up to a slip that is small
+   for their length, and share titles that few others have. Likeness alone is not enough, because
+   many different artists are a letter apart.
 
 Names are compared by grouping on keys and linking each group to its lowest name, never in pairs.
 """
@@ -20,7 +21,12 @@ from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.sources.scratch import written
 
 FEATURING = r"(?i) (?:feat\.?|ft\.?|featuring) "
-SEPARATORS = f"{FEATURING}| & |, "
+PARTNERS = " & |, "
+
+# The largest share of a name's letters that may differ.
+MOST_SLIPS = 0.2
+# A shared title counts 1 if no third name has it, a half if one does, and so on.
+LEAST_EVIDENCE = 0.5
 
 
 def resolve_artists(raw_tracks: DataFrame, raw_artists: DataFrame) -> DataFrame:
@@ -64,53 +70,71 @@ def resolve_artists(raw_tracks: DataFrame, raw_artists: DataFrame) -> DataFrame:
 
 
 def _performers(credits: DataFrame) -> DataFrame:
-    """Each credit's performers with their `plain` names: its pieces, or else itself as one act."""
-    whole = single_spaced(F.col("artist_name"))
+    """Each credit's performers with their `plain` names."""
+    whole, act = single_spaced(F.col("artist_name")), F.col("act")
+    billed = written(
+        credits.withColumn("acts", performers(whole, FEATURING))
+        .withColumn("has_guest", F.size("acts") > 1)
+        .select("artist_name", "row_count", "has_guest", F.explode("acts").alias("act"))
+    )
     readings = written(
-        credits.where(whole != "")
-        .withColumn("pieces", performers(whole, SEPARATORS))
+        billed.select("act")
+        .distinct()
+        .withColumn("pieces", performers(act, PARTNERS))
         .withColumn("pieces", F.when(F.size("pieces") > 1, F.col("pieces")).otherwise(F.array()))
-        .select("*", F.posexplode(F.array_prepend("pieces", whole)).alias("index", "performer"))
-        .select(
-            "artist_name",
-            "row_count",
-            "performer",
-            plain_name(F.col("performer")).alias("plain"),
-            (F.col("index") > 0).alias("is_joint"),
-            (whole.rlike(FEATURING) & (F.size("pieces") > 1)).alias("has_guest"),
-        )
+        .select("act", F.posexplode(F.array_prepend("pieces", act)).alias("index", "performer"))
+        .withColumns({"plain": plain_name(F.col("performer")), "is_piece": F.col("index") > 0})
     )
-    wholes = readings.where("NOT is_joint").select("artist_name", F.col("plain").alias("credit"))
+    wholes = readings.where("NOT is_piece").select("act", F.col("plain").alias("plain_act"))
     seen_apart = (
-        readings.join(wholes, "artist_name")
+        readings.join(wholes, "act")
         .groupBy("plain")
-        .agg(F.count_distinct("credit").alias("credits"))
-        .where(F.col("credits") > 1)
+        .agg(F.count_distinct("plain_act").alias("acts"))
+        .where(F.col("acts") > 1)
+    )
+    joint = salted_join(readings.where("is_piece"), seen_apart, ["plain"], "left_semi")
+    split = joint.select("act", F.lit(True).alias("split")).distinct()
+    chosen = readings.join(split, "act", "left").where("is_piece = (split IS NOT NULL)")
+    return (
+        salted_join(billed, chosen, ["act"], spread_by=["artist_name"])
+        .withColumn("is_joint", F.col("has_guest") | F.col("is_piece"))
+        .select("artist_name", "row_count", "performer", "plain", "is_joint")
+        .distinct()
     )
-    joint = salted_join(readings.where("is_joint"), seen_apart, ["plain"], "left_semi")
-    split = joint.select("artist_name", F.lit(True).alias("split")).distinct()
-    chosen = F.col("is_joint") == (F.col("split").isNotNull() | F.col("has_guest"))
-    return readings.join(split, "artist_name", "left").where(chosen).drop("split", "has_guest")
 
 
 def _alike_with_shared_title(names: DataFrame, mentions: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Edges between plain names. Titles are looked up only for names that resemble another."""
-    slips = written(
-        names.select(F.col("node").alias("plain"), sound_of(F.col("node")).alias("sound")).select(
-            "plain", F.explode(one_slip_hashes(F.col("sound"))).alias("slip")
-        )
-    )
-    shared = slips.groupBy("slip").count().where(F.col("count") > 1)
-    alike = salted_join(slips, shared, ["slip"], "left_semi")
-    suspects = salted_join(mentions.select("artist_name", "plain"), alike, ["plain"])
-
+    """Edges between plain names that step 3 takes for one artist."""
     title = non_empty(single_spaced(F.lower("track_name"))).alias("title")
     titles = tracks.select("artist_name", title).dropna().distinct()
     prolific = HotKeys(mentions, ["artist_name"], weight="row_count")
-    evidence = written(
-        salted_join(titles, suspects, ["artist_name"], hot=prolific, spread_by=["title"])
-        .select("slip", "title", F.col("plain").alias("src"))
+    credited = salted_join(titles, mentions, ["artist_name"], hot=prolific, spread_by=["title"])
+    held = written(credited.select(F.col("plain").alias("src"), "title").distinct())
+    holders = held.groupBy("title").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+
+    suspects = salted_join(held, _shared_slips(names), ["src"], spread_by=["title"])
+    clues = written(salted_join(suspects, holders, ["title"], hot=HotKeys(held, ["title"])))
+    lowest = clues.groupBy("slip", "title").agg(F.min("src").alias("dst"))
+    one, other = (sound_of(F.col(end)) for end in ("src", "dst"))
+    return (
+        salted_join(clues, lowest, ["slip", "title"])
+        .where(F.col("src") != F.col("dst"))
+        .select("src", "dst", "title", "holders")
         .distinct()
+        .groupBy("src", "dst")
+        .agg(F.sum(1 / (F.col("holders") - 1)).alias("evidence"))
+        .where(F.round("evidence", 9) >= LEAST_EVIDENCE)
+        .where(F.levenshtein(one, other) <= MOST_SLIPS * F.greatest(F.length(one), F.length(other)))
     )
-    lowest = evidence.groupBy("slip", "title").agg(F.min("src").alias("dst"))
-    return salted_join(evidence, lowest, ["slip", "title"])
+
+
+def _shared_slips(names: DataFrame) -> DataFrame:
+    """Each name `src` with the keys that it shares with names one slip away and of equal digits."""
+    digits = F.regexp_replace("src", r"\P{N}+", "")
+    slips = written(
+        names.select(F.col("node").alias("src"), sound_of(F.col("node")).alias("sound"))
+        .select("src", F.explode(one_slip_hashes(F.col("sound"))).alias("slip"))
+        .withColumn("slip", F.xxhash64("slip", digits))
+    )
+    shared = slips.groupBy("slip").count().where(F.col("count") > 1)
+    return salted_join(slips, shared, ["slip"], "left_semi")

@@ -1,4 +1,7 @@
-"""The models, trained and applied on a folder of input tables. Held-out scores are logged."""
+"""The models, trained and applied on a folder of input tables.
+
+`scoring.report_of` gives the held-out score, or the segments' centres, that a result carries.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

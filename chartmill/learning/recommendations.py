@@ -41,7 +41,7 @@ def recommend_tracks(entries: DataFrame, k: int = SUGGESTIONS) -> Scored:
     listed = written(
         entries.where(F.col("snapshot_date") < newest)
         .groupBy(*LISTING)
-        .agg(F.pow(WEEKLY_DECAY, weeks_ago).alias("weight"))
+        .agg(weeks_ago.alias("weeks_ago"))
     )
     charts = written(listed.groupBy("chart_id").agg(F.count("*").alias("listed")))
     outcomes = entries.where(F.col("snapshot_date") == newest).select(*LISTING).distinct()
@@ -78,29 +78,43 @@ def _scores(listed: DataFrame, charts: DataFrame, k: int) -> DataFrame:
     sizes = circles.groupBy("circle").agg(F.count("*").alias("charts"))
     large_charts = HotKeys(charts, ["chart_id"], weight="listed")
     large_circles = HotKeys(circles, ["circle"], weight="listed")
-    # Decimal sums do not depend on their order, so equal tracks tie exactly.
+    # Listings are counted by age and weighed in a fixed order, so equal tracks tie exactly.
+    weight = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("weeks_ago", "count")), asc=False),
+        F.lit(0.0),
+        lambda total, age: total + age["count"] * F.pow(WEEKLY_DECAY, age["weeks_ago"]),
+    )
     weights = (
         salted_join(listed, circles, ["chart_id"], hot=large_charts)
+        .groupBy("circle", "track_id", "weeks_ago")
+        .count()
         .groupBy("circle", "track_id")
-        .agg(F.sum(F.col("weight").cast("decimal(8, 7)")).cast("double").alias("weight"))
+        .agg(weight.alias("weight"))
     )
     score = (F.col("weight") / (F.col("charts") + SMOOTHING_CHARTS)).alias("score")
     sized = salted_join(weights, sizes, ["circle"], hot=large_circles)
     rankings = number_in_order(sized.select("circle", "track_id", score), ["circle"], _best_first())
 
-    reach, start = F.col("listed") + k, F.col("start")
-    end = F.least(start + PLACES_PER_BLOCK - 1, reach)
-    places = (
-        circles.withColumn("start", F.explode(F.sequence(F.lit(1), reach, F.lit(PLACES_PER_BLOCK))))
-        .repartition("chart_id", "circle", "start")
-        .withColumn("place", F.explode(F.sequence(start, end)))
-    )
+    # Every chart reads the first places of the circle of all charts, which makes those keys hot.
+    slot, readers = ["circle", "place"], circles.groupBy("circle", "listed").count()
+    crowded = HotKeys(_places_read(readers, k), slot, weight="count")
     return (
-        salted_join(places, rankings, ["circle", "place"], spread_by=["chart_id"])
+        salted_join(_places_read(circles, k), rankings, slot, hot=crowded, spread_by=["chart_id"])
         .groupBy(*LISTING)
         .agg(F.max("score").alias("score"))
         .join(listed, LISTING, "left")
-        .where(F.col("weight").isNull())
+        .where(F.col("weeks_ago").isNull())
+    )
+
+
+def _places_read(readers: DataFrame, k: int) -> DataFrame:
+    """Each row once per `place` up to `listed` + `k`, with long ranges spread over tasks."""
+    reach, start = F.col("listed") + k, F.col("start")
+    end = F.least(start + PLACES_PER_BLOCK - 1, reach)
+    return (
+        readers.withColumn("start", F.explode(F.sequence(F.lit(1), reach, F.lit(PLACES_PER_BLOCK))))
+        .repartition(*readers.columns, "start")
+        .withColumn("place", F.explode(F.sequence(start, end)))
     )
 
 

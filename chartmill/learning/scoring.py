@@ -1,12 +1,15 @@
 """The result of a model together with how well it did."""
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
+REPORT_KEY = "model_report"
+
 
 @dataclass(frozen=True)
 class Score:
@@ -28,6 +31,16 @@ class Scored:
 
 
 def reported(rows: DataFrame, score: Score) -> Scored:
-    """Log the score, and hand it back with the rows."""
+    """Log the score, and hand it back beside the rows and as their report."""
     log.info("%s", score)
-    return Scored(rows, score)
+    return Scored(with_report(rows, asdict(score)), score)
+
+
+def with_report(rows: DataFrame, report: dict | list) -> DataFrame:
+    """Attach a report to the rows' schema, with which it is also written to Parquet."""
+    return rows.withMetadata(rows.columns[0], {REPORT_KEY: json.dumps(report)})
+
+
+def report_of(rows: DataFrame) -> dict | list:
+    """The held-out score, or the segments' centres, that a model's result carries."""
+    return json.loads(rows.schema[0].metadata[REPORT_KEY])

@@ -9,6 +9,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.learning.scoring import with_report
 from chartmill.schemas import ARTIST_KEY
 from chartmill.sources.scratch import written
 
@@ -57,6 +58,6 @@ def segment_artists(fact: DataFrame, segments: int = SEGMENTS, seed: int = 0) ->
         labelled = Pipeline(stages=steps).fit(features).transform(features)
     means = (F.avg(name).alias(name) for name in FEATURES)
     centres = labelled.groupBy("segment").agg(F.count("*").alias("artists"), *means)
-    for centre in centres.orderBy("segment").take(segments):
-        log.info("%s", centre)
-    return Segmentation(labelled.select(*ARTIST_KEY, "segment"), centres)
+    report = [centre.asDict() for centre in centres.orderBy("segment").take(segments)]
+    log.info("Segment centres: %s", report)
+    return Segmentation(with_report(labelled.select(*ARTIST_KEY, "segment"), report), centres)

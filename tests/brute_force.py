@@ -8,13 +8,16 @@ import csv
 import io
 import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from difflib import SequenceMatcher
 from itertools import combinations
 
 import numpy as np
 
 from chartmill.catalogue import statement
+from chartmill.dashboard.filters import FILTER_COLUMNS, LIST_COLUMNS
 from chartmill.schemas import ARTIST_SUMMARY, TRACK_FACT
 from tests.support import assert_same_rows
 
@@ -277,6 +280,33 @@ def artist_entity_resolution(rows, db):
         assert of_spelling.setdefault(key, artists[name]) == artists[name]
     assert len({row[:2] for row in rows}) == len(rows)
     assert len({row[2:4] for row in rows}) == len({row.artist_key for row in rows})
+    for row in rows:
+        one, other = (_latin_letters(name) for name in (row.performer, row.canonical_name))
+        assert not (one and other) or SequenceMatcher(None, one, other).ratio() >= 0.6, row
+
+
+def dashboard_controls(rows, db):
+    holders = defaultdict(set)
+    for file_id, _, record in _csv_records(db, "tracks.csv", TRACK_FACT, OLD_HEADERS):
+        for name in FILTER_COLUMNS:
+            holders[name, record[name]].add(file_id)
+    for file_id, file_name, body in db.sql("FROM dashboard_files").fetchall():
+        header = next(csv.reader(io.StringIO(body, newline="")), [])
+        for name in header:
+            holders[file_name.replace("s.csv", "_header"), name].add(file_id)
+        for name in LIST_COLUMNS if file_name == "tracks.csv" else ():
+            if name in header or OLD_HEADERS.get(name) in header:
+                holders["list_column", name].add(file_id)
+    expected = []
+    for control in {control for control, _ in holders}:
+        items = [item for own, item in holders if own == control and item]
+        items.sort(key=LIST_COLUMNS.index if control == "list_column" else None)
+        expected += [(control, n, x, len(holders[control, x])) for n, x in enumerate(items, 1)]
+    assert_same_rows(rows, expected)
+
+
+def _latin_letters(name):
+    return re.sub("^the |[^a-z0-9]", "", unicodedata.normalize("NFKD", name).lower())
 
 
 def _csv_records(db, file_name, layout, old_headers):

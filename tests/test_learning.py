@@ -1,12 +1,15 @@
 """That models never see what they are scored on, and that planted cases are found."""
 
 import random
+from dataclasses import asdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartmill.analytics.charts import chart_ranks, newest_week
 from chartmill.learning import anomalies, genres, identities, outlook, recommendations, segments
+from chartmill.learning.scoring import report_of
 from chartmill.plans.marts import fact_rows
 from chartmill.sources.tables import read_table
 from tests.builders import entries, fetch, raw, raw_artists, raw_tracks, week
@@ -123,6 +126,69 @@ def test_planted_faults_are_flagged_and_nothing_else_is(spark):
     )
 
 
+def test_a_fault_in_a_young_chart_is_flagged_but_being_unlike_other_charts_is_not(spark):
+    tracks = [str(number) for number in range(50)]
+    regular = [fetch(number, tracks, week_number=number) for number in range(4)]
+    # This fetch is corrupted on purpose.
+    faulty = fetch(4, tracks[:2], week_number=4, artist_name=None, price=99.0)
+    small = [fetch(10 + number, "abcde", chart_id=2, week_number=number) for number in range(2)]
+    flagged = anomalies.find_anomalies(entries(spark, *regular, faulty, *small))
+    expected = [(4, "entries"), (4, "incomplete_share"), (4, "mean_price")]
+    assert_same_rows(flagged.select("feed_id", "metric"), expected)
+
+
+def test_listings_of_half_a_year_ago_still_carry_weight(spark):
+    old = [fetch(1, "z", chart_id=2, week_number=1), fetch(2, "y", chart_id=2)]
+    recent = [fetch(3, "a", week_number=25), fetch(4, "a", week_number=26)]
+    suggested = recommendations.recommend_tracks(entries(spark, *old, *recent)).rows
+    first, second = sorted(suggested.where("chart_id = 1").collect())
+    assert (first.track_id, second.track_id) == ("z", "y") and first.score > second.score > 0
+
+
+def test_a_result_carries_its_score_even_after_it_was_saved(spark, folder):
+    two_weeks = entries(spark, fetch(1, "ab"), fetch(2, "b", week_number=1))
+    scored = outlook.forecast_ranks(two_weeks)
+    scored.rows.write.parquet(f"{folder}/saved")
+    assert report_of(spark.read.parquet(f"{folder}/saved")) == asdict(scored.score)
+
+
+def resolved_keys(spark, tracks):
+    rows = raw_tracks(spark, *(raw(artist_name=name, track_name=title) for name, title in tracks))
+    resolved = identities.resolve_artists(rows, raw_artists(spark))
+    return dict(resolved.select("performer", "artist_key").collect())
+
+
+def test_short_numbered_and_commonly_titled_names_stay_apart_and_a_band_stays_whole(spark):
+    # All of these artists are made up.
+    tracks = [(name, "Intro") for name in ("Cara", "Mara", "Mark", "Belinda Oak", "Melinda Oak")]
+    tracks += [("Unit 4", "One"), ("Unit 5", "One"), ("王", "Two"), ("李", "Two")]
+    tracks += [("Salt, Smoke & Rain", "Three")]
+    keys = resolved_keys(spark, [*tracks, ("Salt, Smoke & Rain feat. Kit", "Four")])
+    assert keys.keys() == {"Kit", *(name for name, _ in tracks)}
+    assert len(set(keys.values())) == len(keys)
+
+
+def test_precision_and_recall_on_planted_identities(spark):
+    draw, tracks, truth = random.Random(0), [], {}
+
+    def mistyped(name):
+        place = draw.randrange(len(name))
+        return name[:place] + draw.choice(["", "z", "z" + name[place]]) + name[place + 1 :]
+
+    for artist in range(150):
+        name = "".join(draw.choice("bdfglmnprst") + draw.choice("aeiou") for _ in range(5))
+        variant, namesake = mistyped(name), name + "s"
+        truth |= {name: artist, variant: artist, namesake: -1 - artist}
+        tracks += [(name, f"hit {artist}"), (variant, f"HIT {artist}"), (namesake, f"own {artist}")]
+        tracks += [(name, "Intro"), (namesake, "Intro")]
+    keys = resolved_keys(spark, tracks)
+    found, wanted = (
+        {(one, other) for one, other in combinations(truth, 2) if labels[one] == labels[other]}
+        for labels in (keys, truth)
+    )
+    assert len(found & wanted) >= 0.99 * len(found) and len(found & wanted) >= 0.95 * len(wanted)
+
+
 def test_names_resolve_to_their_artists(spark):
     # All of these artists are made up.
     tracks = [("Zoé Møller", "One")] * 3 + [("Aleksandr Rybin", "Two")] * 3
