@@ -9,23 +9,24 @@ from chartmill.functions.tracks import best_rank
 from chartmill.operators.cooccurrence import top_partners
 from chartmill.operators.ordering import top_per_group
 from chartmill.operators.skew import salted_join
-from chartmill.plans.load import CHART_SIZE
 from chartmill.plans.staging import clean_artists
 from chartmill.schemas import ARTIST_KEY, CHART_WEEK
 from chartmill.sources.scratch import written
 
 CO_CHARTING_PLACES = 5
+FIRST_PLACE_POINTS = 1_000
 GENRE_TAGS = 3
 TAG_SEPARATOR = " | "
 
 
-def popularity(entries: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
+def popularity(entries: DataFrame) -> DataFrame:
     """Each artist's standing in a market, with the genres that they chart in most.
 
-    An artist's best place on a chart earns `points` each week: `chart_size` for the first and 1
-    for the last. `popularity` puts them on a log scale, from 0 to the market leader's 100.
+    An artist's best rank on a chart earns `points` each week: `FIRST_PLACE_POINTS` divided by the
+    rank and rounded up, so that every position counts. `popularity` puts them on a log scale, from
+    0 to the market leader's 100.
     """
-    taken = clean_artists(entries).where(F.col("entry_pos") < chart_size)
+    taken = clean_artists(entries)
     standings = written(
         taken.groupBy(*ARTIST_KEY, *CHART_WEEK)
         .agg(best_rank().alias("chart_rank"))
@@ -33,7 +34,7 @@ def popularity(entries: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
         .agg(
             F.count("*").alias("chart_weeks"),
             F.min("chart_rank").alias("best_rank"),
-            F.sum(chart_size + 1 - F.col("chart_rank")).alias("points"),
+            F.sum(F.ceil(FIRST_PLACE_POINTS / F.col("chart_rank"))).alias("points"),
         )
     )
     leaders = written(standings.groupBy("chart_market").agg(F.max("points").alias("most_points")))

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.text import non_empty, performers
 from chartmill.operators import graph
+from chartmill.operators.sizes import shuffle_partitions
 from chartmill.operators.skew import salted_join
 from chartmill.sources.scratch import written
 
+PERFORMERS_PER_BLOCK = 200
+
 
 def line_ups(tracks: DataFrame) -> DataFrame:
     """The `performers` of each distinct credit, stored so that no credit is split twice."""
@@ -16,10 +19,25 @@ def line_ups(tracks: DataFrame) -> DataFrame:
 
 
 def credit_links(credits: DataFrame) -> DataFrame:
-    """The links, in both directions, between the few performers in each row of `line_ups`."""
-    ends = credits.withColumn("src", F.explode("performers"))
-    pairs = ends.select("src", F.explode("performers").alias("dst"))
-    return written(pairs.where(F.col("src") != F.col("dst")).distinct())
+    """The links, in both directions, between the performers in each row of `line_ups`."""
+    return written(performer_pairs(credits).distinct())
+
+
+def performer_pairs(credits: DataFrame) -> DataFrame:
+    """Each credit's ordered pairs. A long line-up is paired block by block, in many tasks."""
+    size = PERFORMERS_PER_BLOCK
+    is_long, tasks = F.size("performers") > size, shuffle_partitions(credits.sparkSession)
+    starts = F.explode(F.sequence(F.lit(1), F.size("performers"), F.lit(size)))
+    block_pairs = (
+        credits.where(is_long)
+        .withColumn("one", starts)
+        .repartition(tasks, "one", "performers")
+        .withColumn("other", starts)
+        .select(*(F.slice("performers", F.col(start), size) for start in ("one", "other")))
+    )
+    blocks = credits.where(~is_long).select("performers", "performers").union(block_pairs)
+    ends = blocks.toDF("ones", "others").select(F.explode("ones").alias("src"), "others")
+    return ends.select("src", F.explode("others").alias("dst")).where(F.col("src") != F.col("dst"))
 
 
 def performer_circles(tracks: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.analytics import artists, charts, markets, networks, sketches
+from chartmill.analytics import artists, charts, markets, networks, prices, sketches
 from chartmill.sources.scratch import new_folder
 from chartmill.sources.tables import read_table
 
@@ -17,6 +17,11 @@ def chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.weekly_movement(_entries(spark, data_dir))
 
 
+def price_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tracks moved after a price cut, against tracks from the same rank whose price held."""
+    return prices.price_cut_effect(_entries(spark, data_dir))
+
+
 def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's unbroken runs of charting weeks in each market."""
     return charts.track_runs(_entries(spark, data_dir))

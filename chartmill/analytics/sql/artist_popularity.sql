@@ -2,11 +2,11 @@
 WITH taken AS (
     SELECT DISTINCT feed_id, entry_pos, chart_id, snapshot_date, chart_market,
            trim(artist_name, ' ') AS artist_name, trim(genre, ' ') AS genre
-    FROM chart_entries WHERE artist_name IS NOT NULL AND entry_pos < 50
+    FROM chart_entries WHERE artist_name IS NOT NULL
 ),
 standings AS (
     SELECT artist_name, chart_market, count(*) AS chart_weeks, min(pos) + 1 AS best_rank,
-           sum(50 - pos)::BIGINT AS points
+           sum((1000 + pos) // (pos + 1))::BIGINT AS points
     FROM (SELECT artist_name, chart_market, chart_id, snapshot_date, min(entry_pos) AS pos
           FROM taken GROUP BY ALL)
     GROUP BY ALL

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import union_all
-from chartmill.operators.sizes import rows_per_task
+from chartmill.operators.sizes import rows_per_task, shuffle_partitions
 from chartmill.operators.skew import HotKeys, salted_join
-from chartmill.sources.scratch import written
+from chartmill.sources.scratch import cached, written, written_and_counted
 
 HOPS_PER_PRUNING = 8
 PAGERANK_STEPS_PER_CHECK = 6
@@ -99,8 +99,6 @@ def hop_distances(links: DataFrame, start: DataFrame) -> DataFrame:
     levels = [written(start.select("node", F.lit(0).alias("hops"), no_node.alias("via")))]
     settled = []
     for hops in count(1):
-        if levels[-1].isEmpty():
-            return union_all([*settled, *levels])
         if len(levels) == HOPS_PER_PRUNING + 2:
             settled.append(written(union_all(levels[:-2])))
             links = written(_links_from(links, settled[-1], "left_anti", hubs))
@@ -113,7 +111,10 @@ def hop_distances(links: DataFrame, start: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
         )
-        levels.append(written(nearest.where(F.col("hops") == hops)))
+        frontier, size = written_and_counted(nearest.where(F.col("hops") == hops))
+        if not size:
+            return union_all([*settled, *levels])
+        levels.append(frontier)
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -123,20 +124,29 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     which proves each score to be within `tolerance` of the solution, relatively. Chebyshev
     acceleration (Golub and Varga, 1961) applies to undirected graphs and saves two steps in three.
     """
-    hubs = HotKeys(links, ["src"])
     state = written(degrees(links).withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)}))
+    pieces = HotKeys(state, ["node"], weight="degree").pieces(["src"])
     # A loop on each node carries its own state along, so that a step reads the state only once.
     routes = links.unionByName(state.select(F.col("node").alias("src"), F.col("node").alias("dst")))
+    salted = routes.withColumn("salt", F.pmod(F.hash("dst"), pieces))
+    # The routes are dealt out once and kept, so that only the scores move in each step.
+    with cached(salted.repartition(shuffle_partitions(links.sparkSession), "src", "salt")) as held:
+        return _converged(held, state, pieces, damping, tolerance)
+
 
+def _converged(
+    routes: DataFrame, state: DataFrame, pieces: Column, damping: float, tolerance: float
+) -> DataFrame:
     def own(column: str) -> Column:
         return F.max(F.when(F.col("src") == F.col("dst"), F.col(column)))
 
     inflow = F.sum(F.when(F.col("src") != F.col("dst"), F.col("score") / F.col("degree")))
     plain = (1 - damping) + damping * inflow
-    boost = 1.0
+    boost, salts = 1.0, F.explode(F.sequence(F.lit(0), pieces - 1))
     for step in count(1):
+        senders = state.withColumnRenamed("node", "src").withColumn("salt", salts)
         state = (
-            salted_join(routes, state.withColumnRenamed("node", "src"), ["src"], hot=hubs)
+            routes.join(senders.hint("shuffle_hash"), ["src", "salt"])
             .groupBy(F.col("dst").alias("node"))
             .agg(
                 own("degree").alias("degree"),

@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chartmill.sources import files
 
@@ -70,6 +71,12 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def written_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The result of `written`, and its number of rows, counted on the way."""
+    tally = Observation()
+    return written(rows.observe(tally, F.count("*").alias("rows"))), tally.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while a block runs several actions on them.
