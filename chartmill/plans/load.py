@@ -83,12 +83,14 @@ def load_week(
     run_time: datetime,
     week: date | None = None,
     chart_size: int = CHART_SIZE,
+    per_market: bool = False,
 ) -> LoadReport:
     """Load a week, by default the newest, and add the outcome to the load log.
 
     If any chart's last document is invalid the week is refused and the raw tables stay as they are.
+    With `per_market` a track is kept for every market that lists it, not only for the first.
     """
-    spark = warehouse.spark
+    spark, key = warehouse.spark, ("track_id", "chart_market") if per_market else ("track_id",)
     week = week or max(landed_weeks(spark, landing), default=None)
     with cached(last_documents(parse_documents(read_landed(spark, landing, week)))) as batch:
         documents, invalid = batch.agg(F.count("*"), F.count_if(F.col("status") != VALID)).first()
@@ -96,7 +98,7 @@ def load_week(
             entries = document_entries(batch, chart_size)
             warehouse.replace_tables(
                 {
-                    relations.RAW_TRACKS: first_seen_tracks(entries, run_time),
+                    relations.RAW_TRACKS: first_seen_tracks(entries, run_time, key),
                     relations.RAW_ARTISTS: first_seen_artists(entries, run_time),
                 }
             )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.tracks import release_age, release_category
-from chartmill.operators.frames import null_safe_join
 from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.plans.staging import staged_tracks
 from chartmill.schemas import ARTIST_KEY, ARTIST_SUMMARY, TRACK_FACT
@@ -49,16 +48,22 @@ def artist_summary(fact: DataFrame) -> DataFrame:
     """
     artist = [*ARTIST_KEY, F.col("artist_genre").alias("genre")]
     category = F.col("release_category")
-    # With both distinct counts in one aggregation, Spark would triple the fact and, because of the
-    # text minimum, sort all of it. Apart, the tracks are counted without a sort.
-    tracks = fact.groupBy(*artist).agg(F.count_distinct("track_id").alias("total_tracks_charted"))
-    others = fact.groupBy(*artist).agg(
-        F.count_distinct("track_genre").alias("genre_diversity"),
-        F.avg("price").alias("avg_track_price"),
-        F.min("release_date").alias("earliest_release"),
-        F.max("release_date").alias("latest_release"),
+    # Reducing first keeps the two distinct counts, for which Spark triples its input, off the fact.
+    # As a key, the release date needs no minimum of text here, for which Spark would sort.
+    per_track = fact.groupBy(*artist, "track_id", "track_genre", "release_date").agg(
+        F.sum("price").alias("prices"),
+        F.count("price").alias("priced"),
         F.count_if(category == "new_release").alias("new_release_count"),
         F.count_if(category == "catalogue").alias("catalogue_count"),
         F.max("loaded_at").alias("last_seen_at"),
     )
-    return null_safe_join(others, tracks, [*ARTIST_KEY, "genre"]).select(*ARTIST_SUMMARY)
+    summary = per_track.groupBy(*ARTIST_KEY, "genre").agg(
+        F.count_distinct("track_id").alias("total_tracks_charted"),
+        F.count_distinct("track_genre").alias("genre_diversity"),
+        F.try_divide(F.sum("prices"), F.sum("priced")).alias("avg_track_price"),
+        F.min("release_date").alias("earliest_release"),
+        F.max("release_date").alias("latest_release"),
+        *(F.sum(name).alias(name) for name in ("new_release_count", "catalogue_count")),
+        F.max("last_seen_at").alias("last_seen_at"),
+    )
+    return summary.select(*ARTIST_SUMMARY)

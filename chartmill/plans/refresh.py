@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartmill.functions.times import moment
 from chartmill.plans import models, relations
 from chartmill.plans.load import REFUSED, load_week
-from chartmill.quality.checks import DECLARED_CHECKS, Check, run_checks
+from chartmill.quality.checks import DECLARED_CHECKS, Rule, run_checks
 from chartmill.sources.tables import literal_rows
 from chartmill.sources.warehouse import Warehouse
 
@@ -30,9 +30,10 @@ def refresh(
     warehouse: Warehouse,
     landing: str,
     run_time: datetime,
-    checks: Sequence[Check] = DECLARED_CHECKS,
+    checks: Sequence[Rule] = DECLARED_CHECKS,
     stop_after: str | None = None,
     retry_delay_seconds: float = 0,
+    per_market: bool = False,
 ) -> str:
     """Run or resume the weekly run that `run_time` names, and say how it ended.
 
@@ -51,7 +52,7 @@ def refresh(
         return PUBLISHED
 
     work = {
-        "load": lambda: load_week(warehouse, landing, run_time).status,
+        "load": lambda: load_week(warehouse, landing, run_time, per_market=per_market).status,
         "fact": lambda: publish(*models.FACT_MODELS),
         "artists": lambda: publish(models.DIM_ARTISTS, *models.STARTER_MODELS),
         "checks": lambda: PASSED if run_checks(warehouse, checks).passed else FAILED,

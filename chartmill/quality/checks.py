@@ -24,6 +24,7 @@ Models = Mapping[str, DataFrame]
 NOT_NULL = "not_null"
 ACCEPTED_VALUES = "accepted_values"
 UNIQUE = "unique"
+RELATIONSHIP = "relationship"
 
 CHECK_ID = {"model": "string", "column_name": "string", "check_name": "string"}
 
@@ -69,6 +70,8 @@ class Relationship:
     key: tuple[str, ...]
 
 
+Rule = Check | Relationship
+
 CHART_CHECKS = (
     *not_null("stg_tracks", "track_id", "track_name", "artist_name", "chart_market"),
     *accepted_values("stg_tracks", chart_market=HOME_MARKETS, price_tier=PRICE_TIERS),
@@ -103,11 +106,15 @@ class CheckRun:
     passed: bool
 
 
-def run_checks(warehouse: Warehouse, checks: Sequence[Check] = DECLARED_CHECKS) -> CheckRun:
+def run_checks(warehouse: Warehouse, checks: Sequence[Rule] = DECLARED_CHECKS) -> CheckRun:
     """Check the published models and store the report. The models stay whatever the verdict."""
-    checked = {check.model for check in checks}
+    references = [rule for rule in checks if isinstance(rule, Relationship)]
+    columns = [rule for rule in checks if isinstance(rule, Check)]
+    checked = {check.model for check in columns}.union(*((r.child, r.parent) for r in references))
     frames = read_models(warehouse, (m for m in ALL_MODELS if m.relation.name in checked))
-    warehouse.replace_table(relations.CHECK_REPORT, check_report(frames, checks))
+    parts = [check_report(frames, columns)] if columns else []
+    parts += [relationship_report(frames, reference) for reference in references]
+    warehouse.replace_table(relations.CHECK_REPORT, union_all(parts))
     report = warehouse.read(relations.CHECK_REPORT)
     failed = report.where(~F.col("passed")).select(*CHECK_ID, "failures").take(len(checks))
     for failure in failed:
@@ -138,6 +145,18 @@ def check_report(models: Models, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def relationship_report(models: Models, relationship: Relationship) -> DataFrame:
+    """A row like those of `check_report`, whose `failures` counts the keys without a parent."""
+    found = orphans(models, [relationship])
+    return _report_row(found, relationship.child, relationship.key, RELATIONSHIP)
+
+
+def unique_key_report(models: Models, model: str, key: Sequence[str]) -> DataFrame:
+    """A row like those of `check_report`, whose `failures` counts the keys that are repeated."""
+    repeated = models[model].groupBy(*key).count().where(F.col("count") > 1)
+    return _report_row(repeated, model, key, UNIQUE)
+
+
 def null_violations(models: Models, checks: Sequence[Check], show: Sequence[str]) -> DataFrame:
     """One row per model row and checked column that is null in it, with the columns in `show`."""
     suspects = _suspects(models, [check for check in checks if check.kind == NOT_NULL], show)
@@ -176,6 +195,13 @@ def orphans(models: Models, relationships: Sequence[Relationship]) -> DataFrame:
     return union_all(map(unmatched, relationships))
 
 
+def _report_row(violations: DataFrame, model: str, key: Sequence[str], kind: str) -> DataFrame:
+    values = (model, ",".join(key), kind)
+    names = (F.lit(value).alias(name) for name, value in zip(CHECK_ID, values))
+    failures = F.count("*")
+    return violations.agg(*names, failures.alias("failures"), (failures == 0).alias("passed"))
+
+
 def _value_counts(models: Models, checks: Sequence[Check]) -> DataFrame:
     suspects = _suspects(models, checks)
     return suspects.groupBy(*CHECK_ID, "value").agg(F.count("*").alias("row_count"))

@@ -55,8 +55,8 @@ def missed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charts to fetch again before each landed week can be loaded whole, and why."""
-    sources = read_table(spark, data_dir, "chart_sources")
-    return supply.charts_to_refetch(sources, read_table(spark, data_dir, "chart_feeds"))
+    tables = ("chart_sources", "chart_feeds", "chart_entries")
+    return supply.charts_to_refetch(*(read_table(spark, data_dir, name) for name in tables))
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +84,6 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _chart_models(spark: SparkSession, data_dir: str) -> checks.Models:
-    """The four chart models as unstored plans, so that a check computes only what it reads."""
-    tracks = staging.staged_tracks(read_table(spark, data_dir, "raw_tracks"))
-    artists = staging.staged_artists(read_table(spark, data_dir, "raw_artists"))
-    fact = marts.track_fact(tracks, artists)
-    return {
-        "stg_tracks": tracks,
-        "stg_artists": artists,
-        "fct_track_performance": fact,
-        "dim_artists": marts.artist_summary(fact),
-    }
+    """The four chart models, published once so that no check builds a mart again."""
+    warehouse = modelled_warehouse(spark, data_dir, models.CHART_MODELS)
+    return models.read_models(warehouse, models.CHART_MODELS)

@@ -62,29 +62,35 @@ def entry_key_drift(documents: DataFrame) -> DataFrame:
     )
 
 
-def charts_to_refetch(sources: DataFrame, documents: DataFrame) -> DataFrame:
+def charts_to_refetch(
+    sources: DataFrame, documents: DataFrame, archived: DataFrame | None = None
+) -> DataFrame:
     """For each week that has documents, the charts whose last one is invalid or that have none.
 
-    An invalid one gets its whole week refused, so it is listed even if its chart is not due; it
-    then has no `feed_url`.
+    An invalid one gets its whole week refused, so it is listed even if its chart is not due, with
+    the address that it came from. A chart week in the `archived` entries needs no document.
     """
-    last_status = F.max(F.struct("extracted_at", "feed_id", "status"))["status"]
+    last = F.max(F.struct("extracted_at", "feed_id", "status", "feed_url"))
     verdicts = written(
         parse_documents(over_idle_cores(documents))
         .groupBy(*CHART_WEEK)
-        .agg(last_status.alias("reason"), F.count("*").alias("attempts"))
+        .agg(last.alias("last"), F.count("*").alias("attempts"))
     )
     due = (
         sources.withColumn("weeks", verdicts.agg(F.collect_set("snapshot_date")).scalar())
         .withColumn("snapshot_date", F.explode("weeks"))
         .where(F.col("snapshot_date") >= F.col("listed_on"))
     )
-    return (
-        due.join(verdicts, list(CHART_WEEK), "full")
-        .fillna({"reason": NOT_FETCHED, "attempts": 0})
-        .where(F.col("reason") != VALID)
-        .select(*CHART_WEEK, "feed_url", "reason", "attempts")
+    wanting = due.join(verdicts, list(CHART_WEEK), "full").select(
+        *CHART_WEEK,
+        F.coalesce("feed_url", "last.feed_url").alias("feed_url"),
+        F.coalesce("last.status", F.lit(NOT_FETCHED)).alias("reason"),
+        F.coalesce("attempts", F.lit(0)).alias("attempts"),
     )
+    if archived is not None:
+        stored = archived.select(*CHART_WEEK, F.lit(NOT_FETCHED).alias("reason")).distinct()
+        wanting = wanting.join(stored, stored.columns, "left_anti").select(*wanting.columns)
+    return wanting.where(F.col("reason") != VALID)
 
 
 def fetch_delays(entries: DataFrame) -> DataFrame:

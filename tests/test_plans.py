@@ -3,11 +3,15 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartmill import catalogue
+from chartmill.analytics.networks import line_ups, performer_pairs
+from chartmill.plans.marts import artist_summary
 from chartmill.sources import files, scratch
 from chartmill.sources.feeds import document_entries, parse_documents
 from chartmill.sources.tables import read_table
+from tests.builders import raw, raw_tracks
 from tests.support import final_plan, settings
 
 QUERIES = catalogue.all_queries()
@@ -40,6 +44,25 @@ def test_all_levels_of_the_estimates_share_one_scan(plan_of):
     assert plan_of("approx_distinct_kpis").count("FileScan") == 1
 
 
+@pytest.mark.parametrize(("name", "scans"), [("check_not_null", 4), ("check_relationships", 4)])
+def test_checks_scan_each_model_once_even_without_broadcasts(spark, plan_of, name, scans):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert plan_of(name).count("FileScan") <= scans
+
+
+def test_the_artist_summary_scans_the_fact_once_and_joins_nothing(spark, sample_dir):
+    plan = final_plan(artist_summary(QUERIES["fct_track_performance"](spark, sample_dir)))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_the_pairs_of_an_endless_credit_are_made_by_many_tasks(spark):
+    credit = " & ".join(map(str, range(2000)))
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        pairs = performer_pairs(line_ups(raw_tracks(spark, raw(artist_name=credit))))
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 * 1999 and max(sizes) <= sum(sizes) * 0.3
+
+
 def test_flattening_parses_each_body_once_and_shuffles_nothing(spark, sample_dir):
     entries = document_entries(parse_documents(read_table(spark, sample_dir, "chart_feeds")))
     plan = final_plan(entries)
