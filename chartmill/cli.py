@@ -13,7 +13,7 @@ from chartmill import catalogue, commands
 from chartmill.dashboard.filters import ALL
 from chartmill.functions.times import utc_now
 from chartmill.plans.refresh import STAGES
-from chartmill.quality.checks import CHART_CHECKS, DECLARED_CHECKS
+from chartmill.quality.checks import CHART_CHECKS, DECLARED_CHECKS, DECLARED_RELATIONSHIPS
 from chartmill.session import build_session
 from chartmill.sources.scratch import disposable_scratch
 from chartmill.sources.warehouse import NotBuilt
@@ -21,20 +21,22 @@ from chartmill.streaming.jobs import JOBS
 
 # Each command's function and the options that it takes.
 COMMANDS = {
-    "fetch": (commands.fetch, "--sources --landing --week --only-failed"),
+    "fetch": (commands.fetch, "--sources --landing --week --only-failed --archived"),
     "land": (commands.land, "--documents --format --landing"),
-    "load": (commands.load, "--landing --warehouse --prefix --run-time --week"),
+    "load": (commands.load, "--landing --warehouse --prefix --run-time --week --per-market"),
     "models": (commands.models, "--warehouse --prefix"),
-    "checks": (commands.checks, "--warehouse --prefix --skip-starters"),
+    "checks": (commands.checks, "--warehouse --prefix --skip-starters --references"),
     "refresh": (
         commands.weekly_run,
-        "--landing --warehouse --prefix --run-time --stop-after --retry-delay --skip-starters",
+        "--landing --warehouse --prefix --run-time --stop-after --retry-delay --skip-starters "
+        "--references --per-market",
     ),
     "export": (commands.export, "--warehouse --prefix --to"),
     "dashboard": (commands.dashboard, "--files --market --genre --category --search --rows"),
     "history": (commands.history, "--warehouse --prefix --to"),
     "archive": (commands.archive, "--landing --to --week"),
     "backfill": (commands.backfill, "--entries --to --first-week --last-week"),
+    "chart-history": (commands.chart_history, "--entries --landing --to"),
     "stream": (commands.stream, "job --source --to --batch-files --save"),
     "query": (commands.query, "name --data --save --rows"),
 }
@@ -84,7 +86,7 @@ def _options() -> dict[str, dict]:
         "job": {"choices": list(JOBS), "metavar": "JOB", "help": "one of %(choices)s"},
         "--sources": path("Parquet table of the charts to fetch"),
         "--documents": path("the documents to land"),
-        "--entries": path("Parquet table of chart entries, such as the archive"),
+        "--entries": path("the archive, or a plain Parquet table of chart entries"),
         "--landing": path("folder of landed chart documents"),
         "--warehouse": path("folder under which the tables are stored"),
         "--data": path("folder of input tables"),
@@ -126,6 +128,17 @@ def _options() -> dict[str, dict]:
             "default": DECLARED_CHECKS,
             "help": "leave out the checks of the starter models, one of which always fails",
         },
+        "--references": {
+            "action": "store_const",
+            "const": DECLARED_RELATIONSHIPS,
+            "default": (),
+            "help": "also check that every track's artist and market has a row in the artist model",
+        },
+        "--per-market": {
+            "action": "store_true",
+            "help": "keep a track for every market that lists it, not only for the first",
+        },
+        "--archived": {"metavar": "PATH", "help": "entries whose chart weeks need no new fetch"},
         "--market": {"default": ALL, "help": "keep one market"},
         "--genre": {"default": ALL, "help": "keep one track genre"},
         "--category": {"default": ALL, "help": "keep one release category"},

@@ -6,12 +6,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill import catalogue
+from chartmill.dashboard.controls import as_menus
 from chartmill.dashboard.filters import Selection
 from chartmill.dashboard.panels import in_reading_order
 from chartmill.dashboard.serving import Dashboard
 from chartmill.functions.times import utc_now
 from chartmill.incremental.archive import EntryArchive, backfill_weekly_fact
 from chartmill.incremental.artists import ArtistTable
+from chartmill.incremental.charts import refresh_chart_history
 from chartmill.incremental.history import GenreHistory
 from chartmill.incremental.tracks import CurrentTracks
 from chartmill.plans import relations
@@ -42,8 +44,9 @@ def fetch(spark: SparkSession, options: Namespace) -> None:
     sources, today = spark.read.parquet(options.sources), utc_now().date()
     week = options.week or today - timedelta(today.isoweekday() % 7)
     if options.only_failed:
-        failed = charts_to_refetch(sources, read_landed(spark, options.landing, week))
-        sources = sources.join(failed, "chart_id", "left_semi")
+        archived = _entries(spark, options.archived) if options.archived else None
+        failed = charts_to_refetch(sources, read_landed(spark, options.landing, week), archived)
+        sources = failed.withColumnRenamed("snapshot_date", "listed_on")
     land_documents(fetch_charts(sources, week), options.landing)
 
 
@@ -58,7 +61,8 @@ def land(spark: SparkSession, options: Namespace) -> None:
 
 def load(spark: SparkSession, options: Namespace) -> int:
     """Replace the raw tables with one week's landed documents."""
-    report = load_week(_warehouse(spark, options), options.landing, options.run_time, options.week)
+    what = (options.landing, options.run_time, options.week)
+    report = load_week(_warehouse(spark, options), *what, per_market=options.per_market)
     print(f"{report.status}: {report.track_rows} raw tracks, {report.artist_rows} raw artists")
     return LOAD_REFUSED if report.status == REFUSED else SUCCESS
 
@@ -72,8 +76,9 @@ def models(spark: SparkSession, options: Namespace) -> None:
 
 def checks(spark: SparkSession, options: Namespace) -> int:
     """Run the declared checks on the published models."""
-    run = run_checks(_warehouse(spark, options), options.checks)
-    _show(run.report.orderBy("passed", *CHECK_ID), len(options.checks))
+    rules = (*options.checks, *options.references)
+    run = run_checks(_warehouse(spark, options), rules)
+    _show(run.report.orderBy("passed", *CHECK_ID), len(rules))
     return SUCCESS if run.passed else CHECKS_FAILED
 
 
@@ -83,9 +88,10 @@ def weekly_run(spark: SparkSession, options: Namespace) -> int:
         _warehouse(spark, options),
         options.landing,
         options.run_time,
-        checks=options.checks,
+        checks=(*options.checks, *options.references),
         stop_after=options.stop_after,
         retry_delay_seconds=options.retry_delay,
+        per_market=options.per_market,
     )
     print(f"{status}: run {options.run_time.isoformat()}")
     return {FAILED: CHECKS_FAILED, REFUSED: LOAD_REFUSED}.get(status, SUCCESS)
@@ -97,10 +103,11 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Show the dashboard's figures and track list from exported CSV files."""
+    """Show the dashboard's filter choices, figures and track list from exported CSV files."""
     selection = Selection(options.market, options.genre, options.category)
     with Dashboard.from_files(spark, options.files) as opened:
         tracks = opened.tracks(selection, options.search)
+        _show(as_menus(opened.choices()), PAGE_LINES)
         _show(in_reading_order(opened.page(selection)), PAGE_LINES)
         _show(tracks, options.rows)
 
@@ -126,6 +133,13 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     backfill_weekly_fact(entries, options.to, options.first_week, options.last_week)
 
 
+def chart_history(spark: SparkSession, options: Namespace) -> int:
+    """Fold landed documents and corrections into marts with chart metrics, and check those."""
+    marts = refresh_chart_history(_entries(spark, options.entries), options.landing, options.to)
+    _show(marts.report, PAGE_LINES)
+    return SUCCESS if marts.passed else CHECKS_FAILED
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on all that has arrived since its last run."""
     sizes = {"maxFilesPerTrigger": str(options.batch_files)} if options.batch_files else {}

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.times import moment
-from chartmill.incremental import archive, history
+from chartmill.incremental import archive, charts, history
 from chartmill.incremental.artists import ArtistTable
 from chartmill.incremental.loads import each_load, newest_load
 from chartmill.incremental.tracks import CurrentTracks
+from chartmill.sources.landing import land_documents
 from chartmill.sources.scratch import new_folder
 from chartmill.sources.tables import read_table
 
@@ -28,6 +29,14 @@ def entries_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("loaded_at")
 
 
+def chart_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly fact with chart metrics, built from the archive and updated from the documents."""
+    landing, archived = new_folder(spark, "landing"), read_table(spark, data_dir, "chart_entries")
+    land_documents(read_table(spark, data_dir, "chart_feeds"), landing)
+    marts = charts.refresh_chart_history(archived, landing, new_folder(spark, "chart-history"))
+    return marts.fact_with_artists()
+
+
 def track_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per track, after merging load by load and replaying the newest load."""
     loads = list(each_load(read_table(spark, data_dir, "raw_tracks")))

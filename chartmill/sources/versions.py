@@ -1,6 +1,6 @@
 """Versions of a table alternate between two folders, so the last one serves during a rebuild."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.sources import files
 
@@ -23,3 +23,15 @@ def newest(spark: SparkSession, table: str) -> int:
 def publish(spark: SparkSession, table: str, version: int) -> None:
     """Mark a version as complete, from which moment readers take it."""
     files.make_marker(spark, f"{slot(table, version)}/{VERSION_MARK}{version}")
+
+
+def replace(table: str, rows: DataFrame) -> None:
+    """Store and publish the rows as the table's next version."""
+    version = newest(rows.sparkSession, table) + 1
+    rows.write.mode("overwrite").parquet(slot(table, version))
+    publish(rows.sparkSession, table, version)
+
+
+def read(spark: SparkSession, table: str) -> DataFrame:
+    """The rows that `replace` last stored."""
+    return spark.read.parquet(slot(table, newest(spark, table)))

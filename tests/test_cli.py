@@ -10,6 +10,7 @@ from chartmill.commands import CHECKS_FAILED, ERROR, LOAD_REFUSED, SUCCESS
 from chartmill.incremental.artists import ArtistTable
 from chartmill.incremental.history import GenreHistory
 from chartmill.incremental.tracks import CurrentTracks
+from chartmill.plans import relations
 from chartmill.schemas import CHART_SOURCES
 from chartmill.sources.fetch import fetch_charts
 from chartmill.sources.landing import land_documents, read_landed
@@ -18,7 +19,9 @@ from chartmill.sources.tables import table_path
 from tests.builders import (
     document,
     documents,
+    entries,
     feed_entry,
+    fetch,
     frame,
     raw,
     raw_artists,
@@ -57,6 +60,7 @@ def test_each_job_runs_alone_and_reports_through_its_exit_code(
     capsys.readouterr()
     assert main(["dashboard", "--files", folder, "--search", "^bet", "--rows", "1"]) == SUCCESS
     shown = capsys.readouterr().out
+    assert shown.index(" All|") < shown.index(" us|") < shown.index("row_count")
     assert shown.index("row_count") < shown.index("top_artists")
     assert "Beta" in shown and "Alpha" not in shown and "only showing" not in shown
 
@@ -90,16 +94,52 @@ def test_the_weekly_fact_is_backfilled_from_the_archive(spark, folder, landing):
 def test_only_the_charts_without_a_valid_document_are_fetched_again(
     spark, folder, landing, monkeypatch
 ):
-    listed = [(chart, "us", f"https://charts.example/us/{chart}", week(0)) for chart in (1, 2, 3)]
+    listed = [(chart, "us", f"https://charts.example/us/{chart}", week(0)) for chart in range(1, 5)]
     frame(spark, CHART_SOURCES, listed).write.parquet(f"{folder}/sources")
-    land_documents(documents(spark, document(1, []), document(2, "<html>", chart_id=2)), landing)
-    pages = {url: "fetched again" for _, _, url, _ in listed}
+    invalid = [document(chart, "<html>", chart_id=chart) for chart in (2, 9)]
+    land_documents(documents(spark, document(1, []), *invalid), landing)
+    archived = entries(spark, fetch(1, "a", chart_id=2), fetch(2, "a", chart_id=4))
+    archived.write.parquet(f"{folder}/entries")
+    pages = {f"https://charts.example/us/{chart}": "fetched again" for chart in range(10)}
     monkeypatch.setattr(commands, "fetch_charts", partial(fetch_charts, get=pages.get))
 
     paths = ["--sources", f"{folder}/sources", "--landing", landing]
+    paths += ["--archived", f"{folder}/entries"]
     assert main(["fetch", *paths, "--week", str(week(0)), "--only-failed"]) == SUCCESS
     again = read_landed(spark, landing).where("body = 'fetched again'")
-    assert_same_rows(again.select("chart_id"), [(2,), (3,)])
+    assert_same_rows(again.select("chart_id"), [(2,), (3,), (9,)])
+
+
+def test_a_run_can_keep_every_market_and_check_references(spark, landing, tables, warehouse):
+    both = [document(n, [feed_entry("1")], market, n) for n, market in enumerate(["us", "gb"])]
+    land_documents(documents(spark, *both), landing)
+    options = ["--per-market", "--references", "--skip-starters"]
+    assert main(["refresh", "--landing", landing, *tables, *options]) == SUCCESS
+    assert warehouse.read(relations.TRACK_FACT).count() == 2
+
+    only_us = warehouse.read(relations.DIM_ARTISTS).where("chart_market = 'us'")
+    warehouse.replace_table(relations.DIM_ARTISTS, only_us)
+    assert main(["checks", *tables, *options[1:]]) == CHECKS_FAILED
+    failed = warehouse.read(relations.CHECK_REPORT).where("NOT passed").drop("column_name")
+    assert_same_rows(failed, [("fct_track_performance", "relationship", 1, False)])
+
+
+def test_a_correction_flows_into_later_weeks_of_the_chart_history_only(spark, folder, landing):
+    archived = entries(spark, *(fetch(number, "ba", week_number=number) for number in range(3)))
+    archived.write.parquet(f"{folder}/old")
+    paths = ["--entries", f"{folder}/old", "--landing", landing, "--to", f"{folder}/marts"]
+    land_documents(documents(spark, document(8, "", week_number=2, minute=1)), landing)
+    assert main(["chart-history", *paths]) == SUCCESS
+    fact = f"{folder}/marts/weekly_fact"
+    untouched = data_files(f"{fact}/snapshot_date={week(0)}")
+
+    correction = document(9, [feed_entry("a")], week_number=1, minute=1)
+    land_documents(documents(spark, correction), landing)
+    assert main(["chart-history", *paths]) == SUCCESS
+    assert untouched and untouched < data_files(fact)
+    last = spark.read.parquet(f"{fact}/snapshot_date={week(2)}")
+    metrics = last.select("track_id", "best_rank", "previous_rank", "peak_rank", "weeks_charted")
+    assert_same_rows(metrics, [("a", 2, 1, 1, 3), ("b", 1, None, 1, 2)])
 
 
 @pytest.mark.parametrize("job", ["track-fact", "track-artist-join"])
