@@ -61,7 +61,9 @@ def learn_behaviour(measured: DataFrame) -> DataFrame:
     kind, own, pool = ["metric", "zone"], F.col("own"), F.col("pool")
     pooled = written(measured.groupBy(*kind).agg(_usual().alias("pool")))
     series = measured.groupBy(*SERIES).agg(_usual().alias("own"), F.count("*").alias("count"))
-    trust = F.least(F.lit(1.0), (F.col("count") - 1) / (ENOUGH_OBSERVATIONS - 1))
+    # The pool's spread includes the differences between charts, so its share has to fall fast.
+    lacking = F.greatest(F.lit(0), ENOUGH_OBSERVATIONS - F.col("count")) / (ENOUGH_OBSERVATIONS - 1)
+    trust = 1 - lacking * lacking
     doubt = F.sqrt(trust * (1 - trust)) * F.abs(own["expected"] - pool["expected"])
 
     def blended(name: str) -> Column:
