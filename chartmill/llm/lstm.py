@@ -67,6 +67,8 @@ def fit(
     """Minimise cross-entropy with Adam, at a learning rate that falls to zero."""
     draw = np.random.default_rng(seed)
     model = Labeller.untrained(sequences[0].shape[1], draw)
+    # An input that no example has would keep its random weights, and be noise when it turns up.
+    model.embed[~np.any([one.any(axis=0) for one in sequences], axis=0)] = 0
     means, squares = ([np.zeros_like(weights) for weights in model] for _ in range(2))
     batches = list(_batches(sequences, TRAINING_CELLS))
     order = np.concatenate([draw.permutation(len(batches)) for _ in range(epochs)])

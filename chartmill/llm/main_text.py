@@ -24,7 +24,7 @@ BLOCKS_AT_ONCE = 20_000
 
 
 def train_labeller(
-    labelled: DataFrame, max_pages: int = 4000, epochs: int = 5, seed: int = 0
+    labelled: DataFrame, max_pages: int = 4000, epochs: int = 6, seed: int = 0
 ) -> lstm.Labeller:
     """Fit a labeller to rows of `html` and its main `text`, which has one block per line.
 

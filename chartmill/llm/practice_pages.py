@@ -24,6 +24,8 @@ LANDMARKS = {
     "related": "aside",
     "form": "form",
 }
+# The odds with which a site marks a part by its landmark, and failing that by a telling name.
+MARKUP_HABITS = ((1, 1), (1, 1), (1, 0), (0.5, 0.8), (0, 1), (0, 0), (0, 0))
 # Stock wording of the clutter on real pages.
 PHRASES = {
     "notice": ("We use cookies to improve your experience.", "Please enable JavaScript."),
@@ -50,7 +52,7 @@ class _Composer:
     def __init__(self, seed: str):
         self.draw = draw = random.Random(seed)
         self.main_text: list[str] = []
-        self.landmarks, self.names = draw.choice([(1, 1), (1, 1), (0.5, 0.8), (0, 1), (0, 0)])
+        self.landmarks, self.names = draw.choice(MARKUP_HABITS)
         self.paragraph_tag = draw.choices(["p", "div", "br"], [8, 1, 1])[0]
         self.paragraph_words = draw.choice([6, 25, 50, 50, 120])
         self.variety = draw.choice([0, 0.15, 0.4])
@@ -122,8 +124,13 @@ class _Composer:
         return _element(self.paragraph_tag, f"<b>{text}<br>" if self.chance(0.1) else text)
 
     def special(self) -> str:
-        def cells() -> str:
-            return _element("tr", self.several(lambda: self.main("td", self.words(1, 4)), 2, 3))
+        def cells(tag: str = "td") -> str:
+            return _element("tr", self.several(lambda: self.main(tag, self.words(1, 4)), 1, 3))
+
+        def table() -> str:
+            head, rows = self.some(lambda: cells("th")), self.several(cells, 1, 3)
+            grouped = _element("thead", head) + _element("tbody", rows)
+            return _element("table", grouped if self.chance(0.5) else head + rows)
 
         def items() -> str:
             return self.several(lambda: self.main("li", self.sentence(8)), 2, 5)
@@ -134,7 +141,9 @@ class _Composer:
             lambda: _element(self.draw.choice(["ul", "ol"]), items()),
             lambda: _element("blockquote", self.main("p", self.sentence(30))),
             lambda: _element("figure", self.main("figcaption", self.sentence(8))),
-            lambda: _element("table", self.several(cells, 1, 3)),
+            lambda: _element("div", self.paragraph()),
+            lambda: self.main("div", self.sentence(self.paragraph_words)),
+            table,
             lambda: _element("dl", self.main("dt", self.words()) + self.main("dd", self.words())),
         )
         return self.draw.choice(kinds)()
@@ -198,7 +207,7 @@ class _Composer:
             said = self.several(lambda: _element("p", self.sentence(length * self.wordiness)), 1, 2)
             return _element(tag, author + said + (self.link(1) if answerable else ""))
 
-        signed, linked, answerable = self.chance(0.7), self.chance(0.5), self.chance(0.4)
+        signed, linked, answerable = self.chance(0.5), self.chance(0.5), self.chance(0.3)
         length, tag = self.draw.choice([12, 40, 90]), self.draw.choice(["div", "li", "article"])
         tag += f" {self.name('comments')}" if self.chance(0.7 * self.names) else ""
         thread = self.several(comment, 1, self.draw.choice([1, 3, 9]))
@@ -229,7 +238,7 @@ class _Composer:
 
     def heading(self, kind: str) -> str:
         text = self.draw.choice(PHRASES[kind]) if self.chance(0.4) else self.words()
-        return _element(self.draw.choice(["h2", "h3", "h4"]), text) if self.chance(0.7) else ""
+        return _element(self.draw.choice(["h2", "h3", "h4"]), text) if self.chance(0.6) else ""
 
     def prose(self, kind: str, mean_words: int) -> str:
         stock, length = kind in PHRASES and self.chance(0.3), mean_words * self.wordiness
