@@ -1,7 +1,6 @@
 """Runs per-row Python over Arrow batches, with bounded memory however many rows come out."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,13 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 ROWS_AT_ONCE = 1024
-
-
-def in_batches(items: Iterable, size: int) -> Iterator[list]:
-    """The items in lists of `size`, of which the last may be shorter."""
-    remaining = iter(items)
-    while batch := list(islice(remaining, size)):
-        yield batch
+BYTES_AT_ONCE = 16 * 2**20
 
 
 def map_rows(
@@ -24,17 +17,28 @@ def map_rows(
     schema: str,
     batch_size: int = ROWS_AT_ONCE,
 ) -> DataFrame:
-    """Stream each partition through `transform`, which takes and yields rows as tuples."""
-    row_type = to_arrow_type(StructType.fromDDL(schema))
+    """Stream each partition through `transform`, which takes and yields rows as tuples.
 
-    def incoming(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for start in range(0, len(batch), ROWS_AT_ONCE):
-                columns = batch.slice(start, ROWS_AT_ONCE).columns
-                yield from zip(*(column.to_pylist() for column in columns))
+    Output is handed on every `batch_size` rows, and sooner if the rows that go in are long.
+    """
+    row_type = to_arrow_type(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_batches(transform(incoming(batches)), batch_size):
-            yield pa.RecordBatch.from_struct_array(pa.array(batch, row_type))
+        waiting, bytes_read = [], 0
+
+        def incoming() -> Iterator[tuple]:
+            nonlocal bytes_read
+            for batch in batches:
+                for start in range(0, len(batch), ROWS_AT_ONCE):
+                    some = batch.slice(start, ROWS_AT_ONCE)
+                    bytes_read += some.nbytes
+                    yield from zip(*(column.to_pylist() for column in some.columns))
+
+        for row in transform(incoming()):
+            waiting.append(row)
+            if len(waiting) >= batch_size or bytes_read >= BYTES_AT_ONCE:
+                yield pa.RecordBatch.from_struct_array(pa.array(waiting, row_type))
+                waiting, bytes_read = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(waiting, row_type))
 
     return rows.mapInArrow(run, schema)

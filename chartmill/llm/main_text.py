@@ -20,7 +20,8 @@ from chartmill.llm.html_blocks import VECTOR_SIZE, block_vectors, page_blocks
 from chartmill.llm.practice_pages import practice_pages
 
 PRACTICE_PAGES = 3000
-BLOCKS_AT_ONCE = 20_000
+# Pages are labelled together until there are this many of them, or of their characters.
+PAGES_AT_ONCE, CHARS_AT_ONCE = 1000, 4_000_000
 
 
 def train_labeller(
@@ -76,8 +77,8 @@ def extract_main_text(pages: DataFrame, labeller: lstm.Labeller) -> DataFrame:
         for page_id, url, html in rows:
             blocks = page_blocks(html)
             waiting.append((page_id, url, [block.text for block in blocks], block_vectors(blocks)))
-            held += 1 + len(blocks)
-            if held >= BLOCKS_AT_ONCE:
+            held += len(html)
+            if len(waiting) >= PAGES_AT_ONCE or held >= CHARS_AT_ONCE:
                 yield from label(waiting)
                 waiting, held = [], 0
         yield from label(waiting)

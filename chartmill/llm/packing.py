@@ -12,7 +12,7 @@ import os
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, groupby
+from itertools import count, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from chartmill.llm.batches import in_batches
 from chartmill.llm.expressions import whole_text
 from chartmill.llm.tokenizing import Encoder, shared_encoder
 
@@ -103,7 +102,8 @@ def pack_documents(
                 yield _row(partition << 32 | next(numbers), step, window)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_batches(sequences(batches), SEQUENCES_AT_ONCE):
+        packed = sequences(batches)
+        while rows := list(islice(packed, SEQUENCES_AT_ONCE)):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     return documents.select(
