@@ -101,11 +101,13 @@ def verdict(text: Column, rules: Sequence[Rule], stop_words: Collection[str]) ->
 
 def measures(text: Column, stop_words: Collection[str] = ALL_STOP_WORDS) -> Column:
     """A struct of the counts and ratios that rules can test. Lines without a word do not count."""
-    text = whole_text(text)
+    text, longest = whole_text(text), max((len(word.encode()) for word in stop_words), default=0)
+
+    def is_stop_word(word: Column) -> Column:
+        return (F.octet_length(word) <= longest) & F.lower(word).isin(sorted(stop_words))
 
     def count(parts: Column) -> Column:
         tokens, filled = parts["words"], parts["lines"]
-        stops = F.filter(tokens, lambda word: F.lower(word).isin(sorted(stop_words)))
         return record(
             n_words=F.size(tokens),
             word_chars=F.length(F.array_join(tokens, "")),
@@ -115,7 +117,7 @@ def measures(text: Column, stop_words: Collection[str] = ALL_STOP_WORDS) -> Colu
             n_lines=F.size(filled),
             letters=F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
             capitals=F.regexp_count(text, F.lit(r"\p{Lu}")),
-            stop_words=F.size(stops),
+            stop_words=F.size(F.filter(tokens, is_stop_word)),
             bullet_lines=F.size(F.filter(filled, lambda line: line.rlike(BULLET_LINE))),
             ellipsis_lines=F.regexp_count(text, F.lit(ELLIPSIS_LINE_END)),
         )
@@ -142,27 +144,29 @@ def measures(text: Column, stop_words: Collection[str] = ALL_STOP_WORDS) -> Colu
 def _words_in_repeated_windows(tokens: Column) -> Column:
     """How many words lie in a run of `REPEAT_WINDOW` words that the text has more than once.
 
-    Most texts have no two windows of equal hash. Only the others are sorted, which puts equal
+    Most texts have no two windows of equal hash. Only the others are sorted by it, which puts equal
     windows side by side, and there the words themselves are compared.
     """
-    starts = F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1)
+    starts = F.sequence(F.lit(0), F.size(tokens) - REPEAT_WINDOW)
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(tokens, start + offset) for offset in range(REPEAT_WINDOW)]
 
-    def window(start: Column) -> Column:
-        return F.slice(tokens, start, REPEAT_WINDOW)
+    def are_twins(one: Column, other: Column) -> Column:
+        same_words = F.array(*window(one["start"])) == F.array(*window(other["start"]))
+        return one["hash"].eqNullSafe(other["hash"]) & same_words
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
             before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (before["key"] == entry["key"]) | (after["key"] == entry["key"])
+            return are_twins(entry, before) | are_twins(entry, after)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(hashes: Column) -> Column:
-        def entry(window_hash: Column, start: Column) -> Column:
-            return record(key=record(hash=window_hash, words=window(start)), start=start)
-
+        entries = F.transform(hashes, lambda value, start: record(hash=value, start=start))
         return F.aggregate(
-            bind(F.sort_array(F.zip_with(hashes, starts, entry)), repeated_starts),
+            bind(F.sort_array(entries), repeated_starts),
             record(words=F.lit(0), last=F.lit(-REPEAT_WINDOW)),
             lambda seen, start: record(
                 words=seen["words"] + F.least(start - seen["last"], F.lit(REPEAT_WINDOW)),
@@ -174,5 +178,5 @@ def _words_in_repeated_windows(tokens: Column) -> Column:
     def count(hashes: Column) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered(hashes))
 
-    window_hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    window_hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     return F.coalesce(F.when(F.size(tokens) > REPEAT_WINDOW, bind(window_hashes, count)), F.lit(0))

@@ -24,7 +24,7 @@ def counted(doc_id, text):
 
 def test_the_counts_equal_plain_counting_on_odd_and_repetitive_texts(spark):
     draw = random.Random(0)
-    rows = corpus.odd_rows() + [(100 + n, "a " * n) for n in (7, 8, 9, 30_000)]
+    rows = corpus.odd_rows() + [(100 + n, "a " * n) for n in (7, 8, 9, 400_000)]
     rows += [(200 + n, "".join(draw.choices(["a ", "b\n", "<#> "], k=n * 3))) for n in range(80)]
     found = assess(corpus.with_clashing_columns(corpus.documents(spark, rows)))
     assert_same_rows(found.select(*COUNTS), [counted(*row[:2]) for row in rows])
