@@ -38,6 +38,14 @@ def ratio(part: Column, whole: Column) -> Column:
     return part / F.greatest(whole, F.lit(1))
 
 
+def stretch(items: Column, first: Column, length: Column) -> Column:
+    """`length` items, at least one, from the place `first`, which counts from 0.
+
+    Within the body of an array function, Spark's own `slice` copies the whole array each time.
+    """
+    return F.transform(F.sequence(first, first + length - 1), lambda place: F.get(items, place))
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))

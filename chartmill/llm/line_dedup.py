@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.llm.documents import DOCUMENT_KEY, document_key, keyed_rows
-from chartmill.llm.expressions import WHITE_SPACE, ascii_lower, bind, lines, record, whole_text
+from chartmill.llm.expressions import (
+    WHITE_SPACE,
+    ascii_lower,
+    bind,
+    lines,
+    record,
+    stretch,
+    whole_text,
+)
 from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.sources.scratch import written
 
@@ -70,7 +78,7 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
     def cut(all_lines: Column) -> Column:
-        runs = F.transform("keep", lambda run: F.slice(all_lines, run["start"] + 1, run["length"]))
+        runs = F.transform("keep", lambda run: stretch(all_lines, run["start"], run["length"]))
         return bind(
             F.coalesce(F.flatten(runs), all_lines),
             lambda kept: record(

@@ -62,6 +62,13 @@ def test_a_bitmap_is_not_applied_to_a_text_that_has_changed(spark):
     assert_same_rows(cut.select("n_dropped", "kept_text"), [(1, "b"), (0, "new\nc")])
 
 
+def test_a_very_long_text_can_lose_every_other_line(spark):
+    own = [str(number) for number in range(150_000)]
+    texts = corpus.numbered(spark, ["\nshared\n".join(own), "shared"])
+    cut = drop_common_lines(texts, min_documents=2)
+    assert_same_rows(cut.select("doc_id", "text"), [(0, "\n".join(own)), (1, "")])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_common_lines(corpus.numbered(spark, [])).isEmpty()
 
