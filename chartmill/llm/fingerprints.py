@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.expressions import bind, record, whole_text
+from chartmill.llm.expressions import bind, record, stretch, whole_text
 
 ROWS = 3
 GROWTH = 4
@@ -70,8 +70,11 @@ class Sketcher:
     def retry_larger(self, old_digests: Column, new_digests: Column) -> Column:
         """Like `subtract`, with ever wider tables of the digests until one peels whole."""
         signed = F.concat(_signed(old_digests, -1), _signed(new_digests, 1))
+        widths = F.lit([self.width * GROWTH**attempt for attempt in range(1, ATTEMPTS + 1)])
+        # No table lists more digests than it has cells, and at least this many differ.
+        at_least = F.abs(F.size(old_digests) - F.size(new_digests))
         return F.aggregate(
-            F.lit([self.width * GROWTH**attempt for attempt in range(1, ATTEMPTS + 1)]),
+            F.filter(widths, lambda width: ROWS * width >= at_least),
             F.lit(None).cast(_DIFFERENCE),
             lambda done, width: F.coalesce(done, _peeled(_summed(_entries(signed, width)), width)),
         )
@@ -175,9 +178,9 @@ def _summed(entries: Column) -> Column:
 
         def sums(starts: Column) -> Column:
             def total(first: Column, run: Column) -> Column:
-                end = F.coalesce(F.get(starts, run + 1), F.size(ordered))
-                rest = F.slice(ordered, first + 2, end - first - 1)
-                return F.aggregate(rest, F.get(ordered, first), add)
+                more = F.coalesce(F.get(starts, run + 1), F.size(ordered)) - first - 1
+                head, rest = F.get(ordered, first), stretch(ordered, first + 1, more)
+                return F.when(more > 0, F.aggregate(rest, head, add)).otherwise(head)
 
             return F.transform(starts, total)
 

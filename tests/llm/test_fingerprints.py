@@ -29,6 +29,7 @@ def compared(spark):
     draw, odd = random.Random(0), [row[1] for row in corpus.odd_rows()]
     pairs = [*zip(odd, odd), *zip(odd, odd[1:]), ("a\nb\na\n\n", "b\na")]
     pairs += [(paragraphs(range(5000)), paragraphs(range(1, 5002)))]
+    pairs += [(paragraphs(range(20_000)), paragraphs(range(10_000, 30_000)))]
     pairs += [tuple(paragraphs(draw.sample(range(2 * n), n)) for _ in "ab") for n in range(90)]
     rows = corpus.with_clashing_columns(frame(spark, VERSIONS, pairs))
     found = compare_versions(rows, "old", ["new", "old"]).collect()
