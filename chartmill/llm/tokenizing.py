@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
 TEXTS_AT_ONCE = 256
 
 # Latin letters and the punctuation after them. Any other word is encoded just as it is written.
@@ -41,6 +41,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which may be null."""
+        # Arrow keeps freed memory, which adds up in a worker that outlives many tasks.
+        pa.default_memory_pool().release_unused()
         return self._word_by_word(texts) if self.remembers_words else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
