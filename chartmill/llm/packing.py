@@ -29,7 +29,8 @@ from chartmill.llm.expressions import whole_text
 from chartmill.llm.tokenizing import Encoder, shared_encoder
 
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 8 * 2**20
+# Encoding takes some ten times the memory of its text.
+TEXT_BYTES_AT_ONCE = 2 * 2**20
 SEQUENCES_AT_ONCE = 256
 SEQUENCES = """
     sequence_id long, phase long, n_tokens long, ids binary,

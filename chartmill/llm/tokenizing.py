@@ -67,13 +67,17 @@ class Encoder:
 
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each word. Once memory is full, it keeps the earliest and so commonest."""
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._whole(new)])
-        if len(word_ids) <= REMEMBERED_WORDS:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        return word_ids.take(places)
+        # Arrow builds a hash table of the second array, which should be the smaller one.
+        asked_at = pc.index_in(self._words, distinct)
+        known = asked_at.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new = distinct.take(unknown)
+        new_ids = self._whole(new)
+        found = pa.concat_arrays([self._word_ids.filter(asked_at.is_valid()), new_ids])
+        if len(self._words) + len(new) <= REMEMBERED_WORDS:
+            self._words = pa.concat_arrays([self._words, new])
+            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        return found.take(np.concatenate([known, unknown]).argsort())
 
 
 @lru_cache(maxsize=1)
