@@ -19,8 +19,14 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten or more documents share. Every row stays, even if nothing is left."""
-    return line_dedup.drop_common_lines(docs)
+    """Cut the lines that ten or more documents share. Every row stays, even if nothing is left.
+
+    A column `n_chars` is brought up to date with what is left.
+    """
+    cut = line_dedup.drop_common_lines(docs)
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

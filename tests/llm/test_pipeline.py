@@ -3,6 +3,7 @@
 from collections import Counter
 
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chartmill.sources.scratch import written
@@ -57,5 +58,13 @@ def test_odd_rows_and_clashing_columns_pass_through_and_phases_follow_the_mix(sp
     assert not in_order
 
 
+def test_the_count_of_characters_follows_the_lines_that_are_cut(spark):
+    texts = corpus.numbered(spark, ["footer", *(f"é{n}\nfooter" for n in range(9))])
+    docs = texts.withColumn("n_chars", F.length("text").cast("long"))
+    cut = corpus_pipeline.drop_common_lines(spark, docs, "")
+    assert cut.dtypes == docs.dtypes
+    assert sorted(row.n_chars for row in cut.collect()) == [0] + [2] * 9
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     assert corpus_pipeline.run(spark, corpus.write_documents(folder, [])).isEmpty()
