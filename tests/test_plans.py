@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartmill import catalogue
 from chartmill.analytics.networks import line_ups, performer_pairs
+from chartmill.analytics.sketches import heavy_artists
 from chartmill.plans.marts import artist_summary
 from chartmill.sources import files, scratch
 from chartmill.sources.feeds import document_entries, parse_documents
@@ -44,6 +45,19 @@ def test_all_levels_of_the_estimates_share_one_scan(plan_of):
     assert plan_of("approx_distinct_kpis").count("FileScan") == 1
 
 
+def test_a_markets_sketches_merge_in_lanes_and_keep_their_error_bound(spark):
+    name = F.when(F.col("id") % 10 == 0, "Star").otherwise(F.col("id").cast("string"))
+    entries = spark.range(0, 60_000, 1, 12).select(
+        F.lit("us").alias("chart_market"), name.alias("artist_name")
+    )
+    heavy = heavy_artists(entries, share=0.05, lanes=3)
+    shuffles = [line for line in final_plan(heavy).splitlines() if "Exchange" in line]
+    assert ["lane" in line for line in shuffles] == [False, True]
+    [(market, artist, estimate, total)] = heavy.collect()
+    assert (market, artist, total) == ("us", "Star", 60_000)
+    assert abs(estimate - 6000) <= total * 0.05 / 4
+
+
 @pytest.mark.parametrize(("name", "scans"), [("check_not_null", 4), ("check_relationships", 4)])
 def test_checks_scan_each_model_once_even_without_broadcasts(spark, plan_of, name, scans):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
