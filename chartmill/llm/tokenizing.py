@@ -36,6 +36,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        # The words' hashes in order, and the place of each word. The last entry ends every search.
+        self._hashes, self._places = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
         probe = pa.array([PROBE])
         self.remembers_words = self._word_by_word(probe).equals(self._whole(probe))
 
@@ -67,17 +69,24 @@ class Encoder:
 
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each word. Once memory is full, it keeps the earliest and so commonest."""
-        # Arrow builds a hash table of the second array, which should be the smaller one.
-        asked_at = pc.index_in(self._words, distinct)
-        known = asked_at.drop_null().to_numpy()
-        unknown = np.delete(np.arange(len(distinct)), known)
-        new = distinct.take(unknown)
+        hashes = _hashes(distinct)
+        order = hashes.argsort()
+        words, hashes = distinct.take(order), hashes[order]
+        slots = self._hashes.searchsorted(hashes)
+        places = pa.array(self._places[slots], mask=slots == len(self._words))
+        # Words that only share a hash are told apart here, and encoded anew.
+        is_known = np.array(pc.equal(self._words.take(places), words).fill_null(False))
+        is_new = ~is_known
+        new = words.filter(is_new)
         new_ids = self._whole(new)
-        found = pa.concat_arrays([self._word_ids.filter(asked_at.is_valid()), new_ids])
-        if len(self._words) + len(new) <= REMEMBERED_WORDS:
+        found = pa.concat_arrays([self._word_ids.take(places.filter(is_known)), new_ids])
+        if len(new) and len(self._words) + len(new) <= REMEMBERED_WORDS:
+            new_places = len(self._words) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, slots[is_new], hashes[is_new])
+            self._places = np.insert(self._places, slots[is_new], new_places)
             self._words = pa.concat_arrays([self._words, new])
             self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        return found.take(np.concatenate([known, unknown]).argsort())
+        return found.take(np.concatenate([order[is_known], order[is_new]]).argsort())
 
 
 @lru_cache(maxsize=1)
@@ -86,6 +95,10 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+
+
 def _joined(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
     """The lists between each bound and the next, concatenated."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

@@ -44,6 +44,14 @@ def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name, remembers):
     agrees()
 
 
+def test_words_that_share_a_hash_keep_their_own_ids(monkeypatch, ids_of):
+    monkeypatch.setattr(tokenizing, "_hashes", lambda words: np.zeros(len(words), np.int64))
+    encoder = tokenizing.Encoder(Path(packing.default_tokenizer_file()).read_text(encoding="utf-8"))
+    assert encoder.remembers_words
+    for text in map(corpus.prose, (0, 1, 0)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [ids_of(text)[:-1]]
+
+
 def test_the_chosen_level_minimises_the_sum_of_squares():
     draw = np.random.default_rng(0)
     for _ in range(500):
