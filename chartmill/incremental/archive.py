@@ -72,10 +72,11 @@ def weekly_fact(entries: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
     taken = entries.where(F.col("entry_pos") < chart_size)
     tracks = aged_tracks(clean_tracks(first_per_key(taken, ["track_id", *MARKET_WEEK], ENTRY_KEY)))
     artist_key = ["artist_name", *MARKET_WEEK]
-    credits = clean_artists(taken)
-    artists = first_per_key(credits, artist_key, ENTRY_KEY)
-    fact = with_artist_genre(tracks, artists, artist_key, HotKeys(credits, artist_key))
-    return fact.select(*WEEKLY_FACT)
+    first_genre = F.min(F.struct(*ENTRY_KEY, "genre"))["genre"].alias("genre")
+    credits = clean_artists(taken).groupBy(*artist_key)
+    artists = written(credits.agg(first_genre, F.count("*").alias("entries")))
+    hot = HotKeys(artists, artist_key, weight="entries")
+    return with_artist_genre(tracks, artists, artist_key, hot).select(*WEEKLY_FACT)
 
 
 def backfill_weekly_fact(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartmill import catalogue
 from chartmill.analytics.networks import line_ups, performer_pairs
 from chartmill.analytics.sketches import heavy_artists
+from chartmill.incremental.archive import weekly_fact
 from chartmill.plans.marts import artist_summary
 from chartmill.sources import files, scratch
 from chartmill.sources.feeds import document_entries, parse_documents
@@ -69,6 +70,13 @@ def test_the_artist_summary_scans_the_fact_once_and_joins_nothing(spark, sample_
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+def test_the_weekly_fact_joins_one_scan_of_the_archive_to_stored_artists(spark, sample_dir):
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, {**shuffled, "spark.sql.maxMetadataStringLength": 1000}):
+        plan = final_plan(weekly_fact(read_table(spark, sample_dir, "chart_entries")))
+    assert plan.count("chart_entries.parquet") == 1
+
+
 def test_the_pairs_of_an_endless_credit_are_made_by_many_tasks(spark):
     credit = " & ".join(map(str, range(2000)))
     with settings(spark, {"spark.sql.shuffle.partitions": 32}):
