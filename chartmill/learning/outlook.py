@@ -105,7 +105,8 @@ def _described_listings(history: DataFrame) -> DataFrame:
     stay = Window.partitionBy(*LISTING).orderBy("snapshot_date")
     next_week = F.date_add("snapshot_date", WEEK_DAYS)
     stays_on = F.lead("snapshot_date").over(stay) == next_week
-    listings = chart_ranks(history).withColumns(
+    ranks = written(chart_ranks(history))
+    listings = ranks.withColumns(
         {
             "last_rank": F.lag("chart_rank").over(stay),
             "peak_rank": F.min("chart_rank").over(stay),
@@ -119,7 +120,7 @@ def _described_listings(history: DataFrame) -> DataFrame:
         Window.partitionBy("chart_id").orderBy("snapshot_date")
     )
     calendar = written(
-        history.groupBy(*CHART_WEEK).count().withColumn("has_outcome", fetched_next == next_week)
+        ranks.groupBy(*CHART_WEEK).count().withColumn("has_outcome", fetched_next == next_week)
     )
     hot = HotKeys(calendar, CHART_WEEK, weight="count")
     return written(salted_join(listings, calendar.drop("count"), CHART_WEEK, hot=hot))
