@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartmill.operators.frames import union_all
 from chartmill.operators.sizes import rows_per_task, shuffle_partitions
 from chartmill.operators.skew import HotKeys, salted_join
-from chartmill.sources.scratch import cached, written, written_and_counted
+from chartmill.sources.scratch import LatestStep, cached, written, written_and_counted
 
 HOPS_PER_PRUNING = 8
 PAGERANK_STEPS_PER_CHECK = 6
@@ -23,10 +23,7 @@ PAGERANK_STEPS_PER_CHECK = 6
 
 def adjacency(edges: DataFrame) -> DataFrame:
     """Store every edge once in each direction, without loops: the form the algorithms take."""
-    forward = F.struct("src", "dst")
-    backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    links = edges.where(F.col("src") != F.col("dst")).select(F.inline(F.array(forward, backward)))
-    return written(links.distinct())
+    return written(_both_ways(edges))
 
 
 def degrees(links: DataFrame) -> DataFrame:
@@ -52,12 +49,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     replaces the graph. It shrinks by a constant factor per step, so even a long chain takes a
     logarithmic number of steps. Once the links are counted to suit one task, that finishes them.
     """
-    steps = []
+    steps, contracted = [], LatestStep()
     while links.count() > rows_per_task(links.sparkSession):
         hubs = HotKeys(links, ["src"])
         leaders = _leaders(links, hubs, seed=len(steps))
         steps.append(leaders)
-        links = adjacency(_between_leaders(links, leaders, hubs))
+        links = contracted.written(_both_ways(_between_leaders(links, leaders, hubs)))
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if held := list(batches):
@@ -143,6 +140,7 @@ def _converged(
     inflow = F.sum(F.when(F.col("src") != F.col("dst"), F.col("score") / F.col("degree")))
     plain = (1 - damping) + damping * inflow
     boost, salts = 1.0, F.explode(F.sequence(F.lit(0), pieces - 1))
+    progress = LatestStep()
     for step in count(1):
         senders = state.withColumnRenamed("node", "src").withColumn("salt", salts)
         state = (
@@ -157,12 +155,19 @@ def _converged(
         )
         boost = 1 / (1 - damping**2 * (0.5 if step == 1 else boost / 4))
         if step % PAGERANK_STEPS_PER_CHECK == 0:
-            state = written(state)
+            state = progress.written(state)
             if state.where(F.col("residual") > tolerance * (1 - damping)).isEmpty():
                 # The residual was measured on the scores from before this step.
                 return state.select("node", "degree", F.col("earlier").alias("score"))
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    forward = F.struct("src", "dst")
+    backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    links = edges.where(F.col("src") != F.col("dst")).select(F.inline(F.array(forward, backward)))
+    return links.distinct()
+
+
 def _links_from(links: DataFrame, nodes: DataFrame, how: str, hubs: HotKeys) -> DataFrame:
     return salted_join(links, nodes.select(F.col("node").alias("src")), ["src"], how, hubs, ["dst"])
 

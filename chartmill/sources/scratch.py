@@ -65,10 +65,25 @@ def written(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size
     when it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, new_folder(rows.sparkSession, "step"))
+
+
+class LatestStep:
+    """Stores the successive states of an iteration, so that at most two take up space."""
+
+    def __init__(self):
+        self._own_folder: str | None = None
+
+    def written(self, rows: DataFrame) -> DataFrame:
+        """Like `written`. Once these rows are stored, the table of the call before is removed."""
+        spark = rows.sparkSession
+        folder = new_folder(spark, "step")
+        stored = _stored(rows, folder)
+        if self._own_folder:
+            file_system, superseded = files.locate(spark, self._own_folder)
+            file_system.delete(superseded, True)
+        self._own_folder = folder
+        return stored
 
 
 def written_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -88,3 +103,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

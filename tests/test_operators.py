@@ -14,9 +14,9 @@ from chartmill.operators.cooccurrence import top_partners
 from chartmill.operators.ordering import number_in_order
 from chartmill.operators.sizes import ROWS_PER_TASK_SETTING, fits_broadcast, shuffle_partitions
 from chartmill.operators.skew import ROWS_PER_SALT_SETTING, HotKeys, salted_join
-from chartmill.sources.scratch import written
+from chartmill.sources.scratch import SHARED_FOLDER_SETTING, LatestStep, written
 from tests.builders import frame
-from tests.support import assert_same_rows, final_plan, settings
+from tests.support import assert_same_rows, data_files, final_plan, settings
 
 EDGES = {"src": "bigint", "dst": "bigint"}
 SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -126,6 +126,23 @@ def test_pagerank_meets_its_tolerance_on_a_hub_with_a_tail(spark):
     assert all(math.isclose(row.score, exact[row.node], rel_tol=0.005) for row in scores)
 
 
+def test_a_long_pagerank_leaves_only_its_first_and_last_state(spark):
+    links = graph.adjacency(frame(spark, EDGES, [(n, n + 1) for n in range(30)]))
+    shared = spark.conf.get(SHARED_FOLDER_SETTING)
+    before = data_files(shared)
+    scores = graph.pagerank(links, tolerance=1e-3)
+    assert len({file.parent for file in data_files(shared) - before}) == 2
+    assert scores.count() == 31
+
+
+def test_a_step_that_fails_leaves_the_step_before_it(spark):
+    steps = LatestStep()
+    first = steps.written(spark.range(3))
+    with pytest.raises(Exception, match="made-up failure"):
+        steps.written(first.select(F.raise_error("made-up failure").cast("long").alias("id")))
+    assert_same_rows(steps.written(first.where("id > 0")), [(1,), (2,)])
+
+
 @pytest.mark.parametrize("max_roster", [1, 8, 1000])
 def test_top_partners_are_exact_whichever_groups_count_as_crowds(spark, max_roster):
     draw = random.Random(max_roster)
