@@ -15,9 +15,11 @@ from tokenizers import Tokenizer
 
 REMEMBERED_WORDS = 1_000_000
 TEXTS_AT_ONCE = 256
+WORDS_IN_A_RUN = 64
 
 # Latin letters and the punctuation after them. Any other word is encoded just as it is written.
-PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@]*)$"
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+PLAIN_WORD = f"^(?P<letters>{LETTERS})(?P<marks>[!-/:-@]*)$"
 PROBE = " One\ttwo,  THREE'S\r\n\n4.5 Été?! ß' ΟΣ (so)\vFAR.\f"
 
 _ID_LISTS = pa.list_(pa.uint32())
@@ -35,6 +37,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._word_ends = _word_ends(self._tokenizer)
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
         # The words' hashes in order, and the place of each word. The last entry ends every search.
         self._hashes, self._places = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
@@ -78,7 +81,7 @@ class Encoder:
         is_known = np.array(pc.equal(self._words.take(places), words).fill_null(False))
         is_new = ~is_known
         new = words.filter(is_new)
-        new_ids = self._whole(new)
+        new_ids = self._new_words(new)
         found = pa.concat_arrays([self._word_ids.take(places.filter(is_known)), new_ids])
         if len(new) and len(self._words) + len(new) <= REMEMBERED_WORDS:
             new_places = len(self._words) + np.arange(len(new))
@@ -88,6 +91,25 @@ class Encoder:
             self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         return found.take(np.concatenate([order[is_known], order[is_new]]).argsort())
 
+    def _new_words(self, words: pa.Array) -> pa.ListArray:
+        is_other = ~np.array(pc.match_substring_regex(words, f"^{LETTERS}$"))
+        found = [self._in_runs(words.filter(~is_other)), self._whole(words.filter(is_other))]
+        return pa.concat_arrays(found).take(is_other.argsort(kind="stable").argsort())
+
+    def _in_runs(self, words: pa.Array) -> pa.ListArray:
+        """Encode words of letters many to a text, since a text costs more than a word in it does.
+
+        The ids are cut apart where the vocabulary marks the end of a word. If that does not give
+        one piece per word, each word is encoded by itself.
+        """
+        bounds = np.append(np.arange(0, len(words), WORDS_IN_A_RUN), len(words))
+        if len(self._word_ends):
+            ids = self._whole(pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ")).values
+            ends = np.flatnonzero(np.isin(ids.to_numpy(), self._word_ends)) + 1
+            if len(ends) == len(words):
+                return pa.ListArray.from_arrays(np.append(0, ends), ids)
+        return self._whole(words)
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
@@ -95,6 +117,13 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """The ids of the tokens that close a word, if the vocabulary marks them."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab() if suffix else {}
+    return np.array([n for token, n in vocabulary.items() if token.endswith(suffix)], np.uint32)
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
 

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from chartmill.llm import packing, queries, tokenizing
 from chartmill.llm.packing import Packing, Piece, best_level, pack_documents, pack_stream
@@ -52,6 +52,19 @@ def test_words_that_share_a_hash_keep_their_own_ids(monkeypatch, ids_of):
         assert encoder.encode(pa.array([text])).to_pylist() == [ids_of(text)[:-1]]
 
 
+@pytest.mark.parametrize("cuts_words", [False, True])
+def test_runs_of_new_words_are_told_apart_even_if_the_tokenizer_cuts_words(cuts_words):
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer_file())
+    if cuts_words:
+        steps = [pre_tokenizers.Split("q", "isolated"), tokenizer.pre_tokenizer]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    encoder = tokenizing.Encoder(tokenizer.to_str())
+    assert encoder.remembers_words
+    texts = [f"{corpus.prose(seed, 500)} Straße déjà 4x 語 it's" for seed in range(3)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_the_chosen_level_minimises_the_sum_of_squares():
     draw = np.random.default_rng(0)
     for _ in range(500):
