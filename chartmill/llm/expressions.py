@@ -17,8 +17,10 @@ def whole_text(column: Column | str = "text") -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of characters between white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The runs of characters between white space: the matches of `WORD`, found faster."""
+    for blank in WHITE_SPACE.strip(" "):
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def lines(text: Column) -> Column:

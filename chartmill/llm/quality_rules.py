@@ -6,16 +6,19 @@ stage, with no shuffle and no Python, and take O(n log n) time for a text of n w
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.expressions import WORD, bind, lines, ratio, record, whole_text, words
+from chartmill.llm.expressions import WHITE_SPACE, bind, lines, ratio, record, whole_text, words
 
-REPEAT_WINDOW = 8
+WINDOW_DOUBLINGS = 3
+REPEAT_WINDOW = 2**WINDOW_DOUBLINGS
 SYMBOL = "[#*$%&|<>]"
 BULLET_LINE = r"\A\s*[-*•·‣◦]"
-ELLIPSIS_LINE_END = r"(?md)(\.\.\.|…)[ \t\r]*+$"
+# Most of a text is small letters and white space. Other characters are counted on what is left.
+ORDINARY = r"[a-z\x20\t\n\x0B\f\r]+"
 
 # The commonest function words of each language.
 STOP_WORDS = {
@@ -106,38 +109,47 @@ def measures(text: Column, stop_words: Collection[str] = ALL_STOP_WORDS) -> Colu
     def is_stop_word(word: Column) -> Column:
         return (F.octet_length(word) <= longest) & F.lower(word).isin(sorted(stop_words))
 
+    def is_cut_off(line: Column) -> Column:
+        trimmed = F.rtrim(line, F.lit(" \t\r"))
+        return trimmed.endswith("...") | trimmed.endswith("…")
+
     def count(parts: Column) -> Column:
-        tokens, filled = parts["words"], parts["lines"]
+        tokens, filled, unusual = parts["words"], parts["lines"], parts["unusual"]
         return record(
             n_words=F.size(tokens),
             word_chars=F.length(F.array_join(tokens, "")),
-            n_symbols=F.regexp_count(text, F.lit(SYMBOL)),
+            n_symbols=F.regexp_count(unusual, F.lit(SYMBOL)),
             n_dup_lines=F.size(filled) - F.size(F.array_distinct(filled)),
             n_repeat_words=_words_in_repeated_windows(tokens),
             n_lines=F.size(filled),
-            letters=F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
-            capitals=F.regexp_count(text, F.lit(r"\p{Lu}")),
+            non_letters=F.regexp_count(unusual, F.lit(r"[^\p{L}\p{M}]")),
+            capitals=F.regexp_count(unusual, F.lit(r"\p{Lu}")),
             stop_words=F.size(F.filter(tokens, is_stop_word)),
             bullet_lines=F.size(F.filter(filled, lambda line: line.rlike(BULLET_LINE))),
-            ellipsis_lines=F.regexp_count(text, F.lit(ELLIPSIS_LINE_END)),
+            ellipsis_lines=F.size(F.filter(filled, is_cut_off)),
         )
 
     def relate(counts: Column) -> Column:
         shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
+        letters = counts["word_chars"] - counts["non_letters"]
         return record(
             **{name: counts[name].cast("long") for name in shown},
             mean_word_length=ratio(counts["word_chars"], counts["n_words"]),
             repeat_word_ratio=ratio(counts["n_repeat_words"], counts["n_words"]),
             symbols_per_word=ratio(counts["n_symbols"], counts["n_words"]),
             stop_word_ratio=ratio(counts["stop_words"], counts["n_words"]),
-            letter_ratio=ratio(counts["letters"], counts["word_chars"]),
-            capital_ratio=ratio(counts["capitals"], counts["letters"]),
+            letter_ratio=ratio(letters, counts["word_chars"]),
+            capital_ratio=ratio(counts["capitals"], letters),
             dup_line_ratio=ratio(counts["n_dup_lines"], counts["n_lines"]),
             bullet_line_ratio=ratio(counts["bullet_lines"], counts["n_lines"]),
             ellipsis_line_ratio=ratio(counts["ellipsis_lines"], counts["n_lines"]),
         )
 
-    parts = record(words=words(text), lines=F.filter(lines(text), lambda line: line.rlike(WORD)))
+    parts = record(
+        words=words(text),
+        lines=F.filter(lines(text), lambda line: F.ltrim(line, F.lit(WHITE_SPACE)) != ""),
+        unusual=F.regexp_replace(text, ORDINARY, ""),
+    )
     return bind(bind(parts, count), relate)
 
 
@@ -147,7 +159,6 @@ def _words_in_repeated_windows(tokens: Column) -> Column:
     Most texts have no two windows of equal hash. Only the others are sorted by it, which puts equal
     windows side by side, and there the words themselves are compared.
     """
-    starts = F.sequence(F.lit(0), F.size(tokens) - REPEAT_WINDOW)
 
     def window(start: Column) -> list[Column]:
         return [F.get(tokens, start + offset) for offset in range(REPEAT_WINDOW)]
@@ -178,5 +189,22 @@ def _words_in_repeated_windows(tokens: Column) -> Column:
     def count(hashes: Column) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered(hashes))
 
-    window_hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    return F.coalesce(F.when(F.size(tokens) > REPEAT_WINDOW, bind(window_hashes, count)), F.lit(0))
+    repeated = F.when(F.size(tokens) > REPEAT_WINDOW, bind(_window_hashes(tokens), count))
+    return F.coalesce(repeated, F.lit(0))
+
+
+def _window_hashes(tokens: Column) -> Column:
+    """A hash of each run of `REPEAT_WINDOW` words, for which every word is hashed only once.
+
+    Each pass joins two adjacent runs into one of twice the length.
+    """
+
+    def doubled(hashes: Column, length: int) -> Column:
+        runs = F.size(hashes) - length
+        halves = F.slice(hashes, 1, runs), F.slice(hashes, length + 1, runs)
+        return F.zip_with(*halves, lambda left, right: left.bitwiseXOR(F.shiftleft(right, length)))
+
+    hashes = F.transform(tokens, lambda word: F.xxhash64(word))
+    for doubling in range(WINDOW_DOUBLINGS):
+        hashes = bind(hashes, partial(doubled, length=2**doubling))
+    return hashes

@@ -1,6 +1,7 @@
 """Quality rules against plain counting, hand-made junk and the labelled sample."""
 
 import random
+import unicodedata
 from collections import Counter
 
 from chartmill.llm import queries
@@ -30,6 +31,23 @@ def test_the_counts_equal_plain_counting_on_odd_and_repetitive_texts(spark):
     assert_same_rows(found.select(*COUNTS), [counted(*row[:2]) for row in rows])
 
 
+def test_the_shares_of_letters_capitals_and_cut_off_lines_equal_plain_counting(spark):
+    draw, fragments = random.Random(0), [*"azQÉß語😀7#.… \t\n\v\f\r\u00a0\u0301", "...", "the"]
+    texts = ["".join(draw.choices(fragments, k=size)) for size in range(300)]
+
+    def shares(text):
+        kinds = [unicodedata.category(character) for character in "".join(words_of(text))]
+        letters = sum(kind[0] in "LM" for kind in kinds)
+        lines = [line.rstrip(" \t\r") for line in text.split("\n") if words_of(line)]
+        cut_off = sum(line.endswith(("...", "…")) for line in lines)
+        parts = ((letters, len(kinds)), (kinds.count("Lu"), letters), (cut_off, len(lines)))
+        return [part / max(whole, 1) for part, whole in parts]
+
+    ratios = ("letter_ratio", "capital_ratio", "ellipsis_line_ratio")
+    found = assess(corpus.numbered(spark, texts)).select(*COUNTS, *ratios)
+    assert_same_rows(found, [(*counted(n, text), *shares(text)) for n, text in enumerate(texts)])
+
+
 def test_each_rule_catches_its_kind_of_junk_and_no_other(spark):
     # All of these are deliberately spoiled versions of made-up prose.
     words, lines = prose(0, 80).split(), [prose(seed, 6) for seed in range(12)]
