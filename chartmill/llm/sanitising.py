@@ -10,9 +10,8 @@ Terms are counted over all documents, but only texts that hold an identifier are
 """
 
 import re
-from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,14 +39,13 @@ Span = tuple[str, int, int, str]
 class Disclosure:
     """When a term gives an entity away.
 
-    A term occurs with an entity if it is among the `context_words` before or after it. It must do
+    A term occurs with an entity if one document holds both, however far apart they are. It must do
     so in `min_documents` or more, since one document is no evidence about itself, and disclose the
     share `threshold` or more. `prefix_lengths` are the generalisations to try, in order.
     """
 
     threshold: float = 0.9
     min_documents: int = 2
-    context_words: int = 25
     prefix_lengths: tuple[int, ...] = (4, 2)
 
     def __post_init__(self):
@@ -89,28 +87,30 @@ def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
 
 
 def disclosing_forms(suspects: DataFrame, corpus: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """For each suspect `row` that has any: the `forms` that disclose one of its entities."""
+    """For each suspect `row` that has any: the `forms` that disclose one of its entities.
 
-    def beside_entities(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for row, text in rows:
-            for entity, terms in _contexts(text, disclosure.context_words).items():
-                yield row, entity, list(disclosure.all_forms(terms))
+    An entity and a form share at most as many documents as the rarer one has. Pairs that would be
+    harmless even then are dropped before they are counted, which changes no result.
+    """
 
-    pair = ["entity", "form"]
-    listed = "row long, entity string, forms array<string>"
-    contexts = written(map_rows(suspects.select("row", "text"), beside_entities, listed))
-    mentions = contexts.select("row", "entity", F.explode("forms").alias("form"))
-    together = mentions.groupBy(*pair).agg(F.count("*").alias("together"))
-    candidates = written(together.where(F.col("together") >= disclosure.min_documents))
+    def list_forms(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for row, text in rows:
+            yield row, list(_forms_in(text, disclosure))
 
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    mentions = written(_recurring_mentions(suspects, disclosure))
+    holders = suspects.join(mentions, "row", "left_semi").select("row", "text")
+    listed = written(map_rows(holders, list_forms, "row long, forms array<string>"))
+    forms = listed.select("row", F.explode("forms").alias("form"))
     frequencies = _document_frequencies(corpus, disclosure)
-    counted = candidates
-    for key, other_key, counts in (("entity", "form", entities), ("form", "entity", frequencies)):
-        hot = HotKeys(candidates, [key])
-        counted = salted_join(counted, counts, [key], hot=hot, spread_by=[other_key])
-    disclosing = written(counted.where(_discloses(corpus.count(), disclosure)).select(*pair))
-    found = salted_join(mentions, disclosing, pair, "left_semi", spread_by=["row"])
+    recurring = frequencies.where(F.col("with_form") >= disclosure.min_documents)
+    paired = salted_join(forms, recurring, ["form"], spread_by=["row"]).join(mentions, "row")
+
+    pair, corpus_size = ["entity", "form"], corpus.count()
+    at_most = F.least("with_entity", "with_form")
+    candidates = written(paired.where(_discloses(at_most, corpus_size, disclosure)))
+    counted = candidates.groupBy(*pair, "with_entity", "with_form").count()
+    disclosing = counted.where(_discloses(F.col("count"), corpus_size, disclosure)).select(*pair)
+    found = salted_join(candidates, written(disclosing), pair, "left_semi", spread_by=["row"])
     return found.groupBy("row").agg(F.collect_set("form").alias("forms"))
 
 
@@ -124,11 +124,36 @@ def masked(text: str, spans: Iterable[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _discloses(corpus_size: int, disclosure: Disclosure) -> Column:
+def _discloses(together: Column, corpus_size: int, disclosure: Disclosure) -> Column:
     """PMI >= threshold * IC, written with PMI = IC - surprise of the entity given the term."""
     information = F.log(corpus_size / F.col("with_entity"))
-    surprise = F.log(F.col("with_form") / F.col("together"))
-    return (information > 0) & (surprise <= (1 - disclosure.threshold) * information)
+    surprise = F.log(F.col("with_form") / together)
+    attested = together >= disclosure.min_documents
+    return attested & (information > 0) & (surprise <= (1 - disclosure.threshold) * information)
+
+
+def _recurring_mentions(suspects: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Each `row` and `entity` in it, if the documents `with_entity` are enough to be evidence.
+
+    Entities with the very same documents are disclosed by the same forms, so the lowest stands for
+    them all. Copies of a long address list thus cost no more pairs than those of one address.
+    """
+
+    def list_entities(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for row, text in rows:
+            yield from {(row, identifier.entity) for identifier in find_identifiers(text)}
+
+    texts = suspects.select("row", "text")
+    mentions = written(map_rows(texts, list_entities, "row long, entity string"))
+    rows_hash = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in range(2)))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), rows_hash.alias("rows_hash"))
+        .where(F.col("with_entity") >= disclosure.min_documents)
+        .groupBy("with_entity", "rows_hash")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return salted_join(mentions, entities.drop("rows_hash"), ["entity"], spread_by=["row"])
 
 
 def _document_frequencies(corpus: DataFrame, disclosure: Disclosure) -> DataFrame:
@@ -137,7 +162,7 @@ def _document_frequencies(corpus: DataFrame, disclosure: Disclosure) -> DataFram
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         counts = Counter()
         for (text,) in rows:
-            counts.update(disclosure.all_forms(set(map(str.lower, set(TERM.findall(text))))))
+            counts.update(_forms_in(text, disclosure))
             if len(counts) > TERMS_IN_MEMORY:
                 yield from counts.items()
                 counts = Counter()
@@ -147,6 +172,11 @@ def _document_frequencies(corpus: DataFrame, disclosure: Disclosure) -> DataFram
     return partial.groupBy("form").agg(F.sum("count").alias("with_form"))
 
 
+def _forms_in(text: str, disclosure: Disclosure) -> set[str]:
+    """The distinct terms of the whole text, in lower case, and their generalisations."""
+    return disclosure.all_forms(set(map(str.lower, set(TERM.findall(text)))))
+
+
 def _terms_outside(text: str, identifiers: list[Identifier]) -> Iterator[re.Match]:
     """The terms that share no character with an identifier."""
     covered = bytearray(len(text))
@@ -155,17 +185,6 @@ def _terms_outside(text: str, identifiers: list[Identifier]) -> Iterator[re.Matc
     return (term for term in TERM.finditer(text) if covered.find(1, *term.span()) < 0)
 
 
-def _contexts(text: str, reach: int) -> Mapping[str, set[str]]:
-    """Each entity in the text, with the terms within `reach` terms of any mention of it."""
-    identifiers, contexts = find_identifiers(text), {}
-    terms = list(_terms_outside(text, identifiers)) if identifiers else []
-    for identifier in identifiers:
-        place = bisect_left(terms, identifier.start, key=re.Match.start)
-        near = terms[max(0, place - reach) : place + reach]
-        contexts.setdefault(identifier.entity, set()).update(term[0].lower() for term in near)
-    return contexts
-
-
 def _spans(text: str, unsafe: set[str], disclosure: Disclosure) -> list[Span]:
     identifiers = find_identifiers(text)
     spans = [(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in identifiers]

@@ -84,6 +84,38 @@ def test_revealing_terms_are_generalised_or_removed_and_all_else_stays(spark, ch
     assert spans == [("inferred", 9, 21), ("email", 25, 41), ("inferred", 48, 51)]
 
 
+@pytest.mark.parametrize("chosen", [{}, AS_AT_SCALE], ids=["plain", "salted"])
+def test_a_revealing_term_is_masked_however_far_it_is_from_the_identifier(spark, chosen):
+    # Of these made-up names, "Zyx" is far from the address twice and "Quillfeather" once.
+    gap, filler = " and" * 300, ["and"] * 60
+    texts = [f"Quillfeather ana@mail.example{gap} Zyx", f"Zyx Quillfeather{gap} ana@mail.example"]
+    with settings(spark, chosen):
+        rows = sanitise(corpus.numbered(spark, texts + filler)).collect()
+    assert [row.sanitised for row in sorted(rows)] == [
+        f"[REMOVED] [EMAIL]{gap} [REMOVED]",
+        f"[REMOVED] [REMOVED]{gap} [EMAIL]",
+        *filler,
+    ]
+
+
+def test_a_term_inside_an_identifier_occurs_with_it(spark):
+    # The name and the address are made up.
+    texts = ["Zyx zyx@mail.example"] * 2 + ["zyx@mail.example"] * 4 + ["other"] * 58
+    found = Counter(row.sanitised for row in sanitise(corpus.numbered(spark, texts)).collect())
+    assert found == {"[REMOVED] [EMAIL]": 2, "[EMAIL]": 4, "other": 58}
+
+
+def test_entities_that_share_some_or_all_documents_are_each_protected(spark):
+    # The addresses are made up.
+    texts = ["aa cc 10.0.0.1 10.0.0.2", "aa bb 10.0.0.1 10.0.0.2 10.0.0.3", "bb cc 10.0.0.3"]
+    rows = sanitise(corpus.numbered(spark, texts + ["other"] * 60)).collect()
+    assert [row.sanitised for row in sorted(rows)[:3]] == [
+        "[REMOVED] cc [IP] [IP]",
+        "[REMOVED] [REMOVED] [IP] [IP] [IP]",
+        "[REMOVED] cc [IP]",
+    ]
+
+
 def test_the_threshold_is_the_disclosed_share_of_the_information(spark):
     # "kk" is in 8 of 64 documents, and in all 4 of the entity: it discloses 3 bits of 4.
     texts = corpus.numbered(spark, ["kk 10.0.0.1"] * 4 + ["kk"] * 4 + ["other"] * 56)
