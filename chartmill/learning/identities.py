@@ -7,7 +7,8 @@
    for their length, and share titles that few others have. Likeness alone is not enough, because
    many different artists are a letter apart.
 
-Names are compared by grouping on keys and linking each group to its lowest name, never in pairs.
+Step 3 compares every two names that share both a slip key and a title. Likeness and evidence
+belong to a pair, so no name can stand in for the others of its group.
 """
 
 from pyspark.sql import DataFrame
@@ -114,26 +115,26 @@ def _alike_with_shared_title(names: DataFrame, mentions: DataFrame, tracks: Data
 
     suspects = salted_join(held, _shared_slips(names), ["src"], spread_by=["title"])
     clues = written(salted_join(suspects, holders, ["title"], hot=HotKeys(held, ["title"])))
-    lowest = clues.groupBy("slip", "title").agg(F.min("src").alias("dst"))
-    one, other = (sound_of(F.col(end)) for end in ("src", "dst"))
+    partners = clues.drop("holders").withColumnsRenamed({"src": "dst", "sound": "dst_sound"})
+    one, other = F.col("sound"), F.col("dst_sound")
     return (
-        salted_join(clues, lowest, ["slip", "title"])
-        .where(F.col("src") != F.col("dst"))
+        salted_join(clues, partners, ["slip", "title"], spread_by=["src"])
+        .where(F.col("src") > F.col("dst"))
+        .where(F.levenshtein(one, other) <= MOST_SLIPS * F.greatest(F.length(one), F.length(other)))
         .select("src", "dst", "title", "holders")
         .distinct()
         .groupBy("src", "dst")
         .agg(F.sum(1 / (F.col("holders") - 1)).alias("evidence"))
         .where(F.round("evidence", 9) >= LEAST_EVIDENCE)
-        .where(F.levenshtein(one, other) <= MOST_SLIPS * F.greatest(F.length(one), F.length(other)))
     )
 
 
 def _shared_slips(names: DataFrame) -> DataFrame:
-    """Each name `src` with the keys that it shares with names one slip away and of equal digits."""
+    """Each name `src`, its `sound`, and keys shared with names of equal digits one slip away."""
     digits = F.regexp_replace("src", r"\P{N}+", "")
     slips = written(
         names.select(F.col("node").alias("src"), sound_of(F.col("node")).alias("sound"))
-        .select("src", F.explode(one_slip_hashes(F.col("sound"))).alias("slip"))
+        .select("src", "sound", F.explode(one_slip_hashes(F.col("sound"))).alias("slip"))
         .withColumn("slip", F.xxhash64("slip", digits))
     )
     shared = slips.groupBy("slip").count().where(F.col("count") > 1)

@@ -13,7 +13,7 @@ from chartmill.learning.scoring import report_of
 from chartmill.plans.marts import fact_rows
 from chartmill.sources.tables import read_table
 from tests.builders import entries, fetch, raw, raw_artists, raw_tracks, week
-from tests.support import assert_same_rows
+from tests.support import AS_AT_SCALE, assert_same_rows, settings
 
 
 @pytest.fixture
@@ -168,6 +168,26 @@ def test_short_numbered_and_commonly_titled_names_stay_apart_and_a_band_stays_wh
     assert len(set(keys.values())) == len(keys)
 
 
+@pytest.mark.parametrize("chosen", [{}, AS_AT_SCALE], ids=["plain", "salted"])
+def test_a_lower_look_alike_does_not_keep_two_spellings_apart(spark, chosen):
+    # All of these artists are made up. Amrlo is too unlike the two others of its title, and the
+    # Oaks need both of their titles as evidence, of which Belinda has only one.
+    holders = {
+        "One": ["Amrlo", "Marlo", "Merlo"],
+        "Two": ["Belinda Oak", "Melinda Oak", "Selinda Oak", "Kit"],
+        "Three": ["Melinda Oak", "Selinda Oak", "Kit", "Cara"],
+        "Four": ["Tobias Lander", "Tobias Lnader"],
+    }
+    with settings(spark, chosen):
+        keys = resolved_keys(spark, [(name, title) for title in holders for name in holders[title]])
+    pairs = combinations(sorted(keys), 2)
+    assert {(one, other) for one, other in pairs if keys[one] == keys[other]} == {
+        ("Marlo", "Merlo"),
+        ("Melinda Oak", "Selinda Oak"),
+        ("Tobias Lander", "Tobias Lnader"),
+    }
+
+
 def test_precision_and_recall_on_planted_identities(spark):
     draw, tracks, truth = random.Random(0), [], {}
 
