@@ -13,6 +13,7 @@ from chartmill.functions.times import WEEK_DAYS
 from chartmill.learning.scoring import Score, Scored, reported
 from chartmill.operators.minhash import band_buckets
 from chartmill.operators.ordering import number_in_order, top_per_group
+from chartmill.operators.sizes import shuffle_partitions
 from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.sources.scratch import written
 
@@ -98,8 +99,10 @@ def _scores(listed: DataFrame, charts: DataFrame, k: int) -> DataFrame:
     # Every chart reads the first places of the circle of all charts, which makes those keys hot.
     slot, readers = ["circle", "place"], circles.groupBy("circle", "listed").count()
     crowded = HotKeys(_places_read(readers, k), slot, weight="count")
+    # Spark takes exploded rows to be as few as their source, and would broadcast all the places.
+    places = _places_read(circles, k).hint("merge")
     return (
-        salted_join(_places_read(circles, k), rankings, slot, hot=crowded, spread_by=["chart_id"])
+        salted_join(places, rankings, slot, hot=crowded, spread_by=["chart_id"])
         .groupBy(*LISTING)
         .agg(F.max("score").alias("score"))
         .join(listed, LISTING, "left")
@@ -111,9 +114,11 @@ def _places_read(readers: DataFrame, k: int) -> DataFrame:
     """Each row once per `place` up to `listed` + `k`, with long ranges spread over tasks."""
     reach, start = F.col("listed") + k, F.col("start")
     end = F.least(start + PLACES_PER_BLOCK - 1, reach)
+    # Without a number of tasks, Spark would gather the few rows in one just before they multiply.
+    tasks = shuffle_partitions(readers.sparkSession)
     return (
         readers.withColumn("start", F.explode(F.sequence(F.lit(1), reach, F.lit(PLACES_PER_BLOCK))))
-        .repartition(*readers.columns, "start")
+        .repartition(tasks, *readers.columns, "start")
         .withColumn("place", F.explode(F.sequence(start, end)))
     )
 

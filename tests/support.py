@@ -5,9 +5,10 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from chartmill.operators.sizes import ROWS_PER_TASK_SETTING
 from chartmill.operators.skew import ROWS_PER_SALT_SETTING
@@ -21,6 +22,9 @@ AS_AT_SCALE = {
     "spark.sql.session.timeZone": "America/New_York",
 }
 
+# Each names a physical operator and one of its metrics.
+BROADCAST_ROWS = ("BroadcastExchangeExec", "numOutputRows")
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -70,6 +74,36 @@ def final_plan(rows: DataFrame) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def plan_metrics(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run the frame, and return a metric of each such operator in its final plan."""
+    rows.collect()
+    values, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        nodes.extend(children.apply(index) for index in range(children.size()))
+        if kind == operator:
+            values.append(node.metrics().apply(metric).value())
+        elif kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+    return values
+
+
+@contextmanager
+def metrics_of_writes(operator: str, metric: str) -> Iterator[list[int]]:
+    """Gather the `plan_metrics` of every frame that a block writes as Parquet."""
+    values, parquet = [], DataFrameWriter.parquet
+
+    def measured(writer, *arguments, **options):
+        values.extend(plan_metrics(writer._df, operator, metric))
+        parquet(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", measured):
+        yield values
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

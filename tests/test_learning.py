@@ -13,7 +13,7 @@ from chartmill.learning.scoring import report_of
 from chartmill.plans.marts import fact_rows
 from chartmill.sources.tables import read_table
 from tests.builders import entries, fetch, raw, raw_artists, raw_tracks, week
-from tests.support import AS_AT_SCALE, assert_same_rows, settings
+from tests.support import AS_AT_SCALE, BROADCAST_ROWS, assert_same_rows, metrics_of_writes, settings
 
 
 @pytest.fixture
@@ -70,6 +70,16 @@ def test_suggestions_ignore_the_tracks_of_the_newest_week(archive):
     assert honest.score.value >= 3 * honest.score.baseline > 0
 
 
+def test_the_places_that_charts_read_are_not_broadcast(spark):
+    charts, size = 20, 30
+    history = [fetch(n, map(str, range(n, n + size)), chart_id=n) for n in range(charts)]
+    newest = fetch(charts, "1", week_number=1)
+    with metrics_of_writes(*BROADCAST_ROWS) as broadcasts:
+        suggested = recommendations.recommend_tracks(entries(spark, *history, newest)).rows
+    assert suggested.count() == charts * recommendations.SUGGESTIONS
+    assert max(broadcasts) <= charts * size
+
+
 def test_predicted_genres_ignore_the_held_out_genres(archive):
     honest = genres.predict_genres(archive)
     other = genres.predict_genres(changed_lately(archive, "genre", "Unheard Of", days=28))
