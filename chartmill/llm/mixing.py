@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chartmill.llm.documents import DOCUMENT_KEY, document_key, keyed_rows, one_row_per_key
 from chartmill.llm.expressions import WORD, whole_text
-from chartmill.operators.ordering import number_in_order
+from chartmill.operators.ordering import number_as_sorted, number_in_order
 from chartmill.operators.skew import HotKeys, salted_join
 from chartmill.sources.scratch import written
 
@@ -52,7 +52,7 @@ class Mixer:
                 "doc_id",
                 *document_key(),
                 _source_key("source"),
-                F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+                _word_count().alias("size"),
                 # It only tells exact repeats apart, so no result depends on the partitioning.
                 F.monotonically_increasing_id().alias("serial"),
             )
@@ -93,15 +93,40 @@ class Mixer:
         `position` names a column to hold it, in place of any of that name. Rows that agree in id,
         text and source stand in for each other, and the one of the lowest hash is the one read.
         """
+        ordered = self._in_training_order(self._planned(schedules, budget))
+        if position:
+            ordered = ordered.withColumn("row", F.col("row").withField(position, F.col("at")))
+        return ordered.select("row.*")
+
+    def mix_and_count(self, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:
+        """Build the sorted mix, and tell for every row of the corpus what the mix holds of it.
+
+        The columns are those of `plan`, with `taken` counted in the mixed texts, and `places`: the
+        numbers, from 1, of the row's readings in training order.
+        """
+        planned = written(self._planned(schedules, budget))
+        mixed = self._in_training_order(planned).select("serial", "at", "row.text")
+        readings = number_as_sorted(mixed.select("serial", "at", _word_count().alias("words")), [])
+        held = readings.groupBy("serial").agg(
+            F.sum("words").alias("taken"),
+            F.sort_array(F.collect_list("at")).alias("positions"),
+            F.sort_array(F.collect_list("place")).alias("places"),
+        )
+        rows = planned.drop("positions").withColumn("source", F.col("source_key")[0])
+        return rows.join(held, "serial", "left").select(
+            *("doc_id", "source", "size", "source_size", "target"),
+            F.coalesce("taken", F.lit(0)).alias("taken"),
+            *(F.coalesce(name, F.array()).alias(name) for name in ("positions", "places")),
+        )
+
+    def _in_training_order(self, planned: DataFrame) -> DataFrame:
+        """Each planned reading with its document as `row`, range-sorted by its position `at`."""
         key = [*DOCUMENT_KEY, "source_key"]
-        readings = self._planned(schedules, budget).select(*key, F.explode("positions").alias("at"))
+        readings = planned.select(*key, "serial", F.explode("positions").alias("at"))
         rows = keyed_rows(self._documents).select("*", _source_key("row.source"))
         repeated = HotKeys(self._sizes, key)
         joined = salted_join(readings, one_row_per_key(rows, key), key, "inner", repeated, ["at"])
-        ordered = joined.repartitionByRange("at", *key).sortWithinPartitions("at", *key)
-        if position:
-            ordered = ordered.withColumn("row", F.col("row").withField(position, F.col("at")))
-        return ordered.select("row.*")
+        return joined.repartitionByRange("at", *key).sortWithinPartitions("at", *key)
 
     def _planned(self, schedules: DataFrame, budget: Budget) -> DataFrame:
         sources = _with_targets(_with_demand(self._sources, schedules), budget)
@@ -130,6 +155,10 @@ class Mixer:
         return rows.withColumn("start", F.col("base") + within)
 
 
+def _word_count() -> Column:
+    return F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+
+
 def _source_key(source: str) -> Column:
     """The source inside an array, where null joins with null."""
     return F.array(F.col(source).cast("string")).alias("source_key")

@@ -70,14 +70,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, and at which points of training, the curriculum reads each document."""
+    """How many words of each document the sorted mix holds, and where in training order."""
     mixer = Mixer(read_corpus_table(spark, data_dir))
-    plan = mixer.plan(mixer.schedules_in_turn(CURRICULUM))
+    counted = mixer.mix_and_count(mixer.schedules_in_turn(CURRICULUM))
     first, last = F.array_min("positions"), F.array_max("positions")
-    return plan.select(
+    return counted.select(
         *("doc_id", "size", "source_size", "target", "taken", "source"),
         first.alias("first_position"),
         last.alias("last_position"),
+        F.array_min("places").alias("first_place"),
+        F.array_max("places").alias("last_place"),
     )
 
 

@@ -51,11 +51,15 @@ def number_in_order(
     The rows are range-partitioned and numbered within each range. Only the sizes of the ranges
     meet in a window, which turns them into offsets.
     """
+    in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    return number_as_sorted(in_order, group, place)
+
+
+def number_as_sorted(rows: DataFrame, group: Sequence[str], place: str = "place") -> DataFrame:
+    """Like `number_in_order`, for rows that are already range-sorted, by their group first."""
     # Writing fixes the sampled range bounds, so that both uses see the same ranges.
     ranged = written(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        rows.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     through_range = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))
     offsets = (

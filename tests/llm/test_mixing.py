@@ -72,6 +72,18 @@ def test_the_sorted_mix_supplies_each_source_as_its_schedule_demands(spark):
             assert abs(read[source] - 450 * share) <= 1
 
 
+def test_the_query_reports_each_documents_places_in_the_sorted_mix(spark, folder):
+    rows = [(n, "w " * (n % 7), "en", "abc"[n % 3]) for n in range(90)]
+    table = corpus.documents(spark, rows + rows[:9])
+    table.write.parquet(f"{folder}/documents.parquet")
+    reported = queries.curriculum_mix(spark, folder).collect()
+    assert_follows_targets(reported, rows + rows[:9])
+    read = [(n, row.doc_id) for row in reported for n in {row.first_place, row.last_place} - {None}]
+    mixer = Mixer(table)
+    mixed = mixer.mix(mixer.schedules_in_turn(queries.CURRICULUM)).collect()
+    assert sorted(read) == [(place, row.doc_id) for place, row in enumerate(mixed, 1)]
+
+
 def test_a_source_without_weight_is_left_out_and_a_budget_beyond_supply_takes_all(spark):
     rows = [(1, "a b", "en", "x"), (1, "a b", "en", "x"), (2, "c", "en", "y"), (3, "d", "en", "z")]
     mixer = Mixer(corpus.documents(spark, rows))
