@@ -2,9 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartmill.functions.tracks import distinct_positions, position_block
+from chartmill.operators.contested import reduce_contested
 from chartmill.operators.frames import union_all
 from chartmill.operators.ordering import first_per_key
 from chartmill.operators.sizes import over_idle_cores
@@ -31,7 +33,9 @@ class EntryArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         layout = {**ARCHIVED_ENTRIES, "from_document": "boolean"}
-        self._table = MergedTable(spark, path, layout, _newest_fetches, "snapshot_date")
+        self._table = MergedTable(
+            spark, path, layout, _newest_fetches, "snapshot_date", regroup=False
+        )
 
     def read(self) -> DataFrame:
         """One row per chart, week and position."""
@@ -52,19 +56,35 @@ class EntryArchive:
 
 
 def _newest_fetches(rows: DataFrame) -> DataFrame:
-    """The rows, each once, of the newest fetch of every chart and week."""
+    """The rows, each once, of the newest fetch of every chart and week.
+
+    Only the chart weeks with several fetches or a repeated position have their rows shuffled.
+    """
     fetch = ["feed_id", *CHART_WEEK, "from_document"]
+    rows = rows.dropna(subset=fetch)
+    blocks = rows.groupBy(*fetch, position_block()).agg(
+        F.max("extracted_at").alias("at"),
+        F.count("*").alias("size"),
+        distinct_positions().eqNullSafe(F.count("*")).alias("once"),
+    )
     fetches = written(
-        rows.groupBy(*fetch).agg(F.max("extracted_at").alias("at"), F.count("*").alias("size"))
+        blocks.groupBy(*fetch)
+        .agg(F.max("at").alias("at"), F.sum("size").alias("size"), F.every("once").alias("once"))
+        .withColumn("rivals", F.count("*").over(Window.partitionBy(*CHART_WEEK)) - 1)
+        .where((F.col("rivals") > 0) | ~F.col("once"))
     )
     newest_first = [F.desc("at"), F.desc("feed_id"), F.desc("from_document")]
     winners = first_per_key(fetches, CHART_WEEK, newest_first)
     hot = HotKeys(fetches, fetch, weight="size")
-    return (
-        salted_join(rows, winners, fetch, "left_semi", hot)
-        .groupBy(*FEED_ENTRIES, "from_document")
-        .agg(F.min("loaded_at").alias("loaded_at"))
-    )
+
+    def winning_rows(contested: DataFrame) -> DataFrame:
+        return (
+            salted_join(contested, winners, fetch, "left_semi", hot)
+            .groupBy(*FEED_ENTRIES, "from_document")
+            .agg(F.min("loaded_at").alias("loaded_at"))
+        )
+
+    return reduce_contested(rows, fetches.select(*CHART_WEEK), winning_rows)
 
 
 def weekly_fact(entries: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:

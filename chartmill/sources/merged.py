@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.operators.sizes import sortable_splits
 from chartmill.schemas import Layout, ddl
 from chartmill.sources import files, versions
-from chartmill.sources.tables import literal_rows
+from chartmill.sources.tables import TABLE_CODEC, literal_rows
 
 # Followed by the step's number and its batch id, if any, this names an empty file.
 STEP_MARK = "_step_"
@@ -26,7 +27,8 @@ class MergedTable:
 
     `reduce` must give the same whether or not some of its input was reduced before. With
     `partition_by`, a column that is never null, it must also treat each partition by itself;
-    partitions that only one step has are then read as they are.
+    partitions that only one step has are then read as they are. `regroup` shuffles a step once
+    more, to avoid one file per task and partition; turn it off for large tables.
     """
 
     spark: SparkSession
@@ -35,6 +37,7 @@ class MergedTable:
     reduce: Callable[[DataFrame], DataFrame]
     partition_by: str | None = None
     max_steps: int = 32
+    regroup: bool = True
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
@@ -71,13 +74,15 @@ class MergedTable:
     def _write(self, rows: DataFrame, slot: str, step: int) -> None:
         """Write a step over what a stopped attempt left. The first replaces the whole slot."""
         columns = [self.partition_by] if self.partition_by else []
-        rows = rows.hint("rebalance", *columns) if columns else rows
+        rows = rows.hint("rebalance", *columns) if columns and self.regroup else rows
         if step:
             writer, target = rows.write.partitionBy(*columns), f"{slot}/step={step}"
         else:
             writer = rows.withColumn("step", F.lit(0)).write.partitionBy("step", *columns)
             target = slot
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        with sortable_splits(self.spark):
+            writer.parquet(target, compression=TABLE_CODEC)
 
     def _batches(self, version: int) -> list[str]:
         """The batch id, or '', of each complete step of a version, in order."""

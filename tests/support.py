@@ -24,6 +24,7 @@ AS_AT_SCALE = {
 
 # Each names a physical operator and one of its metrics.
 BROADCAST_ROWS = ("BroadcastExchangeExec", "numOutputRows")
+SHUFFLED_ROWS = ("ShuffleExchangeExec", "shuffleRecordsWritten")
 
 SPARK_TYPES = {
     "VARCHAR": "string",

@@ -14,6 +14,8 @@ from chartmill.incremental.artists import ArtistTable
 from chartmill.incremental.history import GenreHistory
 from chartmill.incremental.loads import each_load
 from chartmill.incremental.tracks import CurrentTracks
+from chartmill.operators.contested import reduce_contested
+from chartmill.operators.sizes import SORTED_SPLIT_SETTING, SPLIT_SETTING, sortable_splits
 from chartmill.sources import files
 from chartmill.sources.merged import MergedTable, summed_by
 from tests.builders import (
@@ -29,7 +31,14 @@ from tests.builders import (
     raw_tracks,
     week,
 )
-from tests.support import assert_same_rows, data_files, final_plan
+from tests.support import (
+    SHUFFLED_ROWS,
+    assert_same_rows,
+    data_files,
+    final_plan,
+    metrics_of_writes,
+    settings,
+)
 
 MICROSECOND = timedelta(microseconds=1)
 SUMS = {"key": "int", "value": "bigint"}
@@ -123,6 +132,36 @@ def test_a_document_replaces_the_archived_copy_of_its_own_fetch_whole(spark, fol
     assert_same_rows(stored, [(0, "new", load_time(0))])
 
 
+def test_the_archive_shuffles_only_refetched_and_repeated_chart_weeks(spark, folder):
+    tracks = [str(number) for number in range(70)]
+    fetches = [fetch(number, tracks, chart_id=number) for number in range(40)]
+    archive = EntryArchive(spark, folder)
+    with metrics_of_writes(*SHUFFLED_ROWS) as shuffled:
+        archive.merge_entries(entries(spark, *fetches, fetches[0][66:], fetch(99, "x", chart_id=1)))
+    kept = [(feed, *entry) for feed in range(40) if feed != 1 for entry in enumerate(tracks)]
+    stored = archive.read().select("feed_id", "entry_pos", "track_id")
+    assert_same_rows(stored, [*kept, (99, 0, "x")])
+    assert sum(shuffled) < len(kept) / 4
+
+
+@pytest.mark.parametrize("max_keys", [1, 2])
+def test_contested_keys_are_reduced_alike_with_and_without_a_broadcast(spark, max_keys):
+    rows = frame(spark, SUMS, [(1, 1), (1, 2), (2, 5), (None, 3), (None, 4)])
+    contested = rows.groupBy("key").count().where("count > 1").select("key")
+    reduced = reduce_contested(rows, contested, summed_by("key"), max_keys)
+    assert_same_rows(reduced, [(1, 3), (2, 5), (None, 7)])
+    assert ("Broadcast" in final_plan(reduced)) == (max_keys == 2)
+
+
+@pytest.mark.parametrize("chosen", [{}, {SPLIT_SETTING: "64m"}])
+def test_splits_are_small_only_while_a_block_sorts_them(spark, folder, chosen):
+    spark.range(10_000, numPartitions=1).write.parquet(f"{folder}/rows")
+    with settings(spark, {**chosen, SORTED_SPLIT_SETTING: 4096}):
+        with sortable_splits(spark):
+            assert spark.read.parquet(f"{folder}/rows").rdd.getNumPartitions() > 1
+        assert spark.conf.get(SPLIT_SETTING, None) == chosen.get(SPLIT_SETTING)
+
+
 def test_rebuilding_weeks_replaces_only_those_even_with_nothing(spark, folder):
     weeks = [fetch(number, "a", week_number=number) for number in range(3)]
     backfill_weekly_fact(entries(spark, *weeks), folder)
