@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 FACT, ARTISTS, REPORT = "weekly_fact", "artists", "report"
 FACT_KEY = ("track_id", *MARKET_WEEK)
+TRACK_MARKET = ("track_id", "chart_market")
 CHART_FACT = {
     **pick(CHART_ENTRIES, *MARKET_WEEK, "track_id", "track_name", "artist_name"),
     **dict.fromkeys(("best_rank", "charts", "previous_rank", "peak_rank"), "bigint"),
@@ -55,10 +56,9 @@ def refresh_chart_history(archived: DataFrame, landing: str, folder: str) -> Cha
 
     def publish(first_week: date) -> None:
         is_due = F.col("snapshot_date") >= first_week.isoformat()
-        placings = _placings(archive.read().where(is_due))
-        earlier = fact.read().where(~is_due).select(*FACT_KEY, "best_rank")
-        rows = _with_chart_metrics(union_all([placings, earlier])).where(is_due)
-        fact.replace_days(rows, first_week, date.max)
+        placings = _placings(archive.read().where(is_due), fact.read().where(~is_due))
+        rows = _with_chart_metrics(placings).where(is_due)
+        fact.replace_days(rows, first_week, date.max, regroup=False)
         tracks = F.count_distinct("track_id").alias("artist_tracks")
         versions.replace(f"{folder}/{ARTISTS}", fact.read().groupBy(*ARTIST_KEY).agg(tracks))
 
@@ -71,12 +71,21 @@ def refresh_chart_history(archived: DataFrame, landing: str, folder: str) -> Cha
     return _checked(spark, fact.read(), folder)
 
 
-def _placings(entries: DataFrame) -> DataFrame:
-    """One row per track, market and week, named after its first entry."""
-    names = [F.trim(name).alias(name) for name in ("track_name", "artist_name")]
+def _placings(entries: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One row per track, market and week, named after its first entry.
+
+    Of the `earlier` weeks of the fact only the ranks are kept. One shuffle, by track and market,
+    serves the first entry, the distinct count and the chart metrics.
+    """
+    names = ["track_name", "artist_name"]
+    listed = entries.dropna(subset=["track_id", *names]).select(
+        *FACT_KEY, "entry_pos", "chart_id", *(F.trim(name).alias(name) for name in names)
+    )
+    ranked = earlier.select(*FACT_KEY, (F.col("best_rank") - 1).alias("entry_pos"))
     first = F.min(F.struct("entry_pos", "chart_id", *names)).alias("first")
     return (
-        entries.dropna(subset=["track_id", "track_name", "artist_name"])
+        union_all([listed, ranked])
+        .repartition(*TRACK_MARKET)
         .groupBy(*FACT_KEY)
         .agg(first, F.count_distinct("chart_id").alias("charts"))
         .withColumn("best_rank", F.col("first.entry_pos") + 1)
@@ -86,7 +95,7 @@ def _placings(entries: DataFrame) -> DataFrame:
 
 def _with_chart_metrics(placings: DataFrame) -> DataFrame:
     # A track has one row per market and week, so its window is bounded by the calendar.
-    so_far = Window.partitionBy("track_id", "chart_market").orderBy("snapshot_date")
+    so_far = Window.partitionBy(*TRACK_MARKET).orderBy("snapshot_date")
     follows = F.datediff("snapshot_date", F.lag("snapshot_date").over(so_far)) == WEEK_DAYS
     return placings.withColumns(
         {

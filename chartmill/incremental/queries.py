@@ -32,7 +32,7 @@ def entries_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly fact with chart metrics, built from the archive and updated from the documents."""
     landing, archived = new_folder(spark, "landing"), read_table(spark, data_dir, "chart_entries")
-    land_documents(read_table(spark, data_dir, "chart_feeds"), landing)
+    land_documents(read_table(spark, data_dir, "chart_feeds"), landing, compress=True)
     marts = charts.refresh_chart_history(archived, landing, new_folder(spark, "chart-history"))
     return marts.fact_with_artists()
 

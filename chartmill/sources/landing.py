@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.times import ISO_PATTERN, in_utc
 from chartmill.functions.tracks import feed_market
+from chartmill.operators.sizes import sortable_splits
 from chartmill.schemas import CHART_FEEDS, MARKET_WEEK, ddl, pick
 from chartmill.sources import files
 
 LANDED = {**CHART_FEEDS, "chart_market": "string"}
 JSON_OPTIONS = {"timestampNTZFormat": ISO_PATTERN}
+# A gzip file cannot be split, so none holds more documents than suit one task.
+COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": "2000"}
 
 
-def land_documents(documents: DataFrame, landing: str) -> None:
-    """Add documents in the layout of `chart_feeds` to the landing folder."""
+def land_documents(documents: DataFrame, landing: str, compress: bool = False) -> None:
+    """Add documents in the layout of `chart_feeds` to the landing folder, plain or as gzip."""
     writer = documents.select(*CHART_FEEDS).withColumn("chart_market", feed_market()).write
-    writer.mode("append").partitionBy(*MARKET_WEEK).options(**JSON_OPTIONS).json(landing)
+    options = {**JSON_OPTIONS, **(COMPRESSED if compress else {})}
+    with sortable_splits(documents.sparkSession):
+        writer.mode("append").partitionBy(*MARKET_WEEK).options(**options).json(landing)
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,10 +10,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.operators.sizes import sortable_splits
 from chartmill.schemas import Layout, ddl
 from chartmill.sources import files
 from chartmill.sources.scratch import cached
-from chartmill.sources.tables import literal_rows
+from chartmill.sources.tables import TABLE_CODEC, literal_rows
 
 # The folder name that Spark gives a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -51,23 +52,25 @@ class PartitionedTable:
         """Replace the partitions in which the rows fall, and no others.
 
         Regrouping avoids one small file per task and partition, and Spark splits partitions that
-        are too large for one task. Turn it off for rows that are read in partition order.
+        are too large for one task. Turn it off for rows that are read in partition order, or that
+        are too many to shuffle once more.
         """
         rows = rows.select(*self.layout)
         if regroup:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        with sortable_splits(self.spark):
+            writer.partitionBy(*self.partition_by).parquet(self.path, compression=TABLE_CODEC)
 
-    def replace_days(self, rows: DataFrame, first: date, last: date) -> None:
+    def replace_days(self, rows: DataFrame, first: date, last: date, regroup: bool = True) -> None:
         """Make the rows the whole content of a range of dates, even of those that they lack."""
         stored = {day for day in self.partitions() if first.isoformat() <= day <= last.isoformat()}
         if not stored:
-            self.replace_partitions(rows)
+            self.replace_partitions(rows, regroup)
             return
-        with cached(rows):
+        with sortable_splits(self.spark), cached(rows):
             emptied = stored.difference(self.partitions_of(rows))
-            self.replace_partitions(rows)
+            self.replace_partitions(rows, regroup)
         nothing = literal_rows(self.spark, self.layout).drop(self.partition_by[0])
         for day in emptied:
             writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")

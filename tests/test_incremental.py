@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from chartmill.analytics.sketches import ReachSketches
 from chartmill.incremental.archive import EntryArchive, backfill_weekly_fact
 from chartmill.incremental.artists import ArtistTable
+from chartmill.incremental.charts import refresh_chart_history
 from chartmill.incremental.history import GenreHistory
 from chartmill.incremental.loads import each_load
 from chartmill.incremental.tracks import CurrentTracks
 from chartmill.operators.contested import reduce_contested
 from chartmill.operators.sizes import SORTED_SPLIT_SETTING, SPLIT_SETTING, sortable_splits
 from chartmill.sources import files
+from chartmill.sources.landing import land_documents, read_landed
 from chartmill.sources.merged import MergedTable, summed_by
 from tests.builders import (
     document,
@@ -162,6 +164,25 @@ def test_splits_are_small_only_while_a_block_sorts_them(spark, folder, chosen):
         assert spark.conf.get(SPLIT_SETTING, None) == chosen.get(SPLIT_SETTING)
 
 
+def test_the_chart_history_shuffles_its_entries_once(spark, folder):
+    tracks = [str(number) for number in range(60)]
+    archived = entries(spark, *(fetch(number, tracks, chart_id=number) for number in range(40)))
+    files.make_folder(spark, f"{folder}/landing")
+    with metrics_of_writes(*SHUFFLED_ROWS) as shuffled:
+        marts = refresh_chart_history(archived, f"{folder}/landing", f"{folder}/marts")
+    placings = [(track, rank, 40) for rank, track in enumerate(tracks, 1)]
+    assert_same_rows(marts.fact.select("track_id", "best_rank", "charts"), placings)
+    assert marts.passed and sum(shuffled) < 1.5 * archived.count()
+
+
+def test_compressed_documents_are_read_like_plain_ones(spark, folder):
+    fetched = documents(spark, document(1, [feed_entry("a")]), document(2, "", market="gb"))
+    land_documents(fetched, f"{folder}/plain")
+    land_documents(fetched, f"{folder}/packed", compress=True)
+    assert {path.suffix for path in data_files(f"{folder}/packed")} == {".gz"}
+    assert_same_rows(read_landed(spark, f"{folder}/packed"), read_landed(spark, f"{folder}/plain"))
+
+
 def test_rebuilding_weeks_replaces_only_those_even_with_nothing(spark, folder):
     weeks = [fetch(number, "a", week_number=number) for number in range(3)]
     backfill_weekly_fact(entries(spark, *weeks), folder)
