@@ -9,7 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.tracks import NEW_RELEASE_DAYS, release_age
+from chartmill.functions.tracks import (
+    NEW_RELEASE_DAYS,
+    distinct_positions,
+    position_block,
+    release_age,
+)
+from chartmill.operators.contested import reduce_contested
 from chartmill.operators.frames import union_all, unseen
 from chartmill.operators.ordering import first_per_key
 from chartmill.operators.spans import merge_spans, single_weeks
@@ -119,12 +125,23 @@ def keep_artist_spells(entries: DataFrame, folder: str) -> DataFrame:
 def _append_unseen(table: AppendedTable, batch: DataFrame, batch_id: int) -> list[str]:
     """Append the entries that no earlier batch stored, and return the weeks of the batch.
 
-    Copies are equal in every column, so a stored one can only lie in one of those weeks.
+    Copies are equal in every column, so a stored one can only lie in one of those weeks. Only
+    the fetches with a position that comes twice, there or in the batch, have their rows shuffled.
     """
     weeks = list(table.batches.partitions_of(batch))
     seen = table.batches.read(weeks).where(F.col("batch_id") < batch_id)
-    distinct = batch.dropDuplicates(list(ENTRY_KEY))
-    table.append(unseen(distinct, seen, ENTRY_KEY), batch_id, regroup=True)
+    redelivered = (
+        union_all(rows.select(*ENTRY_KEY) for rows in (batch, seen))
+        .groupBy("feed_id", position_block())
+        .agg(distinct_positions().eqNullSafe(F.count("*")).alias("once"))
+        .where(~F.col("once"))
+        .select("feed_id")
+    )
+
+    def new_entries(rows: DataFrame) -> DataFrame:
+        return unseen(rows.dropDuplicates(list(ENTRY_KEY)), seen, ENTRY_KEY)
+
+    table.append(reduce_contested(batch, redelivered, new_entries), batch_id)
     return weeks
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.times import moment
-from chartmill.operators.sizes import over_idle_cores
+from chartmill.operators.sizes import over_idle_cores, sortable_splits
 from chartmill.sources import files
 from chartmill.sources.landing import land_documents, stream_landed
 from chartmill.sources.scratch import new_folder
+from chartmill.sources.tables import TABLE_CODEC
 
 Job = Callable[[DataFrame, str], DataFrame]
 
@@ -36,7 +37,9 @@ def as_loaded(rows: DataFrame, cuts: Sequence[float] = THIRDS) -> Iterator[DataF
     spark = rows.sparkSession
     waiting, inbox = new_folder(spark, "deliveries"), new_folder(spark, "inbox")
     numbered = rows.withColumn("delivery", _delivery_number(rows, "loaded_at", cuts))
-    over_idle_cores(numbered).write.partitionBy("delivery").parquet(waiting)
+    writer = over_idle_cores(numbered).write.partitionBy("delivery")
+    with sortable_splits(spark):
+        writer.parquet(waiting, compression=TABLE_CODEC)
     files.make_folder(spark, inbox)
     for number in range(len(cuts) + 1):
         file_system, delivery = files.locate(spark, f"{waiting}/delivery={number}")

@@ -27,7 +27,7 @@ from tests.builders import (
     raw_tracks,
     week,
 )
-from tests.support import assert_same_rows, data_files
+from tests.support import SHUFFLED_ROWS, assert_same_rows, data_files, metrics_of_writes
 from tests.verdicts import assert_right
 
 JOBS = {
@@ -132,6 +132,17 @@ def test_a_late_us_entry_replaces_a_stored_gb_one_and_other_weeks_stay(spark, fo
     assert untouched and untouched <= data_files(folder)
 
 
+def test_only_redelivered_fetches_are_shuffled(spark, folder):
+    fetches = [fetch(number, map(str, range(70)), chart_id=number) for number in range(40)]
+    first = entries(spark, *fetches[1:20], fetches[0][:30], fetches[1][66:])
+    second = entries(spark, *fetches[20:], fetches[0])
+    with metrics_of_writes(*SHUFFLED_ROWS) as shuffled:
+        stored = run_on(entry_jobs.store_entries_once, folder, first, second)
+    once = [(feed, position) for feed in range(40) for position in range(70)]
+    assert_same_rows(stored.select("feed_id", "entry_pos"), once)
+    assert sum(shuffled) < len(once) / 4
+
+
 def test_a_late_week_joins_two_spells(spark, folder):
     apart = entries(spark, *(fetch(n, "a", week_number=n) for n in (0, 1, 3, 6)))
     late = entries(spark, fetch(2, "a", week_number=2))
