@@ -64,8 +64,8 @@ def keep_first_seen_tracks(entries: DataFrame, folder: str) -> DataFrame:
     def first_seen(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, ["track_id", "snapshot_date"], ["market_order", *ENTRY_KEY])
 
-    path = f"{folder}/first_seen"
-    table = MergedTable(entries.sparkSession, path, FIRST_SEEN, first_seen, "snapshot_date")
+    spark, path = entries.sparkSession, f"{folder}/first_seen"
+    table = MergedTable(spark, path, FIRST_SEEN, first_seen, "snapshot_date", regroup=False)
     taken = entries.where(F.col("entry_pos") < CHART_SIZE).select(*FIRST_SEEN)
     process_available(taken, folder, table.merge)
     return table.read().drop("market_order")

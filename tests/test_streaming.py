@@ -143,6 +143,14 @@ def test_only_redelivered_fetches_are_shuffled(spark, folder):
     assert sum(shuffled) < len(once) / 4
 
 
+def test_first_seen_tracks_are_shuffled_once(spark, folder):
+    tracks = [str(number) for number in range(50)]
+    delivery = entries(spark, *(fetch(n, tracks, week_number=n) for n in range(4)))
+    with metrics_of_writes(*SHUFFLED_ROWS) as shuffled:
+        stored = run_on(entry_jobs.keep_first_seen_tracks, folder, delivery)
+    assert sum(shuffled) == stored.count() == 200
+
+
 def test_a_late_week_joins_two_spells(spark, folder):
     apart = entries(spark, *(fetch(n, "a", week_number=n) for n in (0, 1, 3, 6)))
     late = entries(spark, fetch(2, "a", week_number=2))
