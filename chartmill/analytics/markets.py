@@ -7,6 +7,7 @@ from chartmill.analytics.charts import count_entries, identified
 from chartmill.functions.times import WEEK_DAYS
 from chartmill.functions.tracks import HOME_MARKETS, best_rank
 from chartmill.operators.ordering import top_per_group
+from chartmill.operators.sizes import grouping_tasks
 from chartmill.operators.skew import salted_join
 from chartmill.plans.load import CHART_SIZE
 from chartmill.schemas import MARKET_WEEK
@@ -15,8 +16,11 @@ from chartmill.sources.scratch import written
 
 def combined_charts(entries: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
     """One weekly chart per market: the tracks on most of its charts, then those ranked best."""
+    # A chart seldom lists a track twice, so grouping before the shuffle would hold a whole split
+    # in memory and spare nothing. One shuffle then serves both aggregations.
     totals = (
         identified(entries)
+        .repartition(grouping_tasks(entries), *MARKET_WEEK, "track_id")
         .groupBy(*MARKET_WEEK, "track_id", "chart_id")
         .agg(best_rank().alias("chart_rank"))
         .groupBy(*MARKET_WEEK, "track_id")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartmill import catalogue
+from chartmill.analytics.markets import combined_charts
 from chartmill.analytics.networks import line_ups, performer_pairs
 from chartmill.analytics.sketches import heavy_artists
 from chartmill.incremental.archive import weekly_fact
@@ -13,8 +14,9 @@ from chartmill.plans.marts import artist_summary
 from chartmill.sources import files, scratch
 from chartmill.sources.feeds import document_entries, parse_documents
 from chartmill.sources.tables import read_table
-from tests.builders import raw, raw_tracks
-from tests.support import final_plan, settings
+from tests import builders
+from tests.builders import fetch, raw, raw_tracks
+from tests.support import final_plan, plan_metrics, settings
 
 QUERIES = catalogue.all_queries()
 
@@ -42,6 +44,17 @@ def test_groups_are_cut_before_they_are_shuffled(plan_of, name):
     assert any(line.endswith("Partial") for line in limits)
 
 
+def test_a_larger_archive_is_combined_by_more_tasks(spark, folder):
+    tasks = []
+    for charts in (100, 1000):
+        fetches = (fetch(n, (f"{n}-{m}" for m in range(50)), chart_id=n) for n in range(charts))
+        builders.entries(spark, *fetches).coalesce(1).write.parquet(f"{folder}/{charts}")
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+            combined = combined_charts(spark.read.parquet(f"{folder}/{charts}"))
+            tasks.append(max(plan_metrics(combined, "ShuffleExchangeExec", "numPartitions")))
+    assert tasks[1] >= 3 * tasks[0]
+
+
 def test_all_levels_of_the_estimates_share_one_scan(plan_of):
     assert plan_of("approx_distinct_kpis").count("FileScan") == 1
 
