@@ -90,13 +90,16 @@ def _newest_fetches(rows: DataFrame) -> DataFrame:
 def weekly_fact(entries: DataFrame, chart_size: int = CHART_SIZE) -> DataFrame:
     """The track fact with history: one row per week, market and track, from its first entry."""
     taken = entries.where(F.col("entry_pos") < chart_size)
-    tracks = aged_tracks(clean_tracks(first_per_key(taken, ["track_id", *MARKET_WEEK], ENTRY_KEY)))
+    tracks = clean_artists(first_per_key(taken, ["track_id", *MARKET_WEEK], ENTRY_KEY))
     artist_key = ["artist_name", *MARKET_WEEK]
     first_genre = F.min(F.struct(*ENTRY_KEY, "genre"))["genre"].alias("genre")
     credits = clean_artists(taken).groupBy(*artist_key)
     artists = written(credits.agg(first_genre, F.count("*").alias("entries")))
     hot = HotKeys(artists, artist_key, weight="entries")
-    return with_artist_genre(tracks, artists, artist_key, hot).select(*WEEKLY_FACT)
+    # There are nearly as many artist weeks as tracks, however small their files, so they are not
+    # broadcast. Tiers and ages are derived after the join, which keeps them out of its shuffle.
+    joined = with_artist_genre(tracks, artists.hint("merge"), artist_key, hot)
+    return aged_tracks(clean_tracks(joined)).select(*WEEKLY_FACT)
 
 
 def backfill_weekly_fact(
@@ -106,5 +109,5 @@ def backfill_weekly_fact(
     table = PartitionedTable(entries.sparkSession, path, WEEKLY_FACT, ["snapshot_date"])
     in_range = F.col("snapshot_date").between(first_week.isoformat(), last_week.isoformat())
     fact = weekly_fact(entries.where(in_range))
-    table.replace_days(fact, first_week, last_week)
+    table.replace_days(fact, first_week, last_week, regroup=False)
     return table.read()

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chartmill.analytics.sketches import ReachSketches
-from chartmill.incremental.archive import EntryArchive, backfill_weekly_fact
+from chartmill.incremental.archive import EntryArchive, backfill_weekly_fact, weekly_fact
 from chartmill.incremental.artists import ArtistTable
 from chartmill.incremental.charts import refresh_chart_history
 from chartmill.incremental.history import GenreHistory
@@ -183,6 +183,16 @@ def test_compressed_documents_are_read_like_plain_ones(spark, folder):
     assert_same_rows(read_landed(spark, f"{folder}/packed"), read_landed(spark, f"{folder}/plain"))
 
 
+def test_storing_the_weekly_fact_shuffles_no_more_than_building_it(spark, folder):
+    archived = entries(spark, *(fetch(n, map(str, range(50)), week_number=n) for n in range(4)))
+    with metrics_of_writes(*SHUFFLED_ROWS) as building:
+        weekly_fact(archived).write.parquet(f"{folder}/built")
+    with metrics_of_writes(*SHUFFLED_ROWS) as storing:
+        stored = backfill_weekly_fact(archived, f"{folder}/stored")
+    assert_same_rows(stored, spark.read.parquet(f"{folder}/built"))
+    assert sum(storing) == sum(building)
+
+
 def test_rebuilding_weeks_replaces_only_those_even_with_nothing(spark, folder):
     weeks = [fetch(number, "a", week_number=number) for number in range(3)]
     backfill_weekly_fact(entries(spark, *weeks), folder)
